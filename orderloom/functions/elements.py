@@ -1,0 +1,94 @@
+"""Expressions over the ``texts`` and ``elements`` columns of :func:`orderloom.functions.markup.with_outline`."""
+
+import operator
+import re
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from orderloom.functions.text import trimmed
+
+Selector = Callable[[Column], Column]
+
+_ASCII_SPACE = r"[ \t\n\f\r]"
+
+
+def any_of(
+    tags: tuple[str, ...] = (),
+    test_id: str | None = None,
+    testid: str | None = None,
+    class_token: str | None = None,
+    class_parts: tuple[str, ...] = (),
+) -> Selector:
+    """A selector for the elements that meet at least one of the given conditions.
+
+    ``test_id`` and ``testid`` are values of the two ``data-`` attributes. ``class_token`` is a whole class
+    name, while ``class_parts`` may stand anywhere in the class attribute.
+    """
+
+    def matches(element: Column) -> Column:
+        classes = element["class"]
+        tests = [classes.contains(part) for part in class_parts]
+        if tags:
+            tests.append(element["tag"].isin(*tags))
+        if test_id:
+            tests.append(element["data-test-id"] == test_id)
+        if testid:
+            tests.append(element["data-testid"] == testid)
+        if class_token:
+            whole_token = rf"(?:\A|{_ASCII_SPACE}){re.escape(class_token)}(?:\z|{_ASCII_SPACE})"
+            tests.append(classes.contains(class_token) & classes.rlike(whole_token))
+        return reduce(operator.or_, tests)
+
+    return matches
+
+
+def first(selector: Selector, among: Column | str = "elements") -> Column:
+    """The first matching element in document order; null if there is none."""
+    return F.get(F.filter(among, selector), 0)
+
+
+def text_of(element: Column) -> Column:
+    """All the text inside ``element``, joined and trimmed; '' if the element is null."""
+
+    def joined(found: Column) -> Column:
+        start, end = found["text_start"], found["text_end"]
+        return F.when(end > start, trimmed(F.array_join(_part("texts", start, end), ""))).otherwise("")
+
+    # Passing the element through a lambda runs the search for it once, not once per field that is read.
+    return F.transform(F.array(element), joined)[0]
+
+
+def has_text(element: Column, text: str) -> Column:
+    """Whether ``element``'s text is exactly ``text``. Only elements of a fitting length are spelt out."""
+    ink = element["ink_end"] - element["ink_start"]
+    return ink.between(len("".join(text.split())), len(text)) & (text_of(element) == text)
+
+
+def is_visible(element: Column) -> Column:
+    return element["hidden"] == 0
+
+
+def has_children(element: Column) -> Column:
+    return element["end"] > element["index"] + 1
+
+
+def descendants(element: Column) -> Column:
+    """The elements inside an element that has children."""
+    return _part("elements", element["index"] + 1, element["end"])
+
+
+def next_sibling(element: Column) -> Column:
+    following = F.get("elements", element["end"])
+    return F.when(following["parent"] == element["parent"], following)
+
+
+def class_tokens(element: Column) -> Column:
+    return F.array_distinct(F.array_remove(F.split(element["class"], _ASCII_SPACE), ""))
+
+
+def _part(array_name: str, start: Column, end: Column) -> Column:
+    # ``slice`` would copy the whole array first, which is quadratic on a page with many item rows.
+    return F.transform(F.sequence(start, end - 1), lambda index: F.get(array_name, index))
