@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MATCHES_PER_LANE = 250_000
+ROWS_PER_LANE = 128
 
 
 def join_on_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,9 +24,9 @@ def join_in_lanes(left: DataFrame, right: DataFrame, key: str, size: str) -> Dat
     """Join the members of groups to each other, sharing the work of a large group among many tasks.
 
     Both sides carry the group's ``key`` and its ``size``. Such a join is skewed in its output, which adaptive
-    execution cannot see. So a large group's left rows are dealt out to lanes and its right rows go to every lane.
+    execution cannot see. So a large group's right rows are dealt out to lanes, and its left rows visit each lane.
     """
-    lanes = F.least(F.ceil(F.pow(size, 2) / MATCHES_PER_LANE), F.col(size))
-    dealt = left.withColumn("_lane", F.pmod(F.xxhash64(*left.columns), lanes))
-    copied = right.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1))).drop(size)
-    return dealt.join(copied, [key, "_lane"]).drop("_lane")
+    lanes = F.ceil(F.col(size) / ROWS_PER_LANE)
+    visiting = left.withColumn("_lane", F.explode(F.sequence(F.lit(0).cast("long"), lanes - 1)))
+    dealt = right.withColumn("_lane", F.pmod(F.xxhash64(*right.columns), lanes)).drop(size)
+    return visiting.join(dealt, [key, "_lane"]).drop("_lane")
