@@ -2,12 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import utc_date
-from orderloom.functions.elements import class_tokens
-from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, has_line_items, outlines, with_capture_facts
+from orderloom.operators.pages import DEFAULT_ID_LABEL, detail_pages, digest_pages, probed, with_capture_facts
 from orderloom.operators.runs import too_many_errors, valid_windows
 from orderloom.operators.sequences import OrderedGroups
 from orderloom.operators.worklist import list_pages
@@ -57,33 +56,17 @@ def extraction_drift(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> D
     )
 
 
-def _markers(element: Column) -> Column:
-    def marked(attribute: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.struct(F.lit(attribute).alias("attribute"), value.alias("marker")))
-
-    test_ids = [marked(name, F.array_remove(F.array(element[name]), "")) for name in ("data-test-id", "data-testid")]
-    return F.concat(marked("class", class_tokens(element)), *test_ids)
-
-
 def markup_profile(captures: DataFrame) -> DataFrame:
     """How often each class name and test id occurs on detail pages, and on those that gave no items."""
-
-    def is_marked(element: Column) -> Column:
-        return (element["class"] != "") | (element["data-test-id"] != "") | (element["data-testid"] != "")
-
-    page, marker = ["capture_id", "captured_at", "has_items"], ["tag", "attribute", "marker"]
+    pages = probed(detail_pages(captures, "captured_at"), "markers", "item_names")
     return (
-        outlines(captures, "detail", "captured_at")
-        .withColumn("has_items", has_line_items())
-        .select(*page, F.explode(F.filter("elements", is_marked)).alias("element"))
-        .select(*page, "element.tag", F.inline(_markers(F.col("element"))))
-        .groupBy(*marker, *page)
-        .count()
-        .groupBy(*marker)
+        pages.withColumn("is_itemless", F.forall("item_names.name_text", lambda name: name == ""))
+        .select("captured_at", "is_itemless", F.inline("markers"))
+        .groupBy("tag", "attribute", "marker")
         .agg(
-            F.sum("count").alias("element_count"),
+            F.sum("elements").alias("element_count"),
             F.count("*").alias("page_count"),
-            F.count_if(~F.col("has_items")).alias("itemless_pages"),
+            F.count_if("is_itemless").alias("itemless_pages"),
             F.min("captured_at").alias("first_seen"),
         )
     )

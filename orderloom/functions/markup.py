@@ -1,189 +1,144 @@
-"""Flattening HTML into two arrays, so that Spark expressions can pick fields out of it.
+"""Taking raw strings out of an ``html`` column in one Arrow pass. All that is made of them is left to Spark."""
 
-Spark has no HTML parser and patterns cannot follow nesting, so this one step runs in Python. It knows nothing
-about orders. It follows a browser on case, quoting, character references, comments, scripts and tags that may
-be left out; a misnested end tag simply closes everything opened since its start tag.
-"""
-
-import html
 import re
-from array import array
-from collections.abc import Iterator
-from itertools import chain
+from bisect import bisect_right
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from orderloom.functions.html_page import Element, Page, first_step
 from orderloom.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Groups of element names from the HTML standard.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEAD = set("base head html link meta noscript script style template title".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_TABLE_SECTIONS = set("caption colgroup tbody tfoot thead".split())
-_BLOCKS = _HEADINGS | set(
-    "address article aside blockquote center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form header hgroup hr li main menu nav ol p pre section summary table ul".split()
-)
-_CONTAINERS = (_BLOCKS - {"address", "div", "p"}) | {"button", "caption", "object", "select", "td", "th"}
-
-# Start tag -> (the open elements that it ends, the elements that it does not look beyond).
-_IMPLIED_ENDS = {
-    **dict.fromkeys(_BLOCKS, ({"p"}, _CONTAINERS | {"div"})),
-    **{name: ({name}, _CONTAINERS) for name in ("a", "button", "option")},
-    "li": ({"li", "p"}, _CONTAINERS),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt", "p"}, _CONTAINERS)),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table", "tr"})),
-    "tr": ({"td", "th", "tr"}, {"table"}),
-    **dict.fromkeys(_TABLE_SECTIONS, (_TABLE_SECTIONS | {"td", "th", "tr"}, {"table"})),
-}
-
-_INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+>?"""
-_TOKEN = re.compile(
-    rf"""(?: (<(script|style|textarea|title)(?=[\s/>]){_INSIDE_TAG}) (.*?) (?=</\2[\s/>]|\Z)
-           | (</?[a-z]{_INSIDE_TAG})
-           | <!--(?:-?>|.*?(?:--!?>|\Z))
-           | <[!?/][^>]*+>?
-           | \A\ufeff?
-         ) ((?:[^<]++|<(?![a-z!?/]))*+)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_TAG_NAME = re.compile(r"</?([^\s/>]+)", re.ASCII)
-_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
-_ATTRIBUTE_REFERENCE = re.compile(r"&(?:#\w++;?|[a-zA-Z0-9]++(?:;|(?!=)))")
-_HIDING_STYLE = re.compile(r"(?:^|;)(?:display:none|visibility:hidden)(?:$|[;!])")
-
-_ATTRIBUTES = ("class", "data-test-id", "data-testid", "href")
-_LABELS = ("tag", *_ATTRIBUTES)
-_NUMBERS = ("index", "parent", "hidden", "text_start", "ink_start", "end", "text_end", "ink_end")
-_ELEMENT = pa.struct([(name, pa.string()) for name in _LABELS] + [(name, pa.int32()) for name in _NUMBERS])
-_OUTLINE = pa.schema([("texts", pa.list_(pa.string())), ("elements", pa.list_(_ELEMENT))])
-
-
-def with_outline(pages: DataFrame) -> DataFrame:
-    """Replace the column ``html`` by ``texts`` and ``elements``, both in document order.
-
-    ``texts`` holds the page's text nodes. An element has its ``tag``, its ``class``, ``data-test-id``,
-    ``data-testid`` and ``href`` attributes ('' if absent), and these numbers, with ranges half open:
-
-    - ``index`` and ``parent``: its own place in ``elements`` and its parent's. Its descendants follow it up
-      to ``end``.
-    - ``text_start`` to ``text_end``: its part of ``texts``.
-    - ``ink_start`` to ``ink_end``: the same range in characters, without each text node's outer white space.
-    - ``hidden``: 1 if it or an ancestor has a ``hidden`` attribute or an inline style that hides it.
+Selector = Callable[[Element], bool]
+
+_TEST_IDS = ("data-test-id", "data-testid")
+_CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
+
+
+class Probe(NamedTuple):
+    """One value to take from each page: its type, the elements that it needs found, and how to read it."""
+
+    data_type: pa.DataType
+    selectors: list[Selector]
+    read: Callable[[Page], object]
+
+
+def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
+    """Replace the column ``html`` by one column per probe. A null page is read as an empty one.
 
     Filters and column pruning do not cross this step, so apply them first.
     """
-    schema = StructType(pages.drop("html").schema.fields + from_arrow_schema(_OUTLINE).fields)
-    return pages.mapInArrow(_outline_batches, schema)
-
-
-class _Tags(dict):
-    """Tag source -> (name, is an end tag, hides its contents, row in ``labels``), worked out once each."""
-
-    def __init__(self):
-        self.labels: list[tuple[str, ...]] = []
-
-    def __missing__(self, source: str) -> tuple[str, bool, bool, int]:
-        opening = _TAG_NAME.match(source)
-        values: dict[str, str] = {}
-        for name, *spellings in _ATTRIBUTE.findall(source, opening.end()):
-            value = _ATTRIBUTE_REFERENCE.sub(lambda found: html.unescape(found[0]), "".join(spellings))
-            values.setdefault(name.lower(), value)
-        style = "".join(values.get("style", "").lower().split())
-        hides = "hidden" in values or _HIDING_STYLE.search(style) is not None
-        self[source] = (opening[1].lower(), source[1] == "/", hides, len(self.labels))
-        self.labels.append((opening[1].lower(), *(values.get(name, "") for name in _ATTRIBUTES)))
-        return self[source]
-
-
-def _outline(page: str, tags: _Tags) -> tuple[list[str], list[list[int]]]:
-    """A page's text nodes, and for each element its row in ``tags.labels`` followed by its numbers."""
-    texts, elements, open_names, open_elements = [], [], [], []
-    ink, in_body = 0, False
-
-    def close_from(depth: int) -> None:
-        for element in open_elements[depth:]:
-            element += (len(elements), len(texts), ink)
-        del open_names[depth:], open_elements[depth:]
-
-    def close_implied(ended: set[str], limits: set[str]) -> None:
-        for depth in range(len(open_names) - 1, -1, -1):
-            name = open_names[depth]
-            if name in ended:
-                close_from(depth)
-            if name in limits:
-                return
-
-    def open_element(name: str, hides: bool, label: int) -> None:
-        parent, _, parent_hidden = open_elements[-1][1:4] if open_elements else (-1, -1, False)
-        elements.append([label, len(elements), parent, hides or parent_hidden, len(texts), ink])
-        open_elements.append(elements[-1])
-        open_names.append(name)
-
-    def open_body(source: str) -> None:
-        close_from(1 if open_names[:1] == ["html"] else 0)
-        open_element("body", *tags[source][2:])
-
-    for raw_tag, raw_name, raw_text, tag, text in _TOKEN.findall(page):
-        source = tag or raw_tag
-        if source.endswith(">"):
-            name, is_end, hides, label = tags[source]
-            if name == "body" or (name in ("head", "html") and (in_body or is_end)):
-                if not (in_body or is_end):
-                    open_body(source)
-                    in_body = True
-            elif is_end:
-                if open_names and open_names[-1] == name:
-                    close_from(-1)
-                elif name in _HEADINGS:
-                    close_implied(_HEADINGS, _HEADINGS)
-                elif name in open_names:
-                    close_implied({name}, {name, "table"})
-            else:
-                if not in_body and name not in _HEAD and "noscript" not in open_names:
-                    open_body("<body>")
-                    in_body = True
-                if name in _IMPLIED_ENDS:
-                    close_implied(*_IMPLIED_ENDS[name])
-                    if name in _HEADINGS and open_names[-1] in _HEADINGS:
-                        close_from(-1)
-                open_element(name, hides, label)
-                if name in _VOID or (source.endswith("/>") and "svg" in open_names):
-                    close_from(-1)
-        if text or raw_text:
-            text = raw_text if raw_name.lower() in ("script", "style") else html.unescape(text or raw_text)
-            length = len(text.strip())
-            if length and not (in_body or raw_name or "noscript" in open_names):
-                open_body("<body>")
-                in_body = True
-            texts.append(text)
-            ink += length
-    close_from(0)
-    return texts, elements
-
-
-def _outline_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tags, texts, numbers = _Tags(), [], array("i")
-        text_offsets, element_offsets = [0], [0]
-        for page in batch.column("html").to_pylist():
-            page_texts, page_elements = _outline(page or "", tags)
-            texts += page_texts
-            numbers.extend(chain.from_iterable(page_elements))
-            text_offsets.append(len(texts))
-            element_offsets.append(element_offsets[-1] + len(page_elements))
-
-        label_rows, *number_columns = np.asarray(numbers, np.int32).reshape(-1, 1 + len(_NUMBERS)).T
-        labels = pa.array(tags.labels, pa.struct(list(_ELEMENT)[: len(_LABELS)])).take(label_rows)
-        elements = pa.StructArray.from_arrays([*labels.flatten(), *number_columns], fields=list(_ELEMENT))
-        yield (
-            batch.drop_columns("html")
-            .append_column("texts", pa.ListArray.from_arrays(text_offsets, pa.array(texts, pa.string())))
-            .append_column("elements", pa.ListArray.from_arrays(element_offsets, elements))
-        )
+    selectors = list({selector for probe in probes.values() for selector in probe.selectors})
+    readers = [probe.read for probe in probes.values()]
+
+    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = first_step(selectors)
+            parsed = (Page(html or "", start) for html in batch.column("html").to_pylist())
+            found = [[read(page) for read in readers] for page in parsed]
+            result = batch.drop_columns("html")
+            for number, (name, probe) in enumerate(probes.items()):
+                result = result.append_column(name, pa.array([row[number] for row in found], probe.data_type))
+            yield result
+
+    added = [StructField(name, from_arrow_type(probe.data_type)) for name, probe in probes.items()]
+    return pages.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added))
+
+
+def any_of(
+    tags: tuple[str, ...] = (),
+    test_id: str | None = None,
+    testid: str | None = None,
+    class_token: str | None = None,
+    class_parts: tuple[str, ...] = (),
+) -> Selector:
+    """A selector for the elements that meet at least one of the given conditions.
+
+    ``test_id`` and ``testid`` are values of the two ``data-`` attributes. ``class_token`` is a whole class
+    name, while ``class_parts`` may stand anywhere in the class attribute.
+    """
+
+    def matches(element: Element) -> bool:
+        attributes = element.attributes
+        if element.name in tags or attributes.get("data-test-id", "") == test_id or attributes.get("data-testid", "") == testid:
+            return True
+        classes = attributes.get("class")
+        return bool(classes) and (class_token in _CLASS_TOKEN.findall(classes) or any(part in classes for part in class_parts))
+
+    return matches
+
+
+def first_text(selector: Selector) -> Probe:
+    """The text of the first matching element; '' if there is none."""
+    return Probe(pa.string(), [selector], lambda page: next(map(page.text, page.places[selector]), ""))
+
+
+def rows_of_texts(row: Selector, fields: Mapping[str, Selector]) -> Probe:
+    """For each ``row`` element, the text of the first element inside it that matches each field, or ''."""
+
+    def read_row(page: Page, place: int) -> tuple[str, ...]:
+        end, texts = page.end(place), []
+        for field in fields.values():
+            places = page.places[field]
+            first = bisect_right(places, place)
+            texts.append(page.text(places[first]) if first < len(places) and places[first] < end else "")
+        return tuple(texts)
+
+    data_type = pa.list_(pa.struct([(name, pa.string()) for name in fields]))
+    return Probe(data_type, [row, *fields.values()], lambda page: [read_row(page, place) for place in page.places[row]])
+
+
+def link_targets(starting: str = "", visible_only: bool = False) -> Probe:
+    """The ``href`` of each link that has one ``starting`` so, in document order."""
+
+    def is_link(element: Element) -> bool:
+        is_anchor = element.name == "a" and "href" in element.attributes
+        return is_anchor and element.attributes["href"].startswith(starting) and not (visible_only and element.hidden)
+
+    def read(page: Page) -> list[str]:
+        return [page.steps[place].opened.attributes["href"] for place in page.places[is_link]]
+
+    return Probe(pa.list_(pa.string()), [is_link], read)
+
+
+def text_after_label(wording: str) -> Probe:
+    """The text of the next sibling of the body's first visible label; '' without a sibling, null without a label."""
+    body = any_of(tags=("body",))
+
+    def read(page: Page) -> str | None:
+        for place in page.saying(wording):
+            label = page.steps[place].opened
+            if not label.hidden and label.name != "script" and any(start < place for start in page.places[body]):
+                sibling = page.next_sibling(place)
+                return page.text(sibling) if sibling else ""
+        return None
+
+    return Probe(pa.string(), [body], read)
+
+
+def marker_counts() -> Probe:
+    """How many of the page's elements of each tag carry each class name and each test id."""
+
+    def is_marked(element: Element) -> bool:
+        return any(element.attributes.get(name) for name in ("class", *_TEST_IDS))
+
+    def markers(element: Element) -> Iterator[tuple[str, str, str]]:
+        for token in set(_CLASS_TOKEN.findall(element.attributes.get("class", ""))):
+            yield element.name, "class", token
+        for name in _TEST_IDS:
+            if value := element.attributes.get(name):
+                yield element.name, name, value
+
+    def read(page: Page) -> list[tuple]:
+        counts = Counter(marker for place in page.places[is_marked] for marker in markers(page.steps[place].opened))
+        return [(*marker, count) for marker, count in counts.items()]
+
+    fields = [("tag", pa.string()), ("attribute", pa.string()), ("marker", pa.string()), ("elements", pa.int64())]
+    return Probe(pa.list_(pa.struct(fields)), [is_marked], read)

@@ -30,4 +30,4 @@ def is_present(name: str) -> Column:
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
     """The first match of ``pattern``, or one of its groups; null if there is none."""
-    return null_if_empty(F.regexp_extract(text, pattern, group))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)

@@ -6,9 +6,8 @@ Every page is parsed in the task that reads it, and only what was found is ever
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions import elements
-from orderloom.functions.elements import any_of, first, text_of
-from orderloom.functions.markup import with_outline
+from orderloom.functions import markup
+from orderloom.functions.markup import any_of
 from orderloom.functions.text import first_match, null_if_empty, trimmed
 from orderloom.operators.items import cleaned_fields
 
@@ -35,8 +34,6 @@ ITEM_FIELDS = {
     "total_text": any_of(test_id="total", class_parts=("total",)),
 }
 
-_BODY = any_of(tags=("body",))
-
 # The first address always starts where a word does. Saying so keeps the search linear in long encoded blobs.
 _AT_WORD_START = r"(?<![a-zA-Z0-9._%+\-])"
 
@@ -69,89 +66,63 @@ def capture_manifest(captures: DataFrame) -> DataFrame:
     )
 
 
-def outlines(captures: DataFrame, kind: str, *kept: str) -> DataFrame:
-    """The loaded pages of one kind, parsed, with their ``capture_id`` and the ``kept`` columns."""
-    pages = with_capture_facts(captures).filter((F.col("kind") == kind) & F.col("loaded"))
-    return with_outline(pages.select("capture_id", *kept, "html"))
-
-
-def linked_orders() -> Column:
-    """The UUIDs that a page links to, in document order, with repeats."""
-    anchors = F.filter("elements", any_of(tags=("a",)))
-    return F.array_remove(F.transform(anchors, lambda link: F.regexp_extract(link["href"], ORDER_UUID, 1)), "")
-
-
-def order_number() -> Column:
-    return first_match(text_of(first(HEADING)), ORDER_NUMBER, 1)
-
-
-def _item_rows() -> Column:
-    rows = F.filter("elements", lambda element: elements.has_children(element) & ITEM_ROW(element))
-    return F.transform(rows, elements.descendants)
-
+def probed(pages: DataFrame, *wanted: str, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
+    """Replace ``html`` by the ``wanted`` raw values, on which the expressions of this module build."""
+    probes = {
+        "heading": markup.first_text(HEADING),
+        "customer_name": markup.first_text(CUSTOMER_NAME),
+        "body_text": markup.first_text(any_of(tags=("body",))),
+        "hrefs": markup.link_targets(),
+        "phone_links": markup.link_targets("tel:", visible_only=True),
+        "email_links": markup.link_targets("mailto:", visible_only=True),
+        "id_value": markup.first_text(any_of(test_id=f"{id_label.lower()}-value")),
+        "after_label": markup.text_after_label(id_label),
+        "item_rows": markup.rows_of_texts(ITEM_ROW, ITEM_FIELDS),
+        "item_names": markup.rows_of_texts(ITEM_ROW, {"name_text": ITEM_FIELDS["name_text"]}),
+        "markers": markup.marker_counts(),
+    }
+    return markup.probe_pages(pages, **{name: probes[name] for name in wanted})
 
-def has_line_items() -> Column:
-    return F.exists(_item_rows(), lambda inside: text_of(first(ITEM_FIELDS["name_text"], inside)) != "")
 
+def detail_pages(captures: DataFrame, *kept: str) -> DataFrame:
+    """The loaded detail pages: their ``capture_id``, the ``kept`` columns and their ``html``."""
+    pages = with_capture_facts(captures).filter((F.col("kind") == "detail") & F.col("loaded"))
+    return pages.select("capture_id", *kept, "html")
 
-def line_items() -> Column:
-    """A page's named item rows as typed structs. A wrapper that looks like a row repeats its first item."""
 
-    def shown_fields(inside: Column) -> Column:
-        return F.struct(*(text_of(first(field, inside)).alias(name) for name, field in ITEM_FIELDS.items()))
+def linked_orders() -> Column:
+    """The UUIDs that a page links to, in document order, with repeats."""
+    return F.array_remove(F.transform("hrefs", lambda href: F.regexp_extract(href, ORDER_UUID, 1)), "")
 
-    named = F.filter(F.transform(_item_rows(), shown_fields), lambda shown: shown["name_text"] != "")
-    return F.transform(named, lambda shown: F.struct(*cleaned_fields(shown.getField)))
 
+def _order_number() -> Column:
+    return first_match("heading", ORDER_NUMBER, 1)
 
-def _linked_contact(scheme: str) -> Column:
-    def is_contact_link(element: Column) -> Column:
-        return (element["tag"] == "a") & element["href"].startswith(scheme) & elements.is_visible(element)
 
-    return null_if_empty(trimmed(F.replace(first(is_contact_link)["href"], F.lit(scheme), F.lit(""))))
+def _named_rows() -> Column:
+    return F.filter("item_rows", lambda shown: shown["name_text"] != "")
 
 
-def _in_body(pattern: str, group: int = 0) -> Column:
-    return F.get(F.regexp_extract_all(text_of(first(_BODY)), F.lit(pattern), group), 0)
+def _contact_sources(links: str, scheme: str, pattern: str) -> dict[str, Column]:
+    linked = trimmed(F.replace(F.get(links, 0), F.lit(scheme), F.lit("")))
+    return {"link": null_if_empty(linked), "text": first_match("body_text", pattern)}
 
 
 def _phone_sources() -> dict[str, Column]:
-    return {"link": _linked_contact("tel:"), "text": _in_body(PHONE)}
+    return _contact_sources("phone_links", "tel:", PHONE)
 
 
 def _email_sources() -> dict[str, Column]:
-    return {"link": _linked_contact("mailto:"), "text": _in_body(_AT_WORD_START + EMAIL)}
-
-
-def _with_id_label(pages: DataFrame, wording: str) -> DataFrame:
-    """Add ``id_label``: the body's first visible element that says ``wording`` while none of its children do."""
+    return _contact_sources("email_links", "mailto:", _AT_WORD_START + EMAIL)
 
-    def is_label(element: Column) -> Column:
-        is_innermost = ~F.array_contains(F.col("worded.parent"), element["index"])
-        is_shown = elements.is_visible(element) & (element["tag"] != "script")
-        return is_innermost & is_shown & (element["index"] > first(_BODY)["index"])
 
-    worded = F.filter("elements", lambda element: elements.has_text(element, wording))
-    return pages.withColumn("worded", worded).withColumn("id_label", first(is_label, "worded"))
-
-
-def _customer_id_sources(wording: str) -> dict[str, Column]:
-    label = F.col("id_label")
+def _customer_id_sources(id_label: str) -> dict[str, Column]:
     sources = {
-        "value": null_if_empty(text_of(first(any_of(test_id=f"{wording.lower()}-value")))),
-        "sibling": null_if_empty(text_of(elements.next_sibling(label))),
-        "text": _in_body(rf"\Q{wording}\E{ID_AFTER_LABEL}", 1),
+        "value": null_if_empty("id_value"),
+        "sibling": null_if_empty("after_label"),
+        "text": first_match("body_text", rf"\Q{id_label}\E{ID_AFTER_LABEL}", 1),
     }
-    return {name: F.when(label.isNotNull(), value) for name, value in sources.items()}
-
-
-def _customer(id_label: str) -> Column:
-    return F.struct(
-        F.coalesce(*_customer_id_sources(id_label).values()).alias("customer_id"),
-        text_of(first(CUSTOMER_NAME)).alias("customer_name"),
-        F.coalesce(*_phone_sources().values()).alias("phone"),
-        F.coalesce(*_email_sources().values()).alias("email"),
-    )
+    return {name: F.when(F.isnotnull("after_label"), value) for name, value in sources.items()}
 
 
 def _first_found(pages: DataFrame, name: str, sources: dict[str, Column]) -> DataFrame:
@@ -162,27 +133,27 @@ def _first_found(pages: DataFrame, name: str, sources: dict[str, Column]) -> Dat
 
 def extract_page_text(captures: DataFrame) -> DataFrame:
     """The heading, customer name and body text of every loaded detail page; '' where there is none."""
-    return outlines(captures, "detail").select(
-        "capture_id",
-        text_of(first(HEADING)).alias("heading"),
-        text_of(first(CUSTOMER_NAME)).alias("customer_name"),
-        text_of(first(_BODY)).alias("body_text"),
-    )
+    return probed(detail_pages(captures), "heading", "customer_name", "body_text")
+
+
+def extract_customer_name(captures: DataFrame) -> DataFrame:
+    """The text of each detail page's first name element, hidden or not; '' if there is none."""
+    return probed(detail_pages(captures), "customer_name")
 
 
 def extract_order_number(captures: DataFrame) -> DataFrame:
     """The digits after the first ``#`` in each detail page's first heading, with their leading zeros."""
-    return outlines(captures, "detail").select("capture_id", order_number().alias("order_id"))
+    return probed(detail_pages(captures), "heading").select("capture_id", _order_number().alias("order_id"))
 
 
 def extract_phone(captures: DataFrame) -> DataFrame:
     """Each detail page's phone, as written: a visible ``tel:`` link, else the first phone-shaped text."""
-    return _first_found(outlines(captures, "detail"), "phone", _phone_sources())
+    return _first_found(probed(detail_pages(captures), "phone_links", "body_text"), "phone", _phone_sources())
 
 
 def extract_email(captures: DataFrame) -> DataFrame:
     """Each detail page's email, as written: a visible ``mailto:`` link, else the first address in the text."""
-    return _first_found(outlines(captures, "detail"), "email", _email_sources())
+    return _first_found(probed(detail_pages(captures), "email_links", "body_text"), "email", _email_sources())
 
 
 def extract_customer_id(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
@@ -190,24 +161,19 @@ def extract_customer_id(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -
 
     It is the text of the value element, else that of the label's next sibling, else digits near the label.
     """
-    pages = _with_id_label(outlines(captures, "detail"), id_label)
+    pages = probed(detail_pages(captures), "id_value", "after_label", "body_text", id_label=id_label)
     return _first_found(pages, "customer_id", _customer_id_sources(id_label))
 
 
-def explode_items(pages: DataFrame, *kept: str) -> DataFrame:
-    """One row per entry of ``line_items``, numbered from 1 as ``item_pos``, after the ``kept`` columns."""
-    # An inner explode would make Spark work out the array a second time, just to test it for emptiness.
-    items = pages.select(*kept, "order_uuid", "order_id", F.posexplode_outer("line_items").alias("pos", "item"))
-    return items.filter(F.isnotnull("pos")).select(
-        *kept, (F.col("pos") + 1).alias("item_pos"), "order_uuid", "order_id", "item.*"
-    )
-
-
 def extract_line_items(captures: DataFrame) -> DataFrame:
-    """The typed line items of every loaded detail page. Numbers too large to store are null."""
-    pages = outlines(captures, "detail", "order_uuid")
-    found = pages.withColumns({"order_id": order_number(), "line_items": line_items()})
-    return explode_items(found, "capture_id")
+    """The typed line items of every loaded detail page. Numbers too large to store are null.
+
+    Rows without a product name are left out. A wrapper that looks like a row repeats its first item.
+    """
+    pages = probed(detail_pages(captures, "order_uuid"), "heading", "item_rows")
+    rows = pages.withColumn("order_id", _order_number()).select("*", F.posexplode(_named_rows()).alias("pos", "shown"))
+    item_pos = (F.col("pos") + 1).alias("item_pos")
+    return rows.select("capture_id", item_pos, "order_uuid", "order_id", *cleaned_fields(F.col("shown").getField))
 
 
 def digest_pages(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
@@ -216,17 +182,31 @@ def digest_pages(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataF
     A list page has ``links``. A detail page has ``order_id``, ``customer`` and ``line_items``.
     """
     kept = ("capture_id", "run_id", "kind", "page_no", "order_uuid", "order_date", "captured_at", "loaded")
-    pages = _with_id_label(with_outline(with_capture_facts(captures).select(*kept, "html")), id_label)
+    of_customer = ("id_value", "after_label", "customer_name", "phone_links", "email_links", "body_text")
+    pages = with_capture_facts(captures).select(*kept, "html")
+    customer = F.struct(
+        F.coalesce(*_customer_id_sources(id_label).values()).alias("customer_id"),
+        "customer_name",
+        F.coalesce(*_phone_sources().values()).alias("phone"),
+        F.coalesce(*_email_sources().values()).alias("email"),
+    )
+    line_items = F.transform(_named_rows(), lambda shown: F.struct(*cleaned_fields(shown.getField)))
     is_detail = (F.col("kind") == "detail") & F.col("loaded")
-    return pages.select(
+    return probed(pages, "hrefs", "heading", *of_customer, "item_rows", id_label=id_label).select(
         *kept,
         F.when(F.col("kind") == "list", linked_orders()).alias("links"),
-        F.when(is_detail, order_number()).alias("order_id"),
-        F.when(is_detail, _customer(id_label)).alias("customer"),
-        F.when(is_detail, line_items()).alias("line_items"),
+        F.when(is_detail, _order_number()).alias("order_id"),
+        F.when(is_detail, customer).alias("customer"),
+        F.when(is_detail, line_items).alias("line_items"),
     )
 
 
+def items_of(visits: DataFrame) -> DataFrame:
+    """One row per entry of the visits' ``line_items``, shaped like a cleaned item sighting."""
+    items = visits.select("*", F.posexplode("line_items").alias("pos", "item"))
+    return items.select("run_id", "seq", (F.col("pos") + 1).alias("item_pos"), "order_uuid", "order_id", "item.*", "seen_at")
+
+
 def extract_order_details(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
     """One nested record of order keys, customer and line items per detail capture, or its ``error``."""
     loaded = F.col("loaded")

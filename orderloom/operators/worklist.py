@@ -7,8 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.markup import with_outline
-from orderloom.operators.pages import linked_orders, with_capture_facts
+from orderloom.operators.pages import linked_orders, probed, with_capture_facts
 from orderloom.operators.runs import valid_windows
 from orderloom.operators.sequences import OrderedGroups
 from orderloom.scratch import checkpoint
@@ -22,7 +21,7 @@ _OUTCOME = ("run_id", "seq", "order_uuid", "capture_id", "outcome")
 def list_pages(captures: DataFrame, *kept: str) -> DataFrame:
     """Every list capture with its ``links``. One that failed to load has none."""
     page = ["capture_id", "run_id", "page_no", *kept]
-    pages = with_outline(captures.filter(F.col("kind") == "list").select(*page, "html"))
+    pages = probed(captures.filter(F.col("kind") == "list").select(*page, "html"), "hrefs")
     return pages.select(*page, linked_orders().alias("links"))
 
 

@@ -85,7 +85,7 @@ def extract_order_number(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_customer_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer's name on each detail page; '' if it shows none."""
-    return extract_page_text(spark, data_dir).select("capture_id", "customer_name")
+    return pages.extract_customer_name(_captures(spark, data_dir))
 
 
 def extract_phone(spark: SparkSession, data_dir: str) -> DataFrame:

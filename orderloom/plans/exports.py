@@ -1,31 +1,38 @@
 """Checking and loading CSV order exports."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.concurrency import together
 from orderloom.operators import exports
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY
-from orderloom.schemas import EXPORTS, ORDERS
+from orderloom.schemas import EXPORTS, ORDERS, SCHEMAS
 from orderloom.scratch import materialize
 from orderloom.sources.tables import read_documents
-from orderloom.sources.warehouse import Publication, open_warehouse
+from orderloom.sources.warehouse import Publication, Version, open_warehouse
 
 EXPORT_LEDGER = "export_ledger"
 REFUSED_FILES = "refused_files"
 
 
-def write_exports(draft: Publication, files: DataFrame) -> None:
-    """Merge the sound ``files`` into the order table, quarantine the others, and enter all in the ledger."""
+def write_exports(draft: Publication, files: DataFrame) -> DataFrame:
+    """Merge the sound ``files`` into the order table, quarantine the others, and return their ledger entries."""
     parsed = materialize(exports.parse_exports(files))
     verdicts, orders_before = exports.file_verdicts(parsed), draft.read(ORDERS)
     upsert = Upsert.of(exports.export_changes(parsed, verdicts), ORDER_POLICY)
-    together(
+    entries, *_ = together(
         draft.spark,
-        lambda: upsert.write(draft),
         lambda: draft.append(EXPORT_LEDGER, exports.export_ledger(verdicts, upsert, orders_before)),
         lambda: draft.append(REFUSED_FILES, exports.refused_files(files, verdicts)),
+        lambda: upsert.write(draft),
     )
+    return entries
+
+
+def last_file_id(version: Version) -> int:
+    """The highest ``file_id`` in the ledger; 0 before the first load."""
+    return version.read(EXPORT_LEDGER, SCHEMAS[EXPORTS]).agg(F.max("file_id")).first()[0] or 0
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

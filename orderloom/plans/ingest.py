@@ -18,12 +18,12 @@ from orderloom.operators.contacts import CONTACT_POLICY, contact_changes, first_
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY, key_changes, record_changes, refused_records
-from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, explode_items
+from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, items_of
 from orderloom.operators.runs import RUN_LOG_SCHEMA, invalid_runs, run_counters, valid_windows
-from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES
+from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES, empty_table
 from orderloom.scratch import checkpoint, materialize
 from orderloom.sources.catalog import Catalog
-from orderloom.sources.tables import empty_table, read_documents, read_table, read_tables
+from orderloom.sources.tables import read_documents, read_table, read_tables
 from orderloom.sources.warehouse import Publication, Warehouse, open_warehouse
 
 PUBLISHED_RUNS = "published_runs"
@@ -75,10 +75,6 @@ def write_lines(draft: Publication, items: DataFrame, logs: str = "") -> None:
     )
 
 
-def _items_of(visits: DataFrame) -> DataFrame:
-    return explode_items(visits, "run_id", "seq", "seen_at")
-
-
 def write_runs(draft: Publication, runs: DataFrame, digest: DataFrame, records: DataFrame, logs: str = "") -> DataFrame:
     """Apply whole runs to the three tables, keep all that was set aside, and return the runs' counters.
 
@@ -104,7 +100,7 @@ def write_runs(draft: Publication, runs: DataFrame, digest: DataFrame, records:
         draft.spark,
         enrich_and_count,
         lambda: write_orders(draft, records, visits, logs),
-        lambda: write_lines(draft, _items_of(visits), logs),
+        lambda: write_lines(draft, items_of(visits), logs),
         lambda: draft.append(logs + FAILED_PAGES, failures),
         lambda: draft.append(logs + INVALID_RUNS, invalid_runs(runs)),
     )
@@ -172,15 +168,37 @@ def ingest_customer_contacts(spark: SparkSession, data_dir: str, root: str | Non
 def ingest_order_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Only the line table of the ingestion: items read from pages and merged over overlapping runs."""
     with open_warehouse(spark, root, data_dir, LINES).publication() as draft:
-        write_lines(draft, materialize(_items_of(read_good_pages(spark, data_dir))))
+        write_lines(draft, materialize(items_of(read_good_pages(spark, data_dir))))
     return draft.read(LINES)
 
 
-def _read_bounds(spark: SparkSession, *bounds: str) -> list[date]:
+def read_window(spark: SparkSession, start_date: str, end_date: str) -> tuple[date, date]:
+    """Read two month/day/year bounds by the same rule as a run's own."""
+    bounds = (start_date, end_date)
     days = spark.range(0, 1, 1, 1).select(*(month_day_year(F.lit(bound).cast("string")) for bound in bounds)).first()
     if unreadable := [bound for bound, day in zip(bounds, days) if day is None]:
         raise ValueError(f"Not a month/day/year date: {', '.join(map(repr, unreadable))}")
-    return list(days)
+    return tuple(days)
+
+
+def backfill(
+    catalog: Catalog, data_dir: str, first_day: date, last_day: date, id_label: str = DEFAULT_ID_LABEL
+) -> DataFrame:
+    """Apply every run of ``data_dir`` with the given window in place of its own; return the runs' counters.
+
+    Records dated outside the window are left out. So a backfill neither skips published runs nor marks any as
+    published, and it keeps logs of its own, named ``backfill_...``.
+    """
+    catalog.ensure()
+    runs, records = read_tables(catalog.spark, data_dir, RUNS, RECORDS)
+    bounds = {"start_date": first_day, "end_date": last_day}
+    runs = runs.withColumns({name: F.lit(f"{day.month}/{day.day}/{day.year:04}") for name, day in bounds.items()})
+    records = records.filter(F.isnull("order_date") | F.col("order_date").between(first_day, last_day))
+    digest = materialize(digest_pages(read_documents(catalog.spark, data_dir, CAPTURES), id_label))
+    with catalog.warehouse.publication() as draft:
+        counters = write_runs(draft, runs, digest, records, logs="backfill_")
+    catalog.switch_readers()
+    return counters
 
 
 def ingest_backfill(
@@ -190,22 +208,9 @@ def ingest_backfill(
     end_date: str = "06/15/2026",
     root: str | None = None,
     database: str | None = None,
-    id_label: str = DEFAULT_ID_LABEL,
 ) -> DataFrame:
-    """Apply every run with the given window in place of its own, and return the resulting product sales.
-
-    Records dated outside the window are left out. So a backfill neither skips published runs nor marks any as
-    published, and it keeps logs of its own, named ``backfill_...``.
-    """
-    first_day, last_day = _read_bounds(spark, start_date, end_date)
-    runs, records = read_tables(spark, data_dir, RUNS, RECORDS)
-    runs = runs.withColumns({"start_date": F.lit(start_date), "end_date": F.lit(end_date)})
-    records = records.filter(F.isnull("order_date") | F.col("order_date").between(first_day, last_day))
-    digest = materialize(digest_pages(read_documents(spark, data_dir, CAPTURES), id_label))
-
+    """Run the whole ingestion for a date range, and return the product sales of the resulting tables."""
+    window = read_window(spark, start_date, end_date)
     catalog = Catalog(open_warehouse(spark, root, data_dir, *STORED_TABLES), database)
-    catalog.ensure()
-    with catalog.warehouse.publication() as draft:
-        write_runs(draft, runs, digest, records, logs="backfill_")
-    catalog.switch_readers()
+    backfill(catalog, data_dir, *window)
     return catalog.read("product_sales")

@@ -1,10 +1,14 @@
-"""Small control files on any file system that Spark can reach."""
+"""Paths and small control files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def table_path(data_dir: str, table: str) -> str:
+    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 

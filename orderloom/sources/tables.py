@@ -1,27 +1,37 @@
-"""Reading a data folder, which holds each table as the Parquet file or folder ``<name>.parquet``."""
+"""Reading a data folder, which holds each table as the Parquet file or folder ``<name>.parquet``.
+
+For the three stored tables, a warehouse can stand in for a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from orderloom.schemas import SCHEMAS, STORED_TABLES
+from orderloom.operators.sequences import number_rows
+from orderloom.schemas import EXPORTS, SCHEMAS, STORED_TABLES
+from orderloom.sources.files import table_path
+from orderloom.sources.warehouse import Warehouse
 
 
 class MissingColumnsError(ValueError):
     """A feed lacks columns that its schema declares."""
 
 
-def table_path(data_dir: str, table: str) -> str:
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
+    """Read ``tables`` with their declared schemas. Those of a warehouse all come from the same version."""
+    version = Warehouse(spark, data_dir).current()
+    return [
+        version.read(table) if version.number and table in STORED_TABLES else _read_files(spark, data_dir, table)
+        for table in tables
+    ]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read ``table`` with its declared schema.
+    return read_tables(spark, data_dir, table)[0]
 
-    Parquet reads an absent column as nulls, which would pass for failed pages or erase stored values. So a
-    feed, which somebody else wrote, is refused if it lacks a declared column.
-    """
+
+def _read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path, schema = table_path(data_dir, table), SCHEMAS[table]
+    # Parquet reads an absent column as nulls, which in a feed would pass for failed pages or erase stored values.
     if table not in STORED_TABLES:
         found = spark.read.parquet(path).columns
         if missing := [name for name in schema.names if name not in found]:
@@ -29,10 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, table) for table in tables]
-
-
 def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a feed of pages or CSV files for parsing.
 
@@ -46,6 +52,12 @@ def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return documents.repartition(cores, documents.columns[0])
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns)
+def read_csv_folder(spark: SparkSession, folder: str, after_id: int = 0) -> DataFrame:
+    """The ``.csv`` files of ``folder`` as an export feed, numbered in name order from ``after_id`` + 1."""
+    texts = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.csv").select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("csv_text"),
+    )
+    numbered = number_rows(texts, ["file_name"], "number")
+    return numbered.withColumn("file_id", F.col("number") + after_id).select(SCHEMAS[EXPORTS].names)

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.schemas import SCHEMAS, STORED_TABLES
+from orderloom.schemas import SCHEMAS, STORED_TABLES, empty_table
 from orderloom.scratch import fresh_folder
-from orderloom.sources.files import Folder
-from orderloom.sources.tables import empty_table, table_path
+from orderloom.sources.files import Folder, table_path
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 

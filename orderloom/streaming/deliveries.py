@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import join_on_groups
 from orderloom.schemas import SCHEMAS
 from orderloom.scratch import materialize, scratch_scope
-from orderloom.sources.tables import table_path
+from orderloom.sources.files import table_path
 from orderloom.sources.warehouse import Publication, Warehouse
 
 

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from decimal import Decimal
 
 from orderloom.schemas import CONTACTS, LINES, ORDERS, SCHEMAS
 
@@ -9,12 +10,16 @@ _ORDER_UPDATES = ("status", "fulfillment_status", "fulfillment_status_reason", "
 _LINE_UPDATES = ("brand", "category", "unit_price", "item_total")
 
 
-def is_json(text: str) -> bool:
+def exact_json(text: str):
     def refuse(constant: str):
         raise ValueError(constant)
 
+    return json.loads(text, parse_float=Decimal, parse_constant=refuse)
+
+
+def is_json(text: str) -> bool:
     try:
-        json.loads(text, parse_constant=refuse)
+        exact_json(text)
     except ValueError:
         return False
     return True

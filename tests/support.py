@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from orderloom.schemas import SCHEMAS
-from orderloom.sources.tables import table_path
+from orderloom.sources.files import table_path
 
 CLUSTER_LIKE = {
     "spark.sql.shuffle.partitions": "4",

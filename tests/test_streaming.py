@@ -19,7 +19,7 @@ from orderloom.schemas import (
     RECORDS,
     STORED_TABLES,
 )
-from orderloom.sources.tables import table_path
+from orderloom.sources.files import table_path
 from orderloom.sources.warehouse import open_warehouse
 from orderloom.streaming import enrichment, ingest, merges, monitors
 from orderloom.streaming.deliveries import Deliveries
