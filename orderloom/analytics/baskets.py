@@ -99,9 +99,10 @@ def product_copurchase_rank(lines: DataFrame, steps: int = 20, damping: float =
     """
     baskets = _Baskets.of(lines)
     linked = baskets.products.filter(F.col("companions") > 0).select("*", "largest.*")
-    hubs = linked.groupBy("order_id").agg((-F.min("product")).alias("hub"))
-    products = materialize(join_on_groups(linked, hubs, ["order_id"]))
-    hub_members = baskets.members.join(products.filter(F.col("hub") == -F.col("product")).select("order_id", "hub"), "order_id")
+    hub_numbers = linked.groupBy("order_id").agg((-F.min("product")).alias("hub"))
+    products = materialize(join_on_groups(linked, hub_numbers, ["order_id"]))
+    hubs = products.filter(F.col("hub") == -F.col("product")).select("order_id", "hub")
+    hub_members = baskets.members.join(hubs, "order_id")
 
     met = baskets.meetings(baskets.members).filter(F.col("product") != F.col("partner"))
     links = materialize(

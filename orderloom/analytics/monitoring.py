@@ -72,7 +72,9 @@ def markup_profile(captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_failures(captures: DataFrame, runs: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
+def capture_failures(
+    captures: DataFrame, runs: DataFrame, length: str = "1 hour", every: str = "15 minutes"
+) -> DataFrame:
     """Each account's loaded and failed detail captures in sliding windows. ``captures`` may be a stream."""
     attempts = with_capture_facts(captures).filter(F.col("kind") == "detail").select("run_id", "captured_at", "loaded")
     return (

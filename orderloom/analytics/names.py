@@ -45,12 +45,13 @@ def _similar_forms(forms: DataFrame) -> DataFrame:
     def lowest_hash(seed: int) -> Column:
         return F.array_min(F.transform("hashes", lambda gram: F.xxhash64(gram, F.col("band") * HASHES_PER_BAND + seed)))
 
+    bucket = F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND)))
     cores = forms.sparkSession.sparkContext.defaultParallelism
     banded = materialize(
         forms.repartition(cores, "form")
         .withColumn("hashes", F.transform(_trigrams("form"), lambda gram: F.xxhash64(gram)))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .select("form", F.size("hashes").alias("grams"), F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND))).alias("bucket"))
+        .select("form", F.size("hashes").alias("grams"), bucket.alias("bucket"))
     )
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
     crowded = join_on_groups(banded, shared, ["bucket"], "inner")

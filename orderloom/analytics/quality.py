@@ -59,7 +59,11 @@ def _tally(groups: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
         return F.coalesce(F.sum(rows), F.lit(0))
 
     results = [
-        F.struct(F.lit(name).alias("check_name"), total(rows).alias("checked"), total(F.when(fails, rows)).alias("violations"))
+        F.struct(
+            F.lit(name).alias("check_name"),
+            total(rows).alias("checked"),
+            total(F.when(fails, rows)).alias("violations"),
+        )
         for name, (rows, fails) in checks.items()
     ]
     return groups.agg(F.array(*results).alias("results")).select(F.inline("results"))

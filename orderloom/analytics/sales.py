@@ -7,13 +7,7 @@ and not by the business.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.reports import (
-    REVENUE_MEASURES,
-    aggregates,
-    completed,
-    items_with_order_date,
-    money_sum,
-)
+from orderloom.analytics.reports import REVENUE_MEASURES, aggregates, completed, items_with_order_date, money_sum
 from orderloom.functions.dates import month_of
 from orderloom.functions.text import null_if_empty
 from orderloom.operators.joins import join_on_groups

@@ -1,15 +1,20 @@
 """Reading the fields of an item row as a page displays them."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import null_if_empty, trimmed
+from orderloom.functions.text import WHITE_SPACE, first_match, null_if_empty, trimmed
 from orderloom.schemas import MONEY
 
-_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_NON_ZERO_INTEGER = r"\A[+-]?0*+\d++\z"
+# Both patterns leave out zero, which the default covers. So does an exponent of five or more digits below
+# zero: an exact decimal would have to spell all those places out.
+_NON_ZERO_NUMBER = r"[+-]?(?=[0.]*+[1-9])(?:\d++\.?\d*+|\.\d++)(?:[eE](?:\+?\d++|-0*\d{1,4}))?"
+_NON_ZERO_INTEGER = r"[+-]?0*+\d++"
+
+
+def _spelt_as(text: Column, pattern: str) -> Column:
+    """``text`` without its padding if the rest matches ``pattern``, else null."""
+    return first_match(text, rf"\A[{WHITE_SPACE}]*+({pattern})[{WHITE_SPACE}]*+\z", 1)
 
 
 def money(text: Column) -> Column:
@@ -17,23 +22,18 @@ def money(text: Column) -> Column:
 
     Missing and unreadable text gives 0.00. An amount too large to store gives null.
     """
-    number = trimmed(F.translate(text, "$,", ""))
-    magnitude = F.when(number.rlike(_NUMBER), F.abs(number.cast("double"))).otherwise(0.0)
-    # The rough magnitude settles extreme exponents, which an exact decimal would have to spell out.
-    return (
-        F.when(magnitude < 1e-3, F.lit(Decimal(0)).cast(MONEY))
-        .when(magnitude < 1e9, number.try_cast(MONEY))
-    )
+    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    return F.coalesce(_spelt_as(bare, _NON_ZERO_NUMBER), F.lit("0")).try_cast(MONEY)
 
 
 def states_quantity(text: Column) -> Column:
     """Whether ``text`` is a whole number other than zero."""
-    return F.coalesce(trimmed(text).rlike(_NON_ZERO_INTEGER), F.lit(False))
+    return _spelt_as(text, _NON_ZERO_INTEGER).isNotNull()
 
 
 def quantity(text: Column) -> Column:
     """The stated quantity, 1 if none is stated, and null if it is too large to store."""
-    return F.when(states_quantity(text), trimmed(text).try_cast("int")).otherwise(1)
+    return F.coalesce(_spelt_as(text, _NON_ZERO_INTEGER), F.lit("1")).try_cast("int")
 
 
 def brand(text: Column) -> Column:
@@ -42,4 +42,4 @@ def brand(text: Column) -> Column:
     Every ``"by "`` goes, also inside a word: ``by Tolby Fields`` gives ``TolFields``. Stored lines are spelt
     that way, and a tidier rule would split those brands in the reports.
     """
-    return trimmed(F.replace(null_if_empty(trimmed(text)), F.lit("by "), F.lit("")))
+    return trimmed(F.replace(null_if_empty(trimmed(text)), F.lit("by ")))

@@ -66,11 +66,14 @@ def any_of(
     """
 
     def matches(element: Element) -> bool:
-        attributes = element.attributes
-        if element.name in tags or attributes.get("data-test-id", "") == test_id or attributes.get("data-testid", "") == testid:
-            return True
-        classes = attributes.get("class")
-        return bool(classes) and (class_token in _CLASS_TOKEN.findall(classes) or any(part in classes for part in class_parts))
+        classes = element.attributes.get("class", "")
+        return (
+            element.name in tags
+            or element.attributes.get("data-test-id", "") == test_id
+            or element.attributes.get("data-testid", "") == testid
+            or (classes != "" and class_token in _CLASS_TOKEN.findall(classes))
+            or (classes != "" and any(part in classes for part in class_parts))
+        )
 
     return matches
 

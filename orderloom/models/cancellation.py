@@ -17,8 +17,8 @@ HOURS_PER_SHIFT = 2
 TYPICAL_TOTAL = 80.0
 TYPICAL_QUANTITY = 3.0
 
-# The ridge penalty as the precision of a prior on each weight, so that it fades as the history grows.
-PRIOR_PRECISION = 4.0
+# The ridge penalty weighs as much as this many orders, so it fades as the history grows.
+PENALTY_IN_ORDERS = 200
 
 
 def _was_cancelled() -> Column:
@@ -51,7 +51,7 @@ def train(orders: DataFrame, before: date) -> LogisticRegressionModel:
         .withColumn("label", _was_cancelled().cast("double"))
         .filter(F.isnotnull("label"))
     )
-    regression = LogisticRegression(regParam=PRIOR_PRECISION / history.count(), standardization=False, tol=1e-4, maxIter=50)
+    regression = LogisticRegression(regParam=PENALTY_IN_ORDERS / history.count(), tol=1e-3, maxIter=50)
     return regression.fit(_with_features(history).select("label", "features"))
 
 

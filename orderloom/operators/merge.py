@@ -34,6 +34,8 @@ class MergePolicy:
     """Columns that take the new value, even a null."""
     fill: tuple[str, ...] = ()
     """Columns that take the new value unless it is null."""
+    key_may_repeat: bool = False
+    """Whether the table may hold a key many times. All those rows are then updated."""
 
     @property
     def columns(self) -> list[str]:
@@ -101,12 +103,14 @@ class Upsert:
 
     @property
     def keys(self) -> DataFrame:
-        return self.rows.select(*self.policy.key)
+        """The keys that can match a stored row."""
+        return self.rows.select(*self.policy.key).dropna()
 
     def new_to(self, stored: DataFrame) -> DataFrame:
         """The folded rows whose key ``stored`` lacks."""
         key = list(self.policy.key)
-        return self.rows.join(stored.select(*key), key, "left_anti")
+        known = stored.select(*key)
+        return self.rows.join(known.distinct() if self.policy.key_may_repeat else known, key, "left_anti")
 
     def apply(self, stored: DataFrame, last_id: Column | None = None, restated_above: int | None = None) -> DataFrame:
         """The table after the changes.

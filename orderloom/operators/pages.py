@@ -204,7 +204,8 @@ def digest_pages(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataF
 def items_of(visits: DataFrame) -> DataFrame:
     """One row per entry of the visits' ``line_items``, shaped like a cleaned item sighting."""
     items = visits.select("*", F.posexplode("line_items").alias("pos", "item"))
-    return items.select("run_id", "seq", (F.col("pos") + 1).alias("item_pos"), "order_uuid", "order_id", "item.*", "seen_at")
+    item_pos = (F.col("pos") + 1).alias("item_pos")
+    return items.select("run_id", "seq", item_pos, "order_uuid", "order_id", "item.*", "seen_at")
 
 
 def extract_order_details(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:

@@ -47,11 +47,12 @@ class OrderedGroups:
     sliced: DataFrame
     by: tuple[str, ...]
     order: tuple[Column | str, ...]
+    has_cuts: bool
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
-        sliced = rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), tuple(by), tuple(order))
+        sliced = checkpoint(rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(sliced, tuple(by), tuple(order), has_cuts=sliced.rdd.getNumPartitions() > 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -84,6 +85,10 @@ class OrderedGroups:
         across_slices: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
+        local = self.sliced.withColumns(within_slice)
+        if not self.has_cuts:
+            return replace(self, sliced=local)
+
         earlier_slices = Window.partitionBy(*self.by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*(across_slices(F.col(name)).over(earlier_slices).alias(name) for name in per_slice))
         carried = (
@@ -94,7 +99,7 @@ class OrderedGroups:
             .drop("_earlier")
         )
         # Only a slice's first group can have begun earlier, so this is at most one row per partition.
-        joined = join_on_groups(self.sliced.withColumns(within_slice), F.broadcast(carried), [*self.by, _SLICE])
+        joined = join_on_groups(local, F.broadcast(carried), [*self.by, _SLICE])
         combined = {name: combine(F.col(name), F.col("_carry")[name]) for name in within_slice}
         return replace(self, sliced=joined.withColumns(combined).drop("_carry"))
 

@@ -24,7 +24,7 @@ from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS,
 from orderloom.scratch import checkpoint, materialize
 from orderloom.sources.catalog import Catalog
 from orderloom.sources.tables import read_documents, read_table, read_tables
-from orderloom.sources.warehouse import Publication, Warehouse, open_warehouse
+from orderloom.sources.warehouse import Publication, open_warehouse
 
 PUBLISHED_RUNS = "published_runs"
 RUN_LOG = "run_log"
@@ -161,7 +161,8 @@ def ingest_order_facts(spark: SparkSession, data_dir: str, root: str | None = No
 def ingest_customer_contacts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Only the contact table of the ingestion: customers are read from pages until each has an email."""
     with open_warehouse(spark, root, data_dir, CONTACTS).publication() as draft:
-        write_contacts(draft, first_customer_sighting(materialize(read_good_pages(spark, data_dir)), draft.read(CONTACTS)))
+        visits = materialize(read_good_pages(spark, data_dir).drop("line_items"))
+        write_contacts(draft, first_customer_sighting(visits, draft.read(CONTACTS)))
     return draft.read(CONTACTS)
 
 

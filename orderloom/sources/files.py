@@ -29,6 +29,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this location."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         if not self.exists():

@@ -11,12 +11,14 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import join_on_groups
 from orderloom.schemas import SCHEMAS, STORED_TABLES, empty_table
 from orderloom.scratch import fresh_folder
 from orderloom.sources.files import Folder, table_path
@@ -77,20 +79,24 @@ class Publication(Version):
         ones so that they do not pile up. The others are carried over unread.
         """
         stored = self.read(table)
-        if not (self._keep_files and self.paths(table)):
+        if not self._keep_files or self._is_small(table):
             self.replace(table, change(stored))
             return
         touched, untouched = self._split_files(stored, keys)
         self._write(table, change(self._scan(stored.schema, touched)), beside=untouched)
 
+    def _is_small(self, table: str) -> bool:
+        sizes = accumulate(Folder(self.spark, path).size() for path in self.paths(table))
+        return all(size < self._warehouse.small_file_bytes for size in sizes)
+
     def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
         # Hashes keep the join narrow. A collision merely rewrites one more file.
         key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        wanted = keys.select(key_hash, F.lit(True).alias("wanted"))
+        wanted = keys.select(key_hash).distinct().withColumn("wanted", F.lit(True))
+        located = stored.select(key_hash, "_metadata.file_path", "_metadata.file_size")
         is_small = F.col("file_size") < self._warehouse.small_file_bytes
         one_row_per_file = (
-            stored.select(key_hash, "_metadata.file_path", "_metadata.file_size")
-            .join(wanted, "key_hash", "left")
+            join_on_groups(located, wanted, ["key_hash"])
             .groupBy("file_path")
             .agg(F.bool_or(F.col("wanted").isNotNull() | is_small))
             .collect()

@@ -44,7 +44,9 @@ class Deliveries:
         if len(tables) == 1:
             return [rows]
         rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        return [rows.filter(F.col("_file").contains(f"/{table}.parquet")).select(SCHEMAS[table].names) for table in tables]
+        return [
+            rows.filter(F.col("_file").contains(f"/{table}.parquet")).select(SCHEMAS[table].names) for table in tables
+        ]
 
     def publish(self, name: str, apply: Callable[..., object], *feeds: DataFrame) -> StreamingQuery:
         """Start the stream ``name``, which publishes ``apply(draft, *new rows of each feed)`` for each batch.

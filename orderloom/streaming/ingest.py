@@ -22,7 +22,8 @@ def stream_runs(deliveries: Deliveries, settings_dir: str, id_label: str = DEFAU
 
     def apply(draft: Publication, digest: DataFrame, new_records: DataFrame) -> None:
         landed = digest.select("run_id").union(new_records.select("run_id")).distinct()
-        due = draft.append(PUBLISHED_RUNS, landed.join(draft.read(PUBLISHED_RUNS, landed.schema), "run_id", "left_anti"))
+        published = draft.read(PUBLISHED_RUNS, landed.schema)
+        due = draft.append(PUBLISHED_RUNS, landed.join(published, "run_id", "left_anti"))
         runs = read_table(draft.spark, settings_dir, RUNS)
         write_runs(draft, runs.join(due, "run_id", "left_semi"), digest, new_records.join(due, "run_id", "left_semi"))
 

@@ -73,4 +73,5 @@ def stream_product_counts(deliveries: Deliveries) -> StreamingQuery:
 
 def heavy_hitter_products(version: Version) -> DataFrame:
     """The most-ordered products that :func:`stream_product_counts` has seen."""
-    return sketches.heavy_hitters(version.read(PRODUCT_COUNTERS, _COUNTER_SCHEMA), version.progress.get(_LINES_COUNTED, 0))
+    counters = version.read(PRODUCT_COUNTERS, _COUNTER_SCHEMA)
+    return sketches.heavy_hitters(counters, total_lines=version.progress.get(_LINES_COUNTED, 0))

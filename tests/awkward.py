@@ -17,13 +17,15 @@ NBSP = "\N{NO-BREAK SPACE}"
 ORDER_IDS = ["7", "007", "", *map(str, range(100, 130))]
 CUSTOMERS = ["1000001", "", None, *(f"20000{number:02}" for number in range(12))]
 UUIDS = [uuid_of(number) for number in range(24)]
-PRODUCTS = ["Green Tea", "green  tea", "Mint", "Açaí 🙂", "\N{FULLWIDTH LATIN CAPITAL LETTER Z}", "🙂", "", None, *"ABCDEF"]
+PRODUCTS = ["Green Tea", "green  tea", "Mint", "Açaí 🙂", "Ｚ", "🙂", "", None, *"ABCDEF"]
 EMAILS = [None, "", "help@example.com", f" HELP@example.com{NBSP}", "nobody", *(f"c{n}@example.com" for n in range(5))]
 PHONES = [None, "", "12345", "202-555-0100", "+1 (202) 555-0100", *(f"202 555 011{n}" for n in range(4))]
 AMOUNTS = [Decimal("10.00"), None, Decimal("0.00"), Decimal("-10.00"), Decimal("3.33"), Decimal("99999999.99")]
 SHOWN_AMOUNTS = ["$5", None, "", f"{NBSP}$1,200.505 ", "(4.50)", "2.5e1", "-.75", "12,50", "100000000"]
 SHOWN_QUANTITIES = ["1", None, "2", " +02 ", "0", "-1", "x2", "2.0", "2147483648"]
-DOCUMENTS = [None, '{"a": 1, "a": [2, 1e400]}', '{ "b": null, "a": "x" }', "null", "[1]", "{'a': 1}", "[1,]", "{} x", ""]
+SOUND_DOCUMENTS = [None, '{"a": 1, "a": [2, 1e400]}', '{ "b": null, "a": "x" }', "null", "[1]"]
+DOCUMENTS = [*SOUND_DOCUMENTS, "{'a': 1}", "[1,]", "{} x", ""]
+LABELS = ["a", "B", "", None]
 STATUSES = ["Complete", "Complete", "complete", "Pending", "Cancelled", None]
 
 
@@ -44,7 +46,7 @@ class _Maker(random.Random):
         return rows
 
     def order(self, order_id):
-        order = {name: self.pick(AMOUNTS if kind == MONEY else ["a", "B", "", None]) for name, kind in ORDER_COLUMNS.items()}
+        order = {name: self.pick(AMOUNTS if kind == MONEY else LABELS) for name, kind in ORDER_COLUMNS.items()}
         return order | {
             "order_id": order_id,
             "order_uuid": self.pick([None, *UUIDS]),
@@ -58,8 +60,8 @@ class _Maker(random.Random):
         }
 
     def contact(self, customer_id):
-        names = ["Sam", "", None]
-        return {"customer_id": customer_id, "customer_name": self.pick(names), "email": self.pick(EMAILS), "phone": self.pick(PHONES)}
+        choices = {"customer_name": ["Sam", "", None], "email": EMAILS, "phone": PHONES}
+        return {"customer_id": customer_id} | {name: self.pick(values) for name, values in choices.items()}
 
     def line(self):
         return {
@@ -85,18 +87,19 @@ class _Maker(random.Random):
             "total_text": self.pick(SHOWN_AMOUNTS),
         }
 
+    def item_row(self):
+        classes = ("product-name", "brand", "category", "weight", "unit-price", "qty", "total")
+        fields = zip(classes, self.shown_item().values())
+        return "<li class=OrderItem>" + " ".join(f'<span class="{name}">{text or ""}</span>' for name, text in fields)
+
     def detail_page(self):
         contact = {name: value or "" for name, value in self.contact(self.pick(CUSTOMERS)).items()}
-        classes = ("product-name", "brand", "category", "weight", "unit-price", "qty", "total")
-        items = (
-            " ".join(f'<span class="{name}">{text or ""}</span>' for name, text in zip(classes, self.shown_item().values()))
-            for _ in range(self.randrange(4))
-        )
+        items = (self.item_row() for _ in range(self.randrange(4)))
         return (
             f"<body><h1>Order #{self.pick(ORDER_IDS)}</h1> <h2>{contact['customer_name']}</h2>"
             f" <a href='mailto:{contact['email']}'>Mail</a> <i>{contact['phone']}</i>"
             f" <div><b>CUSTID</b> <span>{contact['customer_id']}</span></div>"
-            f" <ul class={self.choice(['order-items', 'basket'])}>{''.join(f'<li class=OrderItem>{item}' for item in items)}</ul></body>"
+            f" <ul class={self.choice(['order-items', 'basket'])}>{''.join(items)}</ul></body>"
         )
 
     def captures(self, run_id):
@@ -111,7 +114,10 @@ class _Maker(random.Random):
 
     def export(self):
         header = self.sample(list(ORDER_COLUMNS), self.choice([29, 29, 29, 28]))
-        rows = [self.order(self.pick(ORDER_IDS[3:])) | {"raw_data": self.pick(DOCUMENTS[:5])} for _ in range(self.randrange(6))]
+        rows = [
+            self.order(self.pick(ORDER_IDS[3:])) | {"raw_data": self.pick(SOUND_DOCUMENTS)}
+            for _ in range(self.randrange(6))
+        ]
         for row in rows:
             row["customer_notes"] = self.choice(['say "hi",\r\nthen\\', None])
             row.update(self.choice([{}] * 20 + [{"order_id": ""}, {"order_date": "2026-02-30"}, {"sales_tax": "$1"}]))
@@ -123,12 +129,16 @@ class _Maker(random.Random):
         return self.choice([whole] * 6 + [f"\N{BYTE ORDER MARK}{whole}", f'{whole}"cut off', f"{whole}1,2", "\n", None])
 
     def stored(self, rows):
-        return [{**row, "id": 3 * number + 5, "synced_at": self.pick([self.instant(), None])} for number, row in enumerate(rows)]
+        return [
+            {**row, "id": 3 * number + 5, "synced_at": self.pick([self.instant(), None])}
+            for number, row in enumerate(rows)
+        ]
 
 
 def awkward_data(folder, seed: int = 1) -> Data:
     make = _Maker(seed)
-    bounds = [("4/1/2026", "04/30/2026"), (None, None), ("", "5/1/2026"), ("5/1/2026", "4/1/2026"), ("2/30/2026", "4/1/2026")]
+    bounds = [("4/1/2026", "04/30/2026"), (None, None), ("", "5/1/2026")]
+    bounds += [("5/1/2026", "4/1/2026"), ("2/30/2026", "4/1/2026")]
     runs = [
         {
             "run_id": run_id,
@@ -153,9 +163,12 @@ def awkward_data(folder, seed: int = 1) -> Data:
         }
         for run_id, seq in places
     ]
-    items = [visit | make.shown_item() | {"item_pos": place} for visit in sightings for place in range(make.randrange(4))]
+    items = [
+        visit | make.shown_item() | {"item_pos": place} for visit in sightings for place in range(make.randrange(4))
+    ]
     records = [
-        make.order(make.pick([*reversed(ORDER_IDS), None])) | {"run_id": run_id, "seq": seq, "received_at": make.instant()}
+        make.order(make.pick([*reversed(ORDER_IDS), None]))
+        | {"run_id": run_id, "seq": seq, "received_at": make.instant()}
         for run_id, seq in places
     ]
     captures = [capture for run_id in range(2, 14) for capture in make.captures(run_id)]
@@ -165,7 +178,9 @@ def awkward_data(folder, seed: int = 1) -> Data:
     return Data.write(
         folder,
         ingest_runs=runs,
-        page_captures=[capture | {"capture_id": number, "captured_at": make.instant()} for number, capture in enumerate(captures)],
+        page_captures=[
+            capture | {"capture_id": number, "captured_at": make.instant()} for number, capture in enumerate(captures)
+        ],
         order_records=make.repeated(records),
         export_files=[
             {"file_id": number, "file_name": "orders.csv", "received_at": make.instant(), "csv_text": make.export()}

@@ -154,7 +154,8 @@ def fields_of(html: str) -> dict:
         return None, None
 
     def is_item_row(node: Node) -> bool:
-        return "order-item" in (node["data-test-id"], node["data-testid"]) or bool(re.search("order-item|OrderItem", node["class"]))
+        has_class = re.search("order-item|OrderItem", node["class"]) is not None
+        return has_class or "order-item" in (node["data-test-id"], node["data-testid"])
 
     return {
         "heading": heading,

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from orderloom.schemas import CONTACTS, LINES, ORDERS, SCHEMAS
 
-_ORDER_UPDATES = ("status", "fulfillment_status", "fulfillment_status_reason", "gross_sales", "discount_total", "raw_data")
+_ORDER_UPDATES = "status fulfillment_status fulfillment_status_reason gross_sales discount_total raw_data".split()
 _LINE_UPDATES = ("brand", "category", "unit_price", "item_total")
 
 
@@ -67,7 +67,7 @@ class Tables:
 
     def apply_contact(self, contact: dict, now) -> None:
         stored = self._contacts.setdefault(contact["customer_id"], _new_row(CONTACTS, contact))
-        stored.update({name: value for name, value in contact.items() if value is not None and name in stored}, synced_at=now)
+        stored.update({name: contact[name] for name in stored if contact.get(name) is not None}, synced_at=now)
 
     def apply_line(self, line: dict, now) -> None:
         line = _new_row(LINES, {**line, "synced_at": now})

@@ -14,6 +14,8 @@ from tests.support import CLUSTER_LIKE, Data, spark_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many short jobs, which the optimising compiler only slows down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -29,11 +29,12 @@ def ranked(all_baskets) -> list[dict]:
     totals = {product: links.total() for product, links in weights.items()}
     scores = {product: 1 / len(weights) for product in weights}
     for _ in range(20):
+        outflow = {product: 0.85 * score / totals[product] for product, score in scores.items()}
         scores = {
-            product: 0.15 / len(weights) + 0.85 * sum(scores[other] * weight / totals[other] for other, weight in links.items())
+            product: 0.15 / len(weights) + sum(outflow[other] * weight for other, weight in links.items())
             for product, links in weights.items()
         }
-    return [{"product_name": product, "neighbours": len(weights[product]), "score": score} for product, score in scores.items()]
+    return [{"product_name": name, "neighbours": len(weights[name]), "score": scores[name]} for name in weights]
 
 
 def frequent_sets(all_baskets) -> list[dict]:
@@ -59,7 +60,7 @@ def test_frequent_baskets(spark, data):
 def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     """Its 200,000 products would make 2e10 pairs."""
     catalogue = 200_000
-    wholesale = spark.range(catalogue).select(F.lit("all").alias("order_id"), F.col("id").cast("string").alias("product_name"))
+    wholesale = spark.range(catalogue).selectExpr("'all' AS order_id", "string(id) AS product_name")
     small = [{"order_id": "small", "product_name": name} for name in ("1", "2", "new")]
     lines = wholesale.unionByName(frame(spark, LINES, small).select(wholesale.columns))
 
@@ -95,7 +96,8 @@ def test_similar_names(spark, data):
 
 
 def test_names_are_compared_by_code_point_and_up_to_the_threshold(spark):
-    spellings = ["abcdef", "abcdefg", "abcde", "AB", "ab", "🙂🙃😉😊😇😍", "🙂🙃😉😊😇😍😘", "Té \N{EM SPACE}x", " tÉ x", "te x"]
+    spellings = ["abcdef", "abcdefg", "abcde", "AB", "ab", "Té \N{EM SPACE}x", " tÉ x", "te x"]
+    spellings += ["🙂🙃😉😊😇😍", "🙂🙃😉😊😇😍😘"]
     lines = frame(spark, LINES, [{"product_name": name} for name in spellings])
     assert pairs_of(names.similar_product_names(lines)) == similar_pairs(spellings)
     assert len(similar_pairs(spellings)) == 3
@@ -110,4 +112,5 @@ def test_a_long_chain_and_a_shared_address_are_one_cluster_each(spark):
     ]
     desk = [{"customer_id": f"d{number:04}", "email": " Help@Example.com"} for number in range(3_000)]
     clusters = rows_of(identity.customer_identity_clusters(frame(spark, CONTACTS, chain + desk)))
-    assert Counter((row["cluster_id"], row["cluster_size"]) for row in clusters) == {("c000", 120): 120, ("d0000", 3_000): 3_000}
+    members = Counter((row["cluster_id"], row["cluster_size"]) for row in clusters)
+    assert members == {("c000", 120): 120, ("d0000", 3_000): 3_000}

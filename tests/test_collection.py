@@ -112,7 +112,8 @@ def test_contact_fields(spark, data, name):
 
 def test_line_items(spark, data):
     expected = [
-        {"capture_id": page["capture_id"], "item_pos": place, "order_uuid": uuid_in(page["url"]), "order_id": fields["order_id"], **item}
+        {"capture_id": page["capture_id"], "order_uuid": uuid_in(page["url"]), "order_id": fields["order_id"]}
+        | {"item_pos": place, **item}
         for page, fields in detail_pages(data)
         for place, item in enumerate(fields["line_items"], 1)
     ]
@@ -125,7 +126,8 @@ def test_order_details(spark, data):
             return {"error": "load_failed", "order_key": None, "customer": None, "line_items": None}
         fields = fields_of(page["html"])
         order_key = {"order_uuid": uuid_in(page["url"]), "order_id": fields["order_id"]}
-        return {"error": None, "order_key": order_key, "customer": customer_of(fields), "line_items": fields["line_items"]}
+        found = {"order_key": order_key, "customer": customer_of(fields), "line_items": fields["line_items"]}
+        return {"error": None, **found}
 
     pages = [capture for capture in data.rows(CAPTURES) if capture["kind"] == "detail"]
     expected = [{"capture_id": page["capture_id"], "run_id": page["run_id"], **details(page)} for page in pages]
@@ -148,7 +150,7 @@ def test_extraction_drift(spark, data):
             "pages": len(pages),
             **{f"with_{name}": sum(bool(page[source]) for page in pages) for name, source in sources.items()},
             "item_rate": item_rate(pages),
-            "prior_item_rate": item_rate([page for back in range(1, 8) for page in days.get(day - timedelta(back), [])]),
+            "prior_item_rate": item_rate([page for ago in range(1, 8) for page in days.get(day - timedelta(ago), [])]),
         }
         for day, pages in days.items()
     ]
@@ -158,11 +160,12 @@ def test_extraction_drift(spark, data):
 def test_markup_profile(spark, data):
     occurrences = defaultdict(list)
     for page, fields in detail_pages(data):
+        on_page = (page["captured_at"], page["capture_id"], not fields["line_items"])
         for node in nodes_of(page["html"]):
             markers = {("class", token) for token in node["class"].split()}
             markers |= {(name, node[name]) for name in ("data-test-id", "data-testid") if node[name]}
             for marker in markers:
-                occurrences[node.tag, *marker].append((page["captured_at"], page["capture_id"], not fields["line_items"]))
+                occurrences[node.tag, *marker].append(on_page)
     expected = [
         {
             **dict(zip(("tag", "attribute", "marker"), key)),

@@ -18,7 +18,8 @@ def line(**cells: str) -> str:
 
 
 def parsed(spark, *texts):
-    return parse_exports(frame(spark, EXPORTS, ({"file_id": number, "csv_text": text} for number, text in enumerate(texts))))
+    files = ({"file_id": number, "csv_text": text} for number, text in enumerate(texts))
+    return parse_exports(frame(spark, EXPORTS, files))
 
 
 def test_verdicts(spark, data):

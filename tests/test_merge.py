@@ -33,7 +33,8 @@ def test_an_update_overwrites_with_null_but_keeps_the_uuid_and_the_store(spark):
 
 def test_a_stub_stays_undated_unless_its_record_comes_in_the_same_run(spark):
     day = date(2026, 5, 1)
-    records = in_turn(spark, RECORDS, *({"run_id": 2, "order_id": name, "order_date": day} for name in ("early", "same")))
+    dated = [{"run_id": 2, "order_id": name, "order_date": day} for name in ("early", "same")]
+    records = in_turn(spark, RECORDS, *dated)
     visits = in_turn(
         spark,
         ORDER_SIGHTINGS,
@@ -53,14 +54,16 @@ def test_a_stub_stays_undated_unless_its_record_comes_in_the_same_run(spark):
 
 def test_an_empty_name_overwrites_but_a_missing_phone_does_not(spark):
     stored = frame(spark, CONTACTS, [{"id": 1, "customer_id": "c", "customer_name": "Sam", "phone": "p"}])
-    visits = in_turn(spark, ORDER_SIGHTINGS, {"customer_id": "c", "customer_name": "", "email": "e"}, {"customer_id": "c"})
+    sighted = [{"customer_id": "c", "customer_name": "", "email": "e"}, {"customer_id": "c"}]
+    visits = in_turn(spark, ORDER_SIGHTINGS, *sighted)
     result = Upsert.of(contacts.contact_changes(visits), contacts.CONTACT_POLICY).apply(stored)
     assert keyed(result, "id", "customer_name", "email", "phone") == {1: ("", "e", "p")}
 
 
 def test_each_run_tries_a_customer_once_until_there_is_an_email(spark):
     attempts = [(1, None), (1, "too late in the run"), (2, ""), (3, "not needed")]
-    visits = in_turn(spark, ORDER_SIGHTINGS, *({"customer_id": "c", "run_id": run, "email": email} for run, email in attempts))
+    sighted = [{"customer_id": "c", "run_id": run_id, "email": email} for run_id, email in attempts]
+    visits = in_turn(spark, ORDER_SIGHTINGS, *sighted)
     written = contacts.first_customer_sighting(visits, frame(spark, CONTACTS, []))
     assert keyed(written, "run_id", "email") == {1: None, 2: ""}
 

@@ -79,7 +79,8 @@ def test_a_small_change_rewrites_only_the_files_it_touches(spark, tmp_path):
     with warehouse.publication() as draft:
         files_before = set(draft.replace(ORDERS, stored.repartitionByRange(4, "id")).inputFiles())
 
-    records = frame(spark, RECORDS, ({"run_id": 1, "seq": int(name), "order_id": name, "status": "x"} for name in ("3", "99")))
+    changed = [{"run_id": 1, "seq": number, "order_id": str(number), "status": "x"} for number in (3, 99)]
+    records = frame(spark, RECORDS, changed)
     upsert = Upsert.of(record_changes(records), ORDER_POLICY)
     with warehouse.publication(keep_files=True) as draft:
         upsert.write(draft)

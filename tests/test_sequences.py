@@ -46,7 +46,8 @@ def test_ties_share_a_rank(rows):
 
 def test_row_numbers(rows):
     order = [F.desc_nulls_first("key"), "turn"]
-    assert_same(number_rows(rows, order, "number"), rows.withColumn("number", F.row_number().over(Window.orderBy(order))))
+    expected = rows.withColumn("number", F.row_number().over(Window.orderBy(order)))
+    assert_same(number_rows(rows, order, "number"), expected)
     assert number_rows(rows.filter("id < 0"), order, "number").isEmpty()
 
 

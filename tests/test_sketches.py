@@ -40,7 +40,8 @@ def test_store_customers(spark, data, tmp_path):
     )
     key = ("level", "store_name", "order_month")
     found, exact = by_group(reports.approx_store_customers(spark, data, tmp_path), *key), by_group(exact, *key)
-    assert {group: row["total_orders"] for group, row in found.items()} == {group: row["orders"] for group, row in exact.items()}
+    assert found.keys() == exact.keys()
+    assert all(found[group]["total_orders"] == row["orders"] for group, row in exact.items())
     assert_close([(found[group]["approx_customers"], row["customers"]) for group, row in exact.items()])
     assert Warehouse(spark, tmp_path).read("daily_customer_sketches").filter("length(customers) > 9000").isEmpty()
 

@@ -77,7 +77,8 @@ def test_runs(site):
     data, start = site.data, partial(ingest.stream_runs, settings_dir=site.data)
     # Run 6 is delivered twice.
     for run_ids in (range(7), range(6, 14)):
-        site.land(**{table: [row for row in data.rows(table) if row["run_id"] in run_ids] for table in (CAPTURES, RECORDS)})
+        feeds = {table: data.rows(table) for table in (CAPTURES, RECORDS)}
+        site.land(**{table: [row for row in rows if row["run_id"] in run_ids] for table, rows in feeds.items()})
         version = site.run(start)
     expected = ingestion_of(data)
     for table in STORED_TABLES:
@@ -137,7 +138,7 @@ def test_link_matches(site):
 
 def test_heavy_hitters_among_more_products_than_counters(site):
     lines = [{"product_name": f"rare {number}"} for number in range(9_000)] + [{"product_name": None}] * 500
-    lines += [{"product_name": name} for name, count in {"hot": 900, "warm": 51, "cool": 29}.items() for _ in range(count)]
+    lines += [{"product_name": name} for name in Counter(hot=900, warm=51, cool=29).elements()]
     counts = Counter(line["product_name"] for line in lines if line["product_name"])
     for part in (lines[::2], lines[1::2]):
         site.land(order_lines=part)
