@@ -42,7 +42,7 @@ def order_status_history(records: DataFrame) -> DataFrame:
 
 
 def late_order_changes(records: DataFrame, orders: DataFrame, window_days: int = DEFAULT_DAYS_BACK) -> DataFrame:
-    """How many days after the order date changes of status or sales arrive, to judge the trailing window by."""
+    """How many days after the order date changes of status or sales arrive, against the trailing window."""
     state = F.struct("status", "gross_sales")
     in_order = _records_by_order(records, "status", "gross_sales", "order_date", "received_at")
     before = F.coalesce("recorded", "stored")

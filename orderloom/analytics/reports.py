@@ -18,7 +18,7 @@ def _total(amount: str) -> str:
 
 
 def _mean(amount: str) -> str:
-    # AVG would round a decimal to six places. The factor makes the exact sum a double instead.
+    # AVG of a decimal keeps only six places. The factor makes the exact sum a double instead.
     return f"SUM({amount}) * 1E0 / NULLIF(COUNT({amount}), 0)"
 
 

@@ -13,7 +13,7 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long after the order date changes still arrive, to judge whether the trailing window is enough."""
+    """How long after the order date changes still arrive, which tells whether the trailing window is enough."""
     return history.late_order_changes(*read_tables(spark, data_dir, RECORDS, ORDERS))
 
 

@@ -1,7 +1,6 @@
 """Live views of the collection and of what sells, from rows that may arrive in any order."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics import monitoring, sketches

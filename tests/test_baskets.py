@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.analytics import baskets, identity, names
 from orderloom.plans import audits, reports
