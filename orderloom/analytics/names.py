@@ -41,18 +41,23 @@ def _trigrams(form: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(form, F.lit("(?s)(?=(...))."), 1))
 
 
-def _similar_forms(forms: DataFrame) -> DataFrame:
-    def lowest_hash(seed: int) -> Column:
-        return F.array_min(F.transform("hashes", lambda gram: F.xxhash64(gram, F.col("band") * HASHES_PER_BAND + seed)))
-
-    bucket = F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND)))
-    cores = forms.sparkSession.sparkContext.defaultParallelism
-    banded = materialize(
-        forms.repartition(cores, "form")
-        .withColumn("hashes", F.transform(_trigrams("form"), lambda gram: F.xxhash64(gram)))
+def _bands(forms: DataFrame) -> DataFrame:
+    """For each form and band, the form's number of ``grams`` and the ``bucket`` that its lowest hashes make."""
+    lowest_hashes = [F.min(F.xxhash64("gram", "band", F.lit(seed))) for seed in range(HASHES_PER_BAND)]
+    # The rows multiply only after this shuffle, and the aggregation needs no other.
+    partitions = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        forms.repartition(partitions, "form")
+        .withColumn("gram", F.explode(_trigrams("form")))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .select("form", F.size("hashes").alias("grams"), bucket.alias("bucket"))
+        .groupBy("form", "band")
+        .agg(F.count("*").alias("grams"), F.xxhash64(*lowest_hashes).alias("bucket"))
+        .drop("band")
     )
+
+
+def _similar_forms(forms: DataFrame) -> DataFrame:
+    banded = materialize(_bands(forms))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("size")).filter(F.col("size") > 1)
     crowded = join_on_groups(banded, shared, ["bucket"], "inner")
     sides = [crowded.withColumnsRenamed({"form": f"form_{side}", "grams": f"grams_{side}"}) for side in "ab"]

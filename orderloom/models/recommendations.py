@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_present
+from orderloom.models.layout import in_fixed_layout
 from orderloom.operators.sequences import OrderedGroups
-from orderloom.scratch import checkpoint, materialize
+from orderloom.scratch import materialize
 
 TASTE_GROUPS = 24
 PRODUCT_SLOTS = 1 << 14
@@ -63,11 +64,8 @@ def _taste_groups(bought: DataFrame) -> DataFrame:
     """Each customer's number of ``products`` and ``taste``, by spherical k-means on hashed TF-IDF vectors."""
     # Hashing before collecting bounds the list of a customer who has bought everything.
     slot = F.pmod(F.xxhash64("product_name"), PRODUCT_SLOTS)
-    profiles = checkpoint(
-        bought.groupBy("customer_id")
-        .agg(F.collect_set(slot).alias("slots"), F.count("*").alias("products"))
-        .sortWithinPartitions("customer_id")
-    )
+    profiles = bought.groupBy("customer_id").agg(F.collect_set(slot).alias("slots"), F.count("*").alias("products"))
+    profiles = in_fixed_layout(profiles, "customer_id")
     if profiles.isEmpty():
         return profiles.select("customer_id", "products", F.lit(0).alias("taste"))
 

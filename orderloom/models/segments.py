@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.customers import customer_sales
+from orderloom.models.layout import in_fixed_layout
 from orderloom.schemas import MONEY_SUM
-from orderloom.scratch import checkpoint
 
 SEED = 7
 
@@ -17,7 +17,7 @@ _NO_SPREAD = 1e-12
 
 def customer_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
     """Each customer's recency, orders and revenue, and their k-means ``segment`` on the standardised three."""
-    customers = checkpoint(
+    customers = (
         customer_sales(orders)
         .groupBy("customer_id")
         .agg(
@@ -25,7 +25,7 @@ def customer_segments(orders: DataFrame, segments: int = 5) -> DataFrame:
             F.count("*").alias("order_count"),
             F.coalesce(F.sum("gross_sales"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
         )
-        .sortWithinPartitions("customer_id")
+        .transform(in_fixed_layout, "customer_id")
     )
     features = [-F.col("last_day"), F.ln("order_count"), F.log1p(F.greatest("revenue", F.lit(0)))]
     latest_day, means, spreads = customers.agg(

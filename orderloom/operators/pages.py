@@ -3,6 +3,9 @@
 Every page is parsed in the task that reads it, and only what was found is ever shuffled.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +40,15 @@ ITEM_FIELDS = {
 # The first address always starts where a word does. Saying so keeps the search linear in long encoded blobs.
 _AT_WORD_START = r"(?<![a-zA-Z0-9._%+\-])"
 
+CAPTURE_FACTS = ("capture_id", "run_id", "kind", "page_no", "order_uuid", "order_date", "captured_at", "loaded")
+
+_PROBES_OF_FINDING = {
+    "order_id": ("heading",),
+    "customer": ("id_value", "after_label", "customer_name", "phone_links", "email_links", "body_text"),
+    "line_items": ("item_rows",),
+}
+FINDINGS = tuple(_PROBES_OF_FINDING)
+
 
 def with_capture_facts(captures: DataFrame) -> DataFrame:
     """Add what is known without parsing: a detail capture's ``order_uuid``, and whether the page ``loaded``."""
@@ -103,6 +115,10 @@ def _named_rows() -> Column:
     return F.filter("item_rows", lambda shown: shown["name_text"] != "")
 
 
+def _line_items() -> Column:
+    return F.transform(_named_rows(), lambda shown: F.struct(*cleaned_fields(shown.getField)))
+
+
 def _contact_sources(links: str, scheme: str, pattern: str) -> dict[str, Column]:
     linked = trimmed(F.replace(F.get(links, 0), F.lit(scheme), F.lit("")))
     return {"link": null_if_empty(linked), "text": first_match("body_text", pattern)}
@@ -125,6 +141,15 @@ def _customer_id_sources(id_label: str) -> dict[str, Column]:
     return {name: F.when(F.isnotnull("after_label"), value) for name, value in sources.items()}
 
 
+def _customer(id_label: str) -> Column:
+    return F.struct(
+        F.coalesce(*_customer_id_sources(id_label).values()).alias("customer_id"),
+        "customer_name",
+        F.coalesce(*_phone_sources().values()).alias("phone"),
+        F.coalesce(*_email_sources().values()).alias("email"),
+    )
+
+
 def _first_found(pages: DataFrame, name: str, sources: dict[str, Column]) -> DataFrame:
     tried = pages.select("capture_id", *(value.alias(source) for source, value in sources.items()))
     found_by = F.coalesce(*(F.when(F.isnotnull(source), source) for source in sources))
@@ -176,28 +201,21 @@ def extract_line_items(captures: DataFrame) -> DataFrame:
     return rows.select("capture_id", item_pos, "order_uuid", "order_id", *cleaned_fields(F.col("shown").getField))
 
 
-def digest_pages(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
+def digest_pages(
+    captures: DataFrame, id_label: str = DEFAULT_ID_LABEL, findings: Sequence[str] = FINDINGS
+) -> DataFrame:
     """All that the ingestion needs to know about each capture, from a single pass over the markup.
 
-    A list page has ``links``. A detail page has ``order_id``, ``customer`` and ``line_items``.
+    A list page has ``links``. A detail page has the wanted ``findings``.
     """
-    kept = ("capture_id", "run_id", "kind", "page_no", "order_uuid", "order_date", "captured_at", "loaded")
-    of_customer = ("id_value", "after_label", "customer_name", "phone_links", "email_links", "body_text")
-    pages = with_capture_facts(captures).select(*kept, "html")
-    customer = F.struct(
-        F.coalesce(*_customer_id_sources(id_label).values()).alias("customer_id"),
-        "customer_name",
-        F.coalesce(*_phone_sources().values()).alias("phone"),
-        F.coalesce(*_email_sources().values()).alias("email"),
-    )
-    line_items = F.transform(_named_rows(), lambda shown: F.struct(*cleaned_fields(shown.getField)))
+    expressions = {"order_id": _order_number, "customer": partial(_customer, id_label), "line_items": _line_items}
+    needed = [probe for finding in findings for probe in _PROBES_OF_FINDING[finding]]
+    pages = with_capture_facts(captures).select(*CAPTURE_FACTS, "html")
     is_detail = (F.col("kind") == "detail") & F.col("loaded")
-    return probed(pages, "hrefs", "heading", *of_customer, "item_rows", id_label=id_label).select(
-        *kept,
+    return probed(pages, "hrefs", *needed, id_label=id_label).select(
+        *CAPTURE_FACTS,
         F.when(F.col("kind") == "list", linked_orders()).alias("links"),
-        F.when(is_detail, _order_number()).alias("order_id"),
-        F.when(is_detail, customer).alias("customer"),
-        F.when(is_detail, line_items).alias("line_items"),
+        *(F.when(is_detail, expressions[finding]()).alias(finding) for finding in findings),
     )
 
 

@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.pages import linked_orders, probed, with_capture_facts
+from orderloom.operators.pages import FINDINGS, linked_orders, probed, with_capture_facts
 from orderloom.operators.runs import valid_windows
 from orderloom.operators.sequences import OrderedGroups
 from orderloom.scratch import checkpoint
@@ -130,11 +130,10 @@ def page_outcomes(work: DataFrame) -> DataFrame:
 
 
 def with_findings(outcomes: DataFrame, digest: DataFrame) -> DataFrame:
-    """Add what each handled order's page showed: its order number, customer, ``line_items`` and ``seen_at``."""
-    findings = digest.select(
-        "capture_id", "order_id", "customer.*", "line_items", F.col("captured_at").alias("seen_at")
-    )
-    return outcomes.join(findings, "capture_id", "left")
+    """Add the digest's findings for each handled order's page, and the time at which it was ``seen_at``."""
+    findings = ["customer.*" if name == "customer" else name for name in FINDINGS if name in digest.columns]
+    shown = digest.select("capture_id", *findings, F.col("captured_at").alias("seen_at"))
+    return outcomes.join(shown, "capture_id", "left")
 
 
 def good_pages(outcomes: DataFrame) -> DataFrame:

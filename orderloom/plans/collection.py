@@ -115,4 +115,4 @@ def extract_order_details(spark: SparkSession, data_dir: str, id_label: str = pa
 
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-order log: what was found on each page that a run handled."""
-    return worklist.extraction_audit(read_good_pages(spark, data_dir))
+    return worklist.extraction_audit(read_good_pages(spark, data_dir, pages.FINDINGS))

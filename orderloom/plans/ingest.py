@@ -4,7 +4,7 @@ Any number of runs is applied in one pass. Their order lives in the data, as ``r
 result is that of running them one after the other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 from functools import reduce
 
@@ -43,9 +43,9 @@ def handled_pages(runs: DataFrame, digest: DataFrame) -> DataFrame:
     return worklist.with_findings(outcomes, digest)
 
 
-def read_good_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good pages of all the runs in a data folder, as visits."""
-    digest = materialize(digest_pages(read_documents(spark, data_dir, CAPTURES)))
+def read_good_pages(spark: SparkSession, data_dir: str, findings: Sequence[str]) -> DataFrame:
+    """The good pages of all the runs in a data folder, as visits with the given ``findings``."""
+    digest = materialize(digest_pages(read_documents(spark, data_dir, CAPTURES), findings=findings))
     return worklist.good_pages(handled_pages(read_table(spark, data_dir, RUNS), digest))
 
 
@@ -154,14 +154,14 @@ def ingest_run(spark: SparkSession, data_dir: str, root: str | None = None, data
 def ingest_order_facts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Only the order table of the ingestion: records merged, page UUIDs attached, stubs for the rest."""
     with open_warehouse(spark, root, data_dir, ORDERS).publication() as draft:
-        write_orders(draft, read_table(spark, data_dir, RECORDS), read_good_pages(spark, data_dir))
+        write_orders(draft, read_table(spark, data_dir, RECORDS), read_good_pages(spark, data_dir, ["order_id"]))
     return draft.read(ORDERS)
 
 
 def ingest_customer_contacts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Only the contact table of the ingestion: customers are read from pages until each has an email."""
     with open_warehouse(spark, root, data_dir, CONTACTS).publication() as draft:
-        visits = materialize(read_good_pages(spark, data_dir).drop("line_items"))
+        visits = materialize(read_good_pages(spark, data_dir, ["customer"]))
         write_contacts(draft, first_customer_sighting(visits, draft.read(CONTACTS)))
     return draft.read(CONTACTS)
 
@@ -169,7 +169,7 @@ def ingest_customer_contacts(spark: SparkSession, data_dir: str, root: str | Non
 def ingest_order_lines(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Only the line table of the ingestion: items read from pages and merged over overlapping runs."""
     with open_warehouse(spark, root, data_dir, LINES).publication() as draft:
-        write_lines(draft, materialize(items_of(read_good_pages(spark, data_dir))))
+        write_lines(draft, materialize(items_of(read_good_pages(spark, data_dir, ["order_id", "line_items"]))))
     return draft.read(LINES)
 
 
@@ -194,10 +194,13 @@ def backfill(
     runs, records = read_tables(catalog.spark, data_dir, RUNS, RECORDS)
     bounds = {"start_date": first_day, "end_date": last_day}
     runs = runs.withColumns({name: F.lit(f"{day.month}/{day.day}/{day.year:04}") for name, day in bounds.items()})
-    records = records.filter(F.isnull("order_date") | F.col("order_date").between(first_day, last_day))
-    digest = materialize(digest_pages(read_documents(catalog.spark, data_dir, CAPTURES), id_label))
+    in_window = F.isnull("order_date") | F.col("order_date").between(first_day, last_day)
+    # A detail page outside the window is needed only for its date, so it is not parsed.
+    wanted_html = F.when(in_window | (F.col("kind") == "list"), F.col("html"))
+    captures = read_documents(catalog.spark, data_dir, CAPTURES).withColumn("html", wanted_html)
+    digest = materialize(digest_pages(captures, id_label))
     with catalog.warehouse.publication() as draft:
-        counters = write_runs(draft, runs, digest, records, logs="backfill_")
+        counters = write_runs(draft, runs, digest, records.filter(in_window), logs="backfill_")
     catalog.switch_readers()
     return counters
 

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.sources.files import TemporaryFolder
+from orderloom.sources.files import Folder, TemporaryFolder
 
 _SETUP_LOCK = threading.Lock()
 _MADE_IN_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
@@ -23,10 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _SETUP_LOCK:
-        if context.getCheckpointDir() is None:
-            if not configured and context.master.split("[")[0] != "local":
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.startswith(Folder(spark, configured).location):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="orderloom-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
     return configured or context.getCheckpointDir()
 
 

@@ -19,6 +19,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For streams whose progress is saved on a local disk. Spark's default starts several processes per file there.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, that of ``spark-submit`` is used."""

@@ -24,6 +24,7 @@ from orderloom.scratch import fresh_folder
 from orderloom.sources.files import Folder, table_path
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_APPENDS = 16
 
 
 class Version:
@@ -69,7 +70,11 @@ class Publication(Version):
         return self._write(table, rows, beside=[])
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``table``, and return them as written."""
+        """Add ``rows`` to ``table``, and return them as written. Many small earlier additions are joined up."""
+        paths = self.paths(table)
+        settled, recent = paths[:-SMALL_APPENDS], paths[-SMALL_APPENDS:]
+        if len(recent) == SMALL_APPENDS and all(self._is_small([path]) for path in recent):
+            self._write(table, self._scan(rows.schema, recent).hint("rebalance"), beside=settled)
         return self._write(table, rows, beside=self.paths(table))
 
     def revise(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -79,14 +84,14 @@ class Publication(Version):
         ones so that they do not pile up. The others are carried over unread.
         """
         stored = self.read(table)
-        if not self._keep_files or self._is_small(table):
+        if not self._keep_files or self._is_small(self.paths(table)):
             self.replace(table, change(stored))
             return
         touched, untouched = self._split_files(stored, keys)
         self._write(table, change(self._scan(stored.schema, touched)), beside=untouched)
 
-    def _is_small(self, table: str) -> bool:
-        sizes = accumulate(Folder(self.spark, path).size() for path in self.paths(table))
+    def _is_small(self, paths: list[str]) -> bool:
+        sizes = accumulate(Folder(self.spark, path).size() for path in paths)
         return all(size < self._warehouse.small_file_bytes for size in sizes)
 
     def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:

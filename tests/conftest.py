@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
+from orderloom.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import awkward_data
 from tests.support import CLUSTER_LIKE, Data, spark_settings
 
@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | LOCAL_DISK_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -64,6 +64,14 @@ def test_a_publication_is_seen_whole_or_not_at_all(spark, tmp_path):
     assert (first.read("numbers").count(), warehouse.read("numbers").count()) == (1, 3)
 
 
+def test_small_additions_do_not_pile_up(spark, tmp_path):
+    with Warehouse(spark, tmp_path).publication() as draft:
+        for number in range(20):
+            draft.append("numbers", spark.range(number, number + 1, 1, 1))
+    assert len(draft.paths("numbers")) == 5
+    assert_same(draft.read("numbers"), spark.range(20))
+
+
 def test_the_later_of_two_writers_fails(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     with pytest.raises(FileExistsError), warehouse.publication() as slow:
