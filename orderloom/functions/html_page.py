@@ -7,9 +7,9 @@ Pages of one site repeat the same tags in the same surroundings. So no tree is b
 inside a given chain of open elements is worked out once, and from then on it costs one dictionary lookup.
 """
 
+import html
 import re
 from collections.abc import Callable
-from html import unescape
 from itertools import accumulate
 from operator import getitem
 
@@ -52,12 +52,18 @@ _TOKEN = re.compile(rf"(<(?:/[^>]*+>?|{_WITH_ITS_TEXT}|[a-z]{_ATTRIBUTES}>?|{_CO
 _BEFORE_BODY = re.compile(
     rf"(?:[\s\N{{BYTE ORDER MARK}}]++"
     rf"|<(?:/[^>]*+>|(?:base|head|html|link|meta)(?=[\s/>]){_ATTRIBUTES}>|{_WITH_ITS_TEXT}|{_COMMENT}))*+"
-    r"(?=(<body[\s/>])?)",
+    r"(?=(?P<body_tag><body[\s/>])?)",
     _FLAGS,
 )
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(?:#\w++;?|[a-z0-9]++(?:;|(?!=)))", _FLAGS)
+_OVERLONG_ENTITY = re.compile(r"&#0*(\d{1,8})\d*", _FLAGS)
+
+
+def _decoded(text: str) -> str:
+    # Eight digits are already beyond Unicode, and thousands of them would be more than Python agrees to read.
+    return html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
 
 
 class Element:
@@ -105,11 +111,11 @@ class Element:
 
         attributes: dict[str, str] = {}
         for attribute, *spellings in _ATTRIBUTE.findall(spelt_attributes):
-            value = _ENTITY_IN_ATTRIBUTE.sub(lambda entity: unescape(entity[0]), "".join(spellings))
+            value = _ENTITY_IN_ATTRIBUTE.sub(lambda entity: _decoded(entity[0]), "".join(spellings))
             attributes.setdefault(attribute.lower(), value)
         element = Element(name, attributes, self, self.wanted)
         is_empty = name in _VOID or (token.endswith("/>") and "svg" in (name, self.name))
-        own_text = unescape(own_text) if name in ("textarea", "title") else own_text
+        own_text = _decoded(own_text) if name in ("textarea", "title") else own_text
         return Step(self if is_empty else element, element, own_text)
 
 
@@ -138,14 +144,14 @@ def first_step(selectors: list[Callable[[Element], bool]]) -> Step:
 class Page:
     """A page as ``steps``, each with the text that follows it. An element is known by the place of its step."""
 
-    def __init__(self, html: str, start: Step):
-        head = _BEFORE_BODY.match(html)
-        if not head[1]:
-            html = f"{head[0]}<body>{html[head.end() :]}"
-        parts = _TOKEN.split(html)
+    def __init__(self, source: str, start: Step):
+        head = _BEFORE_BODY.match(source)
+        if not head["body_tag"]:
+            source = f"{head[0]}<body>{source[head.end() :]}"
+        parts = _TOKEN.split(source)
         self.steps: list[Step] = list(accumulate(parts[1::2], getitem, initial=start))
         self.texts = [
-            unescape(text) if "&" in text else text or step.own_text for text, step in zip(parts[::2], self.steps)
+            _decoded(text) if "&" in text else text or step.own_text for text, step in zip(parts[::2], self.steps)
         ]
         self.places: dict[Callable, list[int]] = {selector: [] for selector in start.inside.wanted}
         for place, step in enumerate(self.steps):

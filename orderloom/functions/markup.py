@@ -31,7 +31,7 @@ class Probe(NamedTuple):
 
 
 def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
-    """Replace the column ``html`` by one column per probe. A null page is read as an empty one.
+    """Replace the column ``html`` by one column per probe. A null page is read as an empty one, and none fails.
 
     Filters and column pruning do not cross this step, so apply them first.
     """
@@ -41,7 +41,8 @@ def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = first_step(selectors)
-            parsed = (Page(html or "", start) for html in batch.column("html").to_pylist())
+            sources = batch.column("html").to_pylist()
+            parsed = (Page((source or b"").decode(errors="replace"), start) for source in sources)
             found = [[read(page) for read in readers] for page in parsed]
             result = batch.drop_columns("html")
             for number, (name, probe) in enumerate(probes.items()):
@@ -49,7 +50,8 @@ def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
             yield result
 
     added = [StructField(name, from_arrow_type(probe.data_type)) for name, probe in probes.items()]
-    return pages.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added))
+    as_bytes = pages.withColumn("html", pages["html"].cast("binary"))
+    return as_bytes.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added))
 
 
 def any_of(

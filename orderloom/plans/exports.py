@@ -7,7 +7,7 @@ from orderloom.concurrency import together
 from orderloom.operators import exports
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY
-from orderloom.schemas import EXPORTS, ORDERS, SCHEMAS
+from orderloom.schemas import EXPORTS, LONG, ORDERS, schema_of
 from orderloom.scratch import materialize
 from orderloom.sources.tables import read_documents
 from orderloom.sources.warehouse import Publication, Version, open_warehouse
@@ -17,7 +17,11 @@ REFUSED_FILES = "refused_files"
 
 
 def write_exports(draft: Publication, files: DataFrame) -> DataFrame:
-    """Merge the sound ``files`` into the order table, quarantine the others, and return their ledger entries."""
+    """Merge the sound ``files`` into the order table, quarantine the others, and return their ledger entries.
+
+    A ``file_id`` that is in the ledger already is not loaded again.
+    """
+    files = files.join(_ledger_ids(draft), "file_id", "left_anti")
     parsed = materialize(exports.parse_exports(files))
     verdicts, orders_before = exports.file_verdicts(parsed), draft.read(ORDERS)
     upsert = Upsert.of(exports.export_changes(parsed, verdicts), ORDER_POLICY)
@@ -30,9 +34,13 @@ def write_exports(draft: Publication, files: DataFrame) -> DataFrame:
     return entries
 
 
+def _ledger_ids(version: Version) -> DataFrame:
+    return version.read(EXPORT_LEDGER, schema_of(file_id=LONG)).select("file_id")
+
+
 def last_file_id(version: Version) -> int:
     """The highest ``file_id`` in the ledger; 0 before the first load."""
-    return version.read(EXPORT_LEDGER, SCHEMAS[EXPORTS]).agg(F.max("file_id")).first()[0] or 0
+    return _ledger_ids(version).agg(F.max("file_id")).first()[0] or 0
 
 
 def validate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,4 +144,4 @@ SCHEMAS: dict[str, StructType] = {
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns)
+    return spark.range(0).limit(0).select(*columns)

@@ -13,6 +13,8 @@ SETTINGS = {
     # One ingestion compiles several hundred classes, and a stream needs the same ones for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method, and stages over the 29 order columns can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression is most of the time spent building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -55,11 +55,10 @@ class Version:
 class Publication(Version):
     """The next version while it is being written. It reads its own writes; nobody else does yet."""
 
-    def __init__(self, warehouse: "Warehouse", keep_files: bool):
+    def __init__(self, warehouse: "Warehouse"):
         base = warehouse.current()
         super().__init__(base.spark, base.number + 1, base.tables, base.progress)
         self._warehouse = warehouse
-        self._keep_files = keep_files
 
     def link(self, table: str, schema: StructType, paths: list[str]) -> None:
         """Make ``table`` consist of Parquet data that already exists, without copying it."""
@@ -80,11 +79,11 @@ class Publication(Version):
     def revise(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite ``table`` through ``change``, which may alter rows that have one of ``keys`` and add rows.
 
-        A publication that keeps files passes ``change`` only the files that hold such a key, and the small
-        ones so that they do not pile up. The others are carried over unread.
+        ``change`` gets only the files that hold such a key, and the small ones so that they do not pile up. Of
+        the other files just the key columns are read, and they become part of the new version as they are.
         """
         stored = self.read(table)
-        if not self._keep_files or self._is_small(self.paths(table)):
+        if self._is_small(self.paths(table)):
             self.replace(table, change(stored))
             return
         touched, untouched = self._split_files(stored, keys)
@@ -136,12 +135,9 @@ class Warehouse:
         return self.current().read(table)
 
     @contextmanager
-    def publication(self, keep_files: bool = False) -> Iterator[Publication]:
-        """Write the next version. It is published when the block ends without an error.
-
-        ``keep_files`` suits small, frequent changes: see :meth:`Publication.revise`.
-        """
-        draft = Publication(self, keep_files)
+    def publication(self) -> Iterator[Publication]:
+        """Write the next version. It is published when the block ends without an error."""
+        draft = Publication(self)
         yield draft
         listing = {"number": draft.number, "tables": draft.tables, "progress": draft.progress}
         self._versions.write_new(f"{draft.number:012d}.json", json.dumps(listing))

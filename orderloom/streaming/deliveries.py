@@ -63,7 +63,7 @@ class Deliveries:
                 rows = materialize(batch, self.warehouse.spark)
                 if batch_id <= self.warehouse.current().progress.get(name, -1):
                     return
-                with self.warehouse.publication(keep_files=True) as draft:
+                with self.warehouse.publication() as draft:
                     apply(draft, *(rows.filter(F.isnotnull(slot)).select(f"{slot}.*") for slot in slots))
                     draft.progress[name] = batch_id
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderloom.functions import markup
 from orderloom.functions.html_page import Page, first_step
@@ -37,6 +38,7 @@ def details(spark, *htmls):
         ("<script>'<b class=x>no</b>'</script><b class=x><SCRIPT>a &amp; </b></script>!</b>", "a &amp; </b>!"),
         ("<b class=x><textarea><i>&lt;</textarea></b>", "<i><"),
         ("<img class=x>after", ""),
+        pytest.param(f"<b class=x>&#{'0' * 5000}65;&#{'9' * 5000};</b>", "A\N{REPLACEMENT CHARACTER}", id="overlong"),
         ("<div class=x>a<br>b<span/>c</div>d", "abc"),
         ("<ul><li class=x>a<ul><li>b<li>c</ul>d<li>e</ul>", "abcd"),
         ("<p class=x>a<b>b<div>c</div>", "ab"),
@@ -159,6 +161,11 @@ def test_the_label_can_be_worded_otherwise(spark):
     assert keyed(found, "capture_id", "customer_id") == {0: "1234567"}
 
 
+def test_a_page_with_broken_encoding_is_still_read(spark):
+    broken = details(spark, "").withColumn("html", F.lit(b"<h2>Jos\xe9</h2>").cast("string"))
+    assert keyed(pages.extract_customer_name(broken), "capture_id", "customer_name") == {0: "Jos\ufffd"}
+
+
 def test_a_huge_page_is_read_to_its_end(spark):
     rows = "".join(f"<li class=order-item><h3>Tea {number}</h3><i class=total>$2</i>" for number in range(20_000))
     html = f"<h1>Order #007</h1><script>'{'A' * 500_000}'</script><ul>{rows}</ul> last@example.com"

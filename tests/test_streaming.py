@@ -20,7 +20,7 @@ from orderloom.schemas import (
     STORED_TABLES,
 )
 from orderloom.sources.files import table_path
-from orderloom.sources.warehouse import open_warehouse
+from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import enrichment, ingest, merges, monitors
 from orderloom.streaming.deliveries import Deliveries
 from tests.brute_force import streams
@@ -34,7 +34,9 @@ class Site:
 
     def __init__(self, spark, data, folder):
         self.data, self.folder, self.landed = data, folder, 0
-        self.warehouse = open_warehouse(spark, folder / "warehouse", data, *STORED_TABLES)
+        # With no file counting as small, every batch has to find the files that it touches.
+        self.warehouse = Warehouse(spark, folder / "warehouse", small_file_bytes=0)
+        self.warehouse.start_from(data, *STORED_TABLES)
         self.deliveries = Deliveries(str(folder / "landing"), self.warehouse)
 
     def land(self, **tables):
@@ -89,7 +91,8 @@ def test_runs(site):
 
 def test_exports(site):
     files = site.data.rows(EXPORTS)
-    for part in (files[:9], files[9:]):
+    # Three files are delivered twice.
+    for part in (files[:9], files[6:]):
         site.land(export_files=part)
         version = site.run(ingest.stream_exports)
     orders, ledger = load_exports(site.data)
