@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_in_lanes, join_on_groups
-from orderloom.scratch import checkpoint, materialize
+from orderloom.scratch import materialize
 
-_STEPS_BETWEEN_CHECKPOINTS = 5
+_STEPS_BETWEEN_CUTS = 5
 
 
 def _named_members(lines: DataFrame) -> DataFrame:
@@ -99,41 +99,26 @@ def product_copurchase_rank(lines: DataFrame, steps: int = 20, damping: float =
     """
     baskets = _Baskets.of(lines)
     linked = baskets.products.filter(F.col("companions") > 0).select("*", "largest.*")
-    hub_numbers = linked.groupBy("order_id").agg((-F.min("product")).alias("hub"))
-    products = materialize(join_on_groups(linked, hub_numbers, ["order_id"]))
-    hubs = products.filter(F.col("hub") == -F.col("product")).select("order_id", "hub")
-    hub_members = baskets.members.join(hubs, "order_id")
+    hubs = linked.groupBy("order_id").agg((-F.min("product")).alias("hub"))
+    products = join_on_groups(linked, hubs, ["order_id"])
+    nodes = products.withColumn("node", F.explode(F.array("product", "hub")))
 
     met = baskets.meetings(baskets.members).filter(F.col("product") != F.col("partner"))
+    hub_members = join_on_groups(baskets.members, hubs, ["order_id"], "inner")
     links = materialize(
         met.groupBy(F.col("product").alias("target"), F.col("partner").alias("source"))
         .agg(F.count("*").alias("weight"))
         .union(hub_members.select("hub", "product", F.lit(1)))
-        .union(products.select("product", "product", F.lit(-1)))
+        .union(linked.select("product", "product", F.lit(-1)))
     )
     shares = materialize(
-        links.join(products, F.col("source") == F.col("product")).select(
-            "target",
-            F.explode(F.array("product", "hub")).alias("node"),
-            (F.col("weight") / F.col("companions")).alias("share"),
-        )
+        links.join(nodes, F.col("source") == F.col("product"))
+        .groupBy("target", "node")
+        .agg(F.sum(F.col("weight") / F.col("companions")).alias("share"))
     )
+    values = _spread(linked.select(F.col("product").alias("node")), shares, steps, damping)
+    scores = nodes.join(values, "node").groupBy("product", "product_name", "size").agg(F.sum("value").alias("value"))
 
-    # Values are kept as multiples of the even share, 1 / number of products.
-    values = products.select(F.col("product").alias("node"), F.lit(1.0).alias("value"))
-    restart = F.when(F.col("target") > 0, 1 - damping).otherwise(0.0)
-    next_value = (restart + damping * F.sum(F.col("share") * F.col("value"))).alias("value")
-    for step in range(1, steps + 1):
-        values = shares.join(values, "node").groupBy("target").agg(next_value).withColumnRenamed("target", "node")
-        if step % _STEPS_BETWEEN_CHECKPOINTS == 0:
-            values = checkpoint(values)
-
-    scores = (
-        products.select("product", F.explode(F.array("product", "hub")).alias("node"))
-        .join(values, "node")
-        .groupBy("product")
-        .agg(F.sum("value").alias("value"))
-    )
     in_hub = links.filter(F.col("target") < 0).select(F.col("target").alias("hub"), "source")
     met_elsewhere = (
         links.join(products, F.col("target") == F.col("product"))
@@ -141,17 +126,26 @@ def product_copurchase_rank(lines: DataFrame, steps: int = 20, damping: float =
         .groupBy("product")
         .agg(F.count("*").alias("elsewhere"))
     )
-    return (
-        products.join(scores, "product")
-        .join(met_elsewhere, "product", "left")
-        .select(
-            "product_name",
-            (F.col("size") - 1 + F.coalesce("elsewhere", F.lit(0))).alias("neighbours"),
-            (F.col("value") / products.agg(F.count("*")).scalar()).alias("score"),
-        )
+    return scores.join(met_elsewhere, "product", "left").select(
+        "product_name",
+        (F.col("size") - 1 + F.coalesce("elsewhere", F.lit(0))).alias("neighbours"),
+        (F.col("value") / linked.agg(F.count("*")).scalar()).alias("score"),
     )
 
 
+def _spread(product_nodes: DataFrame, shares: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Each node's ``value`` after ``steps`` of passing on its ``shares``, every product starting with 1."""
+    values = product_nodes.withColumn("value", F.lit(1.0))
+    restart = F.when(F.col("target") > 0, 1 - damping).otherwise(0.0)
+    next_value = (restart + damping * F.sum(F.col("share") * F.col("value"))).alias("value")
+    for step in range(1, steps + 1):
+        flows = join_on_groups(shares, values, ["node"], "inner")
+        values = flows.groupBy("target").agg(next_value).withColumnRenamed("target", "node")
+        if step % _STEPS_BETWEEN_CUTS == 0 or step == steps:
+            values = materialize(values)
+    return values
+
+
 def frequent_baskets(lines: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
     """Every set of products found in at least ``min_baskets`` baskets and in one of ``one_in``.
 

@@ -72,22 +72,24 @@ def markup_profile(captures: DataFrame) -> DataFrame:
     )
 
 
-def capture_failures(
-    captures: DataFrame, runs: DataFrame, length: str = "1 hour", every: str = "15 minutes"
-) -> DataFrame:
-    """Each account's loaded and failed detail captures in sliding windows. ``captures`` may be a stream."""
-    attempts = with_capture_facts(captures).filter(F.col("kind") == "detail").select("run_id", "captured_at", "loaded")
+def loads_by_run(captures: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
+    """Each run's loaded and failed detail captures in sliding windows. ``captures`` may be a stream."""
     return (
-        attempts.join(runs.select("run_id", "account_name"), "run_id", "left")
-        .groupBy("account_name", F.window("captured_at", length, every))
+        captures.filter(F.col("kind") == "detail")
+        .select("run_id", "captured_at", F.isnotnull("html").alias("loaded"))
+        .groupBy("run_id", F.window("captured_at", length, every))
         .agg(F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("errors"))
-        .select(
-            "account_name",
-            F.col("window.start").alias("window_start"),
-            "loaded",
-            "errors",
-            too_many_errors("errors", "loaded").alias("failing"),
-        )
+        .select("run_id", F.col("window.start").alias("window_start"), "loaded", "errors")
+    )
+
+
+def capture_failures(run_loads: DataFrame, runs: DataFrame) -> DataFrame:
+    """:func:`loads_by_run` added up by account, and whether the account is ``failing`` in that window."""
+    return (
+        run_loads.join(runs.select("run_id", "account_name"), "run_id", "left")
+        .groupBy("account_name", "window_start")
+        .agg(F.sum("loaded").alias("loaded"), F.sum("errors").alias("errors"))
+        .withColumn("failing", too_many_errors("errors", "loaded"))
     )
 
 

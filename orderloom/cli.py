@@ -128,7 +128,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, needs_data: bool = True, writes: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        added.add_argument("--data", required=needs_data, help="a folder of <table>.parquet, or a warehouse")
+        source = "a folder of <table>.parquet" if writes else "a folder of <table>.parquet, or a warehouse"
+        added.add_argument("--data", required=needs_data, help=source)
         if writes:
             added.add_argument("--warehouse", required=True, help="the folder in which the tables are kept")
         return added

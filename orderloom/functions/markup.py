@@ -18,6 +18,9 @@ ship_with_tasks(__name__)
 
 Selector = Callable[[Element], bool]
 
+# Bounds the memory for what is remembered about tags, since some, such as order links, never repeat.
+PAGES_AT_A_TIME = 2_000
+
 _TEST_IDS = ("data-test-id", "data-testid")
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
 
@@ -35,25 +38,27 @@ def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
 
     Filters and column pruning do not cross this step, so apply them first.
     """
-    selectors = list({selector for probe in probes.values() for selector in probe.selectors})
-    readers = [probe.read for probe in probes.values()]
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = first_step(selectors)
-            sources = batch.column("html").to_pylist()
-            parsed = (Page((source or b"").decode(errors="replace"), start) for source in sources)
-            found = [[read(page) for read in readers] for page in parsed]
-            result = batch.drop_columns("html")
-            for number, (name, probe) in enumerate(probes.items()):
-                result = result.append_column(name, pa.array([row[number] for row in found], probe.data_type))
-            yield result
+            for first in range(0, len(batch), PAGES_AT_A_TIME):
+                yield _probe_batch(batch.slice(first, PAGES_AT_A_TIME), probes)
 
     added = [StructField(name, from_arrow_type(probe.data_type)) for name, probe in probes.items()]
     as_bytes = pages.withColumn("html", pages["html"].cast("binary"))
     return as_bytes.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added))
 
 
+def _probe_batch(batch: pa.RecordBatch, probes: Mapping[str, Probe]) -> pa.RecordBatch:
+    start = first_step(list({selector for probe in probes.values() for selector in probe.selectors}))
+    pages = (Page((source or b"").decode(errors="replace"), start) for source in batch.column("html").to_pylist())
+    found = [[probe.read(page) for probe in probes.values()] for page in pages]
+    result = batch.drop_columns("html")
+    for (name, probe), values in zip(probes.items(), zip(*found)):
+        result = result.append_column(name, pa.array(values, probe.data_type))
+    return result
+
+
 def any_of(
     tags: tuple[str, ...] = (),
     test_id: str | None = None,

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 
 from orderloom.scratch import checkpoint
 
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 50_000
+
 
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` stored in partitions and an order that depend on their unique ``key`` alone.
 
-    A seeded sample picks rows by their place. Left to adaptive execution, that place would shift with the size
-    of the input, including the part of it that was filtered out.
+    A seeded sample picks rows by their place. Left to adaptive execution, that place would shift with the
+    cluster and with the size of the input, including the part of it that was filtered out.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = checkpoint(rows)
+    partitions = MIN_PARTITIONS + rows.count() // ROWS_PER_PARTITION
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

@@ -21,10 +21,10 @@ from orderloom.operators.orders import ORDER_POLICY, key_changes, record_changes
 from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, items_of
 from orderloom.operators.runs import RUN_LOG_SCHEMA, invalid_runs, run_counters, valid_windows
 from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES, empty_table
-from orderloom.scratch import checkpoint, materialize
+from orderloom.scratch import checkpoint, materialize, scratch_scope
 from orderloom.sources.catalog import Catalog
 from orderloom.sources.tables import read_documents, read_table, read_tables
-from orderloom.sources.warehouse import Publication, open_warehouse
+from orderloom.sources.warehouse import Publication, Version, open_warehouse
 
 PUBLISHED_RUNS = "published_runs"
 RUN_LOG = "run_log"
@@ -107,6 +107,19 @@ def write_runs(draft: Publication, runs: DataFrame, digest: DataFrame, records:
     return counters
 
 
+def _unpublished(landed: DataFrame, version: Version) -> DataFrame:
+    return landed.distinct().join(version.read(PUBLISHED_RUNS, landed.schema), "run_id", "left_anti")
+
+
+def write_new_runs(
+    draft: Publication, landed: DataFrame, runs: DataFrame, digest: DataFrame, records: DataFrame
+) -> DataFrame:
+    """:func:`write_runs` for those of the ``landed`` run ids that are not published yet, which they then are."""
+    due = draft.append(PUBLISHED_RUNS, _unpublished(landed, draft))
+    # Pages count only through the settings of their run, so they need no join of their own.
+    return write_runs(draft, runs.join(due, "run_id", "left_semi"), digest, records.join(due, "run_id", "left_semi"))
+
+
 def _run_ranges(pending: DataFrame, count: int) -> Iterator[Column]:
     """Filters that cut the ``pending`` runs into at most ``count`` successive ranges with about as many each."""
     shares = [step / count for step in range(1, count + 1)]
@@ -128,21 +141,19 @@ def ingest(catalog: Catalog, data_dir: str, publications: int = 1, id_label: str
     catalog.ensure()
     runs, records = read_tables(spark, data_dir, RUNS, RECORDS)
     captures = read_documents(spark, data_dir, CAPTURES)
-    landed = runs.select("run_id").union(records.select("run_id")).distinct()
-    pending = materialize(landed.join(warehouse.current().read(PUBLISHED_RUNS, landed.schema), "run_id", "left_anti"))
-
-    counters = [empty_table(spark, RUN_LOG_SCHEMA)]
-    for in_range in _run_ranges(pending, publications):
-        # Pages count only through their run, so the range alone narrows them and no markup is shuffled.
-        digest = materialize(digest_pages(captures.filter(in_range), id_label))
-        due_runs, due_records = (feed.filter(in_range).join(pending, "run_id", "left_semi") for feed in (runs, records))
-        with warehouse.publication() as draft:
-            counters.append(write_runs(draft, due_runs, digest, due_records))
-            draft.append(PUBLISHED_RUNS, pending.filter(in_range))
-        catalog.switch_readers()
-    if len(counters) == 1:
+    landed = runs.select("run_id").union(records.select("run_id"))
+    ranges = list(_run_ranges(_unpublished(landed, warehouse.current()), publications))
+    if not ranges:
         # An earlier start may have stopped between publishing and switching.
         catalog.switch_readers()
+        return empty_table(spark, RUN_LOG_SCHEMA)
+
+    counters = []
+    for in_range in ranges:
+        with scratch_scope(), warehouse.publication() as draft:
+            digest = materialize(digest_pages(captures.filter(in_range), id_label))
+            counters.append(write_new_runs(draft, landed.filter(in_range), runs, digest, records.filter(in_range)))
+        catalog.switch_readers()
     return reduce(DataFrame.union, counters)
 
 

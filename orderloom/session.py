@@ -21,11 +21,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# For streams whose progress is saved on a local disk. Spark's default starts several processes per file there.
+# For streams whose progress is saved on a local disk. Spark's default starts several processes per file there,
+# and the local file system keeps checksums of its own.
 LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages
 from orderloom.plans.exports import write_exports
-from orderloom.plans.ingest import PUBLISHED_RUNS, write_runs
+from orderloom.plans.ingest import write_new_runs
 from orderloom.schemas import CAPTURES, EXPORTS, RECORDS, RUNS
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Publication
@@ -21,11 +21,8 @@ def stream_runs(deliveries: Deliveries, settings_dir: str, id_label: str = DEFAU
     captures, records = deliveries.read(CAPTURES, RECORDS)
 
     def apply(draft: Publication, digest: DataFrame, new_records: DataFrame) -> None:
-        landed = digest.select("run_id").union(new_records.select("run_id")).distinct()
-        published = draft.read(PUBLISHED_RUNS, landed.schema)
-        due = draft.append(PUBLISHED_RUNS, landed.join(published, "run_id", "left_anti"))
-        runs = read_table(draft.spark, settings_dir, RUNS)
-        write_runs(draft, runs.join(due, "run_id", "left_semi"), digest, new_records.join(due, "run_id", "left_semi"))
+        landed = digest.select("run_id").union(new_records.select("run_id"))
+        write_new_runs(draft, landed, read_table(draft.spark, settings_dir, RUNS), digest, new_records)
 
     return deliveries.publish("runs", apply, digest_pages(captures, id_label), records)
 

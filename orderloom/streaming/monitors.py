@@ -12,6 +12,7 @@ from orderloom.sources.warehouse import Publication, Version
 from orderloom.streaming.deliveries import Deliveries, replace_groups, within
 
 CAPTURE_FAILURES = "capture_failures"
+RUN_LOADS = "loads_by_run"
 LINK_MATCHES = "link_matches"
 PAGE_LOADS = "page_loads"
 PRODUCT_COUNTERS = "product_counters"
@@ -23,18 +24,21 @@ _LINES_COUNTED = f"{PRODUCT_COUNTERS}/lines"
 def stream_capture_failures(deliveries: Deliveries, settings_dir: str, lateness: str | None = None) -> StreamingQuery:
     """Keep each account's loaded and failed detail pages over a sliding hour.
 
-    Accounts are those of the runs in the data folder ``settings_dir`` when the stream starts. Every window stays
-    open for late captures, unless a ``lateness`` such as ``"3 days"`` lets Spark forget the older ones.
+    The stream counts by run, so that a large run is reduced before it meets its account in the data folder
+    ``settings_dir``. Every window stays open for late captures, unless a ``lateness`` such as ``"3 days"`` lets
+    Spark forget the older ones.
     """
     [captures] = deliveries.read(CAPTURES)
     if lateness:
         captures = captures.withWatermark("captured_at", lateness)
-    runs = read_table(deliveries.warehouse.spark, settings_dir, RUNS)
 
     def apply(draft: Publication, updated: DataFrame) -> None:
-        replace_groups(draft, CAPTURE_FAILURES, updated.select("account_name", "window_start"), updated)
+        replace_groups(draft, RUN_LOADS, updated.select("run_id", "window_start"), updated)
+        windows = updated.select("window_start").distinct()
+        run_loads, runs = within(draft.read(RUN_LOADS), windows), read_table(draft.spark, settings_dir, RUNS)
+        replace_groups(draft, CAPTURE_FAILURES, windows, monitoring.capture_failures(run_loads, runs))
 
-    return deliveries.publish(CAPTURE_FAILURES, apply, monitoring.capture_failures(captures, runs))
+    return deliveries.publish(CAPTURE_FAILURES, apply, monitoring.loads_by_run(captures))
 
 
 def stream_link_matches(deliveries: Deliveries) -> StreamingQuery:

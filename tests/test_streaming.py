@@ -26,7 +26,7 @@ from orderloom.streaming.deliveries import Deliveries
 from tests.brute_force import streams
 from tests.brute_force.exports import load_exports
 from tests.brute_force.ingestion import ingestion_of
-from tests.support import arrow_table, assert_merged, assert_same, keyed, rows_of
+from tests.support import arrow_table, assert_merged, assert_same, at, keyed, rows_of
 
 
 class Site:
@@ -37,14 +37,16 @@ class Site:
         # With no file counting as small, every batch has to find the files that it touches.
         self.warehouse = Warehouse(spark, folder / "warehouse", small_file_bytes=0)
         self.warehouse.start_from(data, *STORED_TABLES)
+        (folder / "landing").mkdir()
         self.deliveries = Deliveries(str(folder / "landing"), self.warehouse)
 
     def land(self, **tables):
         self.landed += 1
-        delivery = self.folder / "landing" / str(self.landed)
-        delivery.mkdir(parents=True)
+        delivery = self.folder / f"delivery-{self.landed}"
+        delivery.mkdir()
         for table, rows in tables.items():
             pq.write_table(arrow_table(table, rows), table_path(delivery, table))
+        delivery.rename(self.folder / "landing" / delivery.name)
 
     def run(self, start):
         start(self.deliveries).awaitTermination()
@@ -134,6 +136,18 @@ def test_capture_failures(site):
     assert_same(last.read("capture_failures"), streams.capture_failures(site.data))
 
 
+def test_a_running_stream_can_forget_old_windows(site):
+    deliveries = Deliveries(site.deliveries.landing, site.warehouse, every="200 milliseconds")
+    query = monitors.stream_capture_failures(deliveries, site.data, lateness="1 day")
+    try:
+        for day in (20, 21, 1):
+            site.land(page_captures=[{"run_id": 1, "kind": "detail", "captured_at": at(f"2026-05-{day:02} 12:00")}])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert {row["window_start"].day for row in rows_of(site.warehouse.read("capture_failures"))} == {20, 21}
+
+
 def test_link_matches(site):
     *_, last = site.deliver_shuffled(CAPTURES, monitors.stream_link_matches)
     assert_same(last.read("link_matches"), streams.link_matches(site.data))
