@@ -106,7 +106,7 @@ def listed_orders(captures: DataFrame) -> DataFrame:
 def page_loads(captures: DataFrame) -> DataFrame:
     """Every time that a run loaded an order's detail page."""
     loads = with_capture_facts(captures).filter(F.col("loaded") & F.isnotnull("order_uuid"))
-    return loads.select("run_id", "order_uuid", F.col("captured_at").alias("load_time"))
+    return loads.select("capture_id", "run_id", "order_uuid", F.col("captured_at").alias("load_time"))
 
 
 def match_links(links: DataFrame, loads: DataFrame, patience: timedelta = timedelta(hours=1)) -> DataFrame:
@@ -118,7 +118,7 @@ def match_links(links: DataFrame, loads: DataFrame, patience: timedelta = timede
     events = links.unionByName(loads, allowMissingColumns=True).withColumns(
         {"countdown": -F.unix_micros(F.coalesce("listed_at", "load_time")), "is_link": F.isnull("load_time")}
     )
-    timeline = OrderedGroups.of(events, ["run_id", "order_uuid"], ["countdown", "is_link"])
+    timeline = OrderedGroups.of(events, ["run_id", "order_uuid"], ["countdown", "is_link", "capture_id"])
     loaded_at = F.when(F.col("next_load") <= F.col("listed_at") + patience, F.col("next_load"))
     return (
         timeline.with_previous("next_load", F.col("load_time"))

@@ -97,6 +97,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show the warehouse's current tables and the report views in the catalog, as is needed after a stream."""
     catalog = Catalog(_warehouse(spark, options), options.database)
+    if options.compact:
+        publishing.compact(catalog.warehouse)
     catalog.ensure()
     catalog.switch_readers()
     print(f"Published in the database {catalog.database}")
@@ -145,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--landing", required=True, help="the folder into which deliveries are moved")
     streaming.add_argument("--every", help="keep running, and look this often, such as '5 minutes'")
     showing = command("publish", _publish, needs_data=False)
+    showing.add_argument("--compact", action="store_true", help="first rewrite the tables in order of time")
     command("sync", _sync, writes=False).add_argument("url", help="a JDBC URL")
     querying = command("query", _query, writes=False)
     querying.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")

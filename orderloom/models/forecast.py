@@ -1,13 +1,13 @@
 """Each store's revenue for the coming days.
 
-A day's revenue is a count of orders times their value. The count is the store's recent daily rate times a
-weekday factor that all stores share; the value is the store's usual order, drawn towards the overall one where
-there is little to go by. All of it is sums, so no store's history is ever gathered in one place.
+A day's revenue is a count of orders times their value. The count is the store's recent daily rate, adjusted by
+the weekday pattern and the growth that all stores share. The value is the store's usual order, drawn towards the
+overall one where there is little to go by. All of it is sums, so no store's history is gathered in one place.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analytics.sales import WEEK, store_sales
@@ -15,9 +15,10 @@ from orderloom.schemas import MONEY_SUM
 from orderloom.scratch import checkpoint
 
 DAILY_DECAY = 0.97
+GROWTH_DAYS = 8 * WEEK
 PRIOR_ORDERS = 20
 
-# A day's mean order counts as at most this many times the median, so that one wholesale order sets no trend.
+# A day's mean order counts as at most this many typical ones, so that one wholesale order sets no trend.
 OUTLIER_FACTOR = 4.0
 
 # Revenue is skewed. Its median, which gives the least absolute error, lies about half an order below its mean.
@@ -33,39 +34,66 @@ def store_revenue_forecast(orders: DataFrame, start: date, days: int = 14) -> Da
         .groupBy("store_name", "order_date")
         .agg(F.count("*").alias("orders"), F.coalesce(F.sum("gross_sales"), F.lit(0)).alias("revenue"))
     )
-    history = daily.filter(F.col("order_date") < start).withColumn(
-        "mean_order", F.greatest(F.col("revenue").cast("double") / F.col("orders"), F.lit(0.0))
-    )
-
-    # The geometric mean stands in for the median: it is as robust, and unlike an estimated median it repeats.
-    ceiling = OUTLIER_FACTOR * history.agg(F.exp(F.avg(F.ln(F.nullif("mean_order", F.lit(0.0)))))).scalar()
-    history = history.withColumn("usual_revenue", F.least("mean_order", ceiling) * F.col("orders"))
-    weekday_shares = [
-        (F.sum(F.when(F.weekday("order_date") == weekday, F.col("orders")).otherwise(0)) + PRIOR_ORDERS)
-        / (F.sum("orders") + WEEK * PRIOR_ORDERS)
-        for weekday in range(WEEK)
-    ]
-    overall_order = history.agg(F.sum("usual_revenue") / F.sum("orders")).scalar()
-    weekday_factor = WEEK * history.agg(F.array(*weekday_shares)).scalar()[F.weekday("forecast_date")]
+    history = _without_outliers(daily.filter(F.col("order_date") < start))
+    history = history.withColumn("age", F.datediff(F.lit(start), "order_date"))
 
-    age = F.datediff(F.lit(start), "order_date")
-    weight_of_all_days = (1 - F.pow(DAILY_DECAY, F.greatest(F.max(age), F.lit(WEEK)))) / (1 - DAILY_DECAY)
-    stores = history.groupBy("store_name").agg(
-        (F.sum(F.col("orders") * F.pow(DAILY_DECAY, age - 1)) / weight_of_all_days).alias("daily_orders"),
-        F.sum("usual_revenue").alias("past_revenue"),
-        F.sum("orders").alias("past_orders"),
+    whole_weeks = history.filter(F.col("age") <= history.agg(F.floor(F.max("age") / WEEK) * WEEK).scalar())
+    days_on = F.col("mean_age") + F.datediff("forecast_date", F.lit(start))
+    expected_orders = (
+        F.col("daily_orders")
+        * whole_weeks.agg(_weekday_factors()).scalar()[F.weekday("forecast_date")]
+        * (1 + history.agg(_daily_growth()).scalar() * days_on)
     )
+    overall_order = history.agg(F.sum("usual_revenue") / F.sum("orders")).scalar()
     usual_order = (F.col("past_revenue") + PRIOR_ORDERS * overall_order) / (F.col("past_orders") + PRIOR_ORDERS)
-    median_orders = F.greatest(F.col("daily_orders") * weekday_factor - MEDIAN_SHORTFALL, F.lit(0.0))
 
     actuals = daily.filter(F.col("order_date") >= start).withColumnRenamed("order_date", "forecast_date")
     return (
-        stores.withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
+        _store_levels(history)
+        .withColumn("forecast_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
         .join(actuals, ["store_name", "forecast_date"], "left")
         .select(
             "store_name",
             "forecast_date",
             F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM).alias("actual"),
-            (median_orders * usual_order).alias("forecast"),
+            (F.greatest(expected_orders - MEDIAN_SHORTFALL, F.lit(0.0)) * usual_order).alias("forecast"),
         )
     )
+
+
+def _without_outliers(days: DataFrame) -> DataFrame:
+    """Add each day's ``usual_revenue``, which is neither negative nor out of all proportion to its orders."""
+    mean_order = F.greatest(F.col("revenue").cast("double") / F.col("orders"), F.lit(0.0))
+    geometric_mean = days.filter(mean_order > 0).agg(F.exp(F.avg(F.ln(mean_order)))).scalar()
+    return days.withColumn("usual_revenue", F.least(mean_order, OUTLIER_FACTOR * geometric_mean) * F.col("orders"))
+
+
+def _store_levels(history: DataFrame) -> DataFrame:
+    """Each store's ``daily_orders``, recent days weighing most, and the ``mean_age`` of what that rests on."""
+    weighted_orders = F.col("orders") * F.pow(DAILY_DECAY, F.col("age") - 1)
+    weight_of_all_days = (1 - F.pow(DAILY_DECAY, F.greatest(F.max("age"), F.lit(WEEK)))) / (1 - DAILY_DECAY)
+    return history.groupBy("store_name").agg(
+        (F.sum(weighted_orders) / weight_of_all_days).alias("daily_orders"),
+        F.least(F.max("age") / 2, F.lit(1 / (1 - DAILY_DECAY))).alias("mean_age"),
+        F.sum("usual_revenue").alias("past_revenue"),
+        F.sum("orders").alias("past_orders"),
+    )
+
+
+def _orders_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("orders"))), F.lit(0)) + PRIOR_ORDERS
+
+
+def _weekday_factors() -> Column:
+    """Aggregate: each weekday's orders relative to those of an average day, from Monday on."""
+    by_weekday = [_orders_where(F.weekday("order_date") == weekday) for weekday in range(WEEK)]
+    average_day = sum(by_weekday) / WEEK
+    return F.array(*(orders / average_day for orders in by_weekday))
+
+
+def _daily_growth() -> Column:
+    """Aggregate: the share by which orders have grown per day; 0 if the history is too short to tell."""
+    recent = _orders_where(F.col("age") <= GROWTH_DAYS)
+    earlier = _orders_where(F.col("age").between(GROWTH_DAYS + 1, 2 * GROWTH_DAYS))
+    growth = (recent - earlier) / F.greatest(recent, earlier) / GROWTH_DAYS
+    return F.when(F.max("age") >= 2 * GROWTH_DAYS, growth).otherwise(0.0)

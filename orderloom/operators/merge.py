@@ -120,7 +120,7 @@ class Upsert:
         late change may have turned out to be their first.
 
         This is a left join and an anti join rather than one full join, which could not broadcast: a small
-        batch now passes over the table without shuffling its rows.
+        batch passes over the table without shuffling its rows.
         """
         policy = self.policy
         updated = {name: f"if(new.refreshes, new.{name}, old.{name})" for name in policy.overwrite}

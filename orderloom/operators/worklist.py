@@ -7,7 +7,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.pages import FINDINGS, linked_orders, probed, with_capture_facts
+from orderloom.operators.pages import FINDINGS, linked_orders, probed
 from orderloom.operators.runs import valid_windows
 from orderloom.operators.sequences import OrderedGroups
 from orderloom.scratch import checkpoint
@@ -105,11 +105,6 @@ def worklist(runs: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFram
     )
 
 
-def worklist_of_captures(runs: DataFrame, captures: DataFrame) -> DataFrame:
-    """The :func:`worklist` straight from captures. No detail page is parsed."""
-    return worklist(runs, list_pages(captures), with_capture_facts(captures))
-
-
 def filter_date_window(work: DataFrame) -> DataFrame:
     """The listed orders inside their run's window."""
     return work.filter(F.isnotnull("seq")).select("run_id", "order_uuid", "list_pos", "capture_id", "order_date")

@@ -7,7 +7,7 @@ from orderloom.operators import pages, runs, worklist
 from orderloom.plans.ingest import FAILED_PAGES, read_good_pages
 from orderloom.schemas import CAPTURES, RUNS
 from orderloom.scratch import checkpoint
-from orderloom.sources.tables import read_documents, read_table
+from orderloom.sources.tables import read_documents, read_table, read_tables, spread
 from orderloom.sources.warehouse import open_warehouse
 
 GOOD_PAGES = "good_pages"
@@ -18,7 +18,8 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worklist.worklist_of_captures(read_table(spark, data_dir, RUNS), _captures(spark, data_dir))
+    settings, captures = read_tables(spark, data_dir, RUNS, CAPTURES)
+    return worklist.worklist(settings, worklist.list_pages(spread(captures)), pages.with_capture_facts(captures))
 
 
 def scan_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:

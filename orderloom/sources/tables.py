@@ -39,19 +39,22 @@ def _read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a feed of pages or CSV files for parsing.
+def spread(documents: DataFrame) -> DataFrame:
+    """Freshly read pages or CSV files, laid out for parsing.
 
     Such text packs so well that a few file splits hold work for many cores. Input with fewer splits than
     there are cores is spread by its id; anything larger is parsed where it is read, without a shuffle.
     """
-    documents = read_table(spark, data_dir, table)
-    cores = spark.sparkContext.defaultParallelism
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() >= cores:
         return documents
     return documents.repartition(cores, documents.columns[0])
 
 
+def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, table))
+
+
 def read_csv_folder(spark: SparkSession, folder: str, after_id: int = 0) -> DataFrame:
     """The ``.csv`` files of ``folder`` as an export feed, numbered in name order from ``after_id`` + 1."""
     texts = spark.read.text(str(folder), wholetext=True, pathGlobFilter="*.csv").select(

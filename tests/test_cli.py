@@ -9,7 +9,7 @@ from orderloom import cli
 from orderloom.operators.exports import REQUIRED_COLUMNS
 from orderloom.schemas import ORDERS
 from orderloom.sources.warehouse import Warehouse
-from tests.support import Data, at, keyed, uuid_of
+from tests.support import Data, assert_same, at, keyed, uuid_of
 
 
 def run(*arguments) -> int:
@@ -43,6 +43,23 @@ def test_an_unreadable_bound_writes_nothing(spark, data_folder, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_compacting_keeps_the_rows_and_orders_the_files_by_date(cluster_like, data_folder, tmp_path):
+    data = data_folder("awkward1")
+    assert run("publish", "--compact", "--data", data, "--warehouse", tmp_path, "--database", "compacted") == 0
+    assert_same(cluster_like.table("compacted.order_facts"), data.rows(ORDERS))
+    files = sorted(tmp_path.glob(f"{ORDERS}/*/*.parquet"))
+    days = [day for file in files for day in pq.read_table(file)["order_date"].to_pylist() if day]
+    assert len(files) > 1 and days == sorted(days)
+
+
+def test_a_stream_takes_what_has_landed(spark, data_folder, tmp_path):
+    Data.write(tmp_path / "landing" / "first", order_lines=[{"id": 1, "product_name": "Tea"}])
+    folders = ["--data", data_folder("empty"), "--landing", tmp_path / "landing", "--warehouse", tmp_path / "warehouse"]
+    assert run("stream", "product-counts", *folders) == 0
+    counters = Warehouse(spark, tmp_path / "warehouse").read("product_counters")
+    assert keyed(counters, "product_name", "approx_lines") == {"Tea": 1}
+
+
 def test_csv_files_are_loaded_in_name_order(spark, tmp_path):
     exports = tmp_path / "exports"
     exports.mkdir()
