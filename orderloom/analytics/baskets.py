@@ -27,7 +27,7 @@ class _Baskets:
     members: DataFrame
     """``order_id``, the basket's ``size``, a ``product`` number, and whether this ``is_largest`` for it."""
     products: DataFrame
-    """``product``, its name, its ``baskets``, the ``largest`` of them and the ``companions`` over all of them."""
+    """``product``, its name, its number of ``baskets``, the ``largest``, and its ``companions`` in them all."""
 
     @classmethod
     def of(cls, lines: DataFrame) -> "_Baskets":
@@ -70,6 +70,7 @@ def basket_pairs(lines: DataFrame) -> DataFrame:
         .join(baskets.products.select(F.col("product").alias("partner"), facts.alias("other")), "partner")
         .select("count", F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
     )
+    # Only the smaller of the two largest baskets can hold both. Its owner is in it; the other is looked up.
     guest = F.when(F.col("a.largest") <= F.col("b.largest"), F.col("b.product")).otherwise(F.col("a.product"))
     looked_up = pairs.withColumns({"order_id": F.least("a.largest", "b.largest")["order_id"], "product": guest})
     together = F.col("count") + F.isnotnull("size").cast("long")

@@ -58,10 +58,13 @@ class Deliveries:
         tagged = [feed.select(F.struct(*feed.columns).alias(slot)) for slot, feed in zip(slots, feeds)]
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
+            last_published = self.warehouse.current().progress.get(name, -1)
+            if batch_id < last_published:
+                raise RuntimeError(f"The stream {name} has lost its saved progress and would skip new deliveries.")
             with scratch_scope():
                 # Storing the batch runs its stateful steps exactly once, which even a replayed batch must do.
                 rows = materialize(batch, self.warehouse.spark)
-                if batch_id <= self.warehouse.current().progress.get(name, -1):
+                if batch_id == last_published:
                     return
                 with self.warehouse.publication() as draft:
                     apply(draft, *(rows.filter(F.isnotnull(slot)).select(f"{slot}.*") for slot in slots))

@@ -6,6 +6,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from orderloom.plans.sql import statement
 from orderloom.schemas import (
@@ -153,6 +154,14 @@ def test_link_matches(site):
     assert_same(last.read("link_matches"), streams.link_matches(site.data))
 
 
+def test_a_stream_without_its_saved_progress_stops_rather_than_skips(site):
+    with site.warehouse.publication() as draft:
+        draft.progress["exports"] = 7
+    site.land(export_files=[])
+    with pytest.raises(StreamingQueryException, match="lost its saved progress"):
+        site.run(ingest.stream_exports)
+
+
 def test_heavy_hitters_among_more_products_than_counters(site):
     lines = [{"product_name": f"rare {number}"} for number in range(9_000)] + [{"product_name": None}] * 500
     lines += [{"product_name": name} for name in Counter(hot=900, warm=51, cool=29).elements()]
