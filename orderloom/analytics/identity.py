@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import trimmed
-from orderloom.operators.joins import join_on_groups
-from orderloom.scratch import materialize
+from orderloom.operators.components import connected_components
+from orderloom.operators.joins import with_group_values
 
 PHONE_DIGITS = 10
 
@@ -22,49 +22,11 @@ def customer_identity_clusters(contacts: DataFrame) -> DataFrame:
     keys = keys.filter(F.isnotnull("key"))
 
     # Linking a key's holders to the first of them joins them with one edge each, even for a help-desk address.
-    first_holders = keys.groupBy("key").agg(F.min("high").alias("low"))
-    edges = join_on_groups(keys, first_holders, ["key"]).filter(F.col("high") != F.col("low"))
+    edges = with_group_values(keys, ["key"], ["high"], low=F.min("high"))
     roots = connected_components(edges.select("high", "low")).toDF("customer_id", "root")
 
     members = contacts.join(roots, "customer_id", "left").select(
         "customer_id", F.coalesce("root", "customer_id").alias("cluster_id")
     )
-    others = roots.groupBy(F.col("root").alias("cluster_id")).agg(F.count("*").alias("others"))
-    cluster_size = (F.coalesce("others", F.lit(0)) + 1).alias("cluster_size")
-    return join_on_groups(members, others, ["cluster_id"]).select("customer_id", "cluster_id", cluster_size)
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire ``edges`` from a ``high`` to a ``low`` node until every node points at the lowest of its component.
-
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
-    and Beyond" (2014). The edges never grow in number, and a chain takes about log2 of its length passes.
-    """
-    edges = materialize(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("lowest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that node's own lowest neighbour."""
-    onward = join_on_groups(edges, _lowest_neighbours(edges, "low"), ["low"])
-    return onward.select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and all its lower neighbours to the lowest of them."""
-    attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    together = join_on_groups(edges, _lowest_neighbours(edges, "high"), ["high"])
-    return together.select(attached.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points at another has no further edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("points", "node"))
-    degrees = ends.groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return degrees.filter((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
+    sized = with_group_values(members, ["cluster_id"], ["customer_id"], cluster_size=F.count("*"))
+    return sized.select("customer_id", "cluster_id", "cluster_size")

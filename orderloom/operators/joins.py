@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 128
+SALTS = 1024
+
+_SALT = "_salt"
 
 
 def join_on_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,6 +23,39 @@ def join_on_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], h
     return rows.join(summaries.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **values: Column) -> DataFrame:
+    """Add aggregates over each row's group, as a window would, without bringing any group to one task.
+
+    Rows are salted by the columns ``spread_by``, and a group's values are copied once for each salt that its rows
+    have. Null is a key too. ``rows`` are computed twice.
+    """
+    salted = _salted(rows, spread_by)
+    groups = salted.groupBy(*keys).agg(_salts(), *(value.alias(name) for name, value in values.items()))
+    return join_on_groups(salted, _per_salt(groups), [*keys, _SALT], "inner").drop(_SALT)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+    """An equi-join that shares the ``rows`` of a hot key among many tasks, whatever the session's settings.
+
+    A row of ``lookup`` is copied once for each salt that asks for it, so never more often than it is matched.
+    """
+    salted = _salted(rows, spread_by)
+    asked_for = salted.groupBy(key).agg(_salts()).join(lookup, key)
+    return salted.join(_per_salt(asked_for), [key, _SALT], how).drop(_SALT)
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("short"))
+
+
+def _salts() -> Column:
+    return F.collect_set(_SALT).alias(_SALT)
+
+
+def _per_salt(groups: DataFrame) -> DataFrame:
+    return groups.withColumn(_SALT, F.explode(_SALT))
+
+
 def join_in_lanes(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:
     """Join the members of groups to each other, sharing the work of a large group among many tasks.
 
