@@ -1,16 +1,32 @@
 """Each operator, with its production settings, applied to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.decontamination import find_benchmark_passages
+from orderloom.llm.embeddings import embedding_components
+from orderloom.llm.licence_texts import UNKNOWN
+from orderloom.llm.licences import scan_licences, standard_training_set, train_licence_model
+from orderloom.llm.piece_model import PieceModel
+from orderloom.llm.pii import find_personal_data, train_pii_model
+from orderloom.llm.pii_examples import made_up_examples
+from orderloom.llm.quality import score_quality, train_quality_model
 from orderloom.llm.simhash import simhash_components
 from orderloom.llm.substrings import remove_repeated_passages
+from orderloom.llm.tokenization import encode
+from orderloom.llm.toxicity import score_toxicity, train_toxicity_model
 from orderloom.llm.warc import read_warc, resolve_revisits, write_warc
 from orderloom.scratch import shared_folder
 from orderloom.sources.files import TemporaryFolder, table_path
 from orderloom.sources.tables import spread
 
+MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.5
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
 # White space other than one plain space.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -19,6 +35,33 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def read_piece_model(folder: str | None = None) -> PieceModel:
+    """The production tokenizer in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
+    return PieceModel.read(Path(folder or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE)
+
+
+def quality_held_out() -> Column:
+    return _fold(4) == 2
+
+
+def toxicity_held_out() -> Column:
+    return _fold(5) == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str, held_out: Column) -> DataFrame:
+    """``doc_id`` and ``label`` of the rows that a model may learn from. The others are kept to judge it."""
+    return read_corpus_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _verdicts(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
@@ -30,6 +73,18 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_revisits(read_warc(spark, folder.location))
 
 
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document states, how many paragraphs looked like notices, and the best odds."""
+    model = train_licence_model(*standard_training_set(read_corpus_table(spark, data_dir, "documents")))
+    return scan_licences(_texts(spark, data_dir), model).select(
+        "doc_id",
+        F.when(F.size("licences") > 0, F.array_join("licences", ",")).otherwise(UNKNOWN).alias("licences"),
+        F.size("notices").cast("long").alias("n_notices"),
+        F.size(F.filter("notices", lambda notice: notice["confirmed"])).cast("long").alias("n_confirmed"),
+        F.array_max("notices.probability").alias("probability"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a repeated run of 35, and a digest of the words that are left."""
     kept_words = F.trim(F.regexp_replace("clean_text", _IRREGULAR_SPACE, " "))
@@ -38,12 +93,54 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's base spans of personal data, counted and digested, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("pii_spans", lambda span: span.base)
+    return find_personal_data(_texts(spark, data_dir), train_pii_model(made_up_examples(spark))).select(
+        "doc_id",
+        *map(counted, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 within its label, and the first vector of its group of near copies."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the first document of its group of near copies."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return simhash_components(_texts(spark, data_dir)).withColumn("fingerprint", fingerprint)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the ``held_out`` fifth."""
+    documents = _texts(spark, data_dir)
+    model = train_toxicity_model(documents, training_labels(spark, data_dir, "toxic", toxicity_held_out()))
+    return _verdicts(score_toxicity(documents, model), "toxicity", MIN_TOXICITY, toxicity_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the ``held_out`` quarter."""
+    documents = _texts(spark, data_dir)
+    model = train_quality_model(documents, training_labels(spark, data_dir, "quality", quality_held_out()))
+    return _verdicts(score_quality(documents, model), "quality", MIN_QUALITY, quality_held_out())
+
+
+def sentencepiece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ids, and whether decoding them gives its text back."""
+    return encode(_texts(spark, data_dir), read_piece_model()).drop("text")
+
+
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in a run of 10 from the benchmark, and a digest of the items met."""
     found = find_benchmark_passages(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

@@ -45,9 +45,13 @@ def code_points(strings: pa.Array, ending: str = "") -> tuple[np.ndarray, np.nda
     return codes, offsets_of(pc.utf8_length(strings).to_numpy() + len(ending))
 
 
+def utf8_sizes(codes: np.ndarray) -> np.ndarray:
+    return 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+
+
 def from_code_points(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The ascending, disjoint ranges of ``codes`` as strings."""
-    at_byte = offsets_of(1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000))
+    at_byte = offsets_of(utf8_sizes(codes))
     return substrings(codes.astype(np.int32).tobytes().decode("utf-32-le").encode(), at_byte[starts], at_byte[ends])
 
 
