@@ -63,8 +63,9 @@ def _parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
         yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts), NOT_ALPHANUMERIC)
+def _numbered_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
+    words = Words.of(texts, NOT_ALPHANUMERIC)
+    return words, *numbered(pc.ascii_lower(words.strings()))
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,7 @@ class _Phrases:
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_Phrases":
-        words = _words(items["text"].combine_chunks())
-        numbers, vocabulary = numbered(words.strings())
+        words, numbers, vocabulary = _numbered_words(items["text"].combine_chunks())
         per_item = np.maximum(words.counts - window + 1, words.counts > 0)
         firsts, item = ranges(words.offsets[:-1], per_item), owners_of(per_item)
         available = words.offsets[item + 1] - firsts
@@ -90,8 +90,7 @@ class _Phrases:
 
 
 def _search_shard(phrases: _Phrases, texts: pa.Array, earlier_spans: pa.Array) -> tuple:
-    words = _words(texts)
-    numbers, vocabulary = numbered(words.strings())
+    words, numbers, vocabulary = _numbered_words(texts)
     symbols = np.insert(numbers + _FIRST_WORD, words.offsets[1:], _END_OF_TEXT)
 
     # A word that the shard lacks becomes -1, and the filling of a short window 0.
