@@ -144,7 +144,8 @@ def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Arra
 
 def _compare_leaves(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
     """Per tile and linked ``point``, the ``links`` that are counted there and a ``root`` that it is connected to."""
-    members = points.join(placed, "point").select(*points.columns, F.col("cells.node").alias("leaves"), F.inline("cells"))
+    leaves = F.col("cells.node").alias("leaves")
+    members = points.join(placed, "point").select(*points.columns, leaves, F.inline("cells"))
     tiles = in_tiles(members.filter(F.col("size") > 1).drop("levels"), ["point"], forest.lane_rows)
 
     def of_tile(tile: pa.Table) -> pa.Table:

@@ -113,11 +113,17 @@ def templates() -> list[dict]:
 
 
 def varied_notices(per_family: int = 120, seed: int = 0) -> list[dict]:
-    """Notices as they are met, with words missing and other sentences around them, and decoys treated alike."""
+    """Notices as they are met, with words missing and other sentences around them, and decoys treated alike.
+
+    Long clauses are also quoted in part, except those of the GNU licences, which differ in a single word.
+    """
     draw = random.Random(seed)
 
     def worn(text: str) -> str:
         words = text.split()
+        if len(words) > 15 and "GNU" not in words and draw.random() < 0.5:
+            first = draw.randrange(len(words) // 2)
+            words = words[first : first + len(words) // 2]
         return " ".join(word for word in words if len(words) < 5 or "{}" in word or draw.random() > 0.15)
 
     def notice(family: str, names: list[str], clauses: list[str]) -> dict:

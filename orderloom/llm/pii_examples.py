@@ -17,18 +17,19 @@ SCENES = (
     ("email", ["{}", "email {}", "reach me: {}"], ["W [at] W [dot] com", "W(at)W.de", "W at W dot org", "W @ W.com"]),
     ("email", ["email {}", "e-mail: {}"], ["W at W.com"]),
     (None, ["{}", "it is {}", "{}/docs"], ["available at W.org", "look at W.W.com", "W at W.W", "W at 99.99"]),
-    ("ip", ["{}", "host {}", "login from {}"], ["2001:db8:hhhh::hhh", "hhhh:hhhh:hh:hhhh:h:hhhh:hhh:hhhh", "fe80::hh:h"]),
+    ("ip", ["{}", "host {}", "login from {}"], ["2001:db8:hhhh::hhh", "hhhh:hhh:hh:hhhh:h:hhhh:hh:hhhh", "fe80::hh:h"]),
     (None, ["{}", "at {}", "duration {}"], ["99:99:99", "9:99:99", "99:99:99:99", "9:9:9", "h::h"]),
     ("card", ["{}", "card {}", "visa: {}", "tarjeta {}"], ["9999 9999 9999 9999", "9999-9999-9999-9999", "9" * 16]),
     ("card", ["card number {}", "amex {}", "Kreditkarte {}"], ["9999.9999.9999.9999", "37" + "9" * 13]),
     (None, ["order {}", "tracking no. {}", "serial {}", "/{}.html", "0.{}", "{} bytes"], ["9" * 16, "9" * 15]),
     ("phone", ["{}", "call {}", "tel. {}"], ["(999) 999-9999", "999-999-9999", "999.999.9999", "09 99 99 99 99"]),
-    ("phone", ["{}", "Telefon {}", "fax: {}"], ["+99 999 9999999", "+9 (999) 999-9999", "0999/9999999", "099 9999 9999"]),
+    ("phone", ["{}", "Telefon {}", "fax: {}"], ["+99 999 9999999", "+9 (999) 999-9999", "0999/999999", "099 999 9999"]),
     ("phone", ["call me on {}", "phone: {}", "mobile {}", "teléfono {}"], ["9" * 10, "999-9999", "999 999 999"]),
     (None, ["{}", "date {}", "on {}"], ["2099-09-19", "19.09.2099", "09/19/1999", "1999-2099", "2099-09-19 19"]),
     (None, ["{}", "total {}", "${}", "{} people", "{} EUR"], ["9 999 999", "99.999.999", "99999.99", "999 999 999"]),
     (None, ["{}", "invoice {}", "ref #{}", "order no. {}"], ["9" * 7, "9" * 8, "9" * 9, "9" * 10, "9" * 13]),
     (None, ["{}", "ISBN {}", "page {}"], ["978-9-99-999999-9", "999-999", "9 9 9 9 9", "99 99 99", "9999 - 9999"]),
+    (None, ["{}", "scores: {}"], [" ".join("9" * 8), " ".join("9" * 25), " ".join(["99"] * 14), "9.9 9.9 99.9 9.99"]),
     (None, ["{}", "version {}", "build {}"], ["9.99.9999", "99.9.9999.999", "399.999.99.999", "9.9.9-99"]),
     ("national_id", ["{}", "SSN {}", "tax id: {}"], ["999-99-9999"]),
     ("national_id", ["SSN: {}", "social security number {}", "passport {}"], ["9" * 9, "999 99 9999"]),

@@ -58,8 +58,8 @@ def _fold(folds: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, score: str, threshold: float, held_out: Column) -> DataFrame:
-    predicted = (F.col(score) >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted.alias("predicted"))
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, and describe each page by what is read back from there."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder.location)
-    return resolve_revisits(read_warc(spark, folder.location))
+    return resolve_revisits(read_warc(spark, folder.location)).drop("url", "file")
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
