@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import WHITE_SPACE, first_match, null_if_empty, trimmed
 from orderloom.schemas import MONEY
 
-# Both patterns leave out zero, which the default covers. So does an exponent of five or more digits below
-# zero: an exact decimal would have to spell all those places out.
-_NON_ZERO_NUMBER = r"[+-]?(?=[0.]*+[1-9])(?:\d++\.?\d*+|\.\d++)(?:[eE](?:\+?\d++|-0*\d{1,4}))?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _NON_ZERO_INTEGER = r"[+-]?0*+\d++"
 
 
@@ -22,8 +20,10 @@ def money(text: Column) -> Column:
 
     Missing and unreadable text gives 0.00. An amount too large to store gives null.
     """
-    bare = F.replace(F.replace(text, F.lit("$")), F.lit(","))
-    return F.coalesce(_spelt_as(bare, _NON_ZERO_NUMBER), F.lit("0")).try_cast(MONEY)
+    number = _spelt_as(F.replace(F.replace(text, F.lit("$")), F.lit(",")), _NUMBER)
+    # An exact decimal would have to spell out every place of a huge exponent. A double gives its size at once.
+    size = F.width_bucket(F.abs(number.try_cast("double")), F.lit(1e-3), F.lit(1e9), 1)
+    return F.array(F.lit("0"), number, F.lit(None))[F.coalesce(size, F.lit(0))].try_cast(MONEY)
 
 
 def states_quantity(text: Column) -> Column:

@@ -1,7 +1,8 @@
-"""Checking and normalising JSON documents that are kept as text."""
+"""Checking and normalising JSON documents that are kept as text, of any depth and with tokens of any length."""
 
 import json
 import re
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,46 +14,105 @@ ship_with_tasks(__name__)
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+# What is no token gives an empty one, and takes the rest of the text with it.
+_TOKEN = rf"[ \t\n\r]*+(?:({_STRING}|{_SCALAR}|[\[\]{{}},:])[ \t\n\r]*+|[\s\S]++)"
+
+# The grammar of RFC 8259: what is expected and a token -> what is expected after it, the next thing last.
+# Expected are a Value, the start of an Array or an Object, more Elements or Members, a Key or a Colon.
+_VALUES = {'"': "", "0": "", "[": "A", "{": "O"}
+_GRAMMAR = {
+    **{f"V{token}": opened for token, opened in _VALUES.items()},
+    **{f"A{token}": f"E{opened}" for token, opened in _VALUES.items()},
+    **{"A]": "", "E,": "EV", "E]": ""},
+    **{'O"': "MVC", "O}": "", "M,": "MK", "M}": "", 'K"': "VC", "C:": ""},
+}
+
 # What a variant would not keep exactly: exponents, very long numbers and escaped surrogates.
 _LOSSY_AS_VARIANT = r"\d[eE][+-]?\d++\s*+(?:[,\]}]|\z)|[\d.]{38}|\\u[dD][89a-fA-F]"
-_STRING_OR_INTEGER = re.compile(r'"(?:[^"\\]++|\\.)*+"|(\d+)')
+_PLAIN_ZEROS = 38
+_NORMALISED = pa.struct({"text": pa.string(), "key_count": pa.int32()})
 
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value by RFC 8259; false for null.
 
     Spark's parsers stop after the first value and overlook what follows. But only a single value can stand
-    both as an object's member and as the contents of an array, so ``text`` is parsed in both places.
+    both as an object's member and as the contents of an array, so ``text`` is parsed in both places. They also
+    give up on deep nesting and on long keys and numbers, so what they refuse is held to the grammar itself.
     """
 
     def parses_between(before: str, after: str) -> Column:
         wrapped = F.concat(F.lit(f'{{"value":{before}'), text, F.lit(f'{after},"reached_end":true}}'))
         return F.from_json(wrapped, "reached_end boolean", _STRICT)["reached_end"].isNotNull()
 
-    return parses_between("", "") & parses_between("[", "]")
+    return F.when(parses_between("", "") & parses_between("[", "]"), True).otherwise(_follows_grammar(text))
 
 
-def normalised_json(document: Column) -> Column:
-    """A valid ``document`` without spacing, with sorted keys and only the last of repeated ones.
+def _follows_grammar(text: Column) -> Column:
+    """A pushdown automaton, whose stack is a string and becomes null at the first token out of place."""
+    grammar = F.from_json(F.lit(json.dumps(_GRAMMAR)), "map<string, string>")
 
-    Spark's variant type does this for nearly all documents. Those that it would refuse or alter go to Python.
-    """
-    native = F.when(~document.rlike(_LOSSY_AS_VARIANT), F.to_json(F.try_parse_json(document)))
-    exact = F.arrow_udf(_normalise_all, "string")
-    return F.coalesce(exact(F.when(native.isNull(), document)), native)
+    def after(expected: Column, token: Column) -> Column:
+        kind = F.translate(F.left(token, F.lit(1)), "-123456789tfn", "0" * 13)
+        return F.concat(F.left(expected, F.octet_length(expected) - 1), grammar[F.concat(expected.substr(-1, 1), kind)])
 
+    return F.aggregate(F.regexp_extract_all(text, F.lit(rf"\G{_TOKEN}")), F.lit("V"), after).eqNullSafe("")
 
-def _normalise_all(documents: pa.Array) -> pa.Array:
-    return pa.array([document and _normalise(document) for document in documents.to_pylist()], pa.string())
 
+def normalised_json(document: Column) -> Column:
+    """Of a valid ``document``, its ``text`` in one fixed spelling and, if it is an object, its ``key_count``.
 
-def _normalise(document: str) -> str:
-    spellings: list[str] = []
+    The text has no spacing, sorted keys, only the last of repeated ones, no needless escapes and no trailing zeros.
+    Spark's variant type gives that for nearly all documents. Those that it would refuse or alter go to Python, which
+    spells them the same way.
+    """
+    native = F.when(~document.rlike(_LOSSY_AS_VARIANT), F.to_json(F.try_parse_json(document)))
+    exact = F.arrow_udf(_normalise_all, "text string, key_count int")
+    counted = F.struct(native.alias("text"), F.array_size(F.json_object_keys(native)).alias("key_count"))
+    return F.coalesce(exact(F.when(native.isNull(), document)), counted)
 
-    def set_aside(number: str) -> int:
-        spellings.append(number)
-        return len(spellings) - 1
 
-    value = json.loads(document, parse_int=set_aside, parse_float=set_aside)
-    text = json.dumps(value, sort_keys=True, separators=(",", ":"))
-    return _STRING_OR_INTEGER.sub(lambda token: spellings[int(token[1])] if token[1] else token[0], text)
+def _normalise_all(documents: pa.Array) -> pa.Array:
+    return pa.array([document and _normalise(document) for document in documents.to_pylist()], _NORMALISED)
+
+
+def _normalise(document: str) -> tuple[str, int | None]:
+    """Each open array or object has a list of what it holds so far, already spelt, so nothing recurses."""
+    held, key_count = [[]], None
+    for token in re.findall(_TOKEN, document):
+        if token in "[{":
+            held.append([])
+        elif token == "]":
+            elements, key_count = held.pop(), None
+            held[-1].append(f"[{','.join(elements)}]")
+        elif token == "}":
+            parts = held.pop()
+            members = dict(zip(parts[::2], parts[1::2]))
+            keys = sorted(members, key=lambda key: json.loads(key).encode("utf-16-be", "surrogatepass"))
+            held[-1].append("{" + ",".join(f"{key}:{members[key]}" for key in keys) + "}")
+            key_count = len(keys)
+        elif token not in ",:":
+            held[-1].append(_string(token) if token[0] == '"' else token if token.isalpha() else _number(token))
+    return held[0][0], key_count
+
+
+def _string(token: str) -> str:
+    def escaped(match: re.Match) -> str:
+        short = json.dumps(match[0])[1:-1]
+        return short if len(short) == 2 else f"\\u{ord(match[0]):04X}"
+
+    return '"' + re.sub(r'["\\\x00-\x1f\ud800-\udfff]', escaped, json.loads(token)) + '"'
+
+
+def _number(token: str) -> str:
+    """Plain digits, unless that takes more zeros than a variant's number can have."""
+    mantissa, _, exponent = token.lower().lstrip("-").partition("e")
+    whole, _, fraction = mantissa.partition(".")
+    trimmed = (whole + fraction).rstrip("0")
+    if not trimmed:
+        return "0"
+    digits, power = trimmed.lstrip("0"), int(Decimal(exponent or 0)) + len(whole) - len(trimmed)
+    spelt = f"{'-' * token.startswith('-')}{digits}e{Decimal(power):f}"
+    return f"{Decimal(spelt):f}" if -_PLAIN_ZEROS - len(digits) <= power <= _PLAIN_ZEROS else spelt

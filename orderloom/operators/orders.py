@@ -75,12 +75,11 @@ def stamp_rows(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 def attach_raw_payload(records: DataFrame) -> DataFrame:
     """Each record's JSON document, judged ``absent``, ``valid`` or ``invalid``, and normalised if valid."""
-    raw_data, payload = F.col("raw_data"), F.col("payload")
+    raw_data = F.col("raw_data")
     verdict = F.when(raw_data.isNull(), "absent").when(is_json(raw_data), "valid").otherwise("invalid")
     judged = records.select("run_id", "seq", "order_id", "raw_data", verdict.alias("verdict")).distinct()
-    normalised = judged.withColumn("payload", normalised_json(F.when(F.col("verdict") == "valid", raw_data)))
-    key_count = F.array_size(F.json_object_keys(payload)).alias("key_count")
-    return normalised.select("run_id", "seq", "order_id", "verdict", key_count, "payload")
+    spelt = judged.withColumn("json", normalised_json(F.when(F.col("verdict") == "valid", raw_data)))
+    return spelt.select("run_id", "seq", "order_id", "verdict", "json.key_count", F.col("json.text").alias("payload"))
 
 
 def order_change_feed(orders: DataFrame, records: DataFrame) -> DataFrame:

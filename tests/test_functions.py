@@ -23,7 +23,9 @@ def test_money(spark):
     readable = {"$1,234.50": "1234.50", "\xa0$8\n": "8", "-$5.005": "-5.01", "12,50": "1250", "2.5e1": "25", "5.": "5"}
     readable |= {"+.75": "0.75", "99999999.994": "99999999.99", "0." + "0" * 50 + "5e50": "0.5", "0" * 60 + "1": "1"}
     zero = [None, "", "free", "(5.00)", "$5 ea", "NaN", "Infinity", "1_000", "5d", ".", "0e999", "1e-99999999999"]
-    too_large = ["99999999.995", "-100000000", "1e99999999999"]
+    zero += ["1e-2147483647", "0e2147483647", "0.004"]
+    readable |= {"0.005": "0.01", "1" + "0" * 20_000 + "e-20000": "1"}
+    too_large = ["99999999.995", "-100000000", "1e99999999999", "1e2147483647", "-12.5e2147483646", "1e999999999"]
     cases = {text: Decimal(value) for text, value in readable.items()}
     assert_reads(spark, displayed.money, cases | dict.fromkeys(zero, 0) | dict.fromkeys(too_large))
 
@@ -70,9 +72,12 @@ def test_json_documents(spark):
         " null ": (None, "null"),
         "{}": (0, "{}"),
         '{"b": [1, 2], "a": " x ", "B": true}': (3, '{"B":true,"a":" x ","b":[1,2]}'),
-        '{"a": 1, "c": {"d": 1, "d": 2.50}, "a": 3}': (2, '{"a":3,"c":{"d":2.50}}'),
+        '{"a": 1, "c": {"d": 1, "d": 2.50}, "a": 3}': (2, '{"a":3,"c":{"d":2.5}}'),
         '[1e400, "1e400", ' + "9" * 50 + "]": (None, '[1e400,"1e400",' + "9" * 50 + "]"),
     }
+    deep, long_number, long_key = '{"a":[' * 3000 + "]}" * 3000, "1" * 1001, '{"' + "k" * 50_001 + '":1}'
+    valid |= {deep: (1, deep), f"[ {long_number} ]": (None, f"[{long_number}]"), long_key: (1, long_key)}
+    invalid += [deep[:-1], deep + "]", deep.replace("[]", "[1 2]"), deep.replace("[]", "{1:2}"), long_number + "."]
     cases = {None: ("absent", None, None)} | dict.fromkeys(invalid, ("invalid", None, None))
     cases |= {document: ("valid", *result) for document, result in valid.items()}
     records = frame(spark, RECORDS, ({"run_id": 1, "seq": seq, "raw_data": text} for seq, text in enumerate(cases)))
@@ -80,6 +85,17 @@ def test_json_documents(spark):
     assert {document: found[seq] for seq, document in enumerate(cases)} == cases
 
 
+def test_equal_values_give_one_payload(spark):
+    values = ["1.50", "-0", "-0.0", "100", "100.0", "0.000000001", "9" * 30, r'"éé😀\/"', r'"\u001f\b\t\"\\\u007f"']
+    values += ['{"😀":1,"￿":null,"é":[],"Z":{}}']
+    # A repeated key is more than a variant takes, so every second document is spelt in Python.
+    documents = [f'{{{repeat}"a":{value}}}' for value in values for repeat in ("", '"a":0,')]
+    documents += ["[150]", "[1.5E+2]", "[0.015]", "[15e-3]", '"😀"', r'"😀"', "1e400", "10.0e399"]
+    records = frame(spark, RECORDS, ({"run_id": 1, "seq": seq, "raw_data": text} for seq, text in enumerate(documents)))
+    payloads = [payload for _, payload in sorted(keyed(orders.attach_raw_payload(records), "seq", "payload").items())]
+    assert all(payloads) and payloads[::2] == payloads[1::2]
+
+
 def test_payloads_keep_their_values(spark, data):
     documents = {(row["run_id"], row["seq"]): row["raw_data"] for row in data.rows(RECORDS)}
     rows = rows_of(merges.attach_raw_payload(spark, data))
