@@ -1,7 +1,7 @@
 """Where the elements of an HTML page begin and end. Spark has no parser for that, and patterns cannot nest.
 
-This follows a browser on case, quoting, character references, comments, scripts and tags that may be left out.
-A misnested end tag simply closes everything opened since its start tag.
+This follows a browser on case, quoting, character references, comments, scripts, templates and tags that may be
+left out. A misnested end tag simply closes everything opened since its start tag.
 
 Pages of one site repeat the same tags in the same surroundings. So no tree is built per page: what a tag does
 inside a given chain of open elements is worked out once, and from then on it costs one dictionary lookup.
@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 
 # Groups of element names from the HTML standard.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_TEXT_ONLY = ("noscript", "script", "style", "textarea", "title")
+_TEXT_ONLY = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title", "xmp")
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _TABLE_SECTIONS = set("caption colgroup tbody tfoot thead".split())
 _BLOCKS = _HEADINGS | set(
@@ -32,7 +32,6 @@ _CONTAINERS = (_BLOCKS - {"address", "div", "p"}) | {"button", "caption", "objec
 # Start tag -> (the open elements that it ends, the elements that it does not look beyond).
 _IMPLIED_ENDS = {
     **dict.fromkeys(_BLOCKS, ({"p"}, _CONTAINERS | {"div"})),
-    **dict.fromkeys(_HEADINGS, (_HEADINGS | {"p"}, _CONTAINERS | {"div"})),
     **{name: ({name}, _CONTAINERS) for name in ("a", "button", "option")},
     "body": ({"head"}, set()),
     "li": ({"li", "p"}, _CONTAINERS),
@@ -49,12 +48,15 @@ _WITH_ITS_TEXT = "|".join(
 )
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+>?"
 _TOKEN = re.compile(rf"(<(?:/[^>]*+>?|{_WITH_ITS_TEXT}|[a-z]{_ATTRIBUTES}>?|{_COMMENT}))", _FLAGS)
-_BEFORE_BODY = re.compile(
-    rf"(?:[\s\N{{BYTE ORDER MARK}}]++"
-    rf"|<(?:/[^>]*+>|(?:base|head|html|link|meta)(?=[\s/>]){_ATTRIBUTES}>|{_WITH_ITS_TEXT}|{_COMMENT}))*+"
+_SELF_CLOSED = re.compile(rf"<(?:{'|'.join(_TEXT_ONLY)})(?=[\s/]){_ATTRIBUTES}(?<=/)>", _FLAGS)
+_TOKEN_IN_SVG = re.compile(f"{_SELF_CLOSED.pattern}|{_TOKEN.pattern}", _FLAGS)
+_HEAD = re.compile(
+    rf"(?:[\s\N{{BYTE ORDER MARK}}]++|<(?!iframe|noembed|textarea|xmp)"
+    rf"(?:/[^>]*+>|(?:base|head|html|link|meta)(?=[\s/>]){_ATTRIBUTES}>|{_WITH_ITS_TEXT}|{_COMMENT}))*+"
     r"(?=(?P<body_tag><body[\s/>])?)",
     _FLAGS,
 )
+_TEMPLATE_TAG = re.compile(r"<(/?)template[\s/>]", _FLAGS)
 _TAG = re.compile(rf"<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
 _ENTITY_IN_ATTRIBUTE = re.compile(r"&(?:#\w++;?|[a-z0-9]++(?:;|(?!=)))", _FLAGS)
@@ -66,30 +68,47 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", text) if "&#" in text else text)
 
 
+def _with_body_tag(source: str) -> str:
+    """``source`` with a body tag where a browser would supply one."""
+    head = _HEAD.match(source)
+    while _TEMPLATE_TAG.match(source, head.end()):
+        depth = 0
+        for token in _TOKEN.finditer(source, head.end()):
+            if (tag := _TEMPLATE_TAG.match(token[0])) and not (depth := depth + (-1 if tag[1] else 1)):
+                break
+        head = _HEAD.match(source, token.end())
+    return source if head["body_tag"] else f"{source[: head.end()]}<body>{source[head.end() :]}"
+
+
 class Element:
     """A start tag inside a chain of open elements. ``selectors`` are those of the wanted ones that it meets."""
 
-    __slots__ = ("name", "attributes", "parent", "depth", "hidden", "wanted", "selectors", "steps")
-
     def __init__(self, name: str, attributes: dict[str, str], parent: "Element | None", wanted: list[Callable]):
         self.name, self.attributes, self.parent, self.wanted = name, attributes, parent, wanted
         self.depth = parent.depth + 1 if parent else 0
         style = "".join(attributes.get("style", "").lower().split())
         hides = "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
         self.hidden = hides or (parent is not None and parent.hidden)
-        self.selectors = [selector for selector in wanted if selector(self)]
+        self.in_svg = name == "svg" or (parent is not None and parent.in_svg and parent.name != "foreignobject")
+        in_template = parent is not None and parent.is_inert
+        self.is_inert = in_template or name == "template"
+        self.selectors = [selector for selector in wanted if not in_template and selector(self)]
         self.steps: dict[str, Step] = {}
-
-    def after_closing(self, ended: set[str], limits: set[str]) -> "Element":
-        """The element that stays open once those named in ``ended`` are closed, looking as far as ``limits``."""
-        element = remaining = self
-        while element.parent:
-            if element.name in ended:
-                remaining = element.parent
-            if element.name in limits:
-                break
-            element = element.parent
-        return remaining
+        self._closed_by: dict[str, Element | None] = {}
+
+    def after_closing(self, tag: str, ended: set[str], limits: set[str]) -> "Element":
+        """The element that stays open once ``tag`` has closed those named in ``ended``, looking as far as ``limits``.
+
+        Every element on the way remembers the outermost one closed, so no chain is walked twice for the same tag.
+        """
+        chain, element = [], self
+        while element and tag not in element._closed_by:
+            chain.append(element)
+            element = None if element.name in limits or element.name == "template" else element.parent
+        closed = element and element._closed_by[tag]
+        for element in reversed(chain):
+            closed = element._closed_by[tag] = closed or (element if element.name in ended else None)
+        return closed.parent if closed else self
 
     def step(self, token: str) -> "Step":
         """What ``token`` does while this is the innermost open element."""
@@ -105,16 +124,18 @@ class Element:
             return Step(self)
         if is_end:
             ended = _HEADINGS if name in _HEADINGS else {name}
-            return Step(self.after_closing(ended, ended | {"table"}))
-        if name in _IMPLIED_ENDS and (parent := self.after_closing(*_IMPLIED_ENDS[name])) is not self:
+            return Step(self.after_closing(f"/{name}", ended, ended if name == "template" else ended | {"table"}))
+        if name in _IMPLIED_ENDS and (parent := self.after_closing(name, *_IMPLIED_ENDS[name])) is not self:
             return parent.step(token)
+        if name in _HEADINGS and self.name in _HEADINGS:
+            return self.parent.step(token)
 
         attributes: dict[str, str] = {}
         for attribute, *spellings in _ATTRIBUTE.findall(spelt_attributes):
             value = _ENTITY_IN_ATTRIBUTE.sub(lambda entity: _decoded(entity[0]), "".join(spellings))
             attributes.setdefault(attribute.lower(), value)
         element = Element(name, attributes, self, self.wanted)
-        is_empty = name in _VOID or (token.endswith("/>") and "svg" in (name, self.name))
+        is_empty = name in _VOID or (token.endswith("/>") and element.in_svg)
         own_text = _decoded(own_text) if name in ("textarea", "title") else own_text
         return Step(self if is_empty else element, element, own_text)
 
@@ -141,33 +162,54 @@ def first_step(selectors: list[Callable[[Element], bool]]) -> Step:
     return Step(Element("", {}, None, selectors))
 
 
+def _texts_and_tokens(source: str, start: Step) -> list[str]:
+    """``source`` cut into texts and tokens by turns."""
+    if not _SELF_CLOSED.search(source):
+        return _TOKEN.split(source)
+    # Such a tag as <title/> is empty inside svg and nowhere else, so each cut depends on the steps before it.
+    parts, at, step = [], 0, start
+    while token := (_TOKEN_IN_SVG if step.inside.in_svg else _TOKEN).search(source, at):
+        parts += source[at : token.start()], token[0]
+        at, step = token.end(), step[token[0]]
+    return [*parts, source[at:]]
+
+
 class Page:
     """A page as ``steps``, each with the text that follows it. An element is known by the place of its step."""
 
     def __init__(self, source: str, start: Step):
-        head = _BEFORE_BODY.match(source)
-        if not head["body_tag"]:
-            source = f"{head[0]}<body>{source[head.end() :]}"
-        parts = _TOKEN.split(source)
+        parts = _texts_and_tokens(_with_body_tag(source), start)
         self.steps: list[Step] = list(accumulate(parts[1::2], getitem, initial=start))
         self.texts = [
-            _decoded(text) if "&" in text else text or step.own_text for text, step in zip(parts[::2], self.steps)
+            "" if step.inside.is_inert else _decoded(text) if "&" in text else text or step.own_text
+            for text, step in zip(parts[::2], self.steps)
         ]
         self.places: dict[Callable, list[int]] = {selector: [] for selector in start.inside.wanted}
         for place, step in enumerate(self.steps):
             if step.selectors:
                 for selector in step.selectors:
                     self.places[selector].append(place)
+        self._ends: dict[int, int] = {}
 
     def end(self, place: int) -> int:
-        """The place of the step that closes the element at ``place``; its own place if it can hold nothing."""
-        steps, step = self.steps, self.steps[place]
-        if step.inside is not step.opened:
+        """The place of the step that closes the element at ``place``; its own place if it can hold nothing.
+
+        The ends of the elements inside it are noted on the way, and those noted before are stepped over.
+        """
+        steps, ends = self.steps, self._ends
+        if steps[place].inside is not steps[place].opened:
             return place
-        for later in range(place + 1, len(steps)):
-            if steps[later].kept <= step.kept:
-                return later
-        return len(steps)
+        still_open, later = [place], place + 1
+        while place not in ends:
+            if later == len(steps) or steps[later].kept <= steps[still_open[-1]].kept:
+                ends[still_open.pop()] = later
+            elif later in ends:
+                later = ends[later]
+            else:
+                if steps[later].inside is steps[later].opened:
+                    still_open.append(later)
+                later += 1
+        return ends[place]
 
     def text(self, place: int) -> str:
         """All the text inside the element at ``place``, joined and trimmed."""

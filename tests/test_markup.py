@@ -1,5 +1,6 @@
 """Reading pages as a browser does. All pages and contacts here are made up for the tests."""
 
+import time
 from decimal import Decimal
 
 import pytest
@@ -47,6 +48,14 @@ def details(spark, *htmls):
         ("<h1 class=x>a</h2>b", "a"),
         ("<div class=x>a</span>b</div>c", "ab"),
         ("<div class=x>a<svg><path d='M0'/></svg>b</div>c", "ab"),
+        ("<svg><title/></svg><h1 class=x>#2</h1>", "#2"),
+        ("<svg><defs><style a='>'/><path class=x /></defs>no</svg><h1>#2</h1>", ""),
+        ("<svg><g><style/></g></svg><script/><i class=x>no</i></script><h1 class=x>#2</h1>", "#2"),
+        ("<template><h2 class=x>{{name}}</h2></template><h2 class=x>Ann</h2>", "Ann"),
+        ("<p class=x>a<template>b</p><table><div>c</template>d</p>e", "ad"),
+        ("<h1 class=x>Order <span><h2>Ann</h2></span> #123</h1>", "Order Ann #123"),
+        ("<h1 class=x>Order<h2>Ann</h2>", "Order"),
+        ("<iframe><h1 class=x>#1</h1></iframe><h1 class=x>#2</h1>", "#2"),
         ("<div class=x>cut off <a href='/orders", "cut off"),
     ],
 )
@@ -61,6 +70,9 @@ def test_element_text(html, text):
         ("bare text", "bare text"),
         ("<!DOCTYPE html><html><head><title>t</title><script>s</script></head></html>", ""),
         ("<head><title>t</title><h1>no body tag</h1>", "no body tag"),
+        ("<head><template><p>a<template>b</template></template><title>t</title><script>s</script><body>c", "c"),
+        ("<head><template><p>never closed", ""),
+        ("<textarea>a</textarea>b", "ab"),
         ("<html><head><style>s</style><body>a<body>b</body></html>c", "abc"),
     ],
 )
@@ -68,6 +80,16 @@ def test_body_text(html, text):
     assert read(BODY, html) == text
 
 
+@pytest.mark.parametrize("row", ["<div class=order-item><h3>Tea</h3>", "<span class=order-item><h3>Tea</h3></b>"])
+def test_unclosed_rows_are_read_in_linear_time(row):
+    def seconds_for(html: str) -> float:
+        started = time.process_time()
+        assert len(read(markup.rows_of_texts(pages.ITEM_ROW, pages.ITEM_FIELDS), html * 16_000)) == 16_000
+        return time.process_time() - started
+
+    assert seconds_for(row) < 30 * seconds_for("<div class=order-item><h3>Tea</h3></div>")
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
