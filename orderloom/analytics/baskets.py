@@ -9,13 +9,14 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import join_in_lanes, join_on_groups
+from orderloom.operators.joins import join_in_lanes, join_on_groups, join_salted, with_group_values
 from orderloom.scratch import materialize
 
-_STEPS_BETWEEN_CUTS = 5
+_STEPS_BETWEEN_CUTS = 2
+_MEMBERS_PER_LANE = 1000
 
 
 def _named_members(lines: DataFrame) -> DataFrame:
@@ -27,21 +28,22 @@ class _Baskets:
     members: DataFrame
     """``order_id``, the basket's ``size``, a ``product`` number, and whether this ``is_largest`` for it."""
     products: DataFrame
-    """``product``, its name, its number of ``baskets``, the ``largest``, and its ``companions`` in them all."""
+    """``product``, its name, its number of ``baskets``, the ``largest``, its ``companions`` in them all, and a
+    128-bit ``basket_digest`` that is equal for products in the same baskets."""
 
     @classmethod
     def of(cls, lines: DataFrame) -> "_Baskets":
-        named = _named_members(lines)
-        sizes = named.groupBy("order_id").agg(F.count("*").alias("size"))
-        sized = materialize(join_on_groups(named, sizes, ["order_id"]))
+        sized = materialize(with_group_values(_named_members(lines), ["order_id"], ["product_name"], size=F.count("*")))
         products = sized.groupBy("product_name").agg(
             F.count("*").alias("baskets"),
             F.max(F.struct("size", "order_id")).alias("largest"),
             F.sum(F.col("size") - 1).alias("companions"),
+            F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2))).alias("basket_digest"),
         )
         products = materialize(products.withColumn("product", F.monotonically_increasing_id() + 1))
         is_largest = (F.col("order_id") == F.col("largest.order_id")).alias("is_largest")
-        return cls(sized.join(products, "product_name").select("order_id", "size", "product", is_largest), products)
+        members = join_salted(sized, products, "product_name", ["order_id"], "inner")
+        return cls(members.select("order_id", "size", "product", is_largest), products)
 
     @property
     def outside_largest(self) -> DataFrame:
@@ -94,57 +96,59 @@ def basket_pairs(lines: DataFrame) -> DataFrame:
 def product_copurchase_rank(lines: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of the products, two of them being linked by the number of baskets they share.
 
-    A product hears from its largest basket through a *hub*: a node, numbered below zero, that collects the
-    outflow of all the basket's members. The product's score is the value of its own node plus that of its hub,
-    and a link of weight -1 to itself takes back its own part. Each step is then one join and one sum.
+    The scores need no pairs: a basket sums what its members give out, and each takes that sum less its own part.
+    Products that are in exactly the same baskets are *twins*. They have the same score and as many neighbours, so
+    one stands for all, and only those are paired up to count neighbours.
     """
     baskets = _Baskets.of(lines)
-    linked = baskets.products.filter(F.col("companions") > 0).select("*", "largest.*")
-    hubs = linked.groupBy("order_id").agg((-F.min("product")).alias("hub"))
-    products = join_on_groups(linked, hubs, ["order_id"])
-    nodes = products.withColumn("node", F.explode(F.array("product", "hub")))
-
-    met = baskets.meetings(baskets.members).filter(F.col("product") != F.col("partner"))
-    hub_members = join_on_groups(baskets.members, hubs, ["order_id"], "inner")
-    links = materialize(
-        met.groupBy(F.col("product").alias("target"), F.col("partner").alias("source"))
-        .agg(F.count("*").alias("weight"))
-        .union(hub_members.select("hub", "product", F.lit(1)))
-        .union(linked.select("product", "product", F.lit(-1)))
-    )
-    shares = materialize(
-        links.join(nodes, F.col("source") == F.col("product"))
-        .groupBy("target", "node")
-        .agg(F.sum(F.col("weight") / F.col("companions")).alias("share"))
-    )
-    values = _spread(linked.select(F.col("product").alias("node")), shares, steps, damping)
-    scores = nodes.join(values, "node").groupBy("product", "product_name", "size").agg(F.sum("value").alias("value"))
-
-    in_hub = links.filter(F.col("target") < 0).select(F.col("target").alias("hub"), "source")
-    met_elsewhere = (
-        links.join(products, F.col("target") == F.col("product"))
-        .join(in_hub, ["hub", "source"], "left_anti")
-        .groupBy("product")
-        .agg(F.count("*").alias("elsewhere"))
-    )
-    return scores.join(met_elsewhere, "product", "left").select(
-        "product_name",
-        (F.col("size") - 1 + F.coalesce("elsewhere", F.lit(0))).alias("neighbours"),
-        (F.col("value") / linked.agg(F.count("*")).scalar()).alias("score"),
-    )
+    linked = baskets.products.filter(F.col("companions") > 0)
+    linked = with_group_values(linked, ["basket_digest"], ["product"], twins=F.count("*"), stand_in=F.min("product"))
+    linked = materialize(linked)
+    stand_ins = linked.filter(F.col("product") == F.col("stand_in"))
+    facts = stand_ins.select("product", "baskets", "companions", "twins", "largest")
+    members = materialize(join_salted(baskets.members, facts, "product", ["order_id"], "inner"))
+
+    ranked = _scores(members, steps, damping).join(_neighbours(_Baskets(members, stand_ins)), "product")
+    everyone = join_salted(linked, ranked.withColumnRenamed("product", "stand_in"), "stand_in", ["product"], "inner")
+    score = F.col("value") / linked.agg(F.count("*")).scalar()
+    return everyone.select("product_name", "neighbours", score.alias("score"))
+
 
+def _scores(members: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Each product's ``value`` after ``steps``, all starting with 1.
 
-def _spread(product_nodes: DataFrame, shares: DataFrame, steps: int, damping: float) -> DataFrame:
-    """Each node's ``value`` after ``steps`` of passing on its ``shares``, every product starting with 1."""
-    values = product_nodes.withColumn("value", F.lit(1.0))
-    restart = F.when(F.col("target") > 0, 1 - damping).otherwise(0.0)
-    next_value = (restart + damping * F.sum(F.col("share") * F.col("value"))).alias("value")
+    The rows of a large basket or of a best seller are dealt out to lanes, and its sum is copied to each lane.
+    """
+
+    def lanes(size: str) -> Column:
+        return F.ceil(F.col(size) / _MEMBERS_PER_LANE)
+
+    def handed_to_members(sums: DataFrame, key: str, size: str) -> DataFrame:
+        dealt = members.withColumn("lane", F.pmod(F.xxhash64("order_id", "product"), lanes(size)))
+        copies = sums.select(key, "value", F.explode(F.sequence(F.lit(0), lanes(size) - 1)).alias("lane"))
+        return dealt.join(copies, [key, "lane"])
+
+    product, share = ["product", "baskets", "companions"], F.col("value") / F.col("companions")
+    values = members.select(*product, F.lit(1.0).alias("value")).distinct()
     for step in range(1, steps + 1):
-        flows = join_on_groups(shares, values, ["node"], "inner")
-        values = flows.groupBy("target").agg(next_value).withColumnRenamed("target", "node")
-        if step % _STEPS_BETWEEN_CUTS == 0 or step == steps:
+        giving = handed_to_members(values, "product", "baskets")
+        sums = giving.groupBy("order_id", "size").agg(F.sum(F.col("twins") * share).alias("value"))
+        own_parts = values.withColumn("value", -F.col("baskets") * share)
+        taken = handed_to_members(sums, "order_id", "size").select(*product, "value").union(own_parts)
+        values = taken.groupBy(*product).agg((1 - damping + damping * F.sum("value")).alias("value"))
+        if step % _STEPS_BETWEEN_CUTS == 0:
             values = materialize(values)
-    return values
+    return values.select("product", "value")
+
+
+def _neighbours(baskets: _Baskets) -> DataFrame:
+    """The rest of a product's largest basket, and the partners met elsewhere that are not in that basket."""
+    partners = baskets.members.selectExpr("order_id", "size", "product AS partner", "twins AS met")
+    meetings = join_in_lanes(baskets.outside_largest, partners, "order_id", "size")
+    elsewhere = meetings.select("product", "largest.order_id", "partner", "met").distinct()
+    elsewhere = elsewhere.join(partners.select("order_id", "partner"), ["order_id", "partner"], "left_anti")
+    in_largest = baskets.products.select("product", F.col("largest.size") - 1)
+    return elsewhere.select("product", "met").union(in_largest).groupBy("product").agg(F.sum("met").alias("neighbours"))
 
 
 def frequent_baskets(lines: DataFrame, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.joins import join_salted
 from orderloom.operators.sequences import number_rows
 from orderloom.schemas import CONTACTS, LINES, MONEY_SUM, ORDERS, SCHEMAS
 
@@ -64,7 +65,7 @@ def completed(orders: DataFrame) -> DataFrame:
 def orders_enriched(orders: DataFrame, contacts: DataFrame) -> DataFrame:
     """Every order with its customer's email and phone."""
     reach = contacts.select("customer_id", "email", "phone")
-    return orders.join(reach, "customer_id", "left").select(*orders.columns, "email", "phone")
+    return join_salted(orders, reach, "customer_id", ["id"]).select(*orders.columns, "email", "phone")
 
 
 def daily_summary(orders: DataFrame) -> DataFrame:

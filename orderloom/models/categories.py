@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analytics.sales import commonest
 from orderloom.functions.text import null_if_empty
-from orderloom.operators.joins import join_on_groups
+from orderloom.operators.joins import join_on_groups, join_salted
 from orderloom.scratch import materialize
 
 # Names whose length is a multiple of this are kept out of training, to measure the model on.
@@ -34,7 +34,7 @@ def infer_product_category(lines: DataFrame) -> DataFrame:
 
     # Every word costs a category its chance of an unseen word; those it has seen earn some of that back.
     evidence = (
-        words.join(counts, "word")
+        join_salted(words, counts, "word", ["product_name"], "inner")
         .groupBy("product_name", "category")
         .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING).cast("decimal(18,9)")).cast("double").alias("evidence"))
     )

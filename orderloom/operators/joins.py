@@ -38,12 +38,20 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequenc
     """An equi-join that shares the ``rows`` of a hot key among many tasks, whatever the session's settings.
 
     A row of ``lookup`` is copied once for each salt that asks for it, so never more often than it is matched.
+    A ``lookup`` that is small enough for Spark to broadcast needs no salt.
     """
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, key, how)
     salted = _salted(rows, spread_by)
     asked_for = salted.groupBy(key).agg(_salts()).join(lookup, key)
     return salted.join(_per_salt(asked_for), [key, _SALT], how).drop(_SALT)
 
 
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("short"))
 

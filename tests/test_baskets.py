@@ -71,6 +71,22 @@ def test_a_basket_of_the_whole_catalogue_is_never_paired_up(spark):
     assert sum(row["score"] for row in rank.values()) == pytest.approx(1)
 
 
+def test_two_huge_overlapping_baskets_are_ranked_exactly(spark):
+    half = 50_000
+    first = spark.range(2 * half).selectExpr("'first' AS order_id", "string(id) AS product_name")
+    second = spark.range(half, 3 * half).selectExpr("'second'", "string(id)")
+    rank = keyed(baskets.product_copurchase_rank(first.union(second), steps=3), "product_name", "neighbours", "score")
+
+    in_one = in_both = 1 / (3 * half)
+    for _ in range(3):
+        from_one, from_both = in_one / (2 * half - 1), in_both / (4 * half - 2)
+        basket = half * (from_one + from_both)
+        in_one, in_both = (0.05 / half + 0.85 * taken for taken in (basket - from_one, 2 * (basket - from_both)))
+    assert len(rank) == 3 * half
+    assert rank["0"] == rank["1"] == (2 * half - 1, pytest.approx(in_one, rel=1e-9))
+    assert rank[str(half)] == (3 * half - 1, pytest.approx(in_both, rel=1e-9))
+
+
 def similar_pairs(all_names) -> dict[tuple[str, str], float]:
     forms = {name: " ".join(name.lower().split()) for name in sorted(all_names)}
     grams = {name: {form[at : at + 3] for at in range(len(form) - 2)} for name, form in forms.items() if len(form) > 2}
