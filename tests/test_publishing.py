@@ -147,7 +147,7 @@ def tables(spark, data_folder):
 
 def assert_mirrored(database, tables):
     for table, rows in tables.items():
-        assert_same(database.read(table), rows, ignore=["row_hash"])
+        assert_same(database.read(table), rows, ignore=["key_high", "key_low", "row_hash"])
 
 
 def test_a_sync_sends_only_what_changed(spark, data_folder, database, tables):
@@ -171,6 +171,22 @@ def test_a_sync_sends_only_what_changed(spark, data_folder, database, tables):
     assert_mirrored(database, tables)
 
 
+def test_a_renumbered_warehouse_updates_its_mirror_and_the_views_are_redefined(spark, database, tables):
+    database.sync(tables)
+    database.execute("DROP VIEW daily_summary", f"CREATE VIEW daily_summary AS SELECT id FROM {ORDERS}")
+    rebuilt = {table: rows.withColumn("id", F.col("id") + 3) for table, rows in tables.items()}
+    assert set(keyed(database.sync(rebuilt), "table_name", "inserted", "unchanged").values()) == {(0, 0)}
+    assert_mirrored(database, rebuilt)
+    assert "TOTAL_ORDERS" in spark.read.jdbc(database.url, "daily_summary").columns
+
+
+def test_a_text_that_the_database_would_shorten_is_refused(spark, database):
+    contacts = frame(spark, CONTACTS, [{"id": 1, "customer_id": "1", "customer_name": "😀" * 16_337}])
+    with pytest.raises(ValueError, match="customer_name"):
+        database.sync({CONTACTS: contacts})
+    assert database.read(CONTACTS).isEmpty()
+
+
 def test_a_sync_survives_tasks_that_write_twice(database, tables, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments), write(*arguments)])
