@@ -73,7 +73,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, bucket_byte
 
     anchored = keyed.select(*_ROW_KEY, whole_text().alias("text"))
     shared = _repeated_places(anchored.mapInArrow(partial(_anchor_parcels, anchors, period), _PARCELS), anchors)
-    extended = keyed.join(shared, _ROW_KEY).select(*_ROW_KEY, whole_text().alias("text"), _PLACES)
+    # Both joins take every column of ``keyed``, because only then can Spark serve them from one shuffle.
+    others = F.struct(keyed["*"]).dropFields("text").alias("others")
+    extended = keyed.join(shared, _ROW_KEY).select(*_ROW_KEY, whole_text().alias("text"), _PLACES, others)
     repeated = _repeated_places(extended.mapInArrow(partial(_window_parcels, windows, period), _PARCELS), windows)
 
     marked = keyed.join(repeated, _ROW_KEY, "left")
