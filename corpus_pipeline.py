@@ -7,31 +7,30 @@ the columns that they were given. An empty table passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm import queries
 from orderloom.llm.decontamination import find_benchmark_passages
 from orderloom.llm.pii import find_personal_data, train_pii_model
 from orderloom.llm.pii_examples import made_up_examples
 from orderloom.llm.quality import score_quality, train_quality_model
-from orderloom.llm.queries import MIN_QUALITY, quality_held_out, read_corpus_table, read_piece_model, training_labels
 from orderloom.llm.simhash import SimHash, drop_near_duplicates
 from orderloom.llm.tokenization import encode
 from orderloom.scratch import materialize
-from orderloom.sources.tables import spread
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes null, empty and blank texts."""
-    model = train_quality_model(docs, training_labels(spark, sf_dir, "quality", quality_held_out()))
-    return score_quality(_packed(docs), model).filter(F.col("quality") >= MIN_QUALITY).select("row.*")
+    model = train_quality_model(docs, queries.training_labels(spark, sf_dir, "quality", queries.quality_held_out()))
+    return score_quality(_packed(docs), model).filter(F.col("quality") >= queries.MIN_QUALITY).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact copies, near copies and repeated rows, keep the one row with the lowest ``doc_id``, null last."""
-    return drop_near_duplicates(spread(docs), SimHash(shingle_words=3, max_distance=3))
+    return drop_near_duplicates(queries.laid_out(docs), SimHash(shingle_words=3, max_distance=3))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each document that quotes the benchmark, since the answer may stand beside the quote. Null texts stay."""
-    found = find_benchmark_passages(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
+    found = find_benchmark_passages(_packed(docs), queries.read_corpus_table(spark, sf_dir, "benchmark"))
     return found.filter(F.col("n_hit") == 0).select("row.*")
 
 
@@ -47,7 +46,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``, in place of any such columns. A null text has no tokens."""
-    return encode(spread(docs), read_piece_model())
+    return encode(queries.laid_out(docs), queries.read_piece_model())
 
 
 STAGES = [
@@ -61,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Between two stages they are stored in the cluster's shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
@@ -69,4 +68,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The text beside its whole ``row``, where the columns that an operator adds cannot clash with the row's own."""
-    return spread(docs).select("text", F.struct("*").alias("row"))
+    return queries.laid_out(docs).select("text", F.struct("*").alias("row"))

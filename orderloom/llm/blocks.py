@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -13,6 +13,18 @@ from pyspark.sql.types import StructType
 from orderloom.llm.ragged import offsets_of, run_starts
 
 BLOCK_BYTES = 2 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session names a size of its own.
+
+    A task holds each batch three times over, and Spark's default is meant for short rows, not for whole documents.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.llm.blocks import prefer_small_batches
 from orderloom.llm.decontamination import find_benchmark_passages
 from orderloom.llm.embeddings import embedding_components
 from orderloom.llm.licence_texts import UNKNOWN
@@ -35,6 +36,12 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def laid_out(documents: DataFrame) -> DataFrame:
+    """Freshly read documents, with work for every core and in batches that suit long texts."""
+    prefer_small_batches(documents.sparkSession)
+    return spread(documents)
+
+
 def read_piece_model(folder: str | None = None) -> PieceModel:
     """The production tokenizer in ``folder``, by default in the one that ``TOKENIZER_DIR`` names."""
     return PieceModel.read(Path(folder or os.environ["TOKENIZER_DIR"]) / PIECE_MODEL_FILE)
@@ -63,7 +70,7 @@ def _verdicts(scored: DataFrame, score: str, threshold: float, held_out: Column)
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return laid_out(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
