@@ -19,6 +19,10 @@ PUNCTUATION = SENTENCE_ENDS + ",;:'\"()-–—‘’“”«»¿¡、，"
 _UNTRAINED_LOG_ODDS = 2.0
 _STRETCHES_PER_CHAIN = 4
 
+# No feature grows with a line's length beyond these, so that prose without line breaks still looks like prose.
+_LONG_LINE_CHARACTERS = 300
+_REPETITION_WORDS = 32
+
 
 def train_quality_model(
     documents: DataFrame, labels: DataFrame, max_stretches: int = 5000, stretch_lines: int = 16
@@ -89,19 +93,22 @@ def _own_features(words: Words, bounds: np.ndarray, owners: np.ndarray) -> tuple
 
     echoes = np.add.reduceat(np.diff(numbers, prepend=-1) == 0, bounds[:-1], dtype=np.int64)
     echoes[1:] -= numbers[bounds[1:-1]] == numbers[bounds[1:-1] - 1]
-    different = np.bincount(distinct_pairs(line_of_word, numbers)[0])
-    line_hashes = np.add.reduceat(scrambled(ranges(0, n_words) << 32 | numbers), bounds[:-1])
+    places = ranges(0, n_words)
+    in_sentences = np.maximum.reduceat(traits["ends_sentence"].take(numbers) * (places + 1), bounds[:-1])
+    opens_run = places % _REPETITION_WORDS == 0
+    different = np.bincount(line_of_word[opens_run][distinct_pairs(np.cumsum(opens_run) - 1, numbers)[0]])
+    line_hashes = np.add.reduceat(scrambled(places << 32 | numbers), bounds[:-1])
     seen_before = np.ones(len(owners))
     seen_before[np.unique(line_hashes + owners.astype(np.uint64), return_index=True)[1]] = 0
 
     features = [
-        np.log(characters) / 5,
+        np.log(np.minimum(characters, _LONG_LINE_CHARACTERS)) / 5,
         np.log(total["characters"] / n_words) / 2,
         total["capitals"] / np.maximum(total["letters"], 1),
         *(total[name] / total["characters"] for name in ("digits", "punctuation", "symbols")),
         *(count / n_words for count in (total["short"], total["letterless"], echoes, n_words - different)),
         traits["capitals"][numbers[bounds[:-1]]] > 0,
-        traits["ends_sentence"][numbers[bounds[1:] - 1]],
+        in_sentences / n_words,
         seen_before,
     ]
     return np.column_stack(features), characters

@@ -49,6 +49,11 @@ def test_lines_are_judged_one_by_one_and_count_by_their_length(spark, model):
     assert row["quality"] == pytest.approx(np.average(row["line_quality"], weights=lengths))
 
 
+def test_prose_without_line_breaks_is_still_good(spark, model):
+    unbroken = sentences(300, 503).replace("\n", " ") + " Read more"
+    assert score_quality(documents(spark, [(1, unbroken)]), model).first().quality > 0.7
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_DOCUMENTS, (1, sentences(30_000, 1))]
     found = rows_of(score_quality(documents(spark, rows, "QUALITY", "a.b"), model))
