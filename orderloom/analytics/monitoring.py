@@ -72,12 +72,16 @@ def markup_profile(captures: DataFrame) -> DataFrame:
     )
 
 
-def loads_by_run(captures: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
-    """Each run's loaded and failed detail captures in sliding windows. ``captures`` may be a stream."""
+def detail_attempts(captures: DataFrame) -> DataFrame:
+    """When each run tried a detail page, and whether it ``loaded``."""
+    details = captures.filter(F.col("kind") == "detail")
+    return details.select("run_id", "captured_at", F.isnotnull("html").alias("loaded"))
+
+
+def loads_by_run(attempts: DataFrame, length: str = "1 hour", every: str = "15 minutes") -> DataFrame:
+    """Each run's loaded and failed :func:`detail_attempts` in sliding windows."""
     return (
-        captures.filter(F.col("kind") == "detail")
-        .select("run_id", "captured_at", F.isnotnull("html").alias("loaded"))
-        .groupBy("run_id", F.window("captured_at", length, every))
+        attempts.groupBy("run_id", F.window("captured_at", length, every))
         .agg(F.count_if("loaded").alias("loaded"), F.count_if(~F.col("loaded")).alias("errors"))
         .select("run_id", F.col("window.start").alias("window_start"), "loaded", "errors")
     )

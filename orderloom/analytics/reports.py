@@ -99,14 +99,14 @@ def in_report_order(name: str, report: DataFrame) -> DataFrame:
     return number_rows(report, [F.desc_nulls_first(leading), *map(F.asc_nulls_last, tie_breakers)], "position")
 
 
-def view_definitions(prefix: str = "") -> dict[str, str]:
-    """The standard SQL behind each report view, over the stored tables with ``prefix`` before their names."""
+def view_definitions(names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The standard SQL behind each report view, over the stored tables under the given ``names`` or their own."""
 
     def grouped(keys: tuple[str, ...], measures: Mapping[str, str], source: str) -> str:
         columns = ", ".join([*keys, *(f"{formula} AS {name}" for name, formula in measures.items())])
         return f"SELECT {columns} FROM {source} GROUP BY {', '.join(keys)}"
 
-    orders, contacts, lines = (prefix + table for table in (ORDERS, CONTACTS, LINES))
+    orders, contacts, lines = (names[table] if names else table for table in (ORDERS, CONTACTS, LINES))
     order_columns = ", ".join(f"o.{name}" for name in SCHEMAS[ORDERS].names)
     return {
         "orders_enriched": (

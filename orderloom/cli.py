@@ -7,8 +7,10 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.operators.pages import DEFAULT_ID_LABEL
+from orderloom.operators.runs import RUN_LOG_SCHEMA
 from orderloom.plans import audits, collection, exports, ingest, merges, predictions, publishing, reports, sightings
 from orderloom.schemas import STORED_TABLES
 from orderloom.session import build_session
@@ -22,9 +24,10 @@ from orderloom.streaming.merges import stream_items, stream_orders
 from orderloom.streaming.monitors import stream_capture_failures, stream_link_matches, stream_product_counts
 
 RUNS_FAILED = 1
+COUNTERS = ("orders", "customers", "items", "skipped", "errors")
 
 STREAMS = {
-    "runs": lambda deliveries, options: stream_runs(deliveries, options.data, options.id_label),
+    "runs": lambda deliveries, options: stream_runs(deliveries, options.data, options.id_label, options.database),
     "exports": lambda deliveries, options: stream_exports(deliveries),
     "orders": lambda deliveries, options: stream_orders(deliveries, keep_summary=True),
     "items": lambda deliveries, options: stream_items(deliveries),
@@ -47,23 +50,30 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(query for module in modules for query in inspect.getmembers(module, is_query)))
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return open_warehouse(spark, options.warehouse, options.data, *(STORED_TABLES if options.data else ()))
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> Catalog:
+    warehouse = open_warehouse(spark, options.warehouse, options.data, *(STORED_TABLES if options.data else ()))
+    return Catalog(warehouse, options.database)
+
+
+def _shown_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+    catalog = _catalog(spark, options)
+    catalog.ensure()
+    return catalog.warehouse
 
 
 def _exit_status(counters: DataFrame) -> int:
     """Report on runs whose writes are already published."""
-    failed = counters.filter("failed")
-    failures = failed.count()
-    print(f"{counters.count()} runs applied, {failures} failed")
+    runs, failures, *totals = counters.agg(F.count("*"), F.count_if("failed"), *map(F.sum, COUNTERS)).first()
+    print(f"{runs} runs applied, {failures} failed")
+    print(", ".join(f"{name}: {total or 0}" for name, total in zip(COUNTERS, totals)))
     if failures:
-        failed.orderBy("run_id").show()
+        counters.filter("failed").orderBy("run_id").show()
     return RUNS_FAILED if failures else 0
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Apply the runs that are not published yet. The exit status is 1 if any had too many failed pages."""
-    catalog = Catalog(_warehouse(spark, options), options.database)
+    catalog = _catalog(spark, options)
     return _exit_status(ingest.ingest(catalog, options.data, options.publications, options.id_label))
 
 
@@ -74,13 +84,13 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     except ValueError as error:
         print(error, file=sys.stderr)
         return os.EX_USAGE
-    catalog = Catalog(_warehouse(spark, options), options.database)
+    catalog = _catalog(spark, options)
     return _exit_status(ingest.backfill(catalog, options.data, *window, options.id_label))
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of CSV order exports in name order, each whole or not at all."""
-    with _warehouse(spark, options).publication() as draft:
+    with _shown_warehouse(spark, options).publication() as draft:
         files = read_csv_folder(spark, options.folder, after_id=exports.last_file_id(draft))
         ledger = exports.write_exports(draft, files)
     ledger.groupBy("verdict").count().show()
@@ -88,19 +98,20 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Take in the deliveries of a landing folder, resuming from saved progress."""
-    deliveries = Deliveries(options.landing, _warehouse(spark, options), options.every)
-    STREAMS[options.name](deliveries, options).awaitTermination()
-    return 0
+    """Take in the deliveries of a landing folder, resuming from saved progress. Runs end as for ingest."""
+    warehouse = _shown_warehouse(spark, options)
+    logged_before = warehouse.current().read(ingest.RUN_LOG, RUN_LOG_SCHEMA)
+    STREAMS[options.name](Deliveries(options.landing, warehouse, options.every), options).awaitTermination()
+    logged = warehouse.current().read(ingest.RUN_LOG, RUN_LOG_SCHEMA)
+    return _exit_status(logged.subtract(logged_before)) if options.name == "runs" else 0
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Show the warehouse's current tables and the report views in the catalog, as is needed after a stream."""
-    catalog = Catalog(_warehouse(spark, options), options.database)
+    """Show the warehouse's current tables and the report views in the catalog."""
+    catalog = _catalog(spark, options)
     if options.compact:
         publishing.compact(catalog.warehouse)
     catalog.ensure()
-    catalog.switch_readers()
     print(f"Published in the database {catalog.database}")
     return 0
 
@@ -141,19 +152,20 @@ def _parser() -> argparse.ArgumentParser:
     backfilling = command("backfill", _backfill)
     backfilling.add_argument("start", help="the first order date, as month/day/year")
     backfilling.add_argument("end", help="the last order date, as month/day/year")
-    command("load-csv", _load_csv, needs_data=False).add_argument("folder", help="the folder of .csv files")
+    loading = command("load-csv", _load_csv, needs_data=False)
+    loading.add_argument("folder", help="the folder of .csv files")
     streaming = command("stream", _stream)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--landing", required=True, help="the folder into which deliveries are moved")
     streaming.add_argument("--every", help="keep running, and look this often, such as '5 minutes'")
     showing = command("publish", _publish, needs_data=False)
-    showing.add_argument("--compact", action="store_true", help="first rewrite the tables in order of time")
+    showing.add_argument("--compact", action="store_true", help="first join the small folders of the tables")
     command("sync", _sync, writes=False).add_argument("url", help="a JDBC URL")
     querying = command("query", _query, writes=False)
     querying.add_argument("name", choices=available_queries(), metavar="name", help="one of: %(choices)s")
     querying.add_argument("--output", help="a new folder to write the result to, as Parquet")
 
-    for with_catalog in (ingesting, backfilling, showing):
+    for with_catalog in (ingesting, backfilling, loading, streaming, showing):
         with_catalog.add_argument("--database", help="the catalog database that shows the tables and views")
     for with_pages in (ingesting, backfilling, streaming):
         with_pages.add_argument("--id-label", default=DEFAULT_ID_LABEL, help="how pages label the customer id")

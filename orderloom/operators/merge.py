@@ -7,13 +7,12 @@ A *change* has the table's columns except ``id``, and two more:
   overwrites nothing.
 
 :func:`fold` reduces the changes to one row per key. It is a plain aggregation, so it combines on the map side
-however often a key repeats, and it serves unchanged as the state of a stream. :class:`Upsert` then joins the
-folded rows to the table.
+however often a key repeats. :class:`Upsert` then joins the folded rows to the table.
 """
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from orderloom.operators.sequences import number_rows
 from orderloom.schemas import SCHEMAS
 from orderloom.scratch import materialize
-from orderloom.sources.warehouse import Publication
+from orderloom.sources.warehouse import Publication, Version
 
 
 @dataclass(frozen=True)
@@ -81,6 +80,21 @@ def fold(changes: DataFrame, policy: MergePolicy, *extra: Column) -> DataFrame:
     )
 
 
+def deciding_changes(changes: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The few changes of each key that fold to the same row as all of them do, whatever changes are added later."""
+    change, position = F.struct(*changes.columns), F.col("position")
+    conditions = [F.col("refreshes"), *map(F.isnotnull, policy.fill)]
+    lasts = (F.max_by(change, F.when(condition, position)) for condition in conditions)
+    chosen = changes.groupBy(*policy.key).agg(F.array(F.min_by(change, position), *lasts).alias("chosen"))
+    return chosen.select(F.inline(F.array_distinct(F.array_compact("chosen"))))
+
+
+def last_id(version: Version, table: str) -> int:
+    """The table's highest id; 0 if it is empty. Only a table that was taken over as it lay has to be read for it."""
+    noted = [folder.get("last_id") for folder in version.folders(table)]
+    return (version.read(table).agg(F.max("id")).first()[0] or 0) if None in noted else max(noted, default=0)
+
+
 def highest_id(stored: DataFrame) -> Column:
     """The table's highest id as a scalar subquery; 0 if it is empty."""
     return stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
@@ -136,5 +150,6 @@ class Upsert:
 
     def write(self, draft: Publication, restated_above: int | None = None) -> None:
         """Apply the changes to the policy's table in a warehouse publication."""
-        last_id = highest_id(draft.read(self.policy.table))
-        draft.revise(self.policy.table, self.keys, lambda stored: self.apply(stored, last_id, restated_above))
+        table = self.policy.table
+        applied = partial(self.apply, last_id=F.lit(last_id(draft, table)), restated_above=restated_above)
+        draft.revise(table, self.keys, applied, self.rows.count())

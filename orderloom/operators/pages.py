@@ -40,14 +40,15 @@ ITEM_FIELDS = {
 # The first address always starts where a word does. Saying so keeps the search linear in long encoded blobs.
 _AT_WORD_START = r"(?<![a-zA-Z0-9._%+\-])"
 
-CAPTURE_FACTS = ("capture_id", "run_id", "kind", "page_no", "order_uuid", "order_date", "captured_at", "loaded")
+_CAPTURE_FACTS = ("capture_id", "run_id", "order_uuid", "captured_at", "loaded")
 
 _PROBES_OF_FINDING = {
     "order_id": ("heading",),
     "customer": ("id_value", "after_label", "customer_name", "phone_links", "email_links", "body_text"),
     "line_items": ("item_rows",),
+    "item_count": ("item_names",),
 }
-FINDINGS = tuple(_PROBES_OF_FINDING)
+FINDINGS = ("order_id", "customer", "line_items")
 
 
 def with_capture_facts(captures: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ def _order_number() -> Column:
     return first_match("heading", ORDER_NUMBER, 1)
 
 
-def _named_rows() -> Column:
-    return F.filter("item_rows", lambda shown: shown["name_text"] != "")
+def _named_rows(rows: str = "item_rows") -> Column:
+    return F.filter(rows, lambda shown: shown["name_text"] != "")
 
 
 def _line_items() -> Column:
@@ -204,18 +205,17 @@ def extract_line_items(captures: DataFrame) -> DataFrame:
 def digest_pages(
     captures: DataFrame, id_label: str = DEFAULT_ID_LABEL, findings: Sequence[str] = FINDINGS
 ) -> DataFrame:
-    """All that the ingestion needs to know about each capture, from a single pass over the markup.
-
-    A list page has ``links``. A detail page has the wanted ``findings``.
-    """
-    expressions = {"order_id": _order_number, "customer": partial(_customer, id_label), "line_items": _line_items}
+    """The wanted ``findings`` of each detail capture, from a single pass over the markup; null if it did not load."""
+    expressions = {
+        "order_id": _order_number,
+        "customer": partial(_customer, id_label),
+        "line_items": _line_items,
+        "item_count": lambda: F.size(_named_rows("item_names")),
+    }
     needed = [probe for finding in findings for probe in _PROBES_OF_FINDING[finding]]
-    pages = with_capture_facts(captures).select(*CAPTURE_FACTS, "html")
-    is_detail = (F.col("kind") == "detail") & F.col("loaded")
-    return probed(pages, "hrefs", *needed, id_label=id_label).select(
-        *CAPTURE_FACTS,
-        F.when(F.col("kind") == "list", linked_orders()).alias("links"),
-        *(F.when(is_detail, expressions[finding]()).alias(finding) for finding in findings),
+    pages = with_capture_facts(captures.filter(F.col("kind") == "detail")).select(*_CAPTURE_FACTS, "html")
+    return probed(pages, *needed, id_label=id_label).select(
+        *_CAPTURE_FACTS, *(F.when(F.col("loaded"), expressions[finding]()).alias(finding) for finding in findings)
     )
 
 
@@ -229,7 +229,7 @@ def items_of(visits: DataFrame) -> DataFrame:
 def extract_order_details(captures: DataFrame, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
     """One nested record of order keys, customer and line items per detail capture, or its ``error``."""
     loaded = F.col("loaded")
-    return digest_pages(captures.filter(F.col("kind") == "detail"), id_label).select(
+    return digest_pages(captures, id_label).select(
         "capture_id",
         "run_id",
         F.when(~loaded, "load_failed").alias("error"),

@@ -1,16 +1,19 @@
 """From list pages to the orders that each run works through, and what became of each.
 
-*List pages* here are rows of ``capture_id``, ``run_id``, ``page_no`` and ``links``. *Attempts* are rows of
-``capture_id``, ``run_id``, ``order_uuid``, ``order_date`` and ``loaded``. A page digest serves as both.
+*List pages* here are rows of ``capture_id``, ``run_id``, ``page_no`` and ``links``. The work list is made from
+those and from what is known of a detail capture without parsing it, so only pages that a run handles are ever parsed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.pages import FINDINGS, linked_orders, probed
+from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, linked_orders, probed, with_capture_facts
 from orderloom.operators.runs import valid_windows
 from orderloom.operators.sequences import OrderedGroups
-from orderloom.scratch import checkpoint
+from orderloom.scratch import checkpoint, materialize
+from orderloom.sources.tables import spread
 
 GOOD = "good"
 FAILED = ("not_captured", "load_failed")
@@ -63,7 +66,7 @@ def list_page_audit(pages: DataFrame) -> DataFrame:
     return in_page_order.with_totals(running_total=F.col("new_orders")).rows
 
 
-def worklist(runs: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFrame:
+def worklist(runs: DataFrame, captures: DataFrame) -> DataFrame:
     """One row per run and listed order, with its place in the list and its ``outcome``.
 
     ``list_pos`` counts all of a run's orders and ``seq`` those inside its window, where an order of unknown
@@ -72,7 +75,8 @@ def worklist(runs: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFram
     ``not_captured``, ``load_failed`` and ``good``.
     """
     last_attempts = (
-        attempts.filter(F.isnotnull("order_uuid"))
+        with_capture_facts(captures)
+        .filter(F.isnotnull("order_uuid"))
         .groupBy("run_id", "order_uuid")
         .agg(
             F.max("capture_id").alias("capture_id"),
@@ -82,7 +86,7 @@ def worklist(runs: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFram
     )
     in_window = F.isnull("order_date") | F.col("order_date").between(F.col("window_start"), F.col("window_end"))
     listed = (
-        _first_links(pages)
+        _first_links(list_pages(spread(captures)))
         .join(last_attempts, ["run_id", "order_uuid"], "left")
         .join(valid_windows(runs), "run_id", "left")
         .withColumn("in_window", F.isnotnull("mode") & in_window)
@@ -124,11 +128,26 @@ def page_outcomes(work: DataFrame) -> DataFrame:
     return _handled(work).select(*_OUTCOME)
 
 
-def with_findings(outcomes: DataFrame, digest: DataFrame) -> DataFrame:
-    """Add the digest's findings for each handled order's page, and the time at which it was ``seen_at``."""
-    findings = ["customer.*" if name == "customer" else name for name in FINDINGS if name in digest.columns]
-    shown = digest.select("capture_id", *findings, F.col("captured_at").alias("seen_at"))
-    return outcomes.join(shown, "capture_id", "left")
+def visits_of(
+    outcomes: DataFrame, captures: DataFrame, findings: Sequence[str], id_label: str = DEFAULT_ID_LABEL
+) -> DataFrame:
+    """The good ones of the stored ``outcomes``, with the ``findings`` of their pages and when they were ``seen_at``."""
+    good = good_pages(outcomes)
+    digest = digest_pages(_only(spread(captures), good), id_label, findings)
+    found = ["customer.*" if name == "customer" else name for name in findings]
+    return digest.select("capture_id", *found, F.col("captured_at").alias("seen_at")).join(good, "capture_id")
+
+
+def _only(captures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The captures with the ``wanted`` ids.
+
+    The ids are packed 64 to a row and stored, so that Spark knows their size. It can then broadcast tens of millions
+    of them, and has to shuffle the markup only for a batch beyond that.
+    """
+    word, bit = F.shiftright("capture_id", 6).alias("word"), F.expr("shiftleft(1L, int(capture_id & 63))")
+    bitmap = materialize(wanted.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = captures.select("*", word).join(bitmap, "word")
+    return marked.filter(F.col("bits").bitwiseAND(bit) != 0).select(captures.columns)
 
 
 def good_pages(outcomes: DataFrame) -> DataFrame:
@@ -149,7 +168,7 @@ def extraction_audit(visits: DataFrame) -> DataFrame:
         "customer_name",
         F.isnotnull("email").alias("has_email"),
         F.isnotnull("phone").alias("has_phone"),
-        F.size("line_items").alias("item_count"),
+        "item_count",
     )
 
 

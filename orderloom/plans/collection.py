@@ -7,7 +7,7 @@ from orderloom.operators import pages, runs, worklist
 from orderloom.plans.ingest import FAILED_PAGES, read_good_pages
 from orderloom.schemas import CAPTURES, RUNS
 from orderloom.scratch import checkpoint
-from orderloom.sources.tables import read_documents, read_table, read_tables, spread
+from orderloom.sources.tables import read_documents, read_table, read_tables
 from orderloom.sources.warehouse import open_warehouse
 
 GOOD_PAGES = "good_pages"
@@ -18,8 +18,7 @@ def _captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    settings, captures = read_tables(spark, data_dir, RUNS, CAPTURES)
-    return worklist.worklist(settings, worklist.list_pages(spread(captures)), pages.with_capture_facts(captures))
+    return worklist.worklist(*read_tables(spark, data_dir, RUNS, CAPTURES))
 
 
 def scan_page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +115,4 @@ def extract_order_details(spark: SparkSession, data_dir: str, id_label: str = pa
 
 def extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-order log: what was found on each page that a run handled."""
-    return worklist.extraction_audit(read_good_pages(spark, data_dir, pages.FINDINGS))
+    return worklist.extraction_audit(read_good_pages(spark, data_dir, ["order_id", "customer", "item_count"]))

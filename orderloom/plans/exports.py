@@ -23,8 +23,9 @@ def write_exports(draft: Publication, files: DataFrame) -> DataFrame:
     """
     files = files.join(_ledger_ids(draft), "file_id", "left_anti")
     parsed = materialize(exports.parse_exports(files))
-    verdicts, orders_before = exports.file_verdicts(parsed), draft.read(ORDERS)
+    verdicts = exports.file_verdicts(parsed)
     upsert = Upsert.of(exports.export_changes(parsed, verdicts), ORDER_POLICY)
+    orders_before = draft.read(ORDERS, near=upsert.keys)
     entries, *_ = together(
         draft.spark,
         lambda: draft.append(EXPORT_LEDGER, exports.export_ledger(verdicts, upsert, orders_before)),

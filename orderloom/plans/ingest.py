@@ -13,40 +13,37 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import together
 from orderloom.functions.dates import month_day_year
-from orderloom.operators import worklist
+from orderloom.operators import arrivals, worklist
 from orderloom.operators.contacts import CONTACT_POLICY, contact_changes, first_customer_sighting
+from orderloom.operators.groups import add_missing, replace_groups
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY, key_changes, record_changes, refused_records
-from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages, items_of
+from orderloom.operators.pages import DEFAULT_ID_LABEL, FINDINGS, items_of
 from orderloom.operators.runs import RUN_LOG_SCHEMA, invalid_runs, run_counters, valid_windows
 from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES, empty_table
 from orderloom.scratch import checkpoint, materialize, scratch_scope
 from orderloom.sources.catalog import Catalog
-from orderloom.sources.tables import read_documents, read_table, read_tables
+from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import Publication, Version, open_warehouse
 
-PUBLISHED_RUNS = "published_runs"
+PUBLISHED_INPUT = "published_input"
 RUN_LOG = "run_log"
 INVALID_RUNS = "invalid_runs"
 FAILED_PAGES = "failed_pages"
 REFUSED_RECORDS = "refused_records"
 REFUSED_ITEMS = "refused_items"
+REFUSED_INPUT = "refused_input"
 
 
-def handled_pages(runs: DataFrame, digest: DataFrame) -> DataFrame:
-    """The orders that ``runs`` work through, each with its outcome and what its page showed.
-
-    ``digest`` is read three times, so it should be stored.
-    """
-    outcomes = worklist.page_outcomes(worklist.worklist(runs, pages=digest, attempts=digest))
-    return worklist.with_findings(outcomes, digest)
+def _outcomes(runs: DataFrame, captures: DataFrame) -> DataFrame:
+    return materialize(worklist.page_outcomes(worklist.worklist(runs, captures)))
 
 
 def read_good_pages(spark: SparkSession, data_dir: str, findings: Sequence[str]) -> DataFrame:
     """The good pages of all the runs in a data folder, as visits with the given ``findings``."""
-    digest = materialize(digest_pages(read_documents(spark, data_dir, CAPTURES), findings=findings))
-    return worklist.good_pages(handled_pages(read_table(spark, data_dir, RUNS), digest))
+    runs, captures = read_tables(spark, data_dir, RUNS, CAPTURES)
+    return worklist.visits_of(_outcomes(runs, captures), captures, findings)
 
 
 def write_orders(draft: Publication, records: DataFrame, visits: DataFrame | None = None, logs: str = "") -> None:
@@ -75,26 +72,32 @@ def write_lines(draft: Publication, items: DataFrame, logs: str = "") -> None:
     )
 
 
-def write_runs(draft: Publication, runs: DataFrame, digest: DataFrame, records: DataFrame, logs: str = "") -> DataFrame:
+def write_runs(
+    draft: Publication, runs: DataFrame, captures: DataFrame, records: DataFrame, id_label: str, logs: str = ""
+) -> DataFrame:
     """Apply whole runs to the three tables, keep all that was set aside, and return the runs' counters.
 
-    ``logs`` is put before the names of the log and quarantine tables.
+    ``logs`` is put before the names of the log and quarantine tables. The run log keeps each run's latest counters.
     """
-    handled = materialize(handled_pages(runs, digest))
-    visits, failures = worklist.good_pages(handled), worklist.failed_pages(handled)
+    outcomes = _outcomes(runs, captures)
+    visits = materialize(worklist.visits_of(outcomes, captures, FINDINGS, id_label))
+    failures = worklist.failed_pages(outcomes)
 
     def enrich_and_count() -> DataFrame:
-        written = checkpoint(first_customer_sighting(visits, draft.read(CONTACTS)))
+        contacts = draft.read(CONTACTS, near=visits.select("customer_id"))
+        written = checkpoint(first_customer_sighting(visits, contacts))
+        return together(draft.spark, lambda: count(written), lambda: write_contacts(draft, written))[0]
+
+    def count(written: DataFrame) -> DataFrame:
         counters = run_counters(
             valid_windows(runs).select("run_id"),
             visits.select("run_id", F.lit(1).alias("orders"), F.size("line_items").alias("items")),
             written.select("run_id", F.lit(1).alias("customers")),
             failures.select("run_id", F.lit(1).alias("errors")),
         )
-        logged, _ = together(
-            draft.spark, lambda: draft.append(logs + RUN_LOG, counters), lambda: write_contacts(draft, written)
-        )
-        return logged
+        counters = checkpoint(counters)
+        replace_groups(draft, logs + RUN_LOG, counters.select("run_id"), counters)
+        return counters
 
     counters, *_ = together(
         draft.spark,
@@ -102,26 +105,45 @@ def write_runs(draft: Publication, runs: DataFrame, digest: DataFrame, records:
         lambda: write_orders(draft, records, visits, logs),
         lambda: write_lines(draft, items_of(visits), logs),
         lambda: draft.append(logs + FAILED_PAGES, failures),
-        lambda: draft.append(logs + INVALID_RUNS, invalid_runs(runs)),
     )
     return counters
 
 
-def _unpublished(landed: DataFrame, version: Version) -> DataFrame:
-    return landed.distinct().join(version.read(PUBLISHED_RUNS, landed.schema), "run_id", "left_anti")
+def unpublished_input(version: Version, runs: DataFrame, captures: DataFrame, records: DataFrame) -> DataFrame:
+    """The new arrivals among the three feeds, stored."""
+    landed = arrivals.arrivals(runs, captures, records)
+    published = version.read(PUBLISHED_INPUT, landed.schema, near=landed.select("run_id"))
+    return materialize(arrivals.new_arrivals(landed, published))
+
+
+def refuse_input(draft: Publication, refused: DataFrame, reason: str) -> None:
+    """Note arrivals that take no effect. A backfill applies them with the rest of their runs."""
+    arrival = ["run_id", "feed", "number"]
+    add_missing(draft, REFUSED_INPUT, refused.select(*arrival, F.lit(reason).alias("reason")), arrival)
 
 
-def write_new_runs(
-    draft: Publication, landed: DataFrame, runs: DataFrame, digest: DataFrame, records: DataFrame
+def write_new_input(
+    draft: Publication, new: DataFrame, runs: DataFrame, captures: DataFrame, records: DataFrame, id_label: str
 ) -> DataFrame:
-    """:func:`write_runs` for those of the ``landed`` run ids that are not published yet, which they then are."""
-    due = draft.append(PUBLISHED_RUNS, _unpublished(landed, draft))
+    """:func:`write_runs` for the feeds that have just landed according to ``new``, which is then published.
+
+    A run whose pages have not landed logs zeros, and is applied when they do. Rows that land after the rest of
+    their feed are refused, because they could change which orders the run should have handled.
+    """
     # Pages count only through the settings of their run, so they need no join of their own.
-    return write_runs(draft, runs.join(due, "run_id", "left_semi"), digest, records.join(due, "run_id", "left_semi"))
+    due_runs = arrivals.due(runs, new, arrivals.SETTINGS, arrivals.PAGES)
+    counters, *_ = together(
+        draft.spark,
+        lambda: write_runs(draft, due_runs, captures, arrivals.due(records, new, arrivals.RECORDS), id_label),
+        lambda: draft.append(INVALID_RUNS, invalid_runs(arrivals.due(runs, new, arrivals.SETTINGS))),
+        lambda: add_missing(draft, PUBLISHED_INPUT, new.drop("is_late"), ["run_id", "feed", "number"]),
+        lambda: refuse_input(draft, new.filter("is_late"), "run_already_published"),
+    )
+    return counters
 
 
 def _run_ranges(pending: DataFrame, count: int) -> Iterator[Column]:
-    """Filters that cut the ``pending`` runs into at most ``count`` successive ranges with about as many each."""
+    """Filters that cut the ``pending`` rows into at most ``count`` successive ranges of runs, about equal in size."""
     shares = [step / count for step in range(1, count + 1)]
     first, last, cuts = pending.agg(F.min("run_id"), F.max("run_id"), F.percentile_approx("run_id", shares)).first()
     if first is None:
@@ -132,28 +154,20 @@ def _run_ranges(pending: DataFrame, count: int) -> Iterator[Column]:
 
 
 def ingest(catalog: Catalog, data_dir: str, publications: int = 1, id_label: str = DEFAULT_ID_LABEL) -> DataFrame:
-    """Apply the runs of ``data_dir`` that the catalog's warehouse has not published yet; return their counters.
+    """Apply the input of ``data_dir`` that the catalog's warehouse has not published yet; return the runs' counters.
 
-    The tables and the list of published runs change together, so the job can be stopped at any point and simply
-    started again. More ``publications`` lose less work to a stop, but each rewrites the tables.
+    The tables and the list of published input change together, so the job can be stopped at any point and simply
+    started again. More ``publications`` lose less work to a stop, but each rewrites the folders that it touches.
     """
     spark, warehouse = catalog.spark, catalog.warehouse
     catalog.ensure()
-    runs, records = read_tables(spark, data_dir, RUNS, RECORDS)
-    captures = read_documents(spark, data_dir, CAPTURES)
-    landed = runs.select("run_id").union(records.select("run_id"))
-    ranges = list(_run_ranges(_unpublished(landed, warehouse.current()), publications))
-    if not ranges:
-        # An earlier start may have stopped between publishing and switching.
-        catalog.switch_readers()
-        return empty_table(spark, RUN_LOG_SCHEMA)
-
-    counters = []
-    for in_range in ranges:
-        with scratch_scope(), warehouse.publication() as draft:
-            digest = materialize(digest_pages(captures.filter(in_range), id_label))
-            counters.append(write_new_runs(draft, landed.filter(in_range), runs, digest, records.filter(in_range)))
-        catalog.switch_readers()
+    feeds = read_tables(spark, data_dir, RUNS, CAPTURES, RECORDS)
+    counters = [empty_table(spark, RUN_LOG_SCHEMA)]
+    with scratch_scope():
+        new = unpublished_input(warehouse.current(), *feeds)
+        for in_range in _run_ranges(new, publications):
+            with scratch_scope(), warehouse.publication() as draft:
+                counters.append(write_new_input(draft, *(rows.filter(in_range) for rows in (new, *feeds)), id_label))
     return reduce(DataFrame.union, counters)
 
 
@@ -202,18 +216,12 @@ def backfill(
     published, and it keeps logs of its own, named ``backfill_...``.
     """
     catalog.ensure()
-    runs, records = read_tables(catalog.spark, data_dir, RUNS, RECORDS)
+    runs, captures, records = read_tables(catalog.spark, data_dir, RUNS, CAPTURES, RECORDS)
     bounds = {"start_date": first_day, "end_date": last_day}
     runs = runs.withColumns({name: F.lit(f"{day.month}/{day.day}/{day.year:04}") for name, day in bounds.items()})
     in_window = F.isnull("order_date") | F.col("order_date").between(first_day, last_day)
-    # A detail page outside the window is needed only for its date, so it is not parsed.
-    wanted_html = F.when(in_window | (F.col("kind") == "list"), F.col("html"))
-    captures = read_documents(catalog.spark, data_dir, CAPTURES).withColumn("html", wanted_html)
-    digest = materialize(digest_pages(captures, id_label))
-    with catalog.warehouse.publication() as draft:
-        counters = write_runs(draft, runs, digest, records.filter(in_window), logs="backfill_")
-    catalog.switch_readers()
-    return counters
+    with scratch_scope(), catalog.warehouse.publication() as draft:
+        return write_runs(draft, runs, captures, records.filter(in_window), id_label, logs="backfill_")
 
 
 def ingest_backfill(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators import orders
+from orderloom.operators.groups import replace_groups
 from orderloom.operators.items import clean_items
 from orderloom.operators.merge import Upsert
 from orderloom.plans.ingest import write_contacts, write_lines, write_orders
@@ -50,7 +51,8 @@ def repair_stub_orders(spark: SparkSession, data_dir: str, root: str | None = No
     with open_warehouse(spark, root, data_dir, ORDERS).publication() as draft:
         table = orders.repair_stubs(draft.read(ORDERS), read_table(spark, data_dir, RECORDS))
         stubs = draft.replace("stub_repairs", table.filter(F.isnotnull("repaired")))
-        draft.replace(ORDERS, table.filter(F.isnull("repaired")).union(stubs).drop("repaired"))
+        repaired = stubs.filter("repaired").drop("repaired")
+        replace_groups(draft, ORDERS, repaired.select("order_id"), repaired)
     return stubs
 
 

@@ -27,6 +27,9 @@ CONTACTS = "customer_contacts"
 LINES = "order_lines"
 STORED_TABLES = (ORDERS, CONTACTS, LINES)
 
+# The key by whose ranges each stored table lies in folders, and any further column whose bounds are kept per folder.
+RANGED_BY = {ORDERS: ("order_id", "order_date"), CONTACTS: ("customer_id",), LINES: ("order_uuid",)}
+
 RUNS = "ingest_runs"
 CAPTURES = "page_captures"
 RECORDS = "order_records"

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_DRAFT = "_draft-"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
@@ -22,24 +24,18 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
-
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
-    def size(self) -> int:
-        """The bytes in all files at or below this location."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
+        """The names of the folder's entries, sorted, without files that ``write_new`` has not finished."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(_DRAFT))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
@@ -50,7 +46,7 @@ class Folder:
 
     def write_new(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = self._new_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._new_path(self._path, f"{_DRAFT}{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())

@@ -9,47 +9,51 @@ One job may write to a warehouse at a time. Of two that try, the later one fails
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from orderloom.operators.joins import join_on_groups
-from orderloom.schemas import SCHEMAS, STORED_TABLES, empty_table
+from orderloom.schemas import RANGED_BY, SCHEMAS, STORED_TABLES, TEXT, empty_table
 from orderloom.scratch import fresh_folder
+from orderloom.sources import ranges
 from orderloom.sources.files import Folder, table_path
+from orderloom.sources.readers import show_version
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-SMALL_APPENDS = 16
+ROWS_PER_FOLDER = 2_000_000
 
 
 class Version:
     """The tables of a warehouse at one moment, and how far each job had got by then."""
 
-    def __init__(self, spark: SparkSession, number: int, tables: dict[str, dict], progress: dict[str, int]):
+    def __init__(self, spark: SparkSession, number: int, tables: dict[str, dict], progress: dict[str, int | str]):
         self.spark = spark
         self.number = number
         self.tables = tables
         self.progress = progress
 
-    def paths(self, table: str) -> list[str]:
-        """The folders and files that make up ``table``."""
-        return self.tables[table]["paths"] if table in self.tables else []
+    def folders(self, table: str, near: DataFrame | None = None) -> list[dict]:
+        """The folders of ``table`` as ``ranges`` describes them: all, or those that can hold the keys ``near``."""
+        folders = self.tables[table]["folders"] if table in self.tables else []
+        return folders if near is None else ranges.overlapping(folders, near)
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """Read ``table``. If it was never written but is a stored table or has a ``schema``, it is empty."""
+    def read(self, table: str, schema: StructType | None = None, near: DataFrame | None = None) -> DataFrame:
+        """Read those folders. A table that was never written is empty if it is a stored one or has a ``schema``."""
+        return self._scan(self._schema(table, schema), self.folders(table, near))
+
+    def stored_paths(self) -> dict[str, list[str]]:
+        return {table: _paths(self.folders(table)) for table in STORED_TABLES if table in self.tables}
+
+    def _schema(self, table: str, default: StructType | None = None) -> StructType:
         if table in self.tables:
-            return self._scan(StructType.fromJson(self.tables[table]["schema"]), self.paths(table))
-        if schema is None and table not in STORED_TABLES:
+            return StructType.fromJson(self.tables[table]["schema"])
+        if default is None and table not in STORED_TABLES:
             raise KeyError(f"The warehouse has no table {table}.")
-        return empty_table(self.spark, schema or SCHEMAS[table])
+        return default or SCHEMAS[table]
 
-    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_table(self.spark, schema)
+    def _scan(self, schema: StructType, folders: list[dict]) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*_paths(folders)) if folders else empty_table(self.spark, schema)
 
 
 class Publication(Version):
@@ -60,74 +64,78 @@ class Publication(Version):
         super().__init__(base.spark, base.number + 1, base.tables, base.progress)
         self._warehouse = warehouse
 
-    def link(self, table: str, schema: StructType, paths: list[str]) -> None:
+    def link(self, table: str, schema: StructType, folders: list[dict]) -> None:
         """Make ``table`` consist of Parquet data that already exists, without copying it."""
-        self.tables[table] = {"schema": schema.jsonValue(), "paths": paths}
+        self.tables[table] = {"schema": schema.jsonValue(), "folders": folders}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, ranged_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole of ``table``, and return them as written."""
-        return self._write(table, rows, beside=[])
+        return self._write(table, rows, [], ranged_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to ``table``, and return them as written. Many small earlier additions are joined up."""
-        paths = self.paths(table)
-        settled, recent = paths[:-SMALL_APPENDS], paths[-SMALL_APPENDS:]
-        if len(recent) == SMALL_APPENDS and all(self._is_small([path]) for path in recent):
-            self._write(table, self._scan(rows.schema, recent).hint("rebalance"), beside=settled)
-        return self._write(table, rows, beside=self.paths(table))
-
-    def revise(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite ``table`` through ``change``, which may alter rows that have one of ``keys`` and add rows.
-
-        ``change`` gets only the files that hold such a key, and the small ones so that they do not pile up. Of
-        the other files just the key columns are read, and they become part of the new version as they are.
+        """Add ``rows`` to a log, and return them as written."""
+        return self._write(table, rows, self.folders(table))
+
+    def revise(
+        self,
+        table: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        incoming: int,
+        schema: StructType | None = None,
+    ) -> None:
+        """Rewrite the folders that can hold ``keys`` through ``change``, and open no others.
+
+        ``change`` may alter or drop rows with those keys, and add about ``incoming`` rows. If that is zero, nothing is
+        written. A table other than the stored ones is ranged by the first column of ``keys``.
         """
-        stored = self.read(table)
-        if self._is_small(self.paths(table)):
-            self.replace(table, change(stored))
-            return
-        touched, untouched = self._split_files(stored, keys)
-        self._write(table, change(self._scan(stored.schema, touched)), beside=untouched)
-
-    def _is_small(self, paths: list[str]) -> bool:
-        sizes = accumulate(Folder(self.spark, path).size() for path in paths)
-        return all(size < self._warehouse.small_file_bytes for size in sizes)
-
-    def _split_files(self, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
-        # Hashes keep the join narrow. A collision merely rewrites one more file.
-        key_hash = F.xxhash64(*keys.columns).alias("key_hash")
-        wanted = keys.select(key_hash).distinct().withColumn("wanted", F.lit(True))
-        located = stored.select(key_hash, "_metadata.file_path", "_metadata.file_size")
-        is_small = F.col("file_size") < self._warehouse.small_file_bytes
-        one_row_per_file = (
-            join_on_groups(located, wanted, ["key_hash"])
-            .groupBy("file_path")
-            .agg(F.bool_or(F.col("wanted").isNotNull() | is_small))
-            .collect()
-        )
-        touched = sorted(unquote(path) for path, is_touched in one_row_per_file if is_touched)
-        untouched = sorted(unquote(path) for path, is_touched in one_row_per_file if not is_touched)
-        return touched, untouched
-
-    def _write(self, table: str, rows: DataFrame, beside: list[str]) -> DataFrame:
-        folder = self._warehouse.write_folder(table, self.number, rows)
-        self.link(table, rows.schema, [*beside, folder])
-        return self._scan(rows.schema, [folder])
+        self.link(table, self._schema(table, schema), self.folders(table))
+        if incoming:
+            self.rewrite(table, self.folders(table, near=keys), change, keys.columns[:1], incoming)
+
+    def rewrite(
+        self,
+        table: str,
+        folders: list[dict],
+        change: Callable[[DataFrame], DataFrame],
+        ranged_by: Sequence[str],
+        incoming: int = 0,
+    ) -> None:
+        """Put the rows that ``change`` makes of some ``folders`` in their place."""
+        stored, replaced = self._scan(self._schema(table), folders), set(_paths(folders))
+        others = [folder for folder in self.folders(table) if folder["path"] not in replaced]
+        sizes = [folder.get("rows") for folder in folders]
+        size = incoming + (stored.count() if None in sizes else sum(sizes))
+        self._write(table, change(stored), others, ranged_by, size)
+
+    def _write(
+        self, table: str, rows: DataFrame, beside: list[dict], ranged_by: Sequence[str] = (), size: int | None = None
+    ) -> DataFrame:
+        if ranged_by := RANGED_BY.get(table, ranged_by):
+            count = (size or rows.count()) // self._warehouse.rows_per_folder + 1
+            ranged = ranges.in_ranges(rows, ranged_by[0], count, beside)
+            parent = self._warehouse.write_folder(table, self.number, ranged)
+            with_range = StructType([*rows.schema, StructField(ranges.RANGE, TEXT)])
+            written = ranges.describe(self._scan(with_range, [_unbounded(parent)]), parent, ranged_by)
+        else:
+            written = [_unbounded(self._warehouse.write_folder(table, self.number, rows))]
+        self.link(table, rows.schema, beside + written)
+        return self._scan(rows.schema, written)
 
 
 class Warehouse:
-    """The versioned tables under ``root``."""
+    """The versioned tables under ``root``. Those that are merged into lie in folders of up to ``rows_per_folder``."""
 
-    def __init__(self, spark: SparkSession, root: str, small_file_bytes: int = SMALL_FILE_BYTES):
+    def __init__(self, spark: SparkSession, root: str, rows_per_folder: int = ROWS_PER_FOLDER):
         self.spark = spark
         self.root = Folder(spark, str(root)).location
-        self.small_file_bytes = small_file_bytes
+        self.rows_per_folder = rows_per_folder
         self._versions = Folder(spark, f"{self.root}/_versions")
+        self._databases = Folder(spark, f"{self.root}/_shown_in")
 
     def current(self) -> Version:
         """The latest published version. It stays readable, unchanged, after later ones appear."""
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if not published:
+        if not (published := self._versions.names()):
             return Version(self.spark, number=0, tables={}, progress={})
         return Version(self.spark, **json.loads(self._versions.read_text(published[-1])))
 
@@ -136,27 +144,48 @@ class Warehouse:
 
     @contextmanager
     def publication(self) -> Iterator[Publication]:
-        """Write the next version. It is published when the block ends without an error."""
+        """Write the next version. It is published, and shown to readers, when the block ends without an error."""
         draft = Publication(self)
+        before = draft.stored_paths()
         yield draft
         listing = {"number": draft.number, "tables": draft.tables, "progress": draft.progress}
         self._versions.write_new(f"{draft.number:012d}.json", json.dumps(listing))
+        for database in self._databases.names() if draft.stored_paths() != before else []:
+            self.show_in(database)
+
+    def show_in(self, database: str) -> None:
+        """Show the current version in a Spark SQL ``database``, and from now on every later one."""
+        if not self._databases.holds(database):
+            self._databases.write_new(database, "")
+        version = self.current()
+        show_version(self.spark, database, self.root, version.number, version.stored_paths())
 
     def write_folder(self, table: str, version: int, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder of ``table`` that no version lists yet, and return its path."""
         folder = f"{self.root}/{table}/{version:012d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
+        rows.write.partitionBy(*{ranges.RANGE} & set(rows.columns)).parquet(folder)
         return folder
 
     def start_from(self, data_dir: str, *tables: str) -> None:
-        """Take over those of a data folder's ``tables`` that the warehouse lacks. Their files stay in place."""
+        """Take over those of a data folder's ``tables`` that the warehouse lacks.
+
+        Their files stay in place until the first merge, which lays the table out in ranges once.
+        """
         known = self.current().tables
         sources = {table: Folder(self.spark, table_path(data_dir, table)) for table in tables}
         adopted = [table for table, source in sources.items() if table not in known and source.exists()]
         if adopted:
             with self.publication() as draft:
                 for table in adopted:
-                    draft.link(table, SCHEMAS[table], [sources[table].location])
+                    draft.link(table, SCHEMAS[table], [_unbounded(sources[table].location)])
+
+
+def _unbounded(path: str) -> dict:
+    return {"path": path, "bounds": {}}
+
+
+def _paths(folders: list[dict]) -> list[str]:
+    return [folder["path"] for folder in folders]
 
 
 def open_warehouse(spark: SparkSession, root: str | None, data_dir: str, *tables: str) -> Warehouse:

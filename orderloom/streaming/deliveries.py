@@ -2,8 +2,12 @@
 
 A *delivery* is a data folder directly inside the landing folder, such as ``landing/0042/order_records.parquet``.
 It must be written elsewhere and moved in whole.
+
+No stream keeps state in Spark. What one has to remember is in warehouse tables, of which a batch opens only the
+folders that can hold its keys.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -13,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import join_on_groups
 from orderloom.schemas import SCHEMAS
 from orderloom.scratch import materialize, scratch_scope
-from orderloom.sources.files import table_path
+from orderloom.sources.files import Folder, table_path
 from orderloom.sources.warehouse import Publication, Warehouse
 
 
@@ -51,46 +54,31 @@ class Deliveries:
     def publish(self, name: str, apply: Callable[..., object], *feeds: DataFrame) -> StreamingQuery:
         """Start the stream ``name``, which publishes ``apply(draft, *new rows of each feed)`` for each batch.
 
-        The batch's number is published together with its tables. A batch that Spark replays after a stop is
-        recognised by that number and changes nothing.
+        The batch's number and the id of the query are published together with its tables. A batch that Spark
+        replays after a stop is recognised by those and changes nothing. A query that starts afresh numbers its
+        batches anew, so it is stopped.
         """
         slots = [f"feed_{number}" for number in range(len(feeds))]
-        tagged = [feed.select(F.struct(*feed.columns).alias(slot)) for slot, feed in zip(slots, feeds)]
+        tagged = [feed.select(F.lit(slot).alias("slot"), F.struct("*").alias(slot)) for slot, feed in zip(slots, feeds)]
+        saved = Folder(self.warehouse.spark, f"{self.warehouse.root}/_streams/{name}")
 
         def publish_batch(batch: DataFrame, batch_id: int) -> None:
-            last_published = self.warehouse.current().progress.get(name, -1)
-            if batch_id < last_published:
+            progress, query_id = self.warehouse.current().progress, json.loads(saved.read_text("metadata"))["id"]
+            if batch_id < progress.get(name, -1) or query_id != progress.get(f"{name}/query", query_id):
                 raise RuntimeError(f"The stream {name} has lost its saved progress and would skip new deliveries.")
-            with scratch_scope():
-                # Storing the batch runs its stateful steps exactly once, which even a replayed batch must do.
+            if batch_id == progress.get(name):
+                return
+            with scratch_scope(), self.warehouse.publication() as draft:
                 rows = materialize(batch, self.warehouse.spark)
-                if batch_id == last_published:
-                    return
-                with self.warehouse.publication() as draft:
-                    apply(draft, *(rows.filter(F.isnotnull(slot)).select(f"{slot}.*") for slot in slots))
-                    draft.progress[name] = batch_id
+                apply(draft, *(rows.filter(F.col("slot") == slot).select(f"{slot}.*") for slot in slots))
+                draft.progress |= {name: batch_id, f"{name}/query": query_id}
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         return (
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{name}")
+            .option("checkpointLocation", saved.location)
             .trigger(**trigger)
             .foreachBatch(publish_batch)
             .start()
         )
-
-
-def within(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to one of ``groups``, whose columns are the key."""
-    return join_on_groups(rows, groups, groups.columns, "left_semi")
-
-
-def replace_groups(draft: Publication, table: str, groups: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` all that ``table`` holds for ``groups``, and leave its other groups alone."""
-    if table not in draft.tables:
-        draft.replace(table, rows)
-        return
-    draft.revise(
-        table, groups, lambda stored: join_on_groups(stored, groups, groups.columns, "left_anti").unionByName(rows)
-    )

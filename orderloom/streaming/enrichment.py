@@ -12,10 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.concurrency import together
 from orderloom.operators import contacts
 from orderloom.operators.contacts import CONTACT_POLICY
+from orderloom.operators.groups import replace_groups, stored_groups
 from orderloom.operators.merge import MergePolicy, Upsert, fold
 from orderloom.schemas import CONTACTS, LONG, ORDER_SIGHTINGS, SCHEMAS, TEXT, schema_of
+from orderloom.scratch import materialize
 from orderloom.sources.warehouse import Publication, Version
-from orderloom.streaming.deliveries import Deliveries, replace_groups, within
+from orderloom.streaming.deliveries import Deliveries
 
 BASELINE = "contacts_before_enrichment"
 ATTEMPTS = "enrichment_attempts"
@@ -32,12 +34,13 @@ def stream_enrichment(deliveries: Deliveries) -> StreamingQuery:
 
 def _enrich(draft: Publication, visits: DataFrame) -> None:
     if BASELINE not in draft.tables:
-        draft.link(BASELINE, SCHEMAS[CONTACTS], draft.paths(CONTACTS))
-    baseline = draft.read(BASELINE)
+        draft.link(BASELINE, SCHEMAS[CONTACTS], draft.folders(CONTACTS))
+    baseline = draft.read(BASELINE, near=visits.select("customer_id"))
     attempts = contacts.first_in_each_run(visits).join(contacts.known_customers(baseline), "customer_id", "left_anti")
-    touched = draft.append(ATTEMPTS, attempts).select("customer_id").distinct()
+    touched = visits.select("customer_id").distinct()
+    attempts = materialize(stored_groups(draft, ATTEMPTS, touched, attempts.schema).unionByName(attempts))
 
-    written = contacts.first_customer_sighting(within(draft.read(ATTEMPTS), touched), baseline)
+    written = contacts.first_customer_sighting(attempts, baseline)
     folded = fold(contacts.contact_changes(written), CONTACT_POLICY, F.count("*").alias("writes"))
     before = baseline.select("customer_id", F.struct(*CONTACT_POLICY.fill).alias("before"))
     filled = {name: F.coalesce(name, f"before.{name}") for name in CONTACT_POLICY.fill}
@@ -45,6 +48,7 @@ def _enrich(draft: Publication, visits: DataFrame) -> None:
     together(
         draft.spark,
         lambda: upsert.write(draft),
+        lambda: replace_groups(draft, ATTEMPTS, touched, attempts),
         lambda: replace_groups(draft, WRITES, upsert.keys, upsert.rows.select("customer_id", "writes")),
     )
 

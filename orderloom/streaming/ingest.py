@@ -1,30 +1,40 @@
 """The batch loads as streams, for input that lands whole and in order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderloom.operators.pages import DEFAULT_ID_LABEL, digest_pages
+from orderloom.operators.arrivals import PAGES, arrivals_of
+from orderloom.operators.pages import DEFAULT_ID_LABEL
 from orderloom.plans.exports import write_exports
-from orderloom.plans.ingest import write_new_runs
+from orderloom.plans.ingest import refuse_input, unpublished_input, write_new_input
 from orderloom.schemas import CAPTURES, EXPORTS, RECORDS, RUNS
+from orderloom.scratch import materialize
+from orderloom.sources.catalog import Catalog
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Publication
 from orderloom.streaming.deliveries import Deliveries
 
 
-def stream_runs(deliveries: Deliveries, settings_dir: str, id_label: str = DEFAULT_ID_LABEL) -> StreamingQuery:
-    """Keep the three tables current as the pages and records of whole runs land, in ``run_id`` order.
+def stream_runs(
+    deliveries: Deliveries, settings_dir: str, id_label: str = DEFAULT_ID_LABEL, database: str | None = None
+) -> StreamingQuery:
+    """Keep the three tables and their views current as the pages and records of runs land, in ``run_id`` order.
 
     The runs' settings are read afresh for each batch from the data folder ``settings_dir``. There is no
     watermark: an order seen again is an update however late it comes. A run that is delivered again is skipped.
+    Pages of a run without settings are noted as refused, and count if they are delivered again once it has some.
     """
-    captures, records = deliveries.read(CAPTURES, RECORDS)
+    Catalog(deliveries.warehouse, database).ensure()
 
-    def apply(draft: Publication, digest: DataFrame, new_records: DataFrame) -> None:
-        landed = digest.select("run_id").union(new_records.select("run_id"))
-        write_new_runs(draft, landed, read_table(draft.spark, settings_dir, RUNS), digest, new_records)
+    def apply(draft: Publication, captures: DataFrame, records: DataFrame) -> None:
+        landed = captures.select("run_id").union(records.select("run_id")).distinct()
+        runs = materialize(read_table(draft.spark, settings_dir, RUNS).join(landed, "run_id", "left_semi"))
+        write_new_input(draft, unpublished_input(draft, runs, captures, records), runs, captures, records, id_label)
+        pages = arrivals_of(captures, PAGES, F.col("capture_id"))
+        refuse_input(draft, pages.join(runs, "run_id", "left_anti"), "run_without_settings")
 
-    return deliveries.publish("runs", apply, digest_pages(captures, id_label), records)
+    return deliveries.publish("runs", apply, *deliveries.read(CAPTURES, RECORDS))
 
 
 def stream_exports(deliveries: Deliveries) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Merges from streams whose rows come late, out of order and more than once, and the reports that follow them.
 
-The stream's state is the merge's own fold: the first and the last change of each key. That is the same
-whatever the order of arrival, and a repeat does not alter it. There is no watermark, so nothing is dropped.
+Of each key, the warehouse keeps the few changes that decide its row, such as the first and the last. Those are the
+same whatever the order of arrival, and a repeat does not alter them. There is no watermark, so nothing is dropped.
 """
 
 from pyspark.sql import DataFrame
@@ -10,30 +10,43 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics import reports
 from orderloom.concurrency import together
-from orderloom.operators.items import clean_items
+from orderloom.operators.groups import add_missing, replace_groups, stored_groups
+from orderloom.operators.items import ITEM_POSITION, clean_items
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
-from orderloom.operators.merge import MergePolicy, Upsert, fold
+from orderloom.operators.merge import MergePolicy, Upsert, deciding_changes, last_id
 from orderloom.operators.orders import ORDER_POLICY, record_changes, refused_records
 from orderloom.plans.ingest import REFUSED_ITEMS, REFUSED_RECORDS
-from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDERS, RECORDS
+from orderloom.schemas import ITEM_SIGHTINGS, ORDERS, RECORDS
 from orderloom.scratch import materialize
 from orderloom.sources.warehouse import Publication
-from orderloom.streaming.deliveries import Deliveries, replace_groups, within
+from orderloom.streaming.deliveries import Deliveries
+from orderloom.streaming.product_report import follow_lines
 
 DAILY_SUMMARY = "daily_summary"
-PRODUCT_SALES = "product_sales"
+KEYLESS_ITEMS = "keyless_items"
 
 
-def _merge(draft: Publication, policy: MergePolicy, folded: DataFrame, quarantine: str, refused: DataFrame) -> None:
-    """Write the keys that a batch touched. Rows that the stream inserted itself are restated in full."""
-    mark = f"{policy.table}/last_id_before_stream"
+def _merge(
+    draft: Publication, policy: MergePolicy, changes: DataFrame, inserts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch's keyed ``changes`` and keyless ``inserts``, and return the rows concerned, before and after.
+
+    Rows that the stream inserted itself are restated in full, since a late change may turn out to be their first.
+    """
+    mark, kept = f"{policy.table}/last_id_before_stream", f"{policy.table}_deciding_changes"
     if mark not in draft.progress:
-        draft.progress[mark] = draft.read(policy.table).agg(F.max("id")).first()[0] or 0
-    together(
-        draft.spark,
-        lambda: Upsert(folded, policy).write(draft, restated_above=draft.progress[mark]),
-        lambda: draft.append(quarantine, refused),
-    )
+        draft.progress[mark] = last_id(draft, policy.table)
+    earlier = stored_groups(draft, kept, changes.select(*policy.key).distinct(), changes.schema)
+    deciding = materialize(deciding_changes(earlier.unionByName(changes), policy))
+    keys = deciding.select(*policy.key)
+
+    def write_table() -> tuple[DataFrame, DataFrame]:
+        upsert = Upsert.of(deciding if inserts is None else deciding.unionByName(inserts), policy)
+        before = stored_groups(draft, policy.table, keys)
+        upsert.write(draft, restated_above=draft.progress[mark])
+        return before, upsert.apply(before, F.lit(0), draft.progress[mark])
+
+    return together(draft.spark, write_table, lambda: replace_groups(draft, kept, keys, deciding))[0]
 
 
 def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> StreamingQuery:
@@ -41,38 +54,42 @@ def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> Streami
 
     Once a summary exists it is always kept. Only the days and stores that a batch touches are summed again.
     """
-    [records] = deliveries.read(RECORDS)
 
-    def apply(draft: Publication, folded: DataFrame, refused: DataFrame) -> None:
-        orders_before = draft.read(ORDERS)
-        _merge(draft, ORDER_POLICY, folded, REFUSED_RECORDS, refused)
+    def merge_and_sum(draft: Publication, records: DataFrame) -> None:
+        before, after = _merge(draft, ORDER_POLICY, record_changes(records))
         if DAILY_SUMMARY in draft.tables:
-            left = orders_before.join(folded, "order_id", "left_semi").select(*reports.STORE_DAY)
-            days = materialize(left.union(folded.select(*reports.STORE_DAY)).distinct())
-            replace_groups(draft, DAILY_SUMMARY, days, reports.daily_summary(within(draft.read(ORDERS), days)))
+            days = materialize(before.unionByName(after).select(*reports.STORE_DAY).distinct())
+            replace_groups(draft, DAILY_SUMMARY, days, reports.daily_summary(stored_groups(draft, ORDERS, days)))
         elif keep_summary:
-            draft.replace(DAILY_SUMMARY, reports.daily_summary(draft.read(ORDERS)))
+            draft.replace(DAILY_SUMMARY, reports.daily_summary(draft.read(ORDERS)), reports.STORE_DAY[:1])
+
+    def apply(draft: Publication, records: DataFrame) -> None:
+        together(
+            draft.spark,
+            lambda: merge_and_sum(draft, records),
+            lambda: add_missing(draft, REFUSED_RECORDS, refused_records(records), ["run_id", "seq"]),
+        )
 
-    return deliveries.publish("orders", apply, fold(record_changes(records), ORDER_POLICY), refused_records(records))
+    return deliveries.publish("orders", apply, *deliveries.read(RECORDS))
 
 
 def stream_items(deliveries: Deliveries) -> StreamingQuery:
     """Keep the line table and the product report current from raw item sightings.
 
-    A line can move to another brand or category but never to another name, so only the product names in a batch
-    are reported again. Order dates are those of the order table when a product was last touched.
+    An order's date is that of the order table when its lines of that product were last touched.
     """
     [sightings] = deliveries.read(ITEM_SIGHTINGS)
-    items = clean_items(sightings)
-    changes = line_changes(items)
-    # A line without a UUID never finds its row again, so its repeats have to be stopped before the merge.
-    keyless = changes.filter(F.isnull("order_uuid")).dropDuplicates(["position"])
-    folded = fold(changes.filter(F.isnotnull("order_uuid")), LINE_POLICY).unionByName(keyless)
-
-    def apply(draft: Publication, touched: DataFrame, refused: DataFrame) -> None:
-        _merge(draft, LINE_POLICY, touched, REFUSED_ITEMS, refused)
-        names = touched.select("product_name").distinct()
-        lines = within(draft.read(LINES), names) if PRODUCT_SALES in draft.tables else draft.read(LINES)
-        replace_groups(draft, PRODUCT_SALES, names, reports.product_sales(lines, draft.read(ORDERS)))
-
-    return deliveries.publish("items", apply, folded, refused_items(items))
+
+    def apply(draft: Publication, items: DataFrame) -> None:
+        # A line without a UUID never finds its row again, so its repeats have to be stopped before the merge.
+        keyed, keyless = items.filter(F.isnotnull("order_uuid")), items.filter(F.isnull("order_uuid"))
+        places = keyless.select(*ITEM_POSITION).distinct()
+        unseen = keyless.join(draft.read(KEYLESS_ITEMS, places.schema, near=places), places.columns, "left_anti")
+        together(
+            draft.spark,
+            lambda: follow_lines(draft, *_merge(draft, LINE_POLICY, line_changes(keyed), line_changes(unseen))),
+            lambda: add_missing(draft, KEYLESS_ITEMS, places, ITEM_POSITION),
+            lambda: add_missing(draft, REFUSED_ITEMS, refused_items(items), ITEM_POSITION),
+        )
+
+    return deliveries.publish("items", apply, clean_items(sightings))

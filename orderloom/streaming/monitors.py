@@ -1,15 +1,17 @@
 """Live views of the collection and of what sells, from rows that may arrive in any order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics import monitoring, sketches
 from orderloom.concurrency import together
+from orderloom.operators.groups import replace_groups, stored_groups
 from orderloom.schemas import CAPTURES, LINES, LONG, RUNS, TEXT, schema_of
 from orderloom.scratch import materialize
 from orderloom.sources.tables import read_table
 from orderloom.sources.warehouse import Publication, Version
-from orderloom.streaming.deliveries import Deliveries, replace_groups, within
+from orderloom.streaming.deliveries import Deliveries
 
 CAPTURE_FAILURES = "capture_failures"
 RUN_LOADS = "loads_by_run"
@@ -21,24 +23,30 @@ _COUNTER_SCHEMA = schema_of(product_name=TEXT, approx_lines=LONG)
 _LINES_COUNTED = f"{PRODUCT_COUNTERS}/lines"
 
 
-def stream_capture_failures(deliveries: Deliveries, settings_dir: str, lateness: str | None = None) -> StreamingQuery:
+def stream_capture_failures(deliveries: Deliveries, settings_dir: str) -> StreamingQuery:
     """Keep each account's loaded and failed detail pages over a sliding hour.
 
     The stream counts by run, so that a large run is reduced before it meets its account in the data folder
-    ``settings_dir``. Every window stays open for late captures, unless a ``lateness`` such as ``"3 days"`` lets
-    Spark forget the older ones.
+    ``settings_dir``. Every window stays open: a capture is added to it however late it comes.
     """
     [captures] = deliveries.read(CAPTURES)
-    if lateness:
-        captures = captures.withWatermark("captured_at", lateness)
 
-    def apply(draft: Publication, updated: DataFrame) -> None:
-        replace_groups(draft, RUN_LOADS, updated.select("run_id", "window_start"), updated)
-        windows = updated.select("window_start").distinct()
-        run_loads, runs = within(draft.read(RUN_LOADS), windows), read_table(draft.spark, settings_dir, RUNS)
-        replace_groups(draft, CAPTURE_FAILURES, windows, monitoring.capture_failures(run_loads, runs))
+    def apply(draft: Publication, attempts: DataFrame) -> None:
+        added = materialize(monitoring.loads_by_run(attempts))
+        windows, runs = added.select("window_start").distinct(), read_table(draft.spark, settings_dir, RUNS)
+        run_loads = (
+            stored_groups(draft, RUN_LOADS, windows, added.schema)
+            .unionByName(added)
+            .groupBy("run_id", "window_start")
+            .agg(F.sum("loaded").alias("loaded"), F.sum("errors").alias("errors"))
+        )
+        together(
+            draft.spark,
+            lambda: replace_groups(draft, RUN_LOADS, windows, run_loads),
+            lambda: replace_groups(draft, CAPTURE_FAILURES, windows, monitoring.capture_failures(run_loads, runs)),
+        )
 
-    return deliveries.publish(CAPTURE_FAILURES, apply, monitoring.loads_by_run(captures))
+    return deliveries.publish(CAPTURE_FAILURES, apply, monitoring.detail_attempts(captures))
 
 
 def stream_link_matches(deliveries: Deliveries) -> StreamingQuery:
@@ -51,14 +59,14 @@ def stream_link_matches(deliveries: Deliveries) -> StreamingQuery:
 
     def apply(draft: Publication, links: DataFrame, loads: DataFrame) -> None:
         order = ["run_id", "order_uuid"]
-        touched, _ = together(
+        touched = materialize(links.select(order).union(loads.select(order)).distinct())
+        all_links = stored_groups(draft, LINK_MATCHES, touched, links.schema).select(links.columns).union(links)
+        all_loads = stored_groups(draft, PAGE_LOADS, touched, loads.schema).unionByName(loads)
+        together(
             draft.spark,
-            lambda: materialize(links.select(order).union(loads.select(order)).distinct()),
-            lambda: draft.append(PAGE_LOADS, loads),
+            lambda: replace_groups(draft, PAGE_LOADS, touched, all_loads),
+            lambda: replace_groups(draft, LINK_MATCHES, touched, monitoring.match_links(all_links, all_loads)),
         )
-        earlier_links = within(draft.read(LINK_MATCHES, links.schema), touched).select(links.columns)
-        matches = monitoring.match_links(earlier_links.union(links), within(draft.read(PAGE_LOADS), touched))
-        replace_groups(draft, LINK_MATCHES, touched, matches)
 
     return deliveries.publish(LINK_MATCHES, apply, monitoring.listed_orders(captures), monitoring.page_loads(captures))
 

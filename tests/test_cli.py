@@ -4,32 +4,46 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from orderloom import cli
 from orderloom.operators.exports import REQUIRED_COLUMNS
 from orderloom.schemas import ORDERS
 from orderloom.sources.warehouse import Warehouse
-from tests.support import Data, assert_same, at, keyed, uuid_of
+from tests.support import Data, assert_same, at, frame, keyed, uuid_of
 
 
 def run(*arguments) -> int:
     return cli.main([str(argument) for argument in arguments])
 
 
-def test_a_failed_run_is_signalled_after_its_writes(spark, tmp_path):
+@pytest.fixture
+def failing_run(tmp_path) -> Data:
+    """A delivery of one run, which captured one of its two orders."""
     links = "".join(f"<a href=/orders/{uuid_of(number)}>" for number in (1, 2))
     detail = "<h1>Order #7</h1><div class=order-item><h3>Tea</h3><i class=total>$4.50</i></div>"
     captures = [
         {"capture_id": 1, "kind": "list", "url": "/orders", "html": links},
         {"capture_id": 2, "kind": "detail", "url": f"/orders/{uuid_of(1)}", "html": detail},
     ]
-    data = Data.write(
-        tmp_path / "data",
+    return Data.write(
+        tmp_path / "landing" / "first",
         ingest_runs=[{"run_id": 1, "started_at": at("2026-06-01 06:00")}],
         page_captures=[{**capture, "run_id": 1, "captured_at": at("2026-06-01 06:01")} for capture in captures],
     )
-    warehouse = tmp_path / "warehouse"
+
+
+def test_a_stream_of_runs_signals_a_failed_one_and_keeps_the_views_current(spark, failing_run, tmp_path):
+    folders = ["--data", failing_run, "--landing", tmp_path / "landing", "--warehouse", tmp_path / "warehouse"]
+    assert run("stream", "runs", *folders, "--database", "streamed") == cli.RUNS_FAILED
+    assert keyed(spark.table("streamed.product_sales"), "product_name", "order_count") == {"Tea": 1}
+    assert run("stream", "runs", *folders, "--database", "streamed") == 0
+
+
+def test_a_failed_run_is_signalled_after_its_writes(spark, failing_run, tmp_path, capsys):
+    data, warehouse = failing_run, tmp_path / "warehouse"
     assert run("ingest", "--data", data, "--warehouse", warehouse, "--database", "shop") == cli.RUNS_FAILED
+    assert "orders: 1, customers: 0, items: 1, skipped: 1, errors: 1" in capsys.readouterr().out
     assert keyed(spark.table("shop.order_facts"), "order_id", "order_uuid") == {"7": uuid_of(1)}
     assert run("ingest", "--data", data, "--warehouse", warehouse, "--database", "shop") == 0
 
@@ -43,13 +57,15 @@ def test_an_unreadable_bound_writes_nothing(spark, data_folder, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_compacting_keeps_the_rows_and_orders_the_files_by_date(cluster_like, data_folder, tmp_path):
+def test_compacting_keeps_the_rows_and_their_order(cluster_like, data_folder, tmp_path):
     data = data_folder("awkward1")
-    assert run("publish", "--compact", "--data", data, "--warehouse", tmp_path, "--database", "compacted") == 0
-    assert_same(cluster_like.table("compacted.order_facts"), data.rows(ORDERS))
-    files = sorted(tmp_path.glob(f"{ORDERS}/*/*.parquet"))
-    days = [day for file in files for day in pq.read_table(file)["order_date"].to_pylist() if day]
-    assert len(files) > 1 and days == sorted(days)
+    with Warehouse(cluster_like, tmp_path, rows_per_folder=5).publication() as draft:
+        assert len(draft.replace(ORDERS, frame(cluster_like, ORDERS, data.rows(ORDERS))).inputFiles()) > 1
+    assert run("publish", "--compact", "--warehouse", tmp_path, "--database", "compacted") == 0
+    compacted = cluster_like.table("compacted.order_facts")
+    assert_same(compacted, data.rows(ORDERS))
+    numbers = list(keyed(compacted, "order_id"))
+    assert len(compacted.inputFiles()) == 1 and numbers == sorted(numbers)
 
 
 def test_a_stream_takes_what_has_landed(spark, data_folder, tmp_path):
@@ -67,7 +83,8 @@ def test_csv_files_are_loaded_in_name_order(spark, tmp_path):
         cells = ({"order_id": order_id, "status": status}.get(column, "") for column in REQUIRED_COLUMNS)
         (exports / f"{name}.csv").write_text(f"{','.join(REQUIRED_COLUMNS)}\n{','.join(cells)}\n")
 
-    assert run("load-csv", exports, "--warehouse", tmp_path / "warehouse") == 0
+    assert run("load-csv", exports, "--warehouse", tmp_path / "warehouse", "--database", "loaded") == 0
+    assert keyed(spark.table("loaded.daily_summary"), "store_name", "total_orders") == {None: 1}
     warehouse = Warehouse(spark, tmp_path / "warehouse")
     assert keyed(warehouse.read(ORDERS), "order_id", "status") == {"1": "Complete"}
     assert keyed(warehouse.read("refused_files"), "file_name", "file_id", "verdict") == {"c.csv": (3, "bad_records")}

@@ -2,16 +2,18 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from orderloom.plans import ingest
+from orderloom.functions import markup
+from orderloom.plans import collection, ingest
 from orderloom.plans.sql import statement
-from orderloom.schemas import CONTACTS, LINES, ORDERS, RECORDS, STORED_TABLES
+from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES
 from orderloom.sources.catalog import Catalog
 from orderloom.sources.warehouse import Warehouse, open_warehouse
 from tests.brute_force.ingestion import Ingestion, ingestion_of
 from tests.brute_force.pages import fields_of
-from tests.support import Data, assert_merged, assert_same, rows_of
+from tests.support import CLUSTER_LIKE, Data, assert_merged, assert_same, keyed, rows_of, spark_settings
 
 
 def assert_ingested(read, data, expected: Ingestion):
@@ -81,7 +83,7 @@ class FullDisk(Warehouse):
     """Cannot write the line table once some runs are published."""
 
     def write_folder(self, table, version, rows):
-        if table == LINES and ingest.PUBLISHED_RUNS in self.current().tables:
+        if table == LINES and ingest.PUBLISHED_INPUT in self.current().tables:
             raise OSError("no space left")
         return super().write_folder(table, version, rows)
 
@@ -93,7 +95,7 @@ def test_restart_applies_every_run_once(spark, data_folder, tmp_path):
     with pytest.raises(OSError, match="no space"):
         ingest.ingest(Catalog(FullDisk(spark, catalog.warehouse.root)), data, publications=2)
 
-    published = {row["run_id"] for row in rows_of(catalog.warehouse.read(ingest.PUBLISHED_RUNS))}
+    published = {row["run_id"] for row in rows_of(catalog.warehouse.read(ingest.PUBLISHED_INPUT))}
     feeds = ("ingest_runs", "page_captures", RECORDS)
     first_half = Data.write(
         tmp_path / "first_half",
@@ -111,3 +113,55 @@ def test_restart_applies_every_run_once(spark, data_folder, tmp_path):
     version = catalog.warehouse.current().number
     assert ingest.ingest(catalog, data).isEmpty()
     assert catalog.warehouse.current().number == version
+
+
+@pytest.mark.parametrize("first", [RUNS, CAPTURES])
+def test_no_run_is_lost_when_one_feed_lands_before_the_others(spark, data_folder, tmp_path, first):
+    data = data_folder("awkward1")
+    expected = ingestion_of(data)
+    catalog = Catalog(open_warehouse(spark, tmp_path / "warehouse", data, *STORED_TABLES))
+    waiting = ingest.ingest(catalog, Data.write(tmp_path / "early", **{first: data.rows(first)}))
+    assert keyed(waiting, "run_id", "orders") == {run["run_id"]: 0 for run in expected.counters if first == RUNS}
+
+    ingest.ingest(catalog, data)
+    assert_ingested(catalog.read, data, expected)
+    assert_same(catalog.warehouse.read("run_log"), expected.counters)
+    assert catalog.warehouse.read("refused_input").isEmpty()
+
+
+def test_one_record_rewrites_one_folder_and_a_late_one_is_refused(spark, tmp_path):
+    stored = [{"id": number, "order_id": f"{number:03}"} for number in range(1, 200, 2)]
+    large_run = [{"run_id": 1, "seq": number, "order_id": f"{number:03}", "status": "new"} for number in range(200)]
+    warehouse = Warehouse(spark, tmp_path / "with space", rows_per_folder=40)
+    warehouse.start_from(Data.write(tmp_path / "first", order_facts=stored, order_records=large_run), ORDERS)
+    catalog = Catalog(warehouse)
+    with spark_settings(spark, CLUSTER_LIKE):
+        ingest.ingest(catalog, tmp_path / "first")
+    shown, on_disk = set(catalog.read(ORDERS).inputFiles()), set(tmp_path.glob(f"*/{ORDERS}/**/*.parquet"))
+
+    more = [{"run_id": 1, "seq": 200, "order_id": "late"}, {"run_id": 2, "seq": 0, "order_id": "100", "status": "x"}]
+    ingest.ingest(catalog, Data.write(tmp_path / "second", order_records=large_run + more))
+    catalog.ensure()
+    [written] = set(tmp_path.glob(f"*/{ORDERS}/**/*.parquet")) - on_disk
+    assert pq.read_metadata(written).num_rows <= 40
+    assert len(shown) > 4 and len(shown - set(catalog.read(ORDERS).inputFiles())) == 1
+    statuses = {record["order_id"]: "new" for record in large_run} | {"100": "x"}
+    assert keyed(catalog.read("orders_enriched"), "order_id", "status") == statuses
+    assert list(map(tuple, warehouse.read("refused_input").collect())) == [(1, "records", 200, "run_already_published")]
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_run, collection.extraction_audit])
+def test_only_list_pages_and_good_pages_are_parsed(spark, data_folder, monkeypatch, job):
+    data, parsed, probe_pages = data_folder("awkward1"), [], markup.probe_pages
+
+    def noting(pages, **probes):
+        parsed.extend(keyed(pages, "capture_id"))
+        return probe_pages(pages, **probes)
+
+    monkeypatch.setattr(markup, "probe_pages", noting)
+    job(spark, data)
+    work = ingestion_of(data).work
+    assert {"outside_window", "over_cap"} <= {order["outcome"] for order in work}
+    good = [order["page"]["capture_id"] for order in work if order["outcome"] == "good"]
+    lists = [page["capture_id"] for page in data.rows(CAPTURES) if page["kind"] == "list"]
+    assert sorted(parsed) == sorted(good + lists)

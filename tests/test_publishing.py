@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,17 +15,20 @@ from pyspark.sql import functions as F
 
 from orderloom import scratch
 from orderloom.analytics import reports
+from orderloom.analytics.totals import totals_by_sync_day
+from orderloom.operators.groups import add_missing, stored_groups
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY, record_changes
-from orderloom.plans import publishing
+from orderloom.plans import merges, publishing
 from orderloom.plans.sql import statement
 from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, SCHEMAS, STORED_TABLES
 from orderloom.sources.catalog import Catalog
 from orderloom.sources.database import Database
 from orderloom.sources.files import table_path
+from orderloom.sources.readers import pinned_name
 from orderloom.sources.tables import MissingColumnsError, read_table
 from orderloom.sources.warehouse import Warehouse, open_warehouse
-from tests.support import arrow_table, assert_same, frame, keyed, rows_of
+from tests.support import Data, arrow_table, assert_same, frame, keyed, rows_of
 
 
 def test_a_feed_that_lacks_a_column_is_refused(spark, tmp_path):
@@ -64,12 +68,21 @@ def test_a_publication_is_seen_whole_or_not_at_all(spark, tmp_path):
     assert (first.read("numbers").count(), warehouse.read("numbers").count()) == (1, 3)
 
 
-def test_small_additions_do_not_pile_up(spark, tmp_path):
-    with Warehouse(spark, tmp_path).publication() as draft:
-        for number in range(20):
-            draft.append("numbers", spark.range(number, number + 1, 1, 1))
-    assert len(draft.paths("numbers")) == 5
-    assert_same(draft.read("numbers"), spark.range(20))
+def test_compacting_joins_small_additions_and_leaves_full_folders(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, rows_per_folder=100)
+    with warehouse.publication() as draft:
+        [full] = draft.replace("ranged", spark.range(100, 190), ["id"]).inputFiles()
+        for number in range(5):
+            draft.append("log", spark.range(number, number + 1, 1, 1))
+            add_missing(draft, "ranged", spark.range(190 + number, 191 + number, 1, 1), ["id"])
+    assert (len(draft.folders("log")), len(draft.folders("ranged"))) == (5, 6)
+
+    publishing.compact(warehouse)
+    compacted = warehouse.current()
+    assert (len(compacted.folders("log")), len(compacted.folders("ranged"))) == (1, 2)
+    assert full in compacted.read("ranged").inputFiles()
+    assert_same(compacted.read("log"), spark.range(5))
+    assert_same(compacted.read("ranged"), spark.range(100, 195))
 
 
 def test_the_later_of_two_writers_fails(spark, tmp_path):
@@ -81,25 +94,70 @@ def test_the_later_of_two_writers_fails(spark, tmp_path):
     assert warehouse.read("numbers").count() == 2
 
 
-def test_a_small_change_rewrites_only_the_files_it_touches(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "with space", small_file_bytes=0)
-    stored = frame(spark, ORDERS, ({"id": number, "order_id": str(number)} for number in range(1, 41)))
+def test_a_small_change_rewrites_only_the_folders_it_touches(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "with space", rows_per_folder=11)
+    stored = frame(spark, ORDERS, ({"id": number, "order_id": str(number)} for number in range(11, 51)))
     with warehouse.publication() as draft:
-        files_before = set(draft.replace(ORDERS, stored.repartitionByRange(4, "id")).inputFiles())
+        files_before = set(draft.replace(ORDERS, stored).inputFiles())
 
-    changed = [{"run_id": 1, "seq": number, "order_id": str(number), "status": "x"} for number in (3, 99)]
+    changed = [{"run_id": 1, "seq": number, "order_id": str(number), "status": "x"} for number in (13, 99)]
     records = frame(spark, RECORDS, changed)
     upsert = Upsert.of(record_changes(records), ORDER_POLICY)
     with warehouse.publication() as draft:
         upsert.write(draft)
     assert len(files_before & set(warehouse.read(ORDERS).inputFiles())) == 3
     assert_same(warehouse.read(ORDERS), upsert.apply(stored))
+    spans = sorted(tuple(folder["bounds"]["order_id"][:2]) for folder in draft.folders(ORDERS))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
 
     catalog = Catalog(warehouse)
     catalog.ensure()
+    assert warehouse.current().number == draft.number
     assert_same(catalog.read(ORDERS), upsert.apply(stored))
 
 
+def test_a_hot_key_and_nulls_fill_several_folders_and_are_found_in_all(spark, tmp_path):
+    rows = spark.range(300).selectExpr("CASE id % 3 WHEN 0 THEN 150 WHEN 1 THEN id END AS key", "id")
+    with Warehouse(spark, tmp_path, rows_per_folder=30).publication() as draft:
+        draft.replace("rows", rows, ["key"])
+    assert max(folder["rows"] for folder in draft.folders("rows")) <= 40
+    for wanted in ("key = 150", "key IS NULL", "key IN (1, 97)"):
+        keys = rows.filter(wanted).select("key")
+        assert_same(stored_groups(draft, "rows", keys), rows.filter(wanted))
+        assert len(draft.folders("rows", near=keys)) <= 5
+
+
+def test_views_follow_a_merge_and_never_mix_two_versions(spark, tmp_path, monkeypatch):
+    def version(name: str) -> Data:
+        order = {"id": 1, "order_id": "1", "customer_id": "1", "status": name}
+        contact = {"id": 1, "customer_id": "1", "email": name}
+        record = {"run_id": 1, "seq": 1, "order_id": "2"}
+        return Data.write(tmp_path / name, order_facts=[order], customer_contacts=[contact], order_records=[record])
+
+    root, seen, run_sql = tmp_path / "warehouse", set(), spark.sql
+    publishing.publish_tables(spark, version("old"), root, "switched")
+
+    def run_and_look(statement):
+        result = run_sql(statement)
+        seen.update(map(tuple, spark.table("switched.orders_enriched").select("status", "email").collect()))
+        return result
+
+    with monkeypatch.context() as patched:
+        patched.setattr(spark, "sql", run_and_look)
+        publishing.publish_tables(spark, version("new"), root, "switched")
+    assert seen == {("old", "old"), ("new", "new")}
+    assert keyed(spark.table(pinned_name("switched", ORDERS, 1)), "order_id", "status") == {"1": "old"}
+
+    merges.upsert_orders(spark, tmp_path / "new", root)
+    assert spark.table("switched.orders_enriched").count() == spark.table("switched.order_facts").count() == 2
+
+
+def test_the_overview_and_the_control_totals(spark, data):
+    tables = {table: read_table(spark, data, table) for table in STORED_TABLES}
+    assert_same(reports.order_overview(*tables.values()), data.sql(statement("order_overview")))
+    assert_same(totals_by_sync_day(tables), data.sql(statement("totals_by_sync_day")))
+
+
 def test_set_up_creates_what_is_missing_and_can_be_repeated(spark, data, tmp_path):
     catalog = Catalog(open_warehouse(spark, tmp_path, data, ORDERS, LINES))
     catalog.ensure()

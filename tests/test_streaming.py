@@ -2,7 +2,11 @@
 
 import random
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,7 +31,7 @@ from orderloom.streaming.deliveries import Deliveries
 from tests.brute_force import streams
 from tests.brute_force.exports import load_exports
 from tests.brute_force.ingestion import ingestion_of
-from tests.support import arrow_table, assert_merged, assert_same, at, keyed, rows_of
+from tests.support import Data, arrow_table, assert_merged, assert_same, at, keyed, rows_of, uuid_of
 
 
 class Site:
@@ -35,8 +39,8 @@ class Site:
 
     def __init__(self, spark, data, folder):
         self.data, self.folder, self.landed = data, folder, 0
-        # With no file counting as small, every batch has to find the files that it touches.
-        self.warehouse = Warehouse(spark, folder / "warehouse", small_file_bytes=0)
+        # With such small folders, every batch has to find those that it touches.
+        self.warehouse = Warehouse(spark, folder / "warehouse", rows_per_folder=50)
         self.warehouse.start_from(data, *STORED_TABLES)
         (folder / "landing").mkdir()
         self.deliveries = Deliveries(str(folder / "landing"), self.warehouse)
@@ -50,7 +54,9 @@ class Site:
         delivery.rename(self.folder / "landing" / delivery.name)
 
     def run(self, start):
-        start(self.deliveries).awaitTermination()
+        query = start(self.deliveries)
+        query.awaitTermination()
+        assert not any(progress.stateOperators for progress in query.recentProgress)
         return self.warehouse.current()
 
     def deliver_shuffled(self, table, start, parts=2):
@@ -137,16 +143,16 @@ def test_capture_failures(site):
     assert_same(last.read("capture_failures"), streams.capture_failures(site.data))
 
 
-def test_a_running_stream_can_forget_old_windows(site):
+def test_a_running_stream_drops_nothing_for_being_late(site):
     deliveries = Deliveries(site.deliveries.landing, site.warehouse, every="200 milliseconds")
-    query = monitors.stream_capture_failures(deliveries, site.data, lateness="1 day")
+    query = monitors.stream_capture_failures(deliveries, site.data)
     try:
         for day in (20, 21, 1):
             site.land(page_captures=[{"run_id": 1, "kind": "detail", "captured_at": at(f"2026-05-{day:02} 12:00")}])
             query.processAllAvailable()
     finally:
         query.stop()
-    assert {row["window_start"].day for row in rows_of(site.warehouse.read("capture_failures"))} == {20, 21}
+    assert {row["window_start"].day for row in rows_of(site.warehouse.read("capture_failures"))} == {1, 20, 21}
 
 
 def test_link_matches(site):
@@ -162,6 +168,41 @@ def test_a_stream_without_its_saved_progress_stops_rather_than_skips(site):
         site.run(ingest.stream_exports)
 
 
+def test_progress_that_is_lost_after_the_first_batch_is_noticed_too(site):
+    site.land(order_lines=[{"product_name": "Tea"}])
+    site.run(monitors.stream_product_counts)
+    (site.folder / "warehouse" / "_streams").rename(site.folder / "mislaid")
+    site.land(order_lines=[{"product_name": "Coffee"}])
+    with pytest.raises(StreamingQueryException, match="lost its saved progress"):
+        site.run(monitors.stream_product_counts)
+
+
+def test_a_small_delivery_opens_only_the_folders_of_its_keys(spark, tmp_path):
+    keys = [{"id": number, "order_id": f"{number:03}", "order_uuid": uuid_of(number)} for number in range(200)]
+    sold = {"status": "Complete", "gross_sales": Decimal(1)}
+    orders = [{**key, **sold, "order_date": date(2026, 1, 1 + key["id"] // 10)} for key in keys]
+    lines = [{**key, "product_name": "Tea", "category": "", "qty": 1, "item_total": Decimal(1)} for key in keys]
+    site = Site(spark, Data.write(tmp_path / "data", order_facts=orders, order_lines=lines), tmp_path)
+
+    def deliver(run_id: int):
+        visit = {"run_id": run_id, "seq": 1, **keys[run_id]}
+        item = {**visit, "item_pos": 1, "name_text": "Tea", "total_text": "3"}
+        site.land(order_records=[{**visit, **sold, "gross_sales": Decimal(3)}], item_sightings=[item])
+        site.run(partial(merges.stream_orders, keep_summary=True))
+        return site.run(merges.stream_items)
+
+    # The folders of the later orders are corrupted for the test, so that opening one of them would fail.
+    first = deliver(1)
+    for table in (ORDERS, LINES, "product_sales_by_order"):
+        assert len(first.folders(table)) > 3
+        for folder in first.folders(table)[1:]:
+            [file] = Path(urlparse(folder["path"]).path).glob("*.parquet")
+            file.write_text("unreadable")
+    last = deliver(2)
+    assert keyed(last.read("daily_summary"), "order_date", "gross_revenue")[date(2026, 1, 1)] == 14
+    assert keyed(last.read("product_sales"), "product_name", "order_count", "total_revenue") == {"Tea": (200, 204)}
+
+
 def test_heavy_hitters_among_more_products_than_counters(site):
     lines = [{"product_name": f"rare {number}"} for number in range(9_000)] + [{"product_name": None}] * 500
     lines += [{"product_name": name} for name in Counter(hot=900, warm=51, cool=29).elements()]
