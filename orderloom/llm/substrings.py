@@ -6,7 +6,8 @@ Two equal windows of ``w`` words thus hold an equal *anchor* of ``w - v + 1`` wo
 both, and only those anchors need be compared across the corpus.
 
 A shared anchor is then extended to each window around it. Those windows are grouped by content and never compared
-in pairs, so a passage costs the same for each of its copies, however many it has.
+in pairs, so a passage costs the same for each of its copies, however many it has. Nearly all of them prove to be
+repeats; only the few that do not, where a match ends, are reported back to their documents.
 """
 
 import math
@@ -36,18 +37,22 @@ COVERS = {
 }
 
 _ROW_KEY = ["_row_id", "_row_hash"]
-_PLACES = "_places"
+_SHARED, _UNIQUE = "_shared_anchors", "_unique_windows"
 _PARCELS = "bucket long, fingerprints binary, row_keys binary, places binary, repeated binary"
 _REMOVALS = f"n_words long, n_removed long, removed_spans {SPANS}, clean_text string"
 
 
 @dataclass(frozen=True)
 class _Grams:
-    """How runs of ``words`` words are compared: by ``fingerprint_bytes`` of their hash, within one of ``buckets``."""
+    """How runs of ``words`` words are compared: by ``fingerprint_bytes`` of their hash, within one of ``buckets``.
+
+    Either the repeated ones or the unique ones are reported.
+    """
 
     words: int
     fingerprint_bytes: int
     buckets: int
+    reports_repeats: bool
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 35, bucket_bytes: int = 8 << 20) -> DataFrame:
@@ -64,41 +69,58 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, bucket_byte
     """
     period = max(period for period in COVERS if period <= max(1, 2 * window // 3))
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    windows = _Grams(window, 16, size // bucket_bytes + 1)
+    windows = _Grams(window, 16, size // bucket_bytes + 1, reports_repeats=False)
     # Anchors that match by chance only add windows to look at, so theirs can be short fingerprints.
-    anchors = _Grams(window - period + 1, 4, math.ceil(windows.buckets * len(COVERS[period]) / period))
+    anchor_buckets = math.ceil(windows.buckets * len(COVERS[period]) / period)
+    anchors = _Grams(window - period + 1, 4, anchor_buckets, reports_repeats=True)
 
     row_key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")]
-    keyed = documents.drop(_PLACES).withColumns(dict(zip(_ROW_KEY, row_key)))
+    keyed = documents.drop(_SHARED, _UNIQUE).withColumns(dict(zip(_ROW_KEY, row_key)))
 
     anchored = keyed.select(*_ROW_KEY, whole_text().alias("text"))
-    shared = _repeated_places(anchored.mapInArrow(partial(_anchor_parcels, anchors, period), _PARCELS), anchors)
-    # Both joins take every column of ``keyed``, because only then can Spark serve them from one shuffle.
+    shared = _reported(anchored.mapInArrow(partial(_anchor_parcels, anchors, period), _PARCELS), anchors, _SHARED)
+    marked = keyed.join(shared, _ROW_KEY, "left")
+
+    # Both uses of ``marked`` take all its columns, because only then can Spark serve them from one shuffle.
     others = F.struct(keyed["*"]).dropFields("text").alias("others")
-    extended = keyed.join(shared, _ROW_KEY).select(*_ROW_KEY, whole_text().alias("text"), _PLACES, others)
-    repeated = _repeated_places(extended.mapInArrow(partial(_window_parcels, windows, period), _PARCELS), windows)
+    extended = marked.filter(F.isnotnull(_SHARED)).select(*_ROW_KEY, whole_text().alias("text"), _SHARED, others)
+    unique = _reported(extended.mapInArrow(partial(_window_parcels, windows, period), _PARCELS), windows, _UNIQUE)
 
-    marked = keyed.join(repeated, _ROW_KEY, "left")
-    return annotate(marked, _REMOVALS, partial(_cut, window), [whole_text(), F.col(_PLACES)]).drop(*_ROW_KEY, _PLACES)
+    inputs = [whole_text(), F.col(_SHARED), F.col(_UNIQUE)]
+    cut = annotate(marked.join(unique, _ROW_KEY, "left"), _REMOVALS, partial(_cut, window, period), inputs)
+    return cut.drop(*_ROW_KEY, _SHARED, _UNIQUE)
 
 
 def _anchor_parcels(anchors: _Grams, period: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     in_cover = np.isin(np.arange(period), COVERS[period])
     for rows, words in _blocks_of_words(batches):
-        yield _parcels(anchors, rows, words, in_cover[ranges(0, words.counts) % period])
+        yield _parcels(anchors, rows, words, in_cover[ranges(0, words.counts) % period] & _fits(words, anchors.words))
 
 
 def _window_parcels(windows: _Grams, period: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, words in _blocks_of_words(batches):
-        shared, holds_anchor = _word_numbers(words, rows[_PLACES]), np.zeros(len(words.starts), bool)
-        for back in range(period):
-            holds_anchor[np.maximum(shared - back, 0)] = True
-        yield _parcels(windows, rows, words, holds_anchor)
+        yield _parcels(windows, rows, words, _extended(words, rows[_SHARED], windows.words, period))
 
 
-def _cut(window: int, texts: pa.Array, places: pa.Array) -> tuple:
+def _cut(window: int, period: int, texts: pa.Array, shared_anchors: pa.Array, unique_windows: pa.Array) -> tuple:
     words = Words.of(texts)
-    return words.counts, *words.cut(_word_numbers(words, places), window)
+    repeats = _extended(words, shared_anchors, window, period)
+    repeats[_word_numbers(words, unique_windows)] = False
+    return words.counts, *words.cut(np.flatnonzero(repeats), window)
+
+
+def _fits(words: Words, length: int) -> np.ndarray:
+    """Whether ``length`` words from each word on lie in its text."""
+    return np.arange(len(words.starts)) + length <= np.repeat(words.offsets[1:], words.counts)
+
+
+def _extended(words: Words, anchors: pa.Array, window: int, period: int) -> np.ndarray:
+    """Whether a window starts at each word that holds one of the ``anchors``."""
+    numbers, holds_anchor = _word_numbers(words, anchors), np.zeros(len(words.starts), bool)
+    places = anchors.flatten().to_numpy()
+    for back in range(period):
+        holds_anchor[numbers - np.minimum(places, back)] = True
+    return holds_anchor & _fits(words, window)
 
 
 def _blocks_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -130,20 +152,20 @@ def _classes(fingerprints: np.ndarray) -> np.ndarray:
 
 
 def _parcels(grams: _Grams, rows: pa.RecordBatch, words: Words, chosen: np.ndarray) -> pa.RecordBatch:
-    """The grams that start at ``chosen`` words and fit in their texts, packed into one row per bucket.
+    """The grams that start at ``chosen`` words, packed into one row per bucket.
 
-    Only a block's first copy of a gram goes to the gram's own bucket. The others are known to be repeats, and travel
-    with their document, so that no passage can fill a bucket.
+    Only a block's first copy of a gram goes to the gram's own bucket, so that no passage can fill one. The others
+    are known to be repeats. If those are reported, they go to a bucket that their document picks.
     """
-    owners, places = words.owners, ranges(0, words.counts)
-    firsts = np.flatnonzero(chosen & (places + grams.words <= words.counts[owners]))
-    owners, hashes = owners[firsts], _fingerprints(words, firsts, grams.words)
+    firsts = np.flatnonzero(chosen)
+    owners, hashes = words.owners[firsts], _fingerprints(words, firsts, grams.words)
     row_keys = np.column_stack([rows[name].to_numpy() for name in _ROW_KEY])[owners]
 
     classes = _classes(hashes.view(np.uint8))
     is_first_copy = np.diff(np.maximum.accumulate(classes), prepend=-1) > 0
     bucket = np.where(is_first_copy, hashes[:, 1], scrambled(row_keys.sum(axis=1) + owners)) % grams.buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(grams.buckets)), kind="stable")
+    sent = np.flatnonzero(is_first_copy | grams.reports_repeats)
+    order = sent[np.argsort(bucket[sent].astype(np.min_scalar_type(grams.buckets)), kind="stable")]
     starts = run_starts(bucket[order])
 
     def packed(values: np.ndarray) -> pa.Array:
@@ -156,25 +178,23 @@ def _parcels(grams: _Grams, rows: pa.RecordBatch, words: Words, chosen: np.ndarr
             "bucket": bucket[order[starts]].astype(np.int64),
             "fingerprints": packed(hashes.view(np.uint8)[:, : grams.fingerprint_bytes]),
             "row_keys": packed(row_keys),
-            "places": packed(places[firsts].astype(np.int32)),
+            "places": packed((firsts - words.offsets[owners]).astype(np.int32)),
             "repeated": packed(np.bincount(classes)[classes] > 1),
         }
     )
 
 
-def _repeated_places(parcels: DataFrame, grams: _Grams) -> DataFrame:
-    """For each document that has any, the places of its grams that occur more than once."""
+def _reported(parcels: DataFrame, grams: _Grams, name: str) -> DataFrame:
+    """For each document that has any, the places of its repeated or of its unique grams, as the column ``name``."""
 
     def of_bucket(bucket: pa.Table) -> pa.Table:
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(bucket[name].to_numpy()), dtype)
+        def unpacked(column: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(b"".join(bucket[column].to_numpy()), dtype)
 
         classes = _classes(unpacked("fingerprints", np.uint8).reshape(-1, grams.fingerprint_bytes))
-        repeated = unpacked("repeated", bool) | (np.bincount(classes)[classes] > 1)
-        row_keys = unpacked("row_keys", np.int64).reshape(-1, 2)[repeated].T
-        starts, places = run_starts(*row_keys), unpacked("places", np.int32)[repeated]
-        by_document = pa.ListArray.from_arrays(np.append(starts, len(places)), places)
-        return pa.table([*row_keys[:, starts], by_document], [*_ROW_KEY, _PLACES])
-
-    found = parcels.groupBy("bucket").applyInArrow(of_bucket, f"_row_id long, _row_hash long, {_PLACES} array<int>")
-    return found.groupBy(*_ROW_KEY).agg(F.flatten(F.collect_set(_PLACES)).alias(_PLACES))
+        wanted = (unpacked("repeated", bool) | (np.bincount(classes)[classes] > 1)) == grams.reports_repeats
+        row_keys = unpacked("row_keys", np.int64).reshape(-1, 2)[wanted]
+        return pa.table([*row_keys.T, unpacked("places", np.int32)[wanted]], [*_ROW_KEY, "place"])
+
+    found = parcels.groupBy("bucket").applyInArrow(of_bucket, "_row_id long, _row_hash long, place int")
+    return found.groupBy(*_ROW_KEY).agg(F.collect_set("place").alias(name))
