@@ -22,18 +22,30 @@ _LONGEST_BATCHED = 48
 
 
 class _SortedKeys:
-    """A table from 64-bit keys to values that is probed by binary search."""
+    """A table from 64-bit keys to values.
+
+    The keys are spread evenly by an odd factor and sorted. A directory of their leading bits then puts a probe within
+    a step or two of its key, where a binary search would take sixteen.
+    """
 
     def __init__(self, entries: dict[int, int | float], missing: int | float):
-        keys = sorted(entries)
-        self._keys = np.array([*keys, 2**64 - 1], np.uint64)
-        self._values = np.array([*map(entries.get, keys), missing])
+        spread = sorted((key * _HASH_BASE % 2**64, value) for key, value in entries.items())
+        self._keys = np.array([*(key for key, _ in spread), 2**64 - 1], np.uint64)
+        self._values = np.array([*(value for _, value in spread), missing])
+        self._shift = 62 - len(entries).bit_length()
+        leading = np.arange(1 << 64 - self._shift, dtype=np.uint64) << self._shift
+        self._directory = np.searchsorted(self._keys, leading).astype(np.int32)
 
     def probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is there, and its value."""
-        slots = np.searchsorted(self._keys, keys)
-        found = self._keys[slots] == keys
-        return found, self._values[np.where(found, slots, -1)]
+        keys = keys * np.uint64(_HASH_BASE)
+        slots = self._directory.take((keys >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._keys.take(slots) < keys)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._keys[slots[behind]] < keys[behind]]
+        found = self._keys.take(slots) == keys
+        return found, self._values.take((slots + 1) * found - 1)
 
 
 class _MergeOrder:

@@ -15,7 +15,7 @@ from orderloom.llm.ragged import offsets_of
 from orderloom.llm.words import code_points, end_to_end, numbered, utf8_sizes
 
 # A block's different words are cut once, so larger blocks do less work.
-_ENCODE_BYTES = 4 << 20
+_ENCODE_BYTES = 8 << 20
 _DECODE_TOKENS = 1 << 20
 
 
