@@ -42,7 +42,10 @@ WITH texts AS (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
            ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ),
 starts AS (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM texts),
 item_windows AS (
@@ -52,8 +55,9 @@ item_windows AS (
 ),
 hits AS (
     SELECT id, item_id, unnest(range(place, place + size)) AS hit
-    FROM (SELECT *, unnest((SELECT list(DISTINCT len(passage)) FROM item_windows)) AS size FROM starts WHERE NOT is_item)
+    FROM (SELECT *, unnest((SELECT list(DISTINCT len(passage)) FROM item_windows)) AS size FROM starts)
     JOIN item_windows ON passage = words[place:place + size - 1] AND len(passage) = size
+    WHERE NOT is_item
 )
 SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,

@@ -30,7 +30,7 @@ ODD_DOCUMENTS = [
     (-2, ""),
     (-3, " \t\r\n\x0b\x0c"),
     (-4, "One"),
-    (-5, "naïve İSTANBUL 😀 \x00 ﻿ 日本語のテキスト x\x1cy"),
+    (-5, "naïve\xa0İSTANBUL 😀 \x00 \N{BYTE ORDER MARK} 日本語のテキスト\N{LINE SEPARATOR}x\x1cy"),
     (-6, prose(60_000, seed=-6)),
     (-7, "x" * 150_000),
     (None, prose(50, seed=-8)),

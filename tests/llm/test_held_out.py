@@ -1,6 +1,7 @@
 """The two classifiers on the sample corpus: how well they do on held-out labels, and that they never see those."""
 
 import zlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,9 +30,9 @@ def test_both_classes_are_recognised(spark, data_folder, query, label, folds, he
         assert (row["held_out"], row["predicted"]) == (fold(doc_id, folds) == held_out_fold, row["score"] >= threshold)
 
     held_out = [row for row in data.rows("labels") if found[row["doc_id"]]["held_out"]]
-    right = {value: [found[row["doc_id"]]["predicted"] == value for row in held_out if row[label] == value] for value in (0, 1)}
-    assert sum(right[0] + right[1]) >= 0.97 * len(held_out)
-    assert all(sum(outcomes) >= 0.85 * len(outcomes) for outcomes in right.values())
+    outcomes = Counter((row[label], found[row["doc_id"]]["predicted"]) for row in held_out)
+    assert outcomes[0, 0] + outcomes[1, 1] >= 0.97 * len(held_out)
+    assert all(outcomes[value, value] >= 0.85 * (outcomes[value, 0] + outcomes[value, 1]) for value in (0, 1))
 
 
 @CLASSIFIERS

@@ -59,7 +59,8 @@ def model(spark):
 
 def test_base_spans_agree_with_plain_patterns(spark, model):
     draw = random.Random(1)
-    parts = [*"@..  --+()é😀﻿\n", "ab", "1", "25", "256", "007", "a@b.c", "1.2.3.4", "+1 555 010", "4111 1111 1111 1111"]
+    parts = [*"@..  --+()é😀\N{BYTE ORDER MARK}\n", "ab", "1", "25", "256", "007"]
+    parts += ["a@b.c", "1.2.3.4", "+1 555 010", "4111 1111 1111 1111"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.999.4.5.6.7", "0000000000001.2.3.4", "+4111 1111 1117"]
     for row in rows_of(find_personal_data(documents(spark, enumerate(texts)), model)):

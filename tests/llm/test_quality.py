@@ -22,7 +22,8 @@ def junk(lines: int, seed: int) -> str:
 def model(spark):
     rows = [(number, (sentences if number % 3 else junk)(1 + number % 7, number)) for number in range(150)]
     labels = [(number, int(number % 3 > 0)) for number in range(150)] + [(1, 0), (None, 1), (2, None), (-1, 1), (-2, 0)]
-    return train_quality_model(documents(spark, rows + ODD_DOCUMENTS, "label", "features"), table(spark, LABELS, labels))
+    given = documents(spark, rows + ODD_DOCUMENTS, "label", "features")
+    return train_quality_model(given, table(spark, LABELS, labels))
 
 
 def test_forward_backward_agrees_with_a_sum_over_all_labellings():

@@ -37,7 +37,8 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, library):
     pieces = [library.id_to_piece(number).replace("▁", " ") for number in range(259, library.vocab_size())]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 12))) for _ in range(4000)]
     texts += ["".join(draw.choices(letters, k=draw.randint(1, 90))) for letters in (" a", "=-*", "lo", " \n\r;") * 150]
-    texts += [sign * count for sign in " a-.#" for count in range(1, 70)] + ["<s> </s> <unk> <0x41>", "a▁b", "𠮷\U0010ffff"]
+    texts += [sign * count for sign in " a-.#" for count in range(1, 70)]
+    texts += ["<s> </s> <unk> <0x41>", "a▁b", "𠮷\U0010ffff"]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
 
     model = queries.read_piece_model()
@@ -52,7 +53,8 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, library):
 
 def test_unigram_ids_are_the_librarys(spark, tmp_path):
     draw = random.Random(2)
-    pieces = {*"abc▁", *(draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=size)) for size in [1, 2, 3, 4] * 12)}
+    pieces = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=size)) for size in [1, 2, 3, 4] * 12}
+    pieces |= set("abc▁")
     path = unigram_model(tmp_path / "unigram.model", {piece: -draw.randint(8, 64) / 8 for piece in sorted(pieces)})
     library, model = SentencePieceProcessor(model_file=str(path)), PieceModel.read(path)
     texts = ["".join(draw.choices("aaabbbcc  ?é", k=draw.randint(0, 80))) for _ in range(500)] + ["ab" * 200]
