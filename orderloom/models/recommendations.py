@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.text import is_present
 from orderloom.models.layout import in_fixed_layout
+from orderloom.operators.joins import join_salted
 from orderloom.operators.sequences import OrderedGroups
 from orderloom.scratch import materialize
 
 TASTE_GROUPS = 24
 PRODUCT_SLOTS = 1 << 14
+RANKS_PER_ROW = 1000
 SEED = 7
 
 
@@ -41,7 +43,7 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, before: date, t
     buyers = [F.count_if(F.col("taste") == taste) for taste in range(TASTE_GROUPS)]
     overall_share = F.col("all_buyers") / (customers.agg(F.count("*")).scalar() + 1)
     scores = (
-        bought.join(customers, "customer_id")
+        join_salted(bought, customers, "customer_id", ["product_name"], "inner")
         .groupBy("product_name")
         .agg(F.array(*buyers).alias("buyers"), F.count("*").alias("all_buyers"))
         .select("product_name", "all_buyers", F.posexplode("buyers").alias("taste", "group_buyers"))
@@ -50,9 +52,13 @@ def product_recommendations(lines: DataFrame, orders: DataFrame, before: date, t
     favourites = OrderedGroups.of(scores, ["taste"], [F.desc("score"), "product_name"]).with_rank("rank").rows
 
     # Someone who owns n products finds their ``top`` new ones among the group's first n + ``top``.
+    # A walk-in customer owns most of the catalogue, so those ranks are dealt out in stretches.
+    reach, first = F.col("products") + top, F.col("first_rank")
+    stretches = customers.withColumn("first_rank", F.explode(F.sequence(F.lit(1), reach, F.lit(RANKS_PER_ROW))))
     position = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
     return (
-        customers.withColumn("rank", F.explode(F.sequence(F.lit(1).cast("long"), F.col("products") + top)))
+        stretches.repartition("customer_id", "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + RANKS_PER_ROW - 1, reach))))
         .join(favourites, ["taste", "rank"])
         .join(bought, ["customer_id", "product_name"], "left_anti")
         .select("customer_id", position.alias("position"), "product_name", "score")

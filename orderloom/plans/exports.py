@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.concurrency import together
 from orderloom.operators import exports
+from orderloom.operators.groups import add_missing
 from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY
 from orderloom.schemas import EXPORTS, LONG, ORDERS, schema_of
-from orderloom.scratch import materialize
+from orderloom.scratch import checkpoint, materialize
 from orderloom.sources.tables import read_documents
 from orderloom.sources.warehouse import Publication, Version, open_warehouse
 
@@ -21,22 +22,28 @@ def write_exports(draft: Publication, files: DataFrame) -> DataFrame:
 
     A ``file_id`` that is in the ledger already is not loaded again.
     """
-    files = files.join(_ledger_ids(draft), "file_id", "left_anti")
+    files = files.join(_ledger_ids(draft, near=files.select("file_id")), "file_id", "left_anti")
     parsed = materialize(exports.parse_exports(files))
     verdicts = exports.file_verdicts(parsed)
     upsert = Upsert.of(exports.export_changes(parsed, verdicts), ORDER_POLICY)
     orders_before = draft.read(ORDERS, near=upsert.keys)
+
+    def keep_ledger() -> DataFrame:
+        ledger = checkpoint(exports.export_ledger(verdicts, upsert, orders_before))
+        add_missing(draft, EXPORT_LEDGER, ledger, ["file_id"])
+        return ledger
+
     entries, *_ = together(
         draft.spark,
-        lambda: draft.append(EXPORT_LEDGER, exports.export_ledger(verdicts, upsert, orders_before)),
+        keep_ledger,
         lambda: draft.append(REFUSED_FILES, exports.refused_files(files, verdicts)),
         lambda: upsert.write(draft),
     )
     return entries
 
 
-def _ledger_ids(version: Version) -> DataFrame:
-    return version.read(EXPORT_LEDGER, schema_of(file_id=LONG)).select("file_id")
+def _ledger_ids(version: Version, near: DataFrame | None = None) -> DataFrame:
+    return version.read(EXPORT_LEDGER, schema_of(file_id=LONG), near).select("file_id")
 
 
 def last_file_id(version: Version) -> int:

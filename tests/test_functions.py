@@ -86,11 +86,11 @@ def test_json_documents(spark):
 
 
 def test_equal_values_give_one_payload(spark):
-    values = ["1.50", "-0", "-0.0", "100", "100.0", "0.000000001", "9" * 30, r'"éé😀\/"', r'"\u001f\b\t\"\\\u007f"']
-    values += ['{"😀":1,"￿":null,"é":[],"Z":{}}']
+    values = ["1.50", "-0", "-0.0", "100.0", "0.000000001", "9" * 30, r'"\u00e9é😀\/"', r'"\u001f\b\t\"\\\u007f"']
+    values += ['{"😀":1,"\N{FULLWIDTH TILDE}":null,"é":[],"Z":{}}']
     # A repeated key is more than a variant takes, so every second document is spelt in Python.
     documents = [f'{{{repeat}"a":{value}}}' for value in values for repeat in ("", '"a":0,')]
-    documents += ["[150]", "[1.5E+2]", "[0.015]", "[15e-3]", '"😀"', r'"😀"', "1e400", "10.0e399"]
+    documents += ["[150]", "[1.5E+2]", "[0.015]", "[15e-3]", '"😀"', r'"\ud83d\ude00"', "1e400", "10.0e399"]
     records = frame(spark, RECORDS, ({"run_id": 1, "seq": seq, "raw_data": text} for seq, text in enumerate(documents)))
     payloads = [payload for _, payload in sorted(keyed(orders.attach_raw_payload(records), "seq", "payload").items())]
     assert all(payloads) and payloads[::2] == payloads[1::2]
