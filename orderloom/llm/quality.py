@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.blocks import annotate
 from orderloom.llm.crf import ChainCrf
 from orderloom.llm.fitting import labelled_sample
-from orderloom.llm.ragged import as_lists, distinct_pairs, owners_of, ranges, run_starts, scrambled
+from orderloom.llm.ragged import as_lists, distinct_pairs, owners_of, ranges, scrambled
 from orderloom.llm.words import Words, code_points, numbered
 
 SENTENCE_ENDS = ".?!…。？！"

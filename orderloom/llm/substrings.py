@@ -38,9 +38,12 @@ COVERS = {
 
 _ROW_KEY = ["_row_id", "_row_hash"]
 _SHARED, _UNIQUE = "_shared_anchors", "_unique_windows"
-_PARCELS = "bucket long, fingerprints binary, row_keys binary, places binary, repeated binary"
+_PARCELS = "bucket long, fingerprints binary, row_keys binary, places binary, standings binary"
 _REMOVALS = f"n_words long, n_removed long, removed_spans {SPANS}, clean_text string"
 
+# The standing of a gram among those of its block.
+_ONLY_COPY, _FIRST_COPY, _LATER_COPY = range(3)
+
 
 @dataclass(frozen=True)
 class _Grams:
@@ -163,6 +166,7 @@ def _parcels(grams: _Grams, rows: pa.RecordBatch, words: Words, chosen: np.ndarr
 
     classes = _classes(hashes.view(np.uint8))
     is_first_copy = np.diff(np.maximum.accumulate(classes), prepend=-1) > 0
+    standings = np.select([np.bincount(classes)[classes] == 1, is_first_copy], [_ONLY_COPY, _FIRST_COPY], _LATER_COPY)
     bucket = np.where(is_first_copy, hashes[:, 1], scrambled(row_keys.sum(axis=1) + owners)) % grams.buckets
     sent = np.flatnonzero(is_first_copy | grams.reports_repeats)
     order = sent[np.argsort(bucket[sent].astype(np.min_scalar_type(grams.buckets)), kind="stable")]
@@ -179,7 +183,7 @@ def _parcels(grams: _Grams, rows: pa.RecordBatch, words: Words, chosen: np.ndarr
             "fingerprints": packed(hashes.view(np.uint8)[:, : grams.fingerprint_bytes]),
             "row_keys": packed(row_keys),
             "places": packed((firsts - words.offsets[owners]).astype(np.int32)),
-            "repeated": packed(np.bincount(classes)[classes] > 1),
+            "standings": packed(standings.astype(np.int8)),
         }
     )
 
@@ -192,7 +196,10 @@ def _reported(parcels: DataFrame, grams: _Grams, name: str) -> DataFrame:
             return np.frombuffer(b"".join(bucket[column].to_numpy()), dtype)
 
         classes = _classes(unpacked("fingerprints", np.uint8).reshape(-1, grams.fingerprint_bytes))
-        wanted = (unpacked("repeated", bool) | (np.bincount(classes)[classes] > 1)) == grams.reports_repeats
+        standings = unpacked("standings", np.int8)
+        # Later copies are guests here and match nothing. So even chance matches never depend on how blocks were cut.
+        is_met_again = np.bincount(classes, standings != _LATER_COPY)[classes] > 1
+        wanted = ((standings != _ONLY_COPY) | is_met_again) == grams.reports_repeats
         row_keys = unpacked("row_keys", np.int64).reshape(-1, 2)[wanted]
         return pa.table([*row_keys.T, unpacked("places", np.int32)[wanted]], [*_ROW_KEY, "place"])
 
