@@ -1,7 +1,6 @@
 """Showing one version of a warehouse in a Spark SQL database. Only names change; no data is read or written."""
 
 import os
-import re
 
 from pyspark.sql import SparkSession
 
