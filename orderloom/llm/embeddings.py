@@ -2,19 +2,24 @@
 
 A node splits its vectors by the sign of their projection on a random direction, and those near the split go both
 ways. A node's id seeds its direction, so every task grows the same trees and no tree is ever stored or sent.
+
+No split can break up a large group of near copies. But vectors within half the linking angle of a common centre all
+link with each other, so such a *core* is counted without any comparison, and meets only the rest of its leaves.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.blocks import annotate
+from orderloom.llm.expressions import let
 from orderloom.llm.ragged import as_lists, scrambled
 from orderloom.llm.tiles import TILE, in_tiles, unite
 from orderloom.operators.components import connected_components
@@ -45,6 +50,11 @@ class Forest:
     passes: int = 3
     seed: int = 0
 
+    @property
+    def core_cosine(self) -> float:
+        """The cosine of half the linking angle, and a little more for rounding."""
+        return math.sqrt((1 + self.min_cosine) / 2) + 1e-9
+
     def levels(self, size: Column) -> Column:
         return F.greatest(F.ceil(F.log2(size / self.leaf_rows)), F.lit(1))
 
@@ -75,7 +85,16 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     described = [F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")]
     points = rows.filter(F.isnotnull("point")).groupBy("point").agg(*described)
     points = materialize(points.withColumn("dimensions", F.size("embedding")))
-    found = materialize(_compare_leaves(points, _grow(points, forest), forest))
+    leaves = _split(points, _roots(points, forest), forest)
+    cores = materialize(_cores(points, leaves, forest))
+    for _ in range(forest.passes - 1):
+        if _leaf_sizes(leaves, cores).filter(F.col("size") > forest.lane_rows).isEmpty():
+            break
+        leaves = _split(points, _cells(leaves, cores, forest), forest)
+
+    in_cores = with_group_values(cores, ["core"], ["point"], members=F.sum("copies"), root=F.min("point"))
+    compared = _compare_leaves(points, _cells(leaves, cores, forest), forest)
+    found = materialize(compared.union(in_cores.select("point", F.col("members") - F.col("copies"), "root")))
 
     own_copies = points.select("point", (F.col("copies") - 1).alias("links"))
     links = found.select("point", "links").union(own_copies).groupBy("point").agg(F.sum("links").alias("n_links"))
@@ -93,27 +112,75 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     )
 
 
-def _grow(points: DataFrame, forest: Forest) -> DataFrame:
-    """For each ``point`` the ``cells`` that it ends in: the ``node`` and ``size`` of its leaves in all trees."""
+def _roots(points: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``point`` its first ``cells``: the root ``node`` of each tree, and the ``levels`` to descend from it."""
     family, size = ["label", "dimensions"], F.col("size")
     sized = with_group_values(points.select("point", *family), family, ["point"], size=F.count("*"))
     cells = F.transform(
         F.sequence(F.lit(1), forest.trees(size)),
-        lambda tree: F.struct(F.xxhash64(*family, tree).alias("node"), size, forest.levels(size).alias("levels")),
+        lambda tree: F.struct(F.xxhash64(*family, tree).alias("node"), forest.levels(size).alias("levels")),
     )
-    placed = sized.select("point", cells.alias("cells"))
-
-    crowded = size > forest.lane_rows
-    cell = F.struct("node", "size", F.when(crowded, forest.levels(size)).otherwise(0).alias("levels"))
-    descend, inputs = partial(_descend, forest), [F.col("embedding"), F.col("cells")]
-    for _ in range(forest.passes):
-        lower = annotate(points.join(placed, "point"), "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
-        leaves = materialize(lower.select("point", F.explode("nodes").alias("node")))
-        counted = with_group_values(leaves, ["node"], ["point"], size=F.count("*"))
-        placed = counted.groupBy("point").agg(F.collect_list(cell).alias("cells"))
-        if leaves.groupBy("node").agg(F.count("*").alias("size")).filter(crowded).isEmpty():
-            break
-    return placed
+    return sized.select("point", cells.alias("cells"))
+
+
+def _split(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+    """A stored row for each ``point`` and leaf ``node`` that it reaches from its cells."""
+    inputs, descend = [F.col("embedding"), F.col("cells")], partial(_descend, forest)
+    lower = annotate(points.join(placed, "point"), "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
+    return materialize(lower.select("point", F.explode("nodes").alias("node")))
+
+
+def _cores(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
+    """The points that lie close around the centre of some crowded leaves, each with its ``core`` and ``copies``.
+
+    A group crowds a leaf in every tree. The largest of those leaves is passed on from point to leaf to point, so that
+    the whole group comes to share one centre.
+    """
+    sized = with_group_values(leaves, ["node"], ["point"], size=F.count("*"))
+    crowded = materialize(sized.filter(F.col("size") > forest.lane_rows))
+    of_point = crowded.withColumn("largest", F.max(F.struct("size", "node")).over(Window.partitionBy("point")))
+    of_leaf = with_group_values(of_point, ["node"], ["point"], passed_on=F.max("largest"))
+    around = points.join(of_leaf.groupBy("point").agg(F.max("passed_on")["node"].alias("core")), "point")
+    around = materialize(around.select("point", "core", "copies", _unit(F.col("embedding")).alias("unit")))
+
+    sums = around.select("core", F.posexplode("unit")).groupBy("core", "pos").agg(F.sum("col").alias("total"))
+    centre = _unit(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"])
+    centred = join_salted(around, sums.groupBy("core").agg(centre.alias("centre")), "core", ["point"])
+    return centred.filter(_dot(F.col("unit"), F.col("centre")) >= forest.core_cosine).select("point", "core", "copies")
+
+
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _unit(vector: Column) -> Column:
+    def divided(values: Column, by: Callable[[Column], Column]) -> Column:
+        return let(values, lambda own: let(by(own), lambda size: F.transform(own, lambda x: F.try_divide(x, size))))
+
+    scaled = divided(vector.cast("array<double>"), lambda own: F.greatest(F.array_max(own), -F.array_min(own)))
+    return divided(scaled, lambda own: F.sqrt(_dot(own, own)))
+
+
+def _leaf_sizes(leaves: DataFrame, cores: DataFrame) -> DataFrame:
+    """For each leaf ``node`` its ``main_core``, the ``settled`` rows of that core, and the ``size`` of the rest."""
+    main = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
+    settled = F.coalesce(main["count"], F.lit(0))
+    return (
+        leaves.join(cores, "point", "left")
+        .groupBy("node", "core")
+        .count()
+        .groupBy("node")
+        .agg(main["core"].alias("main_core"), settled.alias("settled"), (F.sum("count") - settled).alias("size"))
+    )
+
+
+def _cells(leaves: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``point`` its ``core`` and its ``cells``: its leaves, their sizes and the levels they still need."""
+    levels = F.when(F.col("size") > forest.lane_rows, forest.levels(F.col("size"))).otherwise(0)
+    sizes = materialize(_leaf_sizes(leaves, cores).withColumn("levels", levels))
+    cells = F.collect_list(F.struct(*sizes.columns)).alias("cells")
+    placed = join_salted(leaves, sizes, "node", ["point"]).groupBy("point").agg(cells)
+    return placed.join(cores.drop("copies"), "point", "left")
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -145,8 +212,9 @@ def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Arra
 def _compare_leaves(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
     """Per tile and linked ``point``, the ``links`` that are counted there and a ``root`` that it is connected to."""
     leaves = F.col("cells.node").alias("leaves")
-    members = points.join(placed, "point").select(*points.columns, leaves, F.inline("cells"))
-    tiles = in_tiles(members.filter(F.col("size") > 1).drop("levels"), ["point"], forest.lane_rows)
+    members = points.join(placed, "point").select(*points.columns, "core", leaves, F.inline("cells"))
+    members = members.withColumn("is_settled", F.coalesce(F.col("core") == F.col("main_core"), F.lit(False)))
+    tiles = in_tiles(members.drop("levels", "main_core"), ["point"], forest.lane_rows)
 
     def of_tile(tile: pa.Table) -> pa.Table:
         return _compare_tile(forest.min_cosine, tile.combine_chunks().to_batches()[0])
@@ -161,6 +229,8 @@ def _compare_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.Table:
     norms = np.linalg.norm(matrix, axis=1)
     close = matrix @ matrix.T / np.outer(norms, norms) >= min_cosine
     np.fill_diagonal(close, False)
+    cores = tile["core"].fill_null(0).to_numpy()
+    close &= (cores[:, None] != cores) | (cores == 0)
     if tile["low_lane"][0] != tile["high_lane"][0]:
         close &= lanes[:, None] != lanes
 

@@ -13,13 +13,20 @@ def in_tiles(members: DataFrame, identity: Sequence[str], lane_rows: int) -> Dat
     """Deal the members of each bucket of ``size`` rows out to lanes, and copy them to the tiles of their ``lane``.
 
     A tile is a pair of lanes, so it has about twice ``lane_rows`` rows at most, and any two members of a bucket meet
-    in the tile of their two lanes. A bucket that fits one lane is one tile.
+    in the tile of their two lanes. A bucket that fits one lane is one tile. Beside those rows, a bucket may have
+    ``settled`` ones, marked ``is_settled``, that need to meet all the others but not each other.
     """
-    lanes = F.ceil(F.col("size") / lane_rows).cast("int")
-    dealt = members.withColumn("lane", F.pmod(F.xxhash64(*identity, "size"), lanes).cast("int"))
-    visiting = dealt.withColumn("other_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if "settled" not in members.columns:
+        members = members.withColumns({"settled": F.lit(0), "is_settled": F.lit(False)})
+    open_lanes, settled_lanes = (F.ceil(F.col(rows) / lane_rows).cast("int") for rows in ("size", "settled"))
+    draw, is_settled = F.xxhash64(*identity, "size"), F.col("is_settled")
+    lane = F.when(is_settled, open_lanes + F.pmod(draw, settled_lanes)).otherwise(F.pmod(draw, open_lanes))
+    visited = F.sequence(F.lit(0), F.when(is_settled, open_lanes).otherwise(open_lanes + settled_lanes) - 1)
+
+    dealt = members.filter(F.col("size") > 0).withColumn("lane", lane.cast("int"))
     tile = {"low_lane": F.least("lane", "other_lane"), "high_lane": F.greatest("lane", "other_lane")}
-    return visiting.withColumns(tile).drop("other_lane", "size")
+    tiled = dealt.withColumn("other_lane", F.explode(visited)).withColumns(tile)
+    return tiled.drop("other_lane", "size", "settled", "is_settled")
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
