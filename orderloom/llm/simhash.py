@@ -82,7 +82,7 @@ def _with_roots(documents: DataFrame, settings: SimHash) -> DataFrame:
     """Replace the text by its ``fingerprint`` and by ``root``, the lowest fingerprint of its component."""
     hashed = annotate(documents, "fingerprint long", partial(_fingerprints, settings.shingle_words))
     hashed = materialize(hashed.drop("text"))
-    roots = connected_components(_links(hashed.select("fingerprint").distinct(), settings))
+    roots = connected_components(_links(hashed.select("fingerprint"), settings))
     rooted = join_salted(hashed, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", ["doc_id"])
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
@@ -112,7 +112,10 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
 def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
     """Enough links between the different ``fingerprints`` to connect all that are close."""
     keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in settings.masks()))
-    entries = fingerprints.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
+    # Adaptive execution would size the tasks by the fingerprints, which are about to be multiplied.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    different = fingerprints.distinct().repartition(tasks, F.xxhash64("fingerprint"))
+    entries = different.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
     shared = with_group_values(entries, _BUCKET, ["fingerprint"], size=F.count("*")).filter(F.col("size") > 1)
     tiles = in_tiles(shared, ["fingerprint"], settings.lane_rows).drop("lane")
     together = tiles.repartition(*_BUCKET, *TILE).sortWithinPartitions(*_BUCKET, *TILE)
