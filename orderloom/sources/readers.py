@@ -37,8 +37,9 @@ def show_version(spark: SparkSession, database: str, root: str, version: int, pa
         for table in STORED_TABLES
     }
     for view, query in view_definitions(sources).items():
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{view} AS {query}")
-        spark.sql(f"ALTER VIEW {database}.{view} AS {query}")
+        # CREATE OR REPLACE would drop the view first, and a reader could find it missing.
+        verb = "ALTER" if spark.catalog.tableExists(f"{database}.{view}") else "CREATE"
+        spark.sql(f"{verb} VIEW {database}.{view} AS {query}")
     for table in paths:
         point(f"{database}.{table}", table)
 
