@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by quality, drop near copies and benchmark leaks, redact, tokenise.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns that they were given. An empty table passes through every stage.
+the columns that they were given, untouched even where an operator has a column of the same name.
+
+In every stage long texts are read whole, a null outside ``text`` changes no verdict, and an empty table stays empty.
+Repeated rows are judged alike, and only the second stage drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
