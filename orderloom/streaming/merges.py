@@ -58,7 +58,7 @@ def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> Streami
     def merge_and_sum(draft: Publication, records: DataFrame) -> None:
         before, after = _merge(draft, ORDER_POLICY, record_changes(records))
         if DAILY_SUMMARY in draft.tables:
-            days = materialize(before.unionByName(after).select(*reports.STORE_DAY).distinct())
+            days = materialize(reports.completed(before.unionByName(after)).select(*reports.STORE_DAY).distinct())
             replace_groups(draft, DAILY_SUMMARY, days, reports.daily_summary(stored_groups(draft, ORDERS, days)))
         elif keep_summary:
             draft.replace(DAILY_SUMMARY, reports.daily_summary(draft.read(ORDERS)), reports.STORE_DAY[:1])

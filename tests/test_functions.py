@@ -10,8 +10,9 @@ from orderloom.functions.dates import month_day_year
 from orderloom.operators import orders, runs
 from orderloom.plans import merges
 from orderloom.schemas import RECORDS, RUNS
+from orderloom.sources.warehouse import Warehouse
 from tests.brute_force.tables import exact_json, is_json
-from tests.support import at, frame, keyed, rows_of
+from tests.support import Data, at, frame, keyed, rows_of
 
 
 def assert_reads(spark, function, cases: dict):
@@ -96,6 +97,16 @@ def test_equal_values_give_one_payload(spark):
     assert all(payloads) and payloads[::2] == payloads[1::2]
 
 
+def test_unusual_documents_are_merged_and_a_huge_exponent_is_quarantined(spark, tmp_path):
+    documents = ["[" * 999 + "]" * 999, "1" * 1001, '{"' + "k" * 50_001 + '":1}']
+    records = [{"run_id": 1, "seq": seq, "order_id": str(seq), "raw_data": text} for seq, text in enumerate(documents)]
+    item = {"run_id": 1, "seq": 1, "item_pos": 1, "name_text": "Tea", "price_text": "1e2147483647"}
+    data, root = Data.write(tmp_path / "data", order_records=records, item_sightings=[item]), tmp_path / "warehouse"
+    assert keyed(merges.upsert_orders(spark, data, root), "raw_data").keys() == set(documents)
+    assert merges.upsert_order_items(spark, data, root).isEmpty()
+    assert keyed(Warehouse(spark, root).read("refused_items"), "seq", "reason") == {1: "out_of_range: unit_price"}
+
+
 def test_payloads_keep_their_values(spark, data):
     documents = {(row["run_id"], row["seq"]): row["raw_data"] for row in data.rows(RECORDS)}
     rows = rows_of(merges.attach_raw_payload(spark, data))
