@@ -34,7 +34,9 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     return join_on_groups(salted, _per_salt(groups), [*keys, _SALT], "inner").drop(_SALT)
 
 
-def join_salted(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str | Column], how: str = "left"
+) -> DataFrame:
     """An equi-join that shares the ``rows`` of a hot key among many tasks, whatever the session's settings.
 
     A row of ``lookup`` is copied once for each salt that asks for it, so never more often than it is matched.
@@ -52,7 +54,7 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: Sequence[str | Column]) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("short"))
 
 
