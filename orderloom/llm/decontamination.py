@@ -1,8 +1,7 @@
 """Finding benchmark passages in training text, with one FM-index per shard of the corpus."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +13,12 @@ from orderloom.llm.blocks import BLOCK_BYTES, annotate, whole_text
 from orderloom.llm.fm_index import FmIndex
 from orderloom.llm.ragged import as_lists, distinct_pairs, owners_of, ranges
 from orderloom.llm.words import NOT_ALPHANUMERIC, SPANS, Words, numbered
+from orderloom.operators.joins import join_salted
 from orderloom.scratch import materialize
 
 _FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, clean_text string, item_ids array<string>"
-_SO_FAR = "_found_so_far"
+_SO_FAR, _DIGEST = "_found_so_far", "_text_digest"
+_CARRIED = {"hit_spans": SPANS, "item_ids": "array<string>"}
 
 _END_OF_TEXT, _FIRST_WORD = 1, 2
 
@@ -35,32 +36,45 @@ def find_benchmark_passages(
     consecutive words of an item, or all words of a shorter one. Adds ``n_words``, ``n_hit``, ``hit_spans`` (merged
     word positions, end exclusive), ``clean_text`` (the text without those spans) and ``item_ids`` (sorted as text).
 
-    Each task indexes ``shard_bytes`` of its own documents at a time, so no text is shuffled. The benchmark goes to
-    the tasks in parts of about ``benchmark_bytes``, and each part takes one pass over the corpus.
+    Each task indexes ``shard_bytes`` of its own documents at a time, where they lie. The benchmark goes to the tasks
+    in parts of about ``benchmark_bytes``, and each part takes one pass over the corpus. Only the hits are stored
+    between passes; if there is more than one, they are joined to the documents for the last.
 
     Null and empty texts have no words, on either side. A text longer than a shard is indexed whole. Every row is
     judged alone, whatever its other columns hold; those with the added names are replaced. An id that several items
     share is listed once, and an item without an id hits words but is not listed. An empty benchmark hits nothing.
     """
-    nothing = {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    inputs = [whole_text(), F.col(_SO_FAR)["hit_spans"]]
-    all_items = F.array_sort(F.array_union("item_ids", F.col(_SO_FAR)["item_ids"]))
+    nothing = F.struct(*(F.array().cast(kind).alias(name) for name, kind in _CARRIED.items()))
 
-    found = documents.withColumns(nothing)
-    for number, items in enumerate(_parts(benchmark, benchmark_bytes)):
-        earlier = (materialize(found) if number else found).withColumn(_SO_FAR, F.struct(*nothing))
-        search = partial(_search_shard, _Phrases.of(items, window))
-        found = annotate(earlier, _FINDINGS, search, inputs, shard_bytes)
-        found = found.withColumn("item_ids", all_items).drop(_SO_FAR)
-    return found
+    def searched(rows: DataFrame, items: DataFrame) -> DataFrame:
+        search, so_far = partial(_search_shard, _Phrases.of(items.toArrow(), window)), F.coalesce(_SO_FAR, nothing)
+        found = annotate(rows, _FINDINGS, search, [whole_text(), so_far["hit_spans"]], shard_bytes)
+        return found.withColumn("item_ids", F.array_sort(F.array_union("item_ids", so_far["item_ids"]))).drop(_SO_FAR)
 
+    *earlier, last = _parts(benchmark, benchmark_bytes)
+    unsearched = documents.withColumn(_SO_FAR, nothing)
+    hits = [_stored_hits(searched(unsearched, items)) for items in earlier]
+    return searched(_with_hits(documents, hits) if hits else unsearched, last)
 
-def _parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
+
+def _stored_hits(found: DataFrame) -> DataFrame:
+    """The findings of each different text that has any, under its digest."""
+    hits = found.filter(F.col("n_hit") > 0).select(F.sha2(whole_text(), 256).alias(_DIGEST), *_CARRIED)
+    return materialize(hits.distinct())
+
+
+def _with_hits(documents: DataFrame, hits: list[DataFrame]) -> DataFrame:
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _CARRIED))
+    by_text = materialize(reduce(DataFrame.union, hits).groupBy(_DIGEST).agg(gathered.alias(_SO_FAR)))
+    digested = documents.drop(_SO_FAR).withColumn(_DIGEST, F.sha2(whole_text(), 256))
+    return join_salted(digested, by_text, _DIGEST, [F.struct(digested["*"]).cast("string")]).drop(_DIGEST)
+
+
+def _parts(benchmark: DataFrame, limit: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
     count = size // limit + 1
-    for part in range(count):
-        yield items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+    return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part) for part in range(count)]
 
 
 def _numbered_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:

@@ -8,9 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderloom.llm import queries, sql
+from orderloom.llm import decontamination, queries, sql
 from orderloom.llm.decontamination import find_benchmark_passages
 from orderloom.llm.fm_index import FmIndex, suffix_array
+from orderloom.scratch import materialize
 from tests.llm.support import ODD_DOCUMENTS, documents, executed_plan, merged_spans, prose, stated_by, table
 from tests.support import assert_same, rows_of
 
@@ -93,6 +94,16 @@ def test_agrees_with_a_plain_search_however_it_is_divided(spark, sizes):
     assert_same(found, [searched(*row) for row in rows], ignore=["text", "item_id", "a.b"])
 
 
+def test_a_benchmark_of_several_parts_stores_only_the_hits(cluster_like, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    rows = [*QUOTING, *((100 + copy, QUOTING[0][1]) for copy in range(50)), (None, None)]
+    items = table(cluster_like, "item_id long, text string", ITEMS)
+    found = find_benchmark_passages(documents(cluster_like, rows, "a.b"), items, benchmark_bytes=300)
+    assert_same(found, [searched(*row) for row in rows], ignore=["text", "clean_text", "a.b"])
+    assert len(stored) > 1 and all("text" not in hits.columns and hits.count() < len(QUOTING) for hits in stored)
+
+
 def test_either_table_may_be_empty(spark):
     items = table(spark, "item_id long, text string", ITEMS)
     assert find_benchmark_passages(documents(spark, []), items).collect() == []
