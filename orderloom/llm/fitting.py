@@ -23,19 +23,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int)
 
 @dataclass(frozen=True)
 class Incidence:
-    """A sparse matrix that is 1 at each of (``rows``, ``columns``)."""
+    """A sparse matrix that holds ``entries``, by default 1, at each of (``rows``, ``columns``)."""
 
     rows: np.ndarray
     columns: np.ndarray
     shape: tuple[int, int]
+    entries: np.ndarray | float = 1.0
 
     def transposed(self) -> "Incidence":
-        return Incidence(self.columns, self.rows, self.shape[::-1])
+        return Incidence(self.columns, self.rows, self.shape[::-1], self.entries)
 
     def __matmul__(self, values: np.ndarray) -> np.ndarray:
         if values.ndim == 2:
             return np.column_stack([self @ column for column in values.T])
-        return np.bincount(self.rows, values[self.columns], self.shape[0]).astype(float)
+        return np.bincount(self.rows, self.entries * values[self.columns], self.shape[0]).astype(float)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -29,11 +29,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different pairs of two columns of 31-bit numbers, in order."""
+def counted_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different pairs of two columns of 31-bit numbers, in order, and how often each occurs."""
     packed = np.sort(left.astype(np.int64) << 32 | right)
-    packed = packed[run_starts(packed)]
-    return packed >> 32, packed & 0xFFFFFFFF
+    starts = run_starts(packed)
+    different = packed[starts]
+    return different >> 32, different & 0xFFFFFFFF, np.diff(starts, append=len(packed))
+
+
+def distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return counted_pairs(left, right)[:2]
 
 
 def as_lists(values: pa.Array | np.ndarray, owners: np.ndarray, count: int) -> pa.LargeListArray:

@@ -1,12 +1,12 @@
 """Toxicity scores that see through disguised spelling.
 
-Texts are first restored by ``deobfuscation``. A logistic regression then looks at which words and word stems the
-restored text has. Its weights are sparse and never negative: it learns a lexicon, and no amount of polite text around
-an insult hides it.
+Texts are first restored by ``deobfuscation``. A logistic regression then looks at how often the restored text has
+each word and word stem. Its weights are sparse and never negative: it learns a lexicon, and no polite word makes up
+for an insult.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from orderloom.llm.blocks import annotate, blocks
 from orderloom.llm.character_model import CharacterModel, count_character_model
 from orderloom.llm.deobfuscation import restore
 from orderloom.llm.fitting import Incidence, labelled_sample, logistic_loss, minimize, sigmoid
-from orderloom.llm.ragged import as_lists, distinct_pairs
+from orderloom.llm.ragged import as_lists, counted_pairs
 from orderloom.llm.words import NOT_ALPHANUMERIC, Words, numbered
 from orderloom.scratch import materialize, scratch_scope
 
@@ -29,11 +29,15 @@ STEM_BYTES = range(4, 9)
 _UNTRAINED_LOG_ODDS = -3.0
 _LEAST_RISK_RATIO = 3
 _RESTORE_BYTES = 4 << 20
+_DESCRIPTION = "n_words long, cues array<int>, strengths array<double>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds are ``bias``, plus ``per_log_words`` times the log of the length, plus the weights of the cues."""
+    """The log-odds are ``bias``, plus ``per_log_words`` times the log of the length, plus the weights of the cues.
+
+    A cue that occurs ``n`` times has the *strength* ``log2(1 + n)``, by which its weight is multiplied.
+    """
 
     spelling: CharacterModel
     cues: np.ndarray
@@ -61,8 +65,8 @@ def train_toxicity_model(
     with scratch_scope():
         examples = materialize(restored.select("label", F.col("restored").alias("text")))
         cues = _likely_cues(examples, max_cues, max_entries)
-        described = annotate(examples, "n_words long, cues array<int>", partial(_describe, cues))
-        rows = described.drop("text").orderBy("label", "n_words", "cues").limit(max_documents).toArrow()
+        described = annotate(examples, _DESCRIPTION, partial(_describe, cues)).drop("text")
+        rows = described.orderBy(*described.columns).limit(max_documents).toArrow()
     weights, bias, per_log_words = _fit(rows, len(cues))
     used = weights > 1e-3
     return ToxicityModel(spelling, cues[used], weights[used], bias, per_log_words)
@@ -91,7 +95,7 @@ def _log_length(n_words: np.ndarray) -> np.ndarray:
 
 
 def _occurring(words: Words, cues: np.ndarray | None = None) -> tuple[Incidence, np.ndarray]:
-    """Which text has which of the ``cues``, by default of all that occur, and those cues.
+    """The strength in each text of each of the ``cues``, by default of all that occur, and those cues.
 
     A cue is the hash of a word, or its first bytes read as a number.
     """
@@ -99,29 +103,29 @@ def _occurring(words: Words, cues: np.ndarray | None = None) -> tuple[Incidence,
     spelt = vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     heads, lengths = spelt.astype("S8").view(np.uint64), pc.binary_length(vocabulary).to_numpy()
     whole = np.fromiter(map(xxhash.xxh3_64_intdigest, spelt), np.uint64, len(spelt))
-    stems = [np.where(lengths >= size, heads & np.uint64(256**size - 1), whole) for size in STEM_BYTES]
-    of_word = np.column_stack([whole, *stems]).view(np.int64)
+    of_word = np.column_stack([whole, *(heads & np.uint64(256**size - 1) for size in STEM_BYTES)]).view(np.int64)
+    long_enough = lengths[:, None] >= [0, *STEM_BYTES]
 
-    cues = np.unique(of_word) if cues is None else cues
+    cues = np.unique(of_word[long_enough]) if cues is None else cues
     columns = pc.index_in(of_word.ravel(), pa.array(cues)).fill_null(-1).to_numpy().reshape(of_word.shape)
-    telling = np.flatnonzero((columns >= 0).any(axis=1)[numbers])
-    owners, numbers = distinct_pairs(words.owners[telling], numbers[telling])
-    entry, place = np.nonzero(columns[numbers] >= 0)
-    pairs = distinct_pairs(owners[entry], columns[numbers[entry], place])
-    return Incidence(*pairs, (len(words.counts), len(cues))), cues
+    is_cue = long_enough & (columns >= 0)
+    telling = np.flatnonzero(is_cue.any(axis=1)[numbers])
+    owners, numbers = words.owners[telling], numbers[telling]
+    *pairs, times = counted_pairs(np.repeat(owners, is_cue.sum(axis=1)[numbers]), columns[numbers][is_cue[numbers]])
+    return Incidence(*pairs, (len(words.counts), len(cues)), np.log2(1 + times)), cues
 
 
-def _describe(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _describe(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
     words = Words.of(texts, NOT_ALPHANUMERIC)
     found = _occurring(words, cues)[0]
-    return words.counts, as_lists(found.columns, found.rows, len(texts))
+    return words.counts, *(as_lists(values, found.rows, len(texts)) for values in (found.columns, found.entries))
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
             found, cues = _occurring(Words.of(batch["text"][block], NOT_ALPHANUMERIC))
-            by_cue, toxic = found.transposed(), batch["label"][block].to_numpy()
+            by_cue, toxic = replace(found, entries=1.0).transposed(), batch["label"][block].to_numpy()
             yield pa.record_batch({"cue": cues, "toxic": by_cue @ toxic, "clean": by_cue @ (1 - toxic)})
 
 
@@ -138,8 +142,9 @@ def _likely_cues(examples: DataFrame, max_cues: int, max_entries: int) -> np.nda
 
 def _fit(rows: pa.Table, cues: int, sparsity: float = 0.3, spread: float = 0.05) -> tuple[np.ndarray, float, float]:
     """An elastic net. Each weight is fitted as a square, which keeps it positive and makes its L1 penalty smooth."""
-    lists = rows["cues"].combine_chunks()
-    found = Incidence(lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy(), (len(rows), cues))
+    owners = rows["cues"].combine_chunks().value_parent_indices().to_numpy()
+    columns, strengths = (rows[name].combine_chunks().flatten().to_numpy() for name in ("cues", "strengths"))
+    found = Incidence(owners, columns, (len(rows), cues), strengths)
     labels = rows["label"].to_numpy()
     dense = np.column_stack([np.ones(len(rows)), _log_length(rows["n_words"].to_numpy())])
 

@@ -70,6 +70,18 @@ def test_disguised_insults_score_like_plain_ones(spark, model):
     assert [middle for number, middle in enumerate(middles) if scores[number] < 0.5] == middles[-2:]
 
 
+def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
+    def text(seed: int, times: int) -> str:
+        return " trash ".join(prose(24 // (times + 1), 10 * seed + part) for part in range(times + 1))
+
+    rows = [(number, text(number, {0: 5, 1: 1}.get(number % 8, 0))) for number in range(480)]
+    labels = [(number, int(number % 8 == 0)) for number in range(480)]
+    model = train_toxicity_model(documents(spark, rows), table(spark, LABELS, labels))
+    unseen = documents(spark, [(times, text(1000, times)) for times in (0, 1, 5)])
+    scores = keyed(score_toxicity(unseen, model), "doc_id", "toxicity")
+    assert scores[0] < scores[1] < 0.5 < scores[5]
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_DOCUMENTS, (1, "a b 1 " * 30_000), (2, "\n  good")]
     found = rows_of(score_toxicity(documents(spark, rows, "toxicity", "a.b"), model))
