@@ -34,20 +34,24 @@ def _position(step: int) -> Column:
     return F.struct("run_id", F.lit(step).alias("step"), "seq")
 
 
-def _refusal() -> Column:
+def judged_records(records: DataFrame) -> DataFrame:
+    """Add the ``reason`` to refuse each record, null if there is none. Records that have it are not judged again."""
+    if "reason" in records.columns:
+        return records
     raw_data = F.col("raw_data")
     has_broken_json = raw_data.isNotNull() & ~is_json(raw_data)
-    return F.when(F.isnull("order_id"), "missing_order_id").when(has_broken_json, "invalid_json")
+    reason = F.when(F.isnull("order_id"), "missing_order_id").when(has_broken_json, "invalid_json")
+    return records.withColumn("reason", reason)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """The records that have an order number and whose ``raw_data``, if any, is JSON."""
-    return records.filter(_refusal().isNull())
+    return judged_records(records).filter(F.isnull("reason")).drop("reason")
 
 
 def refused_records(records: DataFrame) -> DataFrame:
     """The other records, once each, with the ``reason``."""
-    return records.withColumn("reason", _refusal()).filter(F.isnotnull("reason")).dropDuplicates(["run_id", "seq"])
+    return judged_records(records).filter(F.isnotnull("reason")).dropDuplicates(["run_id", "seq"])
 
 
 def record_changes(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from orderloom.operators.contacts import CONTACT_POLICY, contact_changes, first_
 from orderloom.operators.groups import add_missing, replace_groups
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
 from orderloom.operators.merge import Upsert
-from orderloom.operators.orders import ORDER_POLICY, key_changes, record_changes, refused_records
+from orderloom.operators.orders import ORDER_POLICY, judged_records, key_changes, record_changes, refused_records
 from orderloom.operators.pages import DEFAULT_ID_LABEL, FINDINGS, items_of
 from orderloom.operators.runs import RUN_LOG_SCHEMA, invalid_runs, run_counters, valid_windows
 from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES, empty_table
@@ -48,6 +48,7 @@ def read_good_pages(spark: SparkSession, data_dir: str, findings: Sequence[str])
 
 def write_orders(draft: Publication, records: DataFrame, visits: DataFrame | None = None, logs: str = "") -> None:
     """Merge ``records``, and the order keys of ``visits``, into the order table; quarantine refused records."""
+    records = materialize(judged_records(records))
     changes = record_changes(records)
     if visits is not None:
         changes = changes.union(key_changes(visits))

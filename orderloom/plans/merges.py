@@ -14,6 +14,7 @@ from orderloom.operators.merge import Upsert
 from orderloom.plans.ingest import write_contacts, write_lines, write_orders
 from orderloom.plans.sightings import read_visits
 from orderloom.schemas import CONTACTS, ITEM_SIGHTINGS, LINES, ORDERS, RECORDS
+from orderloom.scratch import materialize
 from orderloom.sources.tables import read_table, read_tables
 from orderloom.sources.warehouse import open_warehouse
 
@@ -42,7 +43,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, root: str | None = None
 def upsert_order_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Clean sighted items and merge them into the line table on order UUID, product and quantity."""
     with open_warehouse(spark, root, data_dir, LINES).publication() as draft:
-        write_lines(draft, clean_items(read_table(spark, data_dir, ITEM_SIGHTINGS)))
+        write_lines(draft, materialize(clean_items(read_table(spark, data_dir, ITEM_SIGHTINGS))))
     return draft.read(LINES)
 
 

@@ -14,7 +14,7 @@ from orderloom.operators.groups import add_missing, replace_groups, stored_group
 from orderloom.operators.items import ITEM_POSITION, clean_items
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
 from orderloom.operators.merge import MergePolicy, Upsert, deciding_changes, last_id
-from orderloom.operators.orders import ORDER_POLICY, record_changes, refused_records
+from orderloom.operators.orders import ORDER_POLICY, judged_records, record_changes, refused_records
 from orderloom.plans.ingest import REFUSED_ITEMS, REFUSED_RECORDS
 from orderloom.schemas import ITEM_SIGHTINGS, ORDERS, RECORDS
 from orderloom.scratch import materialize
@@ -70,7 +70,7 @@ def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> Streami
             lambda: add_missing(draft, REFUSED_RECORDS, refused_records(records), ["run_id", "seq"]),
         )
 
-    return deliveries.publish("orders", apply, *deliveries.read(RECORDS))
+    return deliveries.publish("orders", apply, judged_records(*deliveries.read(RECORDS)))
 
 
 def stream_items(deliveries: Deliveries) -> StreamingQuery:

@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from orderloom.functions import markup
-from orderloom.plans import collection, ingest
+from orderloom.functions.json_text import is_json
+from orderloom.operators import orders
+from orderloom.plans import collection, ingest, merges
 from orderloom.plans.sql import statement
 from orderloom.schemas import CAPTURES, CONTACTS, LINES, ORDERS, RECORDS, RUNS, STORED_TABLES
 from orderloom.sources.catalog import Catalog
@@ -49,6 +51,14 @@ def test_whole_job(spark, data, tmp_path):
     assert sorted(run["run_id"] for run in rows_of(warehouse.read("invalid_runs"))) == sorted(invalid)
 
 
+def test_one_check_of_the_records_serves_the_merge_and_the_quarantine(spark, data_folder, tmp_path, monkeypatch):
+    checks = []
+    monkeypatch.setattr(orders, "is_json", lambda text: checks.append(text) or is_json(text))
+    merges.upsert_orders(spark, data_folder("awkward1"), tmp_path)
+    assert len(checks) == 1
+    assert "invalid_json" in {row["reason"] for row in rows_of(Warehouse(spark, tmp_path).read("refused_records"))}
+
+
 @pytest.mark.parametrize(
     "table, job",
     [
