@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 ROWS_PER_LANE = 128
 SALTS = 1024
-
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def join_on_groups(rows: DataFrame, summaries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -31,7 +30,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[
     """
     salted = _salted(rows, spread_by)
     groups = salted.groupBy(*keys).agg(_salts(), *(value.alias(name) for name, value in values.items()))
-    return join_on_groups(salted, _per_salt(groups), [*keys, _SALT], "inner").drop(_SALT)
+    return join_on_groups(salted, _per_salt(groups), [*keys, SALT], "inner").drop(SALT)
 
 
 def join_salted(
@@ -46,7 +45,7 @@ def join_salted(
         return rows.join(lookup, key, how)
     salted = _salted(rows, spread_by)
     asked_for = salted.groupBy(key).agg(_salts()).join(lookup, key)
-    return salted.join(_per_salt(asked_for), [key, _SALT], how).drop(_SALT)
+    return salted.join(_per_salt(asked_for), [key, SALT], how).drop(SALT)
 
 
 def _will_be_broadcast(rows: DataFrame) -> bool:
@@ -55,15 +54,15 @@ def _will_be_broadcast(rows: DataFrame) -> bool:
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str | Column]) -> DataFrame:
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("short"))
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("short"))
 
 
 def _salts() -> Column:
-    return F.collect_set(_SALT).alias(_SALT)
+    return F.collect_set(SALT).alias(SALT)
 
 
 def _per_salt(groups: DataFrame) -> DataFrame:
-    return groups.withColumn(_SALT, F.explode(_SALT))
+    return groups.withColumn(SALT, F.explode(SALT))
 
 
 def join_in_lanes(left: DataFrame, right: DataFrame, key: str, size: str) -> DataFrame:

@@ -39,16 +39,17 @@ def _read_files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def spread(documents: DataFrame) -> DataFrame:
+def spread(documents: DataFrame, id_column: str | None = None) -> DataFrame:
     """Freshly read pages or CSV files, laid out for parsing.
 
     Such text packs so well that a few file splits hold work for many cores. Input with fewer splits than
-    there are cores is spread by its id; anything larger is parsed where it is read, without a shuffle.
+    there are cores is spread by its id, by default the first column; anything larger is parsed where it is read,
+    without a shuffle.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
     if documents.rdd.getNumPartitions() >= cores:
         return documents
-    return documents.repartition(cores, documents.columns[0])
+    return documents.repartition(cores, id_column or documents.columns[0])
 
 
 def read_documents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
