@@ -9,6 +9,7 @@ Repeated rows are judged alike, and only the second stage drops them.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from orderloom.llm import queries
 from orderloom.llm.decontamination import find_benchmark_passages
@@ -38,10 +39,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``[KIND]`` in place of personal data, and bring ``n_chars`` up to date. Other rows stay as they are."""
+    """Put ``[KIND]`` in place of personal data, and update a numeric ``n_chars``. Other rows stay as they are."""
     found = find_personal_data(_packed(docs), train_pii_model(made_up_examples(spark)))
     redacted = F.col("row").withField("text", F.col("redacted_text"))
-    if "n_chars" in docs.columns:
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, NumericType):
         redacted = redacted.withField("n_chars", F.length("redacted_text").cast(docs.schema["n_chars"].dataType))
     rows = found.select(F.when(F.size("pii_spans") > 0, redacted).otherwise(F.col("row")).alias("row"))
     return rows.select(F.inline(F.array("row")))
