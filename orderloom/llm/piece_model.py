@@ -19,7 +19,7 @@ class Kind(IntEnum):
 
 
 # Field numbers and values of the public sentencepiece_model.proto.
-_PIECE, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE, _TRAINER, _NORMALIZER, _DENORMALIZER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES = 2, 3, 4
@@ -28,7 +28,10 @@ _UNIGRAM, _BPE = 1, 2
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces in the order of their ids, spelt with plain spaces."""
+    """The pieces in the order of their ids, spelt with plain spaces.
+
+    ``normalizing_file`` is the content of a model file that has a normalisation table, such as NFKC, and else empty.
+    """
 
     pieces: list[str]
     scores: list[float]
@@ -37,18 +40,22 @@ class PieceModel:
     adds_leading_space: bool
     squeezes_spaces: bool
     unknown_surface: str
+    normalizing_file: bytes
 
     @classmethod
     def read(cls, path: str | Path) -> "PieceModel":
         """Read a unigram or BPE model. One with a feature that the encoder lacks is refused, not misread."""
-        fields = list(_fields(Path(path).read_bytes()))
+        content = Path(path).read_bytes()
+        fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == _PIECE]
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER))
+        trainer, normalizer, denormalizer = (
+            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+        )
         kinds = [entry.get(_KIND, Kind.NORMAL.value) for entry in entries]
         lacking = {
             "a word or character model": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
-            "a normalisation table": normalizer.get(_CHARACTER_MAP),
+            "a table for decoded text": denormalizer.get(_CHARACTER_MAP),
             "user-defined or unused pieces": {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds),
         }
         if refused := [feature for feature, needed in lacking.items() if needed]:
@@ -61,6 +68,7 @@ class PieceModel:
             adds_leading_space=bool(normalizer.get(_DUMMY_PREFIX, True)),
             squeezes_spaces=bool(normalizer.get(_SQUEEZE_SPACES, True)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
+            normalizing_file=content if normalizer.get(_CHARACTER_MAP) else b"",
         )
 
     def ids(self, kind: Kind) -> dict[str, int]:

@@ -1,4 +1,7 @@
-"""SentencePiece encoding and decoding of whole tables, without the SentencePiece library on the executors."""
+"""SentencePiece encoding and decoding of whole tables.
+
+The SentencePiece library serves only to apply a model's normalisation table, if it has one.
+"""
 
 from functools import partial
 
@@ -7,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from orderloom.llm.blocks import annotate
 from orderloom.llm.piece_lattice import NO_PIECE, PieceLattice
@@ -22,8 +26,8 @@ _DECODE_TOKENS = 1 << 20
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, the ids that SentencePiece gives ``text``, ``n_tokens``, and ``round_trip``.
 
-    ``round_trip`` says whether decoding the ids gives the text back. It does not if the model drops spaces or lacks
-    a character, or if the text holds U+2581, which SentencePiece reads as a space.
+    ``round_trip`` says whether decoding the ids gives the text back. It does not if the model drops spaces, or
+    normalises or lacks a character, or if the text holds U+2581, which SentencePiece reads as a space.
 
     A null or empty text has no tokens. Long texts and long words are encoded whole. Every row is encoded alone, so
     repeated rows agree. Columns with the added names are replaced, and an empty table stays so.
@@ -46,6 +50,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 class _Encoder:
     def __init__(self, model: PieceModel):
         self._lattice = PieceLattice(model)
+        self._normalizing_file = model.normalizing_file
         self._squeezes_spaces, self._leading = model.squeezes_spaces, " " * model.adds_leading_space
         self._byte_ids = np.array([number for _, number in sorted(model.ids(Kind.BYTE).items())], np.int32)
         self._inside_a_piece = np.zeros((256, 256), bool)
@@ -65,6 +70,9 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
+        if self._normalizing_file:
+            marked = SentencePieceProcessor(model_proto=self._normalizing_file).normalize(texts.to_pylist())
+            return pc.replace_substring(pa.array(marked, texts.type), SPACE_MARK, " ")
         if self._squeezes_spaces:
             texts = pc.replace_substring_regex(pc.utf8_trim(texts, " "), "  +", " ")
             texts = pc.utf8_rtrim(texts, " " + SPACE_MARK)

@@ -6,7 +6,7 @@ import struct
 from pathlib import Path
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from orderloom.llm import queries
 from orderloom.llm.piece_model import PieceModel
@@ -14,6 +14,8 @@ from orderloom.llm.tokenization import decode, encode
 from tests.llm.support import ODD_DOCUMENTS, documents, table
 from tests.support import keyed, rows_of
 
+SPACE_HANDLING = {"add_dummy_prefix": True, "escape_whitespaces": True, "remove_extra_whitespaces": True}
+
 
 @pytest.fixture(scope="module")
 def library():
@@ -24,11 +26,12 @@ def field(number: int, content: bytes) -> bytes:
     return bytes([number << 3 | 2, len(content)]) + content
 
 
-def unigram_model(path: Path, scores: dict[str, float], normalizer: bytes = b"") -> Path:
+def unigram_model(path: Path, scores: dict[str, float], rule: str = "identity", more: bytes = b"") -> Path:
     """A made-up unigram model without byte pieces, which squeezes spaces."""
     pieces = [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
     entries = b"".join(field(1, piece) for piece in [field(1, b"<unk>") + b"\x18\x02", *pieces])
-    path.write_bytes(entries + field(2, b"\x18\x01") + field(3, field(1, b"identity") + normalizer))
+    normalizer = SentencePieceNormalizer(rule_name=rule, **SPACE_HANDLING).serialized_model_proto()
+    path.write_bytes(entries + field(2, b"\x18\x01") + normalizer + more)
     return path
 
 
@@ -51,13 +54,17 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, library):
         assert (row["n_tokens"], row["round_trip"], row["a.b"]) == (len(row["token_ids"]), "▁" not in text, "extra")
 
 
-def test_unigram_ids_are_the_librarys(spark, tmp_path):
+@pytest.mark.parametrize("rule", ["identity", "nmt_nfkc_cf"])
+def test_unigram_ids_are_the_librarys(spark, tmp_path, rule):
     draw = random.Random(2)
     pieces = {draw.choice(["", "▁"]) + "".join(draw.choices("abc", k=size)) for size in [1, 2, 3, 4] * 12}
     pieces |= set("abc▁")
-    path = unigram_model(tmp_path / "unigram.model", {piece: -draw.randint(8, 64) / 8 for piece in sorted(pieces)})
+    scores = {piece: -draw.randint(8, 64) / 8 for piece in sorted(pieces)}
+    path = unigram_model(tmp_path / "unigram.model", scores, rule)
     library, model = SentencePieceProcessor(model_file=str(path)), PieceModel.read(path)
     texts = ["".join(draw.choices("aaabbbcc  ?é", k=draw.randint(0, 80))) for _ in range(500)] + ["ab" * 200]
+    texts += ["ａｂｃ", "ABC\tⓐ\xa0 b\n", "\x01", "a\x00b"]
+    assert (library.encode("ａｂｃ") == library.encode("abc")) == (rule != "identity")
     for row in rows_of(decode(encode(documents(spark, enumerate(texts)), model), model)):
         assert row["token_ids"] == library.encode(row["text"])
         assert row["decoded_text"] == library.decode(row["token_ids"])
@@ -72,8 +79,8 @@ def test_any_ids_can_be_decoded(spark, library):
 
 
 def test_a_model_that_would_be_misread_is_refused(tmp_path):
-    with pytest.raises(ValueError, match="normalisation table"):
-        PieceModel.read(unigram_model(tmp_path / "normalising.model", {"a": -1}, field(2, b"table")))
+    with pytest.raises(ValueError, match="a table for decoded text"):
+        PieceModel.read(unigram_model(tmp_path / "denormalising.model", {"a": -1}, more=field(5, field(2, b"table"))))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
