@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.blocks import BLOCK_BYTES, annotate, whole_text
+from orderloom.llm.expressions import set_aside
 from orderloom.llm.fm_index import FmIndex
 from orderloom.llm.ragged import as_lists, distinct_pairs, owners_of, ranges
 from orderloom.llm.words import NOT_ALPHANUMERIC, SPANS, Words, numbered
-from orderloom.operators.joins import join_salted
+from orderloom.operators.joins import SALT, join_salted
 from orderloom.scratch import materialize
 
 _FINDINGS = f"n_words long, n_hit long, hit_spans {SPANS}, clean_text string, item_ids array<string>"
@@ -52,9 +53,10 @@ def find_benchmark_passages(
         return found.withColumn("item_ids", F.array_sort(F.array_union("item_ids", so_far["item_ids"]))).drop(_SO_FAR)
 
     *earlier, last = _parts(benchmark, benchmark_bytes)
+    documents, own_names = set_aside(documents, _SO_FAR, _DIGEST, SALT)
     unsearched = documents.withColumn(_SO_FAR, nothing)
     hits = [_stored_hits(searched(unsearched, items)) for items in earlier]
-    return searched(_with_hits(documents, hits) if hits else unsearched, last)
+    return searched(_with_hits(documents, hits) if hits else unsearched, last).withColumnsRenamed(own_names)
 
 
 def _stored_hits(found: DataFrame) -> DataFrame:

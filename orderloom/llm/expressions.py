@@ -1,6 +1,7 @@
 """Column expressions for operators that keep each document's work inside its own row, in the JVM."""
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,12 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.drop(name).select("*", F.explode(F.array(value)).alias(name))
 
 
+def set_aside(rows: DataFrame, *working_names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``rows`` with other names for columns that an operator's own would overwrite, and the renaming that undoes it."""
+    aside = {name: f"_{uuid.uuid4().hex}" for name in rows.columns if name.lower() in working_names}
+    return rows.withColumnsRenamed(aside), {other: name for name, other in aside.items()}
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sums or maxima of an array, by doubling: an appending ``aggregate`` would take quadratic time."""
 

@@ -39,7 +39,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 def laid_out(documents: DataFrame) -> DataFrame:
     """Freshly read documents, with work for every core and in batches that suit long texts."""
     prefer_small_batches(documents.sparkSession)
-    return spread(documents)
+    return spread(documents, "doc_id")
 
 
 def read_piece_model(folder: str | None = None) -> PieceModel:

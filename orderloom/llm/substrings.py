@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.blocks import annotate, blocks, whole_text
+from orderloom.llm.expressions import set_aside
 from orderloom.llm.ragged import ranges, run_starts, scrambled
 from orderloom.llm.words import SPANS, Words, numbered
 
@@ -78,7 +79,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, bucket_byte
     anchors = _Grams(window - period + 1, 4, anchor_buckets, reports_repeats=True)
 
     row_key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")]
-    keyed = documents.drop(_SHARED, _UNIQUE).withColumns(dict(zip(_ROW_KEY, row_key)))
+    documents, own_names = set_aside(documents, *_ROW_KEY, _SHARED, _UNIQUE)
+    keyed = documents.withColumns(dict(zip(_ROW_KEY, row_key)))
 
     anchored = keyed.select(*_ROW_KEY, whole_text().alias("text"))
     shared = _reported(anchored.mapInArrow(partial(_anchor_parcels, anchors, period), _PARCELS), anchors, _SHARED)
@@ -91,7 +93,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, bucket_byte
 
     inputs = [whole_text(), F.col(_SHARED), F.col(_UNIQUE)]
     cut = annotate(marked.join(unique, _ROW_KEY, "left"), _REMOVALS, partial(_cut, window, period), inputs)
-    return cut.drop(*_ROW_KEY, _SHARED, _UNIQUE)
+    return cut.drop(*_ROW_KEY, _SHARED, _UNIQUE).withColumnsRenamed(own_names)
 
 
 def _anchor_parcels(anchors: _Grams, period: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,8 +99,9 @@ def test_a_benchmark_of_several_parts_stores_only_the_hits(cluster_like, monkeyp
     monkeypatch.setattr(decontamination, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
     rows = [*QUOTING, *((100 + copy, QUOTING[0][1]) for copy in range(50)), (None, None)]
     items = table(cluster_like, "item_id long, text string", ITEMS)
-    found = find_benchmark_passages(documents(cluster_like, rows, "a.b"), items, benchmark_bytes=300)
-    assert_same(found, [searched(*row) for row in rows], ignore=["text", "clean_text", "a.b"])
+    extras = dict.fromkeys(["a.b", "_found_so_far", "_text_digest", "_salt"], "extra")
+    found = find_benchmark_passages(documents(cluster_like, rows, *extras), items, benchmark_bytes=300)
+    assert_same(found, [searched(*row) | extras for row in rows], ignore=["text", "clean_text"])
     assert len(stored) > 1 and all("text" not in hits.columns and hits.count() < len(QUOTING) for hits in stored)
 
 

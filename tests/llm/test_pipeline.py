@@ -54,6 +54,13 @@ def test_odd_rows_and_empty_tables(spark, corpus, name, stage):
     assert rows_of(stage(spark, as_documents(spark, []), corpus)) == []
 
 
+def test_the_id_need_not_come_first_and_a_length_need_not_be_a_number(spark, corpus):
+    schema = "`a.b` string, n_chars array<int>, text string, doc_id long"
+    docs = table(spark, schema, [("extra", [1], "Write to jo@example.org", 7)]).coalesce(1)
+    [row] = corpus_pipeline.redact_personal_data(spark, docs, corpus).collect()
+    assert tuple(row) == ("extra", [1], "Write to [EMAIL]", 7)
+
+
 def test_the_whole_run_keeps_clean_documents_only(spark, corpus):
     found = keyed(corpus_pipeline.run(spark, corpus), "doc_id")
     quality = {row["doc_id"]: row["quality"] for row in corpus.rows("labels")}

@@ -52,10 +52,11 @@ def test_agrees_with_a_count_of_all_windows(cluster_like, window):
     texts += ["ha " * 36, "ho " * 35, f"{prose(40, 3)} then {prose(40, 3)}"]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
 
-    given = documents(cluster_like, rows, "n_words", "bucket", "others", "a.b")
+    given = documents(cluster_like, rows, "n_words", "bucket", "others", "a.b", "_Row_Id")
     found = remove_repeated_passages(given, window, bucket_bytes=60_000)
-    assert found.columns[:5] == ["doc_id", "text", "bucket", "others", "a.b"]
+    assert found.columns[:6] == ["doc_id", "text", "bucket", "others", "a.b", "_Row_Id"]
     found = rows_of(found)
+    assert {row.pop("_Row_Id") for row in found} == {"extra"}
     assert all(row["clean_text"] == (row["text"] or "") for row in found if not row["n_removed"])
     found = [row | {"clean_text": words_of(row["clean_text"])} for row in found]
     assert_same(found, counted(rows, window), ignore=["text", "bucket", "others", "a.b"])
