@@ -5,6 +5,9 @@ ways. A node's id seeds its direction, so every task grows the same trees and no
 
 No split can break up a large group of near copies. But vectors within half the linking angle of a common centre all
 link with each other, so such a *core* is counted without any comparison, and meets only the rest of its leaves.
+
+Every leaf needs a copy of its members, so leaves get short sketches. These rule out most pairs and never a true one.
+A vector itself travels only if it may have a link, and usually to just one of its leaves, where that is verified.
 """
 
 import math
@@ -22,6 +25,7 @@ from orderloom.llm.blocks import annotate
 from orderloom.llm.expressions import let
 from orderloom.llm.ragged import as_lists, scrambled
 from orderloom.llm.tiles import TILE, in_tiles, unite
+from orderloom.llm.vectors import SKETCH, as_matrix, cosines, may_link, sketched
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import join_salted, with_group_values
 from orderloom.scratch import materialize
@@ -29,6 +33,7 @@ from orderloom.scratch import materialize
 _DIRECTIONS = 512
 _BLOCK_COMPONENTS = 1 << 17
 _LEAVES_AT_A_TIME = 2048
+_CANDIDATES = "point long, core long, node long, lane int, low_lane int, high_lane int, company long"
 
 
 @dataclass(frozen=True)
@@ -80,28 +85,35 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.isnotnull("label") & finite & F.exists("embedding", lambda value: value != 0)
     digest = F.concat(*(F.xxhash64(F.lit(half), "label", "embedding").cast("string") for half in range(2)))
-    rows = embeddings.select("vec_id", "label", "embedding", F.when(usable, F.unhex(F.md5(digest))).alias("point"))
+    rows = embeddings.select("vec_id", "label", "embedding", F.when(usable, F.unhex(F.md5(digest))).alias("digest"))
 
     described = [F.first("label").alias("label"), F.first("embedding").alias("embedding"), F.count("*").alias("copies")]
-    points = rows.filter(F.isnotnull("point")).groupBy("point").agg(*described)
-    points = materialize(points.withColumn("dimensions", F.size("embedding")))
-    leaves = _split(points, _roots(points, forest), forest)
+    points = rows.filter(F.isnotnull("digest")).groupBy("digest").agg(*described)
+    points = annotate(points, SKETCH, sketched, [F.col("embedding")], _BLOCK_COMPONENTS)
+    # Points are stored before their numbers are used, so a retried task cannot renumber them.
+    numbering = {"point": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
+    points = materialize(points.withColumns(numbering))
+    leaves = _split(_at_roots(points, forest), forest)
     cores = materialize(_cores(points, leaves, forest))
     for _ in range(forest.passes - 1):
         if _leaf_sizes(leaves, cores).filter(F.col("size") > forest.lane_rows).isEmpty():
             break
-        leaves = _split(points, _cells(leaves, cores, forest), forest)
+        leaves = _split(points.join(_cells(leaves, cores, forest), "point"), forest)
 
     in_cores = with_group_values(cores, ["core"], ["point"], members=F.sum("copies"), root=F.min("point"))
-    compared = _compare_leaves(points, _cells(leaves, cores, forest), forest)
+    compared = _verify(points, _candidates(points, _cells(leaves, cores, forest), forest), forest)
     found = materialize(compared.union(in_cores.select("point", F.col("members") - F.col("copies"), "root")))
 
-    own_copies = points.select("point", (F.col("copies") - 1).alias("links"))
-    links = found.select("point", "links").union(own_copies).groupBy("point").agg(F.sum("links").alias("n_links"))
+    links = found.groupBy("point").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select("point", "root")).withColumnRenamed("node", "point")
-    by_point = links.join(roots, "point", "left").withColumn("root", F.coalesce("root", "point"))
+    by_digest = points.join(links.join(roots, "point", "left"), "point", "left").select(
+        "digest",
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("root", "point").alias("root"),
+    )
 
-    members = join_salted(rows.select("vec_id", "point"), by_point, "point", ["vec_id"])
+    linked = materialize(by_digest.filter(F.col("n_links") > 0))
+    members = join_salted(rows.select("vec_id", "digest"), linked, "digest", ["vec_id"])
     named = with_group_values(members, ["root"], ["vec_id"], first_id=F.min("vec_id"))
     component = F.when(F.isnull("root"), F.col("vec_id")).otherwise(F.col("first_id"))
     return named.select(
@@ -112,21 +124,22 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     )
 
 
-def _roots(points: DataFrame, forest: Forest) -> DataFrame:
-    """For each ``point`` its first ``cells``: the root ``node`` of each tree, and the ``levels`` to descend from it."""
+def _at_roots(points: DataFrame, forest: Forest) -> DataFrame:
+    """Add each point's first ``cells``: the root ``node`` of each tree, and the ``levels`` to descend from it."""
     family, size = ["label", "dimensions"], F.col("size")
-    sized = with_group_values(points.select("point", *family), family, ["point"], size=F.count("*"))
+    related = points.withColumn("family", F.xxhash64(*family))
+    sizes = materialize(related.groupBy("family").agg(F.count("*").alias("size")))
     cells = F.transform(
         F.sequence(F.lit(1), forest.trees(size)),
         lambda tree: F.struct(F.xxhash64(*family, tree).alias("node"), forest.levels(size).alias("levels")),
     )
-    return sized.select("point", cells.alias("cells"))
+    return join_salted(related, sizes, "family", ["point"]).withColumn("cells", cells)
 
 
-def _split(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
-    """A stored row for each ``point`` and leaf ``node`` that it reaches from its cells."""
+def _split(placed: DataFrame, forest: Forest) -> DataFrame:
+    """A stored row for each ``point`` and leaf ``node`` that it reaches from its ``cells``."""
     inputs, descend = [F.col("embedding"), F.col("cells")], partial(_descend, forest)
-    lower = annotate(points.join(placed, "point"), "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
+    lower = annotate(placed, "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
     return materialize(lower.select("point", F.explode("nodes").alias("node")))
 
 
@@ -183,17 +196,11 @@ def _cells(leaves: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
     return placed.join(cores.drop("copies"), "point", "left")
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Equally long vectors in double precision, each scaled by a power of two so that no square overflows."""
-    matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Array]:
     """Send each vector down from each of its cells, by as many levels as the cell asks for."""
     dimensions, projections = vectors.value_lengths().to_numpy(), np.empty((len(vectors), _DIRECTIONS), np.float32)
     for length in np.unique(dimensions):
-        matrix = _matrix(vectors.filter(dimensions == length))
+        matrix = as_matrix(vectors.filter(dimensions == length))
         directions = np.random.default_rng([forest.seed, length]).standard_normal((length, _DIRECTIONS))
         projections[dimensions == length] = matrix @ directions / np.linalg.norm(matrix, axis=1, keepdims=True)
 
@@ -209,31 +216,56 @@ def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Arra
     return [as_lists(nodes[order], owners[order], len(vectors))]
 
 
-def _compare_leaves(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
-    """Per tile and linked ``point``, the ``links`` that are counted there and a ``root`` that it is connected to."""
-    leaves = F.col("cells.node").alias("leaves")
-    members = points.join(placed, "point").select(*points.columns, "core", leaves, F.inline("cells"))
+def _candidates(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+    """A stored row for each ``point`` and tile in which it may have a link to verify, with all its such ``leaves``.
+
+    Near copies keep the same company in most trees. Only the lowest of those leaves needs to see their vectors.
+    """
+    members = points.join(placed, "point").select("point", "dimensions", "sketch", "blur", "core", F.inline("cells"))
     members = members.withColumn("is_settled", F.coalesce(F.col("core") == F.col("main_core"), F.lit(False)))
     tiles = in_tiles(members.drop("levels", "main_core"), ["point"], forest.lane_rows)
+    screened = _per_tile(tiles, ["dimensions"], partial(_screen_tile, forest.min_cosine), _CANDIDATES)
+
+    lowest = F.min("node").over(Window.partitionBy("point", "company"))
+    first = screened.repartition("point").withColumn("lowest", lowest).filter(F.col("node") == F.col("lowest"))
+    leaves = F.collect_set("node").over(Window.partitionBy("point"))
+    return materialize(first.withColumn("leaves", leaves).drop("company", "lowest"))
 
+
+def _verify(points: DataFrame, candidates: DataFrame, forest: Forest) -> DataFrame:
+    """Per tile and linked ``point``, the ``links`` that are counted there and a ``root`` that it is connected to."""
+    tiles = points.select("point", "label", "dimensions", "embedding", "copies").join(candidates, "point")
+    verify = partial(_verify_tile, forest.min_cosine)
+    return _per_tile(tiles, ["label", "dimensions"], verify, "point long, links long, root long")
+
+
+def _per_tile(tiles: DataFrame, alike: list[str], work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
     def of_tile(tile: pa.Table) -> pa.Table:
-        return _compare_tile(forest.min_cosine, tile.combine_chunks().to_batches()[0])
+        return work(tile.combine_chunks().to_batches()[0].sort_by("point"))
 
-    grouped = tiles.groupBy("label", "dimensions", "node", *TILE)
-    return grouped.applyInArrow(of_tile, "point binary, links long, root binary")
+    return tiles.groupBy(*alike, "node", *TILE).applyInArrow(of_tile, schema)
 
 
-def _compare_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.Table:
-    tile = tile.sort_by("point")
-    matrix, lanes = _matrix(tile["embedding"]), tile["lane"].to_numpy()
-    norms = np.linalg.norm(matrix, axis=1)
-    close = matrix @ matrix.T / np.outer(norms, norms) >= min_cosine
-    np.fill_diagonal(close, False)
-    cores = tile["core"].fill_null(0).to_numpy()
-    close &= (cores[:, None] != cores) | (cores == 0)
-    if tile["low_lane"][0] != tile["high_lane"][0]:
-        close &= lanes[:, None] != lanes
+def _due(tile: pa.RecordBatch) -> np.ndarray:
+    """Which pairs of rows this tile has to compare: those between its lanes that are not of one core."""
+    lanes, cores = tile["lane"].to_numpy(), tile["core"].fill_null(0).to_numpy()
+    due = (cores[:, None] != cores) | (cores == 0)
+    np.fill_diagonal(due, False)
+    return due if tile["low_lane"][0] == tile["high_lane"][0] else due & (lanes[:, None] != lanes)
+
+
+def _screen_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.Table:
+    """The rows that may have a link, each with its ``company``: a hash of all the points that such links lead to."""
+    close, roots = may_link(tile["sketch"], tile["blur"], min_cosine) & _due(tile), np.arange(len(tile))
+    unite(roots, *np.nonzero(close))
+    companies = np.zeros(len(tile), np.uint64)
+    np.add.at(companies, roots, scrambled(tile["point"].to_numpy() + 1))
+    places = {name: tile[name] for name in ("point", "core", "node", "lane", *TILE)}
+    return pa.table({**places, "company": companies[roots].view(np.int64)}).filter(close.any(axis=1))
+
 
+def _verify_tile(min_cosine: float, tile: pa.RecordBatch) -> pa.Table:
+    close = (cosines(as_matrix(tile["embedding"])) >= min_cosine) & _due(tile)
     linked = np.flatnonzero(close.any(axis=1))
     met_earlier = _share_a_leaf(tile["leaves"].take(linked), below=tile["node"][0].as_py())
     close, tile, roots = close[np.ix_(linked, linked)], tile.take(linked), np.arange(len(linked))
