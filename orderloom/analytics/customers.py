@@ -7,7 +7,7 @@ one customer as a whole. What is left of them then is a row per day or month.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.analytics.reports import completed, money_sum
+from orderloom.analytics.reports import completed, money_sum, newest_contacts
 from orderloom.analytics.sales import STORE_MONTH, commonest
 from orderloom.functions.dates import month_of
 from orderloom.functions.text import is_present, null_if_empty, trimmed
@@ -28,7 +28,7 @@ def contact_coverage(orders: DataFrame, contacts: DataFrame) -> DataFrame:
     )
     has_email, has_phone, has_id = is_present("email"), is_present("phone"), is_present("customer_id")
     return (
-        buyers.join(contacts, "customer_id", "left")
+        buyers.join(newest_contacts(contacts), "customer_id", "left")
         .groupBy(*STORE_MONTH)
         .agg(
             F.sum("orders").alias("total_orders"),
@@ -65,8 +65,7 @@ def customer_lifetime_value(orders: DataFrame, contacts: DataFrame) -> DataFrame
         .groupBy("customer_id")
         .agg(commonest("store_name", "count").alias("usual_store"))
     )
-    reach = contacts.select("customer_id", "email", "phone")
-    return spending.join(usual_stores, "customer_id").join(reach, "customer_id", "left")
+    return spending.join(usual_stores, "customer_id").join(newest_contacts(contacts), "customer_id", "left")
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

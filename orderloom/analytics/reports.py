@@ -62,9 +62,15 @@ def completed(orders: DataFrame) -> DataFrame:
     return orders.filter(IS_COMPLETE)
 
 
+def newest_contacts(contacts: DataFrame) -> DataFrame:
+    """Each customer's email and phone. Of several rows, that with the highest id gives both, even if they are null."""
+    newest = F.max_by(F.struct("email", "phone"), "id").alias("newest")
+    return contacts.groupBy("customer_id").agg(newest).select("customer_id", "newest.*")
+
+
 def orders_enriched(orders: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Every order with its customer's email and phone."""
-    reach = contacts.select("customer_id", "email", "phone")
+    """Every order, once, with the email and phone of its customer's newest contact row."""
+    reach = newest_contacts(contacts)
     return join_salted(orders, reach, "customer_id", ["id"]).select(*orders.columns, "email", "phone")
 
 
@@ -108,10 +114,15 @@ def view_definitions(names: Mapping[str, str] | None = None) -> dict[str, str]:
 
     orders, contacts, lines = (names[table] if names else table for table in (ORDERS, CONTACTS, LINES))
     order_columns = ", ".join(f"o.{name}" for name in SCHEMAS[ORDERS].names)
+    reach = (
+        f"SELECT k.customer_id, email, phone FROM {contacts} k "
+        f"JOIN (SELECT customer_id, MAX(id) AS id FROM {contacts} GROUP BY customer_id) newest "
+        "ON newest.customer_id = k.customer_id AND newest.id = k.id"
+    )
     return {
         "orders_enriched": (
             f"SELECT {order_columns}, email, phone "
-            f"FROM {orders} o LEFT JOIN {contacts} c ON c.customer_id = o.customer_id"
+            f"FROM {orders} o LEFT JOIN ({reach}) c ON c.customer_id = o.customer_id"
         ),
         "daily_summary": grouped(STORE_DAY, REVENUE_MEASURES, f"{orders} WHERE {IS_COMPLETE}"),
         "product_sales": grouped(PRODUCT, PRODUCT_MEASURES, f"{lines} LEFT JOIN {orders} USING (order_id)"),

@@ -18,4 +18,4 @@ SELECT spending.*, median_gap_days, usual_store, email, phone
 FROM spending
 JOIN (SELECT customer_id, median(gap) AS median_gap_days FROM gaps GROUP BY customer_id) USING (customer_id)
 LEFT JOIN stores USING (customer_id)
-LEFT JOIN customer_contacts USING (customer_id)
+LEFT JOIN ${newest_contacts} USING (customer_id)

@@ -1,3 +1,3 @@
 SELECT o.*, c.email, c.phone
 FROM order_facts o
-LEFT JOIN customer_contacts c USING (customer_id)
+LEFT JOIN ${newest_contacts} c USING (customer_id)
