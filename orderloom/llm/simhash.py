@@ -22,7 +22,7 @@ from orderloom.scratch import materialize
 
 SEED = 42
 
-_BUCKET = ["mask_number", "bits"]
+_TILE_KEY = ["bucket", *TILE]
 _SHINGLES_AT_A_TIME = 1 << 18
 
 
@@ -110,15 +110,21 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> list[np.ndarray]:
 
 
 def _links(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
-    """Enough links between the different ``fingerprints`` to connect all that are close."""
-    keys = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in settings.masks()))
+    """Enough links between the different ``fingerprints`` to connect all that are close.
+
+    A bucket is named by a hash of its blocks. Should two buckets share a name, that only adds pairs to verify.
+    """
+    keys = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in settings.masks()))
     # Adaptive execution would size the tasks by the fingerprints, which are about to be multiplied.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     different = fingerprints.distinct().repartition(tasks, F.xxhash64("fingerprint"))
-    entries = different.select("fingerprint", F.posexplode(keys).alias(*_BUCKET))
-    shared = with_group_values(entries, _BUCKET, ["fingerprint"], size=F.count("*")).filter(F.col("size") > 1)
-    tiles = in_tiles(shared, ["fingerprint"], settings.lane_rows).drop("lane")
-    together = tiles.repartition(*_BUCKET, *TILE).sortWithinPartitions(*_BUCKET, *TILE)
+    entries = different.select("fingerprint", F.explode(keys).alias("bucket"))
+    # Only a bucket that needs several lanes has to know its size, so the entries are seldom shuffled to learn it.
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.filter(F.col("size") > settings.lane_rows))
+    sized = join_salted(entries, crowded, "bucket", ["fingerprint"]).fillna(settings.lane_rows, ["size"])
+    tiles = in_tiles(sized, ["fingerprint"], settings.lane_rows).drop("lane")
+    together = tiles.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY)
     return together.mapInArrow(partial(_verify_tiles, settings.max_distance), "fingerprint long, root long")
 
 
@@ -127,7 +133,7 @@ def _verify_tiles(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Itera
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        starts = run_starts(*(rows[name].to_numpy() for name in (*_BUCKET, *TILE)))
+        starts = run_starts(*(rows[name].to_numpy() for name in _TILE_KEY))
         yield _spanning_links(rows["fingerprint"].to_numpy(), np.diff(starts, append=len(rows)), max_distance)
         unfinished = [rows[starts[-1] :]]
 
