@@ -93,15 +93,17 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     # Points are stored before their numbers are used, so a retried task cannot renumber them.
     numbering = {"point": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
     points = materialize(points.withColumns(numbering))
-    leaves = _split(_at_roots(points, forest), forest)
+    leaves = materialize(_split(_at_roots(points, forest), forest))
     cores = materialize(_cores(points, leaves, forest))
+    sizes = _leaf_sizes(leaves, cores)
     for _ in range(forest.passes - 1):
-        if _leaf_sizes(leaves, cores).filter(F.col("size") > forest.lane_rows).isEmpty():
+        if (crowded := sizes.filter(F.col("size") > forest.lane_rows)).isEmpty():
             break
-        leaves = _split(points.join(_cells(leaves, cores, forest), "point"), forest)
+        leaves = _split_further(points, leaves, crowded, forest)
+        sizes = _leaf_sizes(leaves, cores)
 
     in_cores = with_group_values(cores, ["core"], ["point"], members=F.sum("copies"), root=F.min("point"))
-    compared = _verify(points, _candidates(points, _cells(leaves, cores, forest), forest), forest)
+    compared = _verify(points, _candidates(points, leaves, sizes, cores, forest), forest)
     found = materialize(compared.union(in_cores.select("point", F.col("members") - F.col("copies"), "root")))
 
     links = found.groupBy("point").agg(F.sum("links").alias("links"))
@@ -137,10 +139,20 @@ def _at_roots(points: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _split(placed: DataFrame, forest: Forest) -> DataFrame:
-    """A stored row for each ``point`` and leaf ``node`` that it reaches from its ``cells``."""
+    """A row for each ``point`` and leaf ``node`` that it reaches from its ``cells``."""
     inputs, descend = [F.col("embedding"), F.col("cells")], partial(_descend, forest)
     lower = annotate(placed, "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
-    return materialize(lower.select("point", F.explode("nodes").alias("node")))
+    return lower.select("point", F.explode("nodes").alias("node"))
+
+
+def _split_further(points: DataFrame, leaves: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """The stored ``leaves`` after splitting the ``crowded`` ones. Only the vectors in those are projected again."""
+    depths = materialize(crowded.select("node", forest.levels(F.col("size")).alias("levels")))
+    placed = join_salted(leaves, depths, "node", ["point"])
+    cells = F.collect_list(F.struct("node", "levels")).alias("cells")
+    moving = materialize(placed.filter(F.isnotnull("levels")).groupBy("point").agg(cells))
+    staying = placed.filter(F.isnull("levels")).select("point", "node")
+    return materialize(staying.union(_split(points.join(moving, "point"), forest)))
 
 
 def _cores(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
@@ -149,11 +161,12 @@ def _cores(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
     A group crowds a leaf in every tree. The largest of those leaves is passed on from point to leaf to point, so that
     the whole group comes to share one centre.
     """
-    sized = with_group_values(leaves, ["node"], ["point"], size=F.count("*"))
-    crowded = materialize(sized.filter(F.col("size") > forest.lane_rows))
+    sizes = leaves.groupBy("node").agg(F.count("*").alias("size")).filter(F.col("size") > forest.lane_rows)
+    crowded = join_salted(leaves, materialize(sizes), "node", ["point"], "inner")
     of_point = crowded.withColumn("largest", F.max(F.struct("size", "node")).over(Window.partitionBy("point")))
     of_leaf = with_group_values(of_point, ["node"], ["point"], passed_on=F.max("largest"))
-    around = points.join(of_leaf.groupBy("point").agg(F.max("passed_on")["node"].alias("core")), "point")
+    chosen = materialize(of_leaf.groupBy("point").agg(F.max("passed_on")["node"].alias("core")))
+    around = points.join(chosen, "point")
     around = materialize(around.select("point", "core", "copies", _unit(F.col("embedding")).alias("unit")))
 
     sums = around.select("core", F.posexplode("unit")).groupBy("core", "pos").agg(F.sum("col").alias("total"))
@@ -175,10 +188,10 @@ def _unit(vector: Column) -> Column:
 
 
 def _leaf_sizes(leaves: DataFrame, cores: DataFrame) -> DataFrame:
-    """For each leaf ``node`` its ``main_core``, the ``settled`` rows of that core, and the ``size`` of the rest."""
+    """Stored, for each leaf ``node``: its ``main_core``, that core's ``settled`` rows, and the ``size`` of the rest."""
     main = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
     settled = F.coalesce(main["count"], F.lit(0))
-    return (
+    return materialize(
         leaves.join(cores, "point", "left")
         .groupBy("node", "core")
         .count()
@@ -187,15 +200,6 @@ def _leaf_sizes(leaves: DataFrame, cores: DataFrame) -> DataFrame:
     )
 
 
-def _cells(leaves: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
-    """For each ``point`` its ``core`` and its ``cells``: its leaves, their sizes and the levels they still need."""
-    levels = F.when(F.col("size") > forest.lane_rows, forest.levels(F.col("size"))).otherwise(0)
-    sizes = materialize(_leaf_sizes(leaves, cores).withColumn("levels", levels))
-    cells = F.collect_list(F.struct(*sizes.columns)).alias("cells")
-    placed = join_salted(leaves, sizes, "node", ["point"]).groupBy("point").agg(cells)
-    return placed.join(cores.drop("copies"), "point", "left")
-
-
 def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Array]:
     """Send each vector down from each of its cells, by as many levels as the cell asks for."""
     dimensions, projections = vectors.value_lengths().to_numpy(), np.empty((len(vectors), _DIRECTIONS), np.float32)
@@ -216,12 +220,13 @@ def _descend(forest: Forest, vectors: pa.Array, cells: pa.Array) -> list[pa.Arra
     return [as_lists(nodes[order], owners[order], len(vectors))]
 
 
-def _candidates(points: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
+def _candidates(points: DataFrame, leaves: DataFrame, sizes: DataFrame, cores: DataFrame, forest: Forest) -> DataFrame:
     """A stored row for each ``point`` and tile in which it may have a link to verify, with all its such ``leaves``.
 
     Near copies keep the same company in most trees. Only the lowest of those leaves needs to see their vectors.
     """
-    members = points.join(placed, "point").select("point", "dimensions", "sketch", "blur", "core", F.inline("cells"))
+    sketches = points.join(cores, "point", "left").select("point", "dimensions", "sketch", "blur", "core")
+    members = join_salted(leaves, sizes, "node", ["point"]).join(sketches, "point")
     members = members.withColumn("is_settled", F.coalesce(F.col("core") == F.col("main_core"), F.lit(False)))
     tiles = in_tiles(members.drop("levels", "main_core"), ["point"], forest.lane_rows)
     screened = _per_tile(tiles, ["dimensions"], partial(_screen_tile, forest.min_cosine), _CANDIDATES)
