@@ -42,8 +42,10 @@ class Forest:
 
     Nodes are split until they should hold ``leaf_rows``. Deeper trees part more pairs, so a label gets as many trees
     as it takes to find a pair at the very threshold with the chance ``recall``, and at least ``min_trees``. ``spill``
-    is the reach of the overlap on each side, in standard deviations of a projection. Leaves that turn out crowded
-    are split further, in up to ``passes`` in all; what is still larger than ``lane_rows`` is compared in tiles.
+    is the reach of the overlap on each side, in standard deviations of a projection.
+
+    A leaf larger than ``lane_rows`` is compared whole, in tiles. Where it saves work, such a leaf first becomes the
+    root of a forest of its own, in up to ``passes`` in all. ``recall`` holds for all passes together.
     """
 
     min_cosine: float = 0.93
@@ -67,7 +69,9 @@ class Forest:
         normal, gap = NormalDist(), math.sqrt(max(2 - 2 * self.min_cosine, 1e-12))
         overlap = 2 * self.spill / gap
         parted = 2 * gap * normal.pdf(0) * (normal.pdf(overlap) - overlap * normal.cdf(-overlap))
-        missed_by_one = 1 - F.pow(F.lit(1 - max(parted, 1e-9)), self.levels(size))
+        # A tree finds a pair only if the forests that later passes grow from its leaves keep it together too.
+        kept_later = self.recall ** max(self.passes - 1, 0)
+        missed_by_one = 1 - kept_later * F.pow(F.lit(1 - max(parted, 1e-9)), self.levels(size))
         return F.greatest(F.ceil(math.log(1 - self.recall) / F.log(missed_by_one)), F.lit(self.min_trees))
 
 
@@ -95,11 +99,13 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
     points = materialize(points.withColumns(numbering))
     leaves = materialize(_split(_at_roots(points, forest), forest))
     cores = materialize(_cores(points, leaves, forest))
-    sizes = _leaf_sizes(leaves, cores)
+    sizes = untried = _leaf_sizes(leaves, cores)
+    # Tiles copy a row once for each lane, and a forest at least once for each tree.
+    more_lanes_than_trees = F.col("size") > forest.lane_rows * forest.trees(F.col("size"))
     for _ in range(forest.passes - 1):
-        if (crowded := sizes.filter(F.col("size") > forest.lane_rows)).isEmpty():
+        if (crowded := untried.filter(more_lanes_than_trees)).isEmpty():
             break
-        leaves = _split_further(points, leaves, crowded, forest)
+        leaves, untried = _split_further(points, leaves, cores, crowded, forest)
         sizes = _leaf_sizes(leaves, cores)
 
     in_cores = with_group_values(cores, ["core"], ["point"], members=F.sum("copies"), root=F.min("point"))
@@ -128,31 +134,58 @@ def embedding_components(embeddings: DataFrame, forest: Forest = Forest()) -> Da
 
 def _at_roots(points: DataFrame, forest: Forest) -> DataFrame:
     """Add each point's first ``cells``: the root ``node`` of each tree, and the ``levels`` to descend from it."""
-    family, size = ["label", "dimensions"], F.col("size")
+    family = ["label", "dimensions"]
     related = points.withColumn("family", F.xxhash64(*family))
     sizes = materialize(related.groupBy("family").agg(F.count("*").alias("size")))
-    cells = F.transform(
+    return join_salted(related, sizes, "family", ["point"]).withColumn("cells", _roots(family, forest))
+
+
+def _roots(group: list[str], forest: Forest) -> Column:
+    """The cells of as many independent trees as a ``group`` of ``size`` rows needs."""
+    size = F.col("size")
+    return F.transform(
         F.sequence(F.lit(1), forest.trees(size)),
-        lambda tree: F.struct(F.xxhash64(*family, tree).alias("node"), forest.levels(size).alias("levels")),
+        lambda tree: F.struct(F.xxhash64(*group, tree).alias("node"), forest.levels(size).alias("levels")),
     )
-    return join_salted(related, sizes, "family", ["point"]).withColumn("cells", cells)
 
 
-def _split(placed: DataFrame, forest: Forest) -> DataFrame:
-    """A row for each ``point`` and leaf ``node`` that it reaches from its ``cells``."""
+def _split(placed: DataFrame, forest: Forest, *carried: str) -> DataFrame:
+    """A row for each ``point`` and leaf ``node`` that it reaches from its ``cells``, with the ``carried`` columns."""
     inputs, descend = [F.col("embedding"), F.col("cells")], partial(_descend, forest)
     lower = annotate(placed, "nodes array<long>", descend, inputs, _BLOCK_COMPONENTS)
-    return lower.select("point", F.explode("nodes").alias("node"))
+    return lower.select("point", F.explode("nodes").alias("node"), *carried)
 
 
-def _split_further(points: DataFrame, leaves: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
-    """The stored ``leaves`` after splitting the ``crowded`` ones. Only the vectors in those are projected again."""
-    depths = materialize(crowded.select("node", forest.levels(F.col("size")).alias("levels")))
-    placed = join_salted(leaves, depths, "node", ["point"])
-    cells = F.collect_list(F.struct("node", "levels")).alias("cells")
-    moving = materialize(placed.filter(F.isnotnull("levels")).groupBy("point").agg(cells))
-    staying = placed.filter(F.isnull("levels")).select("point", "node")
-    return materialize(staying.union(_split(points.join(moving, "point"), forest)))
+def _split_further(
+    points: DataFrame, leaves: DataFrame, cores: DataFrame, crowded: DataFrame, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``leaves`` after growing a forest from each ``crowded`` one, and the sizes of the new leaves.
+
+    A forest replaces its leaf only if it sends fewer rows to tiles. In a group where most pairs link, each of its
+    trees would repeat nearly all comparisons, so such a leaf stays whole.
+    """
+    parents = materialize(crowded.select("node", "size", _tile_rows(forest).alias("rows_if_whole")))
+    members = join_salted(leaves, parents.select("node", "size"), "node", ["point"], "inner")
+    places = F.collect_list(F.struct(F.col("node").alias("parent"), "size")).alias("places")
+    moving = points.join(materialize(members.groupBy("point").agg(places)), "point")
+    placed = moving.select("point", "embedding", F.inline("places")).withColumn("cells", _roots(["parent"], forest))
+    grown = materialize(_split(placed, forest, "parent"))
+    sizes = _leaf_sizes(grown, cores, "parent")
+
+    costs = sizes.groupBy(F.col("parent").alias("node")).agg(F.sum(_tile_rows(forest)).alias("rows_if_split"))
+    cheaper = costs.join(parents, "node").filter(F.col("rows_if_split") < F.col("rows_if_whole"))
+    replaced = materialize(cheaper.select(F.col("node").alias("parent"), F.lit(True).alias("replaced")))
+    marked = join_salted(leaves, replaced.withColumnRenamed("parent", "node"), "node", ["point"])
+    staying = marked.filter(F.isnull("replaced")).select("point", "node")
+    added = join_salted(grown, replaced, "parent", ["point"], "inner").select("point", "node")
+    return materialize(staying.union(added)), join_salted(sizes, replaced, "parent", ["node"], "inner")
+
+
+def _tile_rows(forest: Forest) -> Column:
+    """How many rows the tiles of a leaf hold together."""
+    size, settled = F.col("size"), F.col("settled")
+    open_lanes, settled_lanes = (F.ceil(rows / forest.lane_rows) for rows in (size, settled))
+    return size * (open_lanes + settled_lanes) + settled * open_lanes
 
 
 def _cores(points: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
@@ -187,15 +220,15 @@ def _unit(vector: Column) -> Column:
     return divided(scaled, lambda own: F.sqrt(_dot(own, own)))
 
 
-def _leaf_sizes(leaves: DataFrame, cores: DataFrame) -> DataFrame:
+def _leaf_sizes(leaves: DataFrame, cores: DataFrame, *carried: str) -> DataFrame:
     """Stored, for each leaf ``node``: its ``main_core``, that core's ``settled`` rows, and the ``size`` of the rest."""
     main = F.max(F.when(F.isnotnull("core"), F.struct("count", "core")))
     settled = F.coalesce(main["count"], F.lit(0))
     return materialize(
         leaves.join(cores, "point", "left")
-        .groupBy("node", "core")
+        .groupBy("node", "core", *carried)
         .count()
-        .groupBy("node")
+        .groupBy("node", *carried)
         .agg(main["core"].alias("main_core"), settled.alias("settled"), (F.sum("count") - settled).alias("size"))
     )
 
