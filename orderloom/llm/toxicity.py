@@ -5,7 +5,7 @@ each word and word stem. Its weights are sparse and never negative: it learns a
 for an insult.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -50,24 +50,26 @@ def train_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_documents: int = 30_000,
-    max_cues: int = 50_000,
     max_entries: int = 1_000_000,
 ) -> ToxicityModel:
     """Count the spelling of all ``documents``, and learn cues from ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
-    The sample is at most ``max_documents`` labelled documents. Spark ranks their words and stems by how clearly they
-    lean towards toxic texts. The regression gets the first ``max_cues`` of them, or as many as occur ``max_entries``
-    times together. Without a toxic example, the model calls nothing toxic.
+    The sample is the documents of at most ``max_documents`` labelled ids. The regression gets every word and stem
+    that leans towards toxic texts there. A matrix of up to ``max_entries`` is collected; a larger one stays with Spark,
+    which sums the same gradient. Without a toxic example, the model calls nothing toxic.
     """
     spelling = count_character_model(documents)
     sample = labelled_sample(documents, labels, max_documents)
     restored = annotate(sample, "restored string", lambda texts: [restore(spelling, texts)], (), _RESTORE_BYTES)
     with scratch_scope():
         examples = materialize(restored.select("label", F.col("restored").alias("text")))
-        cues = _likely_cues(examples, max_cues, max_entries)
-        described = annotate(examples, _DESCRIPTION, partial(_describe, cues)).drop("text")
-        rows = described.orderBy(*described.columns).limit(max_documents).toArrow()
-    weights, bias, per_log_words = _fit(rows, len(cues))
+        cues = _likely_cues(examples)
+        described = materialize(annotate(examples, _DESCRIPTION, partial(_describe, cues)).drop("text"))
+        if (described.agg(F.sum(F.size("cues") + 1)).first()[0] or 0) <= max_entries:
+            misfit = _misfit(described.coalesce(1).sortWithinPartitions(*described.columns).toArrow(), len(cues))
+        else:
+            misfit = partial(_summed_misfit, described, len(cues))
+        weights, bias, per_log_words = _fit(misfit, len(cues))
     used = weights > 1e-3
     return ToxicityModel(spelling, cues[used], weights[used], bias, per_log_words)
 
@@ -129,32 +131,57 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": cues, "toxic": by_cue @ toxic, "clean": by_cue @ (1 - toxic)})
 
 
-def _likely_cues(examples: DataFrame, max_cues: int, max_entries: int) -> np.ndarray:
+def _likely_cues(examples: DataFrame) -> np.ndarray:
     sizes = dict(examples.groupBy("label").count().collect())
     tallies = examples.mapInArrow(_tally, "cue long, toxic double, clean double")
     totals = tallies.groupBy("cue").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     risk_ratio = F.col("toxic") / (F.col("clean") + 1) * (sizes.get(0, 0) + 1) / (sizes.get(1, 0) + 1)
     leaning = totals.filter((F.col("toxic") > 1) & (risk_ratio >= _LEAST_RISK_RATIO))
-    ranked = leaning.orderBy((F.col("toxic") * F.log(risk_ratio)).desc(), "cue").limit(max_cues).toArrow()
-    entries = np.cumsum(ranked["toxic"].to_numpy() + ranked["clean"].to_numpy())
-    return ranked["cue"].to_numpy()[entries <= max_entries]
+    return np.sort(leaning.select("cue").toArrow()["cue"].to_numpy())
 
 
-def _fit(rows: pa.Table, cues: int, sparsity: float = 0.3, spread: float = 0.05) -> tuple[np.ndarray, float, float]:
-    """An elastic net. Each weight is fitted as a square, which keeps it positive and makes its L1 penalty smooth."""
+def _misfit(rows: pa.Table, cues: int) -> Callable[[np.ndarray], np.ndarray]:
+    """From the weights of the cues, the bias and the length, to the gradient over ``rows`` followed by their loss."""
     owners = rows["cues"].combine_chunks().value_parent_indices().to_numpy()
     columns, strengths = (rows[name].combine_chunks().flatten().to_numpy() for name in ("cues", "strengths"))
     found = Incidence(owners, columns, (len(rows), cues), strengths)
     labels = rows["label"].to_numpy()
     dense = np.column_stack([np.ones(len(rows)), _log_length(rows["n_words"].to_numpy())])
 
+    def at(coefficients: np.ndarray) -> np.ndarray:
+        log_odds = _UNTRAINED_LOG_ODDS + found @ coefficients[:cues] + dense @ coefficients[cues:]
+        loss, errors = logistic_loss(log_odds, labels)
+        return np.concatenate([found.transposed() @ errors, errors @ dense, [loss]])
+
+    return at
+
+
+def _summed_misfit(described: DataFrame, cues: int, coefficients: np.ndarray) -> np.ndarray:
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(coefficients) + 1)
+        for batch in batches:
+            sums += _misfit(pa.Table.from_batches([batch]), cues)(coefficients)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    # The line search needs the same loss for the same point, so the parts are added in a fixed order.
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda so_far, part: so_far + part)
+    parts = described.mapInArrow(of_task, "place long, part double")
+    totals = parts.groupBy("place").agg(total.alias("total")).toArrow()
+    return np.bincount(totals["place"].to_numpy(), totals["total"].to_numpy(), len(coefficients) + 1)
+
+
+def _fit(
+    misfit: Callable[[np.ndarray], np.ndarray], cues: int, sparsity: float = 0.3, spread: float = 0.05
+) -> tuple[np.ndarray, float, float]:
+    """An elastic net. Each weight is fitted as a square, which keeps it positive and makes its L1 penalty smooth."""
+
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         roots, others = parameters[:cues], parameters[cues:]
         weights = roots**2
-        loss, errors = logistic_loss(_UNTRAINED_LOG_ODDS + found @ weights + dense @ others, labels)
+        by_cue, by_other, [loss] = np.split(misfit(np.concatenate([weights, others])), [cues, -1])
         penalty = sparsity * weights.sum() + spread * weights @ weights / 2 + others @ others / 2
-        by_weight = found.transposed() @ errors + sparsity + spread * weights
-        return loss + penalty, np.concatenate([2 * roots * by_weight, errors @ dense + others])
+        by_weight = by_cue + sparsity + spread * weights
+        return loss + penalty, np.concatenate([2 * roots * by_weight, by_other + others])
 
     fitted = minimize(loss_and_gradient, np.concatenate([np.full(cues, 0.1), [0, 0]]))
     return fitted[:cues] ** 2, _UNTRAINED_LOG_ODDS + fitted[cues], fitted[cues + 1]

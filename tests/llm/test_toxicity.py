@@ -82,6 +82,16 @@ def test_a_word_that_is_harmless_once_counts_when_it_is_repeated(spark):
     assert scores[0] < scores[1] < 0.5 < scores[5]
 
 
+def test_a_rare_insult_keeps_its_weight_when_the_matrix_is_too_large_to_collect(spark):
+    texts = ["you idiot"] * 40 + ["you oaf"] * 6 + ["you friend"] * 150
+    given = documents(spark, list(enumerate(texts)))
+    labels = table(spark, LABELS, [(number, int(number < 46)) for number in range(len(texts))])
+    summed, collected = train_toxicity_model(given, labels, max_entries=100), train_toxicity_model(given, labels)
+    scores = keyed(score_toxicity(given, summed), "doc_id", "toxicity")
+    assert scores[46] < 0.5 < scores[45]
+    assert scores == pytest.approx(keyed(score_toxicity(given, collected), "doc_id", "toxicity"), abs=1e-4)
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_DOCUMENTS, (1, "a b 1 " * 30_000), (2, "\n  good")]
     found = rows_of(score_toxicity(documents(spark, rows, "toxicity", "a.b"), model))
