@@ -4,7 +4,10 @@ Every written character may stand for itself, for a letter that it resembles, or
 lattice, and Viterbi finds the path that the channel and the character model together find likeliest.
 """
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ SPACERS = " .-_*~/"
 # What the channel charges, in nats, for each way of disguising a word.
 SUBSTITUTION_COST = 1.0
 DIGIT_AS_DIGIT_COST = 4.0
+SIGN_AMONG_SIGNS_COST = 4.0
 SPACER_BETWEEN_LETTERS_COST = 0.3
 SPACER_INSIDE_WORD_COST = 4.0
 DOUBLED_COST = 5.0
@@ -45,9 +49,14 @@ STRETCHED_COST = 0.3
 # A character has four arcs: it is kept, read as one of two letters, or dropped.
 _KEPT = 0
 _NOTHING = -1
-_LONGEST_PATH = 96
+_LEG_CHARACTERS = 96
+_LEGS_AT_A_TIME = 2048
 _LATTICE_CHARACTERS = 1 << 16
 
+# Amounts, dates, sums and phone numbers: groups of digits with punctuation, and at most one dollar sign beside each.
+_PUNCTUATION = r"[^\pL\d$@!]"
+_NUMBER = rf"^(?:{_PUNCTUATION}*(?:\${_PUNCTUATION}*)?\d+)+{_PUNCTUATION}*\$?(?:{_PUNCTUATION}|!)*$"
+
 
 def restore(model: CharacterModel, texts: pa.Array) -> pa.Array:
     """The likeliest plain reading of each text, in lower case. Each different token is decoded once."""
@@ -80,24 +89,20 @@ def _tokens(texts: pa.Array) -> Words:
 def _restore_tokens(model: CharacterModel, tokens: pa.Array) -> pa.Array:
     codes, offsets = code_points(tokens)
     sizes = np.diff(offsets)
-    has_letter = np.repeat(np.logical_or.reduceat(np.strings.isalpha(codes.view("U1")), offsets[:-1]), sizes)
-    # A token far longer than any word is decoded as several paths, which bounds the number of steps.
-    ends_path = ranges(1, sizes) % _LONGEST_PATH == 0
+    is_number = np.repeat(pc.match_substring_regex(tokens, _NUMBER).to_numpy(zero_copy_only=False), sizes)
+    ends_path = np.zeros(len(codes), bool)
     ends_path[offsets[1:] - 1] = True
 
-    restored, path_ends = codes.copy(), np.flatnonzero(ends_path) + 1
-    cuts = np.unique([0, *path_ends[run_starts(path_ends // (2 * _LATTICE_CHARACTERS))[1:]], len(codes)])
-    for part in map(slice, cuts, cuts[1:]):
-        restored[part] = _decode(model, codes[part], ends_path[part], has_letter[part])
+    restored = _decode(model, codes, ends_path, is_number)
     kept_before = offsets_of(restored != _NOTHING)[offsets]
     return from_code_points(restored[restored != _NOTHING], kept_before[:-1], kept_before[1:])
 
 
-def _decode(model: CharacterModel, codes: np.ndarray, ends_path: np.ndarray, has_letter: np.ndarray) -> np.ndarray:
+def _decode(model: CharacterModel, codes: np.ndarray, ends_path: np.ndarray, is_number: np.ndarray) -> np.ndarray:
     """What each character stands for. Paths without a choice, and numbers, are left as they are."""
     symbols, costs = lattice(codes, ends_path)
     path = offsets_of(ends_path)[:-1]
-    has_choice = has_letter & np.isfinite(costs[:, _KEPT + 1 :]).any(axis=1)
+    has_choice = ~is_number & np.isfinite(costs[:, _KEPT + 1 :]).any(axis=1)
     doubtful = np.flatnonzero(np.bincount(path, has_choice)[path])
     arcs = cheapest_arcs(model, symbols[doubtful], costs[doubtful], ends_path[doubtful])
     restored = codes.copy()
@@ -129,7 +134,16 @@ def lattice(codes: np.ndarray, ends_path: np.ndarray) -> tuple[np.ndarray, np.nd
         [STRETCHED_COST, DOUBLED_COST, SPACER_BETWEEN_LETTERS_COST, SPACER_INSIDE_WORD_COST],
         np.inf,
     )
-    keeping = DIGIT_AS_DIGIT_COST * ((codes >= ord("0")) & (codes <= ord("9")))
+
+    # The model charges nothing for signs between words, so a word spelt in signs alone would always stay as it is.
+    path, signs = offsets_of(ends_path)[:-1], codes * (resembled[:, 0] > 0)
+    next_sign = np.where(shifted(spacer, 1), shifted(signs, 2), shifted(signs, 1))
+    mixed = (signs > 0) & (next_sign > 0) & (signs != next_sign)
+    in_signs = ((np.bincount(path, mixed) > 0) & (np.bincount(path, is_letter) == 0))[path]
+    keeping = np.select(
+        [(codes >= ord("0")) & (codes <= ord("9")), in_signs & (signs > 0) & (codes != ord("!"))],
+        [DIGIT_AS_DIGIT_COST, SIGN_AMONG_SIGNS_COST],
+    )
     symbols = np.column_stack([np.where(is_letter, codes, BOUNDARY), resembled, np.full_like(codes, _NOTHING)])
     return symbols, np.column_stack([keeping, np.where(resembled > 0, SUBSTITUTION_COST, np.inf), dropping])
 
@@ -137,28 +151,101 @@ def lattice(codes: np.ndarray, ends_path: np.ndarray) -> tuple[np.ndarray, np.nd
 def cheapest_arcs(model: CharacterModel, symbols: np.ndarray, costs: np.ndarray, ends_path: np.ndarray) -> np.ndarray:
     """Viterbi over all paths of a lattice at once: the arc that each character takes.
 
-    A step extends every hypothesis by every arc, and keeps the cheapest for each path and state of the model.
+    A long path is walked as legs side by side, each between the states that the cheapest whole path has at its ends.
+    """
+    ends_leg = ends_path | (ranges(1, np.diff(np.flatnonzero(ends_path), prepend=-1)) % _LEG_CHARACTERS == 0)
+    walk = partial(_walk, model, symbols, costs, ends_path, ends_leg)
+    state_before = _states_at_cuts(walk, symbols, costs, ends_path, ends_leg)
+
+    arcs, firsts = np.zeros(len(symbols), np.int64), np.flatnonzero(np.roll(ends_leg, 1))
+    for legs in np.split(firsts, run_starts(firsts // (_LEGS_AT_A_TIME * _LEG_CHARACTERS))[1:]):
+        chosen = np.zeros(0, np.int64)
+        for at, arc, back, states, _ in reversed(list(walk(legs, state_before[legs], np.zeros(len(legs))))):
+            chosen = np.concatenate([chosen, np.flatnonzero(ends_leg[at] & (states == state_before[at + 1]))])
+            arcs[at[chosen]], chosen = arc[chosen], back[chosen]
+    return arcs
+
+
+def _walk(
+    model: CharacterModel,
+    symbols: np.ndarray,
+    costs: np.ndarray,
+    ends_path: np.ndarray,
+    ends_leg: np.ndarray,
+    at: np.ndarray,
+    states: np.ndarray,
+    totals: np.ndarray,
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per step to the ends of the legs, each hypothesis's character, arc, predecessor, state and total cost.
+
+    A step extends every hypothesis by every arc, and keeps the cheapest for each leg and state of the model.
     """
-    at, is_arc = np.flatnonzero(np.roll(ends_path, 1)), np.isfinite(costs)
-    states, totals, pointers, steps = np.full(len(at), AT_BOUNDARY), np.zeros(len(at)), np.arange(len(at)), []
+    pointers = np.arange(len(at))
     while len(at):
-        source, arc = np.nonzero(is_arc.take(at, axis=0))
+        source, arc = np.nonzero(np.isfinite(costs.take(at, axis=0)))
         at, states = at[source], states[source]
         symbol = symbols[at, arc]
         silent = (symbol == _NOTHING) | (symbol == BOUNDARY) & (states == AT_BOUNDARY)
         totals = totals[source] + costs[at, arc] + np.where(silent, 0, model.cost(states, symbol))
         states = np.where(ends_path[at], AT_BOUNDARY, np.where(silent, states, advance(states, symbol)))
 
-        best = _cheapest_per_key(at << 40 | (scrambled(states) >> 24).view(np.int64), totals)
-        steps.append((at[best], arc[best], pointers[source[best]]))
-        pointers = np.flatnonzero(~ends_path[at[best]])
-        at, states, totals = at[best[pointers]] + 1, states[best[pointers]], totals[best[pointers]]
+        legs = np.cumsum(np.diff(at, prepend=0) != 0)
+        best = _cheapest_per_key(legs << 40 | (scrambled(states) >> 24).view(np.int64), totals)
+        at, states, totals = at[best], states[best], totals[best]
+        yield at, arc[best], pointers[source[best]], states, totals
+        pointers = np.flatnonzero(~ends_leg[at])
+        at, states, totals = at[pointers] + 1, states[pointers], totals[pointers]
 
-    arcs, chosen = np.zeros(len(symbols), np.int64), np.zeros(0, np.int64)
-    for at, arc, back in reversed(steps):
-        chosen = np.concatenate([chosen, np.flatnonzero(ends_path[at])])
-        arcs[at[chosen]], chosen = arc[chosen], back[chosen]
-    return arcs
+
+def _states_at_cuts(
+    walk: Callable, symbols: np.ndarray, costs: np.ndarray, ends_path: np.ndarray, ends_leg: np.ndarray
+) -> np.ndarray:
+    """At the first character of each leg, the state in which the cheapest whole path arrives there.
+
+    A leg hands all its hypotheses to the next, which is walked again whenever they change. A leg seldom remembers how
+    it began, so a few sweeps settle nearly all. To keep the work from growing with the square of the length, a leg
+    waits for the one before it, except in sweeps whose number is a power of two. Equal legs are walked once.
+    """
+    firsts, ends = np.flatnonzero(np.roll(ends_leg, 1)), np.flatnonzero(ends_leg) + 1
+    is_cut = ~(ends_path[firsts - 1] & ends_path[ends - 1])
+    end_of = dict(zip(firsts[is_cut].tolist(), ends[is_cut].tolist()))
+    content = {leg: symbols[leg:end].tobytes() + costs[leg:end].tobytes() for leg, end in end_of.items()}
+    entering, leaving, due, sweeps = dict.fromkeys(end_of, ((AT_BOUNDARY, 0.0),)), {}, set(end_of), 0
+
+    def case(leg: int) -> tuple:
+        return content[leg], ends_path[end_of[leg] - 1], entering[leg]
+
+    while due:
+        ready = sorted(due if sweeps.bit_count() <= 1 else due - {leg + _LEG_CHARACTERS for leg in due})
+        due, sweeps = due.difference(ready), sweeps + 1
+        new = sorted({case(leg): leg for leg in ready if case(leg) not in leaving}.values())
+        for start in range(0, len(new), _LEGS_AT_A_TIME):
+            legs = new[start : start + _LEGS_AT_A_TIME]
+            by_end = _ways_out(walk, ends_leg, [(leg, *way) for leg in legs for way in entering[leg]])
+            leaving |= {case(leg): by_end[end_of[leg]] for leg in legs}
+        for end, ways in [(end_of[leg], leaving[case(leg)]) for leg in ready]:
+            least = min(ways.values())[0]
+            handed_on = tuple((state, round(total - least, 9)) for state, (total, _) in ways.items())
+            if not ends_path[end - 1] and handed_on != entering[end]:
+                entering[end] = handed_on
+                due.add(end)
+
+    state_before = np.full(len(ends_path) + 1, AT_BOUNDARY)
+    for leg, end in reversed(end_of.items()):
+        _, state_before[leg] = leaving[case(leg)][int(state_before[end])]
+    return state_before
+
+
+def _ways_out(walk: Callable, ends_leg: np.ndarray, ways_in: list[tuple[int, int, float]]) -> dict[int, dict]:
+    """For the end of each leg and each state there, the least total cost and the state in which that way began."""
+    at, origins, totals = map(np.array, zip(*ways_in))
+    by_end = defaultdict(dict)
+    for reached, _, back, states, so_far in walk(at, origins, totals):
+        origins, done = origins[back], ends_leg[reached]
+        finished = (values[done].tolist() for values in (reached + 1, states, so_far, origins))
+        for end, state, total, origin in zip(*finished):
+            by_end[end][state] = total, origin
+    return by_end
 
 
 def _cheapest_per_key(keys: np.ndarray, totals: np.ndarray) -> np.ndarray:
