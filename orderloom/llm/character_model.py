@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.blocks import blocks, whole_text
-from orderloom.llm.ragged import owners_of
+from orderloom.llm.ragged import offsets_of, owners_of
 from orderloom.llm.words import Words, code_points, numbered
 
 HISTORY = 3
@@ -33,54 +34,77 @@ def advance(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """How often each context, and each symbol after it, was seen. The counts are hashed into a table of fixed size."""
+    """How often each context, and each symbol after it, was seen: a count for each of the ascending 64-bit ``keys``.
 
+    The last key is the highest possible one, so that every search ends.
+    """
+
+    keys: np.ndarray
     counts: np.ndarray
 
     def cost(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The negative log-probability of each symbol. Every order is smoothed towards the next shorter one."""
         chance = _UNSEEN_CHARACTER
-        for context, gram in _slots(states, symbols, len(self.counts)):
-            seen = self.counts.take(context)
-            chance = (np.minimum(self.counts.take(gram), seen) + _SMOOTHING * chance) / (seen + _SMOOTHING)
+        for context, gram in _keys(states, symbols):
+            chance = (self.seen(gram) + _SMOOTHING * chance) / (self.seen(context) + _SMOOTHING)
         return -np.log(chance)
 
+    def seen(self, keys: np.ndarray) -> np.ndarray:
+        at = self._slot_starts.take(self._slots(keys))
+        early = np.flatnonzero(self.keys.take(at) < keys)
+        while len(early):
+            at[early] += 1
+            early = early[self.keys.take(at[early]) < keys[early]]
+        return self.counts.take(at) * (self.keys.take(at) == keys)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        """The leading bits of each key: enough of them that few of the model's keys share a slot."""
+        return (keys >> 63 - len(self.keys).bit_length()).view(np.int64)
 
-def count_character_model(documents: DataFrame, slots: int = 1 << 20) -> CharacterModel:
+    @cached_property
+    def _slot_starts(self) -> np.ndarray:
+        return offsets_of(np.bincount(self._slots(self.keys)))
+
+
+def count_character_model(documents: DataFrame) -> CharacterModel:
     """Count every plainly spelt word of ``documents.text``: one of letters only, none of them three times running.
 
-    Each task sums into its own table of ``slots`` counts, and only the grand total is collected.
+    Only the total of each different gram is collected, so the model grows with those and not with the corpus.
     """
     texts = documents.select(whole_text().alias("text"))
-    partial_counts = texts.mapInArrow(partial(_count, slots), "slot long, seen double")
-    totals = partial_counts.groupBy("slot").agg(F.sum("seen").alias("seen")).toArrow()
-    return CharacterModel(np.bincount(totals["slot"].to_numpy(), totals["seen"].to_numpy(), slots).astype(float))
+    partial_counts = texts.mapInArrow(_count, "state long, symbol int, seen double")
+    totals = partial_counts.groupBy("state", "symbol").agg(F.sum("seen").alias("seen")).toArrow()
+    states, symbols, seen = (column.to_numpy() for column in totals.columns)
+
+    keys, counts = [~np.zeros(1, np.uint64)], [np.zeros(1)]
+    for of_kind in chain.from_iterable(_keys(states, symbols)):
+        different, numbers = np.unique(of_kind, return_inverse=True)
+        keys.append(different)
+        counts.append(np.bincount(numbers, seen))
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    return CharacterModel(keys[order], counts[order])
 
 
 def _latest(states: np.ndarray, characters: int) -> np.ndarray:
     return states & (1 << _CODE_BITS * characters) - 1
 
 
-def _slots(states: np.ndarray, symbols: np.ndarray, slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the shortest context to the longest, the slots of the context and of the symbol after it."""
+def _keys(states: np.ndarray, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """From the shortest context to the longest, the keys of the context and of the symbol after it."""
     odd = np.uint64(0x9E3779B97F4A7C15)
     for characters in range(HISTORY + 1):
         context = _latest(states, characters).view(np.uint64) * odd
         context = (context ^ context >> 32) * odd
-        gram = (context ^ symbols.astype(np.uint64)) * odd
-        yield ((context >> 32) * slots >> 32).view(np.int64), ((gram >> 32) * slots >> 32).view(np.int64)
+        yield context, (context ^ symbols.astype(np.uint64)) * odd
 
 
-def _count(slots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(slots)
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch["text"]):
-            states, symbols, times = _plain_spellings(batch["text"][block])
-            for context, gram in _slots(states, symbols, slots):
-                np.add.at(counts, context, times)
-                np.add.at(counts, gram, times)
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"slot": used, "seen": counts[used]})
+            grams = pa.table(list(_plain_spellings(batch["text"][block])), names=["state", "symbol", "seen"])
+            totals = grams.group_by(["state", "symbol"], use_threads=False).aggregate([("seen", "sum")])
+            yield from totals.rename_columns({"seen_sum": "seen"}).to_batches() if len(totals) else ()
 
 
 def _plain_spellings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
