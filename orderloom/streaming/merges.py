@@ -36,17 +36,16 @@ def _merge(
     mark, kept = f"{policy.table}/last_id_before_stream", f"{policy.table}_deciding_changes"
     if mark not in draft.progress:
         draft.progress[mark] = last_id(draft, policy.table)
-    earlier = stored_groups(draft, kept, changes.select(*policy.key).distinct(), changes.schema)
-    deciding = materialize(deciding_changes(earlier.unionByName(changes), policy))
-    keys = deciding.select(*policy.key)
+    earlier = draft.revision(kept, changes.select(*policy.key), changes.count(), changes.schema)
+    known = earlier.rows.unionByName(changes.withColumn("in_batch", F.lit(True)), allowMissingColumns=True)
+    deciding = materialize(deciding_changes(known, policy, in_batch=F.bool_or("in_batch")))
 
     def write_table() -> tuple[DataFrame, DataFrame]:
-        upsert = Upsert.of(deciding if inserts is None else deciding.unionByName(inserts), policy)
-        before = stored_groups(draft, policy.table, keys)
-        upsert.write(draft, restated_above=draft.progress[mark])
-        return before, upsert.apply(before, F.lit(0), draft.progress[mark])
+        due = deciding.filter("in_batch").drop("in_batch")
+        upsert = Upsert.of(due if inserts is None else due.unionByName(inserts), policy)
+        return upsert.write_and_compare(draft, restated_above=draft.progress[mark])
 
-    return together(draft.spark, write_table, lambda: replace_groups(draft, kept, keys, deciding))[0]
+    return together(draft.spark, write_table, lambda: earlier.replace(deciding.drop("in_batch")))[0]
 
 
 def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> StreamingQuery:

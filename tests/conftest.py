@@ -4,10 +4,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderloom.session import LOCAL_DISK_SETTINGS, build_session
 from tests.awkward import awkward_data
-from tests.support import CLUSTER_LIKE, Data, spark_settings
+from tests.support import CLUSTER_LIKE, Data, shuffled_rows, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -59,3 +60,22 @@ def cluster_like(spark):
     """The session with the plans of a large job: several partitions, and no side small enough to broadcast."""
     with spark_settings(spark, CLUSTER_LIKE):
         yield spark
+
+
+@pytest.fixture
+def rows_shuffled_by(cluster_like, monkeypatch):
+    """Runs a job with the plans of a large one, and gives the number of rows that it shuffled for all it wrote."""
+
+    def measure(job) -> int:
+        counts, write = [], DataFrameWriter.parquet
+
+        def count_and_write(writer, *arguments, **options):
+            counts.append(shuffled_rows(writer._df))
+            write(writer, *arguments, **options)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(DataFrameWriter, "parquet", count_and_write)
+            job()
+        return sum(counts)
+
+    return measure

@@ -115,6 +115,21 @@ def assert_merged(actual: DataFrame | list[dict], expected: list[dict], stored:
     assert_same(without_new_ids(rows), without_new_ids(expected))
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute ``result``, and count the rows that its shuffles wrote."""
+
+    def below(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(plan.children().apply(child)) for child in range(plan.children().size()))
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
