@@ -9,14 +9,15 @@ import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_in_lanes, join_on_groups, join_salted, with_group_values
 from orderloom.scratch import materialize
 
-_STEPS_BETWEEN_CUTS = 2
-_MEMBERS_PER_LANE = 1000
+_LARGE_BASKET = 1000
+_MEMBERS_PER_TASK = 2_000_000
+_BROADCAST_VALUES = 3_000_000
 
 
 def _named_members(lines: DataFrame) -> DataFrame:
@@ -108,39 +109,55 @@ def product_copurchase_rank(lines: DataFrame, steps: int = 20, damping: float =
     facts = stand_ins.select("product", "baskets", "companions", "twins", "largest")
     members = materialize(join_salted(baskets.members, facts, "product", ["order_id"], "inner"))
 
-    ranked = _scores(members, steps, damping).join(_neighbours(_Baskets(members, stand_ins)), "product")
+    distinct = _Baskets(members, stand_ins)
+    ranked = _scores(distinct, steps, damping).join(_neighbours(distinct), "product")
     everyone = join_salted(linked, ranked.withColumnRenamed("product", "stand_in"), "stand_in", ["product"], "inner")
     score = F.col("value") / linked.agg(F.count("*")).scalar()
     return everyone.select("product_name", "neighbours", score.alias("score"))
 
 
-def _scores(members: DataFrame, steps: int, damping: float) -> DataFrame:
+def _scores(baskets: _Baskets, steps: int, damping: float) -> DataFrame:
     """Each product's ``value`` after ``steps``, all starting with 1.
 
-    The rows of a large basket or of a best seller are dealt out to lanes, and its sum is copied to each lane.
+    The members are dealt out by basket once and cached, so that a step moves only the products' values. Those of a
+    large basket stay spread over the tasks, and its sum is handed back to them.
     """
-
-    def lanes(size: str) -> Column:
-        return F.ceil(F.col(size) / _MEMBERS_PER_LANE)
-
-    def handed_to_members(sums: DataFrame, key: str, size: str) -> DataFrame:
-        dealt = members.withColumn("lane", F.pmod(F.xxhash64("order_id", "product"), lanes(size)))
-        copies = sums.select(key, "value", F.explode(F.sequence(F.lit(0), lanes(size) - 1)).alias("lane"))
-        return dealt.join(copies, [key, "lane"])
-
-    product, share = ["product", "baskets", "companions"], F.col("value") / F.col("companions")
-    values = members.select(*product, F.lit(1.0).alias("value")).distinct()
-    for step in range(1, steps + 1):
-        giving = handed_to_members(values, "product", "baskets")
-        sums = giving.groupBy("order_id", "size").agg(F.sum(F.col("twins") * share).alias("value"))
-        own_parts = values.withColumn("value", -F.col("baskets") * share)
-        taken = handed_to_members(sums, "order_id", "size").select(*product, "value").union(own_parts)
-        values = taken.groupBy(*product).agg((1 - damping + damping * F.sum("value")).alias("value"))
-        if step % _STEPS_BETWEEN_CUTS == 0:
-            values = materialize(values)
+    is_large = F.col("size") > _LARGE_BASKET
+    large, others = (baskets.members.filter(kind).select("order_id", "product") for kind in (is_large, ~is_large))
+    products, large_baskets = baskets.products.count(), large.select("order_id").distinct().count()
+    tasks = max(others.count() // _MEMBERS_PER_TASK + 1, others.sparkSession.sparkContext.defaultParallelism)
+    gathered = others.repartition(tasks, "order_id").sortWithinPartitions("order_id").persist()
+
+    def basket_sums(gifts: DataFrame) -> DataFrame:
+        in_basket = F.sum("gift").over(Window.partitionBy("order_id"))
+        sums = _handed(gathered, gifts, "product", products).select("product", in_basket.alias("sum"))
+        if not large_baskets:
+            return sums
+        large_sums = _handed(large, gifts, "product", products).groupBy("order_id").agg(F.sum("gift").alias("sum"))
+        return sums.union(_handed(large, large_sums, "order_id", large_baskets).select("product", "sum"))
+
+    share = F.col("value") / F.col("companions")
+    next_value = 1 - damping + damping * (F.col("taken") - F.col("baskets") * share)
+    values = baskets.products.select("product", "baskets", "companions", "twins", F.lit(1.0).alias("value"))
+    try:
+        # Spark plans with the layout of a cache only once it is filled.
+        gathered.count()
+        for _ in range(steps):
+            sums = basket_sums(values.select("product", (F.col("twins") * share).alias("gift")))
+            taken = sums.groupBy("product").agg(F.sum("sum").alias("taken"))
+            values = materialize(values.join(taken, "product").withColumn("value", next_value).drop("taken"))
+    finally:
+        gathered.unpersist()
     return values.select("product", "value")
 
 
+def _handed(members: DataFrame, values: DataFrame, key: str, count: int) -> DataFrame:
+    """``members`` with the one number that ``values``, of ``count`` rows, has for their ``key``."""
+    if count <= _BROADCAST_VALUES:
+        return members.join(F.broadcast(values), key)
+    return join_salted(members, values, key, members.columns, "inner")
+
+
 def _neighbours(baskets: _Baskets) -> DataFrame:
     """The rest of a product's largest basket, and the partners met elsewhere that are not in that basket."""
     partners = baskets.members.selectExpr("order_id", "size", "product AS partner", "twins AS met")

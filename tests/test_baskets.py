@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, permutations
 
 import pytest
@@ -52,6 +53,20 @@ def test_copurchase_rank(spark, data):
     assert_same(reports.product_copurchase_rank(spark, data), ranked(baskets_of(data.rows(LINES))))
 
 
+def test_a_step_of_the_rank_shuffles_products_and_not_their_baskets(spark, rows_shuffled_by):
+    lines = spark.range(9_000).selectExpr("string(id div 3) AS order_id", "string(pmod(hash(id), 20)) AS product_name")
+    one, three = (rows_shuffled_by(partial(baskets.product_copurchase_rank, lines, steps)) for steps in (1, 3))
+    assert 0 < three - one < 1_000
+
+
+def test_the_rank_is_the_same_if_no_values_can_be_broadcast(cluster_like, monkeypatch):
+    order = "string(if(id < 1500, 0, id div 3)) AS order_id"
+    lines = cluster_like.range(2_400).selectExpr(order, "string(pmod(hash(id), 3000)) AS product_name")
+    expected = rows_of(baskets.product_copurchase_rank(lines, steps=2))
+    monkeypatch.setattr(baskets, "_BROADCAST_VALUES", 0)
+    assert_same(baskets.product_copurchase_rank(lines, steps=2), expected)
+
+
 def test_frequent_baskets(spark, data):
     assert_same(reports.frequent_baskets(spark, data), frequent_sets(baskets_of(data.rows(LINES))))
 
