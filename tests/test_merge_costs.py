@@ -73,3 +73,11 @@ def test_a_delivery_of_items_shuffles_neither_the_lines_nor_their_tallies(site,
     read = site.warehouse.read
     assert read(LINES).filter("brand = 'Brand 3'").count() == len(SCATTERED)
     assert_same(read("product_sales"), reports.product_sales(read(LINES), read(ORDERS)))
+
+
+def test_a_later_publication_does_not_shuffle_the_stored_lines(spark, site, rows_shuffled_by):
+    items = clean_items(frame(spark, ITEM_SIGHTINGS, items_of(2)))
+    with site.warehouse.publication() as draft:
+        assert rows_shuffled_by(partial(write_lines, draft, items)) < STORED / 10
+    totals = {uuid_of(number): 2 if number in SCATTERED else 1 for number in range(STORED + 1)}
+    assert keyed(site.warehouse.read(LINES), "order_uuid", "item_total") == totals
