@@ -81,3 +81,14 @@ def test_a_later_publication_does_not_shuffle_the_stored_lines(spark, site, rows
         assert rows_shuffled_by(partial(write_lines, draft, items)) < STORED / 10
     totals = {uuid_of(number): 2 if number in SCATTERED else 1 for number in range(STORED + 1)}
     assert keyed(site.warehouse.read(LINES), "order_uuid", "item_total") == totals
+
+
+def test_of_a_growing_table_only_the_overfull_folder_is_dealt_out_again(spark, tmp_path, rows_shuffled_by):
+    stored, added = spark.range(10_000, 20_000, 2), spark.range(10_001, 20_000, 200).union(spark.range(20_000, 20_600))
+    with Warehouse(spark, tmp_path, rows_per_folder=500).publication() as draft:
+        draft.replace("numbers", stored, ["id"])
+        assert rows_shuffled_by(partial(add_missing, draft, "numbers", added, ["id"])) < stored.count()
+    assert_same(draft.read("numbers"), stored.union(added))
+    assert max(folder["rows"] for folder in draft.folders("numbers")) <= 1_000
+    spans = sorted(tuple(folder["bounds"]["id"][:2]) for folder in draft.folders("numbers"))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
