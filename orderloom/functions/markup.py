@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from orderloom.functions.html_page import Element, Page, first_step
+from orderloom.functions.html_page import Element, Page, first_step, forget
 from orderloom.functions.shipping import ship_with_tasks
+from orderloom.session import prefer_setting
 
 ship_with_tasks(__name__)
 
@@ -20,6 +21,10 @@ Selector = Callable[[Element], bool]
 
 # Bounds the memory for what is remembered about tags, since some, such as order links, never repeat.
 PAGES_AT_A_TIME = 2_000
+BYTES_AT_A_TIME = 1 << 20
+
+# A worker holds each Arrow batch several times over, and Spark's default size is meant for short rows.
+_BATCH_BYTES = 8 << 20
 
 _TEST_IDS = ("data-test-id", "data-testid")
 _CLASS_TOKEN = re.compile(r"[^ \t\n\f\r]+")
@@ -41,18 +46,30 @@ def probe_pages(pages: DataFrame, **probes: Probe) -> DataFrame:
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), PAGES_AT_A_TIME):
-                yield _probe_batch(batch.slice(first, PAGES_AT_A_TIME), probes)
+            for portion in _portions(batch):
+                yield _probe_batch(portion, probes)
 
+    prefer_setting(pages.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     added = [StructField(name, from_arrow_type(probe.data_type)) for name, probe in probes.items()]
     as_bytes = pages.withColumn("html", pages["html"].cast("binary"))
     return as_bytes.mapInArrow(read_batches, StructType(pages.drop("html").schema.fields + added))
 
 
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """All of ``batch``, cut after each page that fills ``PAGES_AT_A_TIME`` or ``BYTES_AT_A_TIME``."""
+    first = size = 0
+    for end, page in enumerate(batch.column("html"), 1):
+        size += page.as_buffer().size if page.is_valid else 0
+        if size >= BYTES_AT_A_TIME or end in (first + PAGES_AT_A_TIME, len(batch)):
+            yield batch.slice(first, end - first)
+            first, size = end, 0
+
+
 def _probe_batch(batch: pa.RecordBatch, probes: Mapping[str, Probe]) -> pa.RecordBatch:
     start = first_step(list({selector for probe in probes.values() for selector in probe.selectors}))
     pages = (Page((source or b"").decode(errors="replace"), start) for source in batch.column("html").to_pylist())
     found = [[probe.read(page) for probe in probes.values()] for page in pages]
+    forget(start)
     result = batch.drop_columns("html")
     for (name, probe), values in zip(probes.items(), zip(*found)):
         result = result.append_column(name, pa.array(values, probe.data_type))
