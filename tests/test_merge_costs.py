@@ -92,3 +92,12 @@ def test_of_a_growing_table_only_the_overfull_folder_is_dealt_out_again(spark, t
     assert max(folder["rows"] for folder in draft.folders("numbers")) <= 1_000
     spans = sorted(tuple(folder["bounds"]["id"][:2]) for folder in draft.folders("numbers"))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_the_daily_summary_follows_without_joining_the_stored_orders_again(site, rows_shuffled_by):
+    start = partial(merges.stream_orders, keep_summary=True)
+    site.land(order_records=[order_of(1, 2, run_id=1, seq=1)])
+    site.run(start)
+    site.land(order_records=[order_of(number, 3, run_id=2, seq=number) for number in SCATTERED])
+    assert rows_shuffled_by(partial(site.run, start)) < 1.2 * STORED
+    assert_same(site.warehouse.read("daily_summary"), reports.daily_summary(site.warehouse.read(ORDERS)))
