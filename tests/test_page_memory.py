@@ -14,6 +14,7 @@ from tests.support import frame
 PAGES = 400
 READERS = {
     "all findings": pages.digest_pages,
+    "order keys": lambda captures: pages.digest_pages(captures, findings=["order_id"]),
 }
 
 
