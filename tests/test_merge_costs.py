@@ -101,3 +101,10 @@ def test_the_daily_summary_follows_without_joining_the_stored_orders_again(site,
     site.land(order_records=[order_of(number, 3, run_id=2, seq=number) for number in SCATTERED])
     assert rows_shuffled_by(partial(site.run, start)) < 1.2 * STORED
     assert_same(site.warehouse.read("daily_summary"), reports.daily_summary(site.warehouse.read(ORDERS)))
+
+
+def test_a_delivery_of_records_does_not_shuffle_the_stored_orders(site, rows_shuffled_by):
+    site.land(order_records=[order_of(number, 2, run_id=1, seq=number) for number in SCATTERED])
+    assert rows_shuffled_by(partial(site.run, merges.stream_orders)) < STORED / 10
+    sales = {uuid_of(number): 2 if number in SCATTERED else 1 for number in range(STORED + 1)}
+    assert keyed(site.warehouse.read(ORDERS), "order_uuid", "gross_sales") == sales
