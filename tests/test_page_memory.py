@@ -16,6 +16,7 @@ READERS = {
     "all findings": pages.digest_pages,
     "order keys": lambda captures: pages.digest_pages(captures, findings=["order_id"]),
     "list pages": worklist.list_pages,
+    "drift": monitoring.extraction_drift,
 }
 
 
