@@ -17,6 +17,7 @@ READERS = {
     "order keys": lambda captures: pages.digest_pages(captures, findings=["order_id"]),
     "list pages": worklist.list_pages,
     "drift": monitoring.extraction_drift,
+    "lines": lambda captures: pages.digest_pages(captures, findings=["order_id", "line_items"]),
 }
 
 
