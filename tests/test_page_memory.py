@@ -18,6 +18,7 @@ READERS = {
     "list pages": worklist.list_pages,
     "drift": monitoring.extraction_drift,
     "lines": lambda captures: pages.digest_pages(captures, findings=["order_id", "line_items"]),
+    "order number": pages.extract_order_number,
 }
 
 
