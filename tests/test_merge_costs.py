@@ -108,3 +108,10 @@ def test_a_delivery_of_records_does_not_shuffle_the_stored_orders(site, rows_shu
     assert rows_shuffled_by(partial(site.run, merges.stream_orders)) < STORED / 10
     sales = {uuid_of(number): 2 if number in SCATTERED else 1 for number in range(STORED + 1)}
     assert keyed(site.warehouse.read(ORDERS), "order_uuid", "gross_sales") == sales
+
+
+def test_by_default_no_task_sorts_more_than_a_few_hundred_thousand_rows(spark, tmp_path):
+    with Warehouse(spark, tmp_path).publication() as draft:
+        draft.replace("numbers", spark.range(600_000), ["id"])
+    sizes = [folder["rows"] for folder in draft.folders("numbers")]
+    assert sum(sizes) == 600_000 and max(sizes) < 300_000
