@@ -21,6 +21,7 @@ from tests.test_streaming import Site
 
 STORED = 3_000
 SCATTERED = range(0, STORED + 1, 300)
+MANY = range(0, STORED + 1, 15)
 
 
 def key_of(number: int) -> dict:
@@ -36,23 +37,29 @@ def product_of(number: int) -> str:
     return f"Tea {number % 11}"
 
 
-def items_of(run_id: int) -> list[dict]:
+def items_of(run_id: int, numbers: range = SCATTERED) -> list[dict]:
     shown = {"run_id": run_id, "item_pos": 1, "brand_text": f"Brand {run_id}", "total_text": str(run_id)}
-    return [{"seq": number, **key_of(number), "name_text": product_of(number), **shown} for number in SCATTERED]
+    return [{"seq": number, **key_of(number), "name_text": product_of(number), **shown} for number in numbers]
 
 
 @pytest.fixture
-def site(spark, tmp_path):
-    """Orders and their lines, each in several folders."""
+def new_site(spark, tmp_path):
+    """Orders and their lines as they were taken over, each several folders' worth."""
     orders = [order_of(number, 1, id=number) for number in range(STORED)]
     line = {"qty": 1, "item_total": Decimal(1)}
     lines = [{"id": number, **key_of(number), "product_name": product_of(number), **line} for number in range(STORED)]
     site = Site(spark, Data.write(tmp_path / "data", order_facts=orders, order_lines=lines), tmp_path)
     site.warehouse.rows_per_folder = 1_000
-    with site.warehouse.publication() as draft:
+    return site
+
+
+@pytest.fixture
+def site(new_site):
+    """Orders and their lines, each in several folders."""
+    with new_site.warehouse.publication() as draft:
         for table in (ORDERS, LINES):
             draft.replace(table, draft.read(table))
-    return site
+    return new_site
 
 
 def test_the_sieve_passes_every_key_and_loses_no_row(spark):
@@ -115,3 +122,15 @@ def test_by_default_no_task_sorts_more_than_a_few_hundred_thousand_rows(spark, t
         draft.replace("numbers", spark.range(600_000), ["id"])
     sizes = [folder["rows"] for folder in draft.folders("numbers")]
     assert sum(sizes) == 600_000 and max(sizes) < 300_000
+
+
+def test_a_table_is_dealt_into_ranges_for_a_small_batch_and_not_for_a_large_one(spark, new_site, rows_shuffled_by):
+    large, small = (clean_items(frame(spark, ITEM_SIGHTINGS, items)) for items in (items_of(2, MANY), items_of(3)))
+    with new_site.warehouse.publication() as draft:
+        assert rows_shuffled_by(partial(write_lines, draft, large)) < STORED
+    with new_site.warehouse.publication() as draft:
+        write_lines(draft, small)
+    assert len(draft.folders(LINES)) > 1
+    totals = dict.fromkeys(range(STORED), 1) | dict.fromkeys(MANY, 2) | dict.fromkeys(SCATTERED, 3)
+    expected = [{"order_uuid": uuid_of(number), "item_total": Decimal(f"{n}.00")} for number, n in totals.items()]
+    assert_same(draft.read(LINES).select("order_uuid", "item_total"), expected)
