@@ -15,7 +15,7 @@ from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import write_lines
 from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDERS
 from orderloom.sources.warehouse import Warehouse
-from orderloom.streaming import merges
+from orderloom.streaming import ingest, merges
 from tests.support import Data, assert_same, frame, keyed, uuid_of
 from tests.test_streaming import Site
 
@@ -134,3 +134,11 @@ def test_a_table_is_dealt_into_ranges_for_a_small_batch_and_not_for_a_large_one(
     totals = dict.fromkeys(range(STORED), 1) | dict.fromkeys(MANY, 2) | dict.fromkeys(SCATTERED, 3)
     expected = [{"order_uuid": uuid_of(number), "item_total": Decimal(f"{n}.00")} for number, n in totals.items()]
     assert_same(draft.read(LINES).select("order_uuid", "item_total"), expected)
+
+
+def test_a_large_delivery_of_runs_does_not_shuffle_the_orders_taken_over(new_site, rows_shuffled_by):
+    new_site.land(order_records=[order_of(number, 2, run_id=1, seq=number) for number in MANY])
+    start = partial(ingest.stream_runs, settings_dir=new_site.data)
+    assert rows_shuffled_by(partial(new_site.run, start)) < STORED
+    sales = {uuid_of(number): 2 if number in MANY else 1 for number in range(STORED + 1)}
+    assert keyed(new_site.warehouse.read(ORDERS), "order_uuid", "gross_sales") == sales
