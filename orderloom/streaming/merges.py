@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.analytics import reports
 from orderloom.concurrency import together
-from orderloom.operators.groups import add_missing, replace_groups, stored_groups
+from orderloom.operators.groups import add_missing, replace_groups
 from orderloom.operators.items import ITEM_POSITION, clean_items
+from orderloom.operators.joins import join_on_groups
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
 from orderloom.operators.merge import MergePolicy, Upsert, deciding_changes, last_id
 from orderloom.operators.orders import ORDER_POLICY, judged_records, record_changes, refused_records
+from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import REFUSED_ITEMS, REFUSED_RECORDS
 from orderloom.schemas import ITEM_SIGHTINGS, ORDERS, RECORDS
 from orderloom.scratch import materialize
@@ -58,7 +60,7 @@ def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> Streami
         before, after = _merge(draft, ORDER_POLICY, record_changes(records))
         if DAILY_SUMMARY in draft.tables:
             days = materialize(reports.completed(before.unionByName(after)).select(*reports.STORE_DAY).distinct())
-            replace_groups(draft, DAILY_SUMMARY, days, reports.daily_summary(stored_groups(draft, ORDERS, days)))
+            replace_groups(draft, DAILY_SUMMARY, days, _summary_of(draft, days))
         elif keep_summary:
             draft.replace(DAILY_SUMMARY, reports.daily_summary(draft.read(ORDERS)), reports.STORE_DAY[:1])
 
@@ -72,6 +74,12 @@ def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> Streami
     return deliveries.publish("orders", apply, judged_records(*deliveries.read(RECORDS)))
 
 
+def _summary_of(draft: Publication, days: DataFrame) -> DataFrame:
+    """The daily summary of some stores' ``days``. Their orders are summed where they are read, and no others move."""
+    orders, _ = sieve(draft.read(ORDERS, near=days), days, days.count())
+    return join_on_groups(reports.daily_summary(orders), days, reports.STORE_DAY, "left_semi")
+
+
 def stream_items(deliveries: Deliveries) -> StreamingQuery:
     """Keep the line table and the product report current from raw item sightings.
 

@@ -142,3 +142,12 @@ def test_a_large_delivery_of_runs_does_not_shuffle_the_orders_taken_over(new_sit
     assert rows_shuffled_by(partial(new_site.run, start)) < STORED
     sales = {uuid_of(number): 2 if number in MANY else 1 for number in range(STORED + 1)}
     assert keyed(new_site.warehouse.read(ORDERS), "order_uuid", "gross_sales") == sales
+
+
+def test_the_daily_summary_shuffles_only_the_days_that_changed(site, rows_shuffled_by):
+    with site.warehouse.publication() as draft:
+        draft.replace(merges.DAILY_SUMMARY, reports.daily_summary(draft.read(ORDERS)), reports.STORE_DAY[:1])
+    records = [order_of(number, 3, run_id=2, seq=number) for number in SCATTERED]
+    site.land(order_records=[*records, order_of(1, 3, run_id=2, seq=1, status="Cancelled")])
+    assert rows_shuffled_by(partial(site.run, merges.stream_orders)) < STORED / 5
+    assert_same(site.warehouse.read(merges.DAILY_SUMMARY), reports.daily_summary(site.warehouse.read(ORDERS)))
