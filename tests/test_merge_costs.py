@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from orderloom.analytics import reports
 from orderloom.operators.groups import add_missing
 from orderloom.operators.items import clean_items
+from orderloom.operators.merge import Upsert
+from orderloom.operators.orders import ORDER_POLICY, key_changes
 from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import write_lines
-from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDERS
+from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDER_SIGHTINGS, ORDERS
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import ingest, merges
 from tests.support import Data, assert_same, frame, keyed, uuid_of
@@ -151,3 +153,12 @@ def test_the_daily_summary_shuffles_only_the_days_that_changed(site, rows_shuffl
     site.land(order_records=[*records, order_of(1, 3, run_id=2, seq=1, status="Cancelled")])
     assert rows_shuffled_by(partial(site.run, merges.stream_orders)) < STORED / 5
     assert_same(site.warehouse.read(merges.DAILY_SUMMARY), reports.daily_summary(site.warehouse.read(ORDERS)))
+
+
+def test_attaching_many_uuids_gathers_the_unsighted_orders_in_no_task(spark, new_site, rows_shuffled_by):
+    sighted = [{**key_of(number), "order_uuid": f"new {number}", "run_id": 1, "seq": number} for number in MANY]
+    upsert = Upsert.of(key_changes(frame(spark, ORDER_SIGHTINGS, sighted)), ORDER_POLICY)
+    stored = new_site.warehouse.read(ORDERS)
+    with new_site.warehouse.publication() as draft:
+        assert rows_shuffled_by(partial(upsert.write, draft)) < STORED / 2
+    assert_same(draft.read(ORDERS), upsert.apply(stored))
