@@ -13,6 +13,7 @@ however often a key repeats. :class:`Upsert` then joins the folded rows to the t
 import operator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,18 +82,43 @@ def fold(changes: DataFrame, policy: MergePolicy, *extra: Column) -> DataFrame:
 
 
 def deciding_changes(changes: DataFrame, policy: MergePolicy, **extra: Column) -> DataFrame:
-    """The few changes of each key that fold to the same row as all of them do, whatever changes are added later.
+    """One row per key, with the few changes that fold to the same row as all of them do, whatever is added later.
 
-    ``extra`` aggregates over all of a key's changes are added, in place of any columns of the same names.
+    Those are the first, the last that refreshes, and the last with a value for each ``fill`` column. A later change
+    can never become the first, so it needs no insert-only columns. ``extra`` aggregates are computed over all of a
+    key's changes. No key may hold a null.
     """
-    change, position = F.struct(*(name for name in changes.columns if name not in extra)), F.col("position")
-    conditions = [F.col("refreshes"), *map(F.isnotnull, policy.fill)]
-    lasts = (F.max_by(change, F.when(condition, position)) for condition in conditions)
-    chosen = changes.groupBy(*policy.key).agg(
-        F.array(F.min_by(change, position), *lasts).alias("chosen"),
+    position, updating = F.col("position"), (*policy.overwrite, *policy.fill, "position", "refreshes")
+    conditions = {"refreshes": F.col("refreshes")} | {name: F.isnotnull(name) for name in policy.fill}
+    lasts = {name: F.max_by(F.struct(*updating), F.when(holds, position)) for name, holds in conditions.items()}
+    return changes.groupBy(*policy.key).agg(
+        F.min_by(F.struct(*policy.insert_only, *updating), position).alias("_first"),
+        *(last.alias(f"_last_{name}") for name, last in lasts.items()),
         *(value.alias(name) for name, value in extra.items()),
     )
-    return chosen.select(F.inline(F.array_distinct(F.array_compact("chosen"))), *extra)
+
+
+def list_deciding(deciding: DataFrame, policy: MergePolicy) -> DataFrame:
+    """Stored :func:`deciding_changes` as changes again, each once."""
+    chosen = ["_first", *(f"_last_{name}" for name in ("refreshes", *policy.fill))]
+
+    def listed(place: int, name: str) -> DataFrame:
+        is_new = (f"NOT {name}.position <=> {earlier}.position" for earlier in chosen[:place])
+        return deciding.filter(" AND ".join([f"{name} IS NOT NULL", *is_new])).select(*policy.key, f"{name}.*")
+
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), starmap(listed, enumerate(chosen)))
+
+
+def fold_deciding(deciding: DataFrame, policy: MergePolicy) -> DataFrame:
+    """The :func:`fold` of :func:`deciding_changes`. They lie side by side, so it takes no shuffle."""
+    refreshes = "_last_refreshes IS NOT NULL"
+    return deciding.selectExpr(
+        *policy.key,
+        *(f"_last_{name}.{name}" for name in policy.fill),
+        *(f"_first.{name}" for name in (*policy.insert_only, "position")),
+        *(f"if({refreshes}, _last_refreshes.{name}, _first.{name}) AS {name}" for name in policy.overwrite),
+        f"{refreshes} AS refreshes",
+    )
 
 
 def last_id(version: Version, table: str) -> int:

@@ -14,7 +14,7 @@ from orderloom.operators.groups import add_missing, replace_groups
 from orderloom.operators.items import ITEM_POSITION, clean_items
 from orderloom.operators.joins import join_on_groups
 from orderloom.operators.lines import LINE_POLICY, line_changes, refused_items
-from orderloom.operators.merge import MergePolicy, Upsert, deciding_changes, last_id
+from orderloom.operators.merge import MergePolicy, Upsert, deciding_changes, fold, fold_deciding, last_id, list_deciding
 from orderloom.operators.orders import ORDER_POLICY, judged_records, record_changes, refused_records
 from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import REFUSED_ITEMS, REFUSED_RECORDS
@@ -43,11 +43,12 @@ def _merge(
     deciding = materialize(deciding_changes(known, policy, in_batch=F.bool_or("in_batch")))
 
     def write_table() -> tuple[DataFrame, DataFrame]:
-        due = deciding.filter("in_batch").drop("in_batch")
-        upsert = Upsert.of(due if inserts is None else due.unionByName(inserts), policy)
+        due = fold_deciding(deciding.filter("in_batch"), policy)
+        upsert = Upsert(due if inserts is None else due.unionByName(fold(inserts, policy)), policy)
         return upsert.write_and_compare(draft, restated_above=draft.progress[mark])
 
-    return together(draft.spark, write_table, lambda: earlier.replace(deciding.drop("in_batch")))[0]
+    remembered = list_deciding(deciding, policy).select(changes.columns)
+    return together(draft.spark, write_table, lambda: earlier.replace(remembered))[0]
 
 
 def stream_orders(deliveries: Deliveries, keep_summary: bool = False) -> StreamingQuery:

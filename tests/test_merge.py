@@ -6,10 +6,11 @@ from decimal import Decimal
 from orderloom.operators import contacts, orders
 from orderloom.operators.items import clean_items
 from orderloom.operators.lines import LINE_POLICY, line_changes
-from orderloom.operators.merge import Upsert
+from orderloom.operators.merge import Upsert, deciding_changes, fold, fold_deciding, list_deciding
 from orderloom.schemas import CONTACTS, ITEM_SIGHTINGS, LINES, ORDER_SIGHTINGS, ORDERS, RECORDS
+from orderloom.scratch import materialize
 from orderloom.sources.tables import read_tables
-from tests.support import assert_same, at, frame, keyed, rows_of
+from tests.support import assert_same, at, frame, keyed, rows_of, shuffled_rows
 
 EARLIER, LATER = at("2026-05-01 08:00"), at("2026-05-02 08:00")
 
@@ -99,3 +100,24 @@ def test_ids_do_not_depend_on_partitioning_and_a_repeat_changes_nothing(cluster_
 def test_an_empty_batch_changes_nothing(spark, data_folder):
     stored, records = read_tables(spark, data_folder("awkward1"), ORDERS, RECORDS)
     assert_same(merged_orders(stored, orders.record_changes(records.limit(0))), stored)
+
+
+def test_deciding_changes_fold_like_all_changes_without_a_shuffle(cluster_like, data_folder):
+    records, visits = read_tables(cluster_like, data_folder("awkward1"), RECORDS, ORDER_SIGHTINGS)
+    changes = materialize(orders.record_changes(records).union(orders.key_changes(visits)))
+    policy, remembered = orders.ORDER_POLICY, changes.limit(0)
+    for part in (2, 0, 1, 0):
+        known = remembered.unionByName(changes.filter(f"pmod(xxhash64(position), 3) = {part}"))
+        deciding = materialize(deciding_changes(known, policy))
+        remembered = list_deciding(deciding, policy)
+    assert shuffled_rows(fold_deciding(deciding, policy)) == 0
+    assert_same(fold_deciding(deciding, policy), fold(changes, policy))
+
+
+def test_only_the_first_deciding_change_keeps_its_insert_only_columns(spark):
+    sent = [{"order_id": "1", "store_name": name, "status": name} for name in "ABCD"]
+    sent[1]["order_uuid"] = "u"
+    records = in_turn(spark, RECORDS, *sent, {"order_id": "2", "store_name": "E", "status": "E", "order_uuid": "v"})
+    deciding = deciding_changes(orders.record_changes(records), orders.ORDER_POLICY)
+    kept = list_deciding(materialize(deciding), orders.ORDER_POLICY).select("status", "store_name", "order_uuid")
+    assert sorted(kept.collect()) == [("A", "A", None), ("B", None, "u"), ("D", None, None), ("E", "E", "v")]
