@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import join_on_groups
+from orderloom.scratch import materialize
 
 SETTINGS, PAGES, RECORDS = "settings", "pages", "records"
 
@@ -29,6 +30,10 @@ def new_arrivals(landed: DataFrame, published: DataFrame) -> DataFrame:
 
 
 def due(rows: DataFrame, new: DataFrame, *feeds: str) -> DataFrame:
-    """The ``rows`` of the runs for which one of ``feeds`` has just landed."""
+    """The ``rows`` of the runs for which one of ``feeds`` has just landed.
+
+    The runs are stored first. Spark would otherwise take their list to be as long as ``new``, which has a row for
+    every page and record, and shuffle all ``rows`` before it found out.
+    """
     runs = new.filter(~F.col("is_late") & F.col("feed").isin(*feeds)).select("run_id").distinct()
-    return join_on_groups(rows, runs, ["run_id"], "left_semi")
+    return join_on_groups(rows, materialize(runs), ["run_id"], "left_semi")

@@ -67,8 +67,10 @@ def fold(changes: DataFrame, policy: MergePolicy, *extra: Column) -> DataFrame:
     """
     position = F.col("position")
     has_null_key = reduce(operator.or_, map(F.isnull, policy.key))
+    # The first change's overwrite columns count only in a stub, so other changes need not send them twice.
+    stub = F.when(~F.col("refreshes"), F.struct(*policy.overwrite)).alias("stub")
     folded = changes.groupBy(*policy.key, F.when(has_null_key, position).alias("_alone")).agg(
-        F.min_by(F.struct(*policy.insert_only, *policy.overwrite, "position"), position).alias("_first"),
+        F.min_by(F.struct(*policy.insert_only, stub, "position"), position).alias("_first"),
         F.max_by(F.struct(*policy.overwrite), F.when(F.col("refreshes"), position)).alias("_last"),
         *(F.max_by(name, F.when(F.isnotnull(name), position)).alias(name) for name in policy.fill),
         *extra,
@@ -76,7 +78,7 @@ def fold(changes: DataFrame, policy: MergePolicy, *extra: Column) -> DataFrame:
     return folded.selectExpr(
         "* EXCEPT (_alone, _first, _last)",
         *(f"_first.{name}" for name in (*policy.insert_only, "position")),
-        *(f"if(_last IS NULL, _first.{name}, _last.{name}) AS {name}" for name in policy.overwrite),
+        *(f"if(_last IS NULL, _first.stub.{name}, _last.{name}) AS {name}" for name in policy.overwrite),
         "_last IS NOT NULL AS refreshes",
     )
 

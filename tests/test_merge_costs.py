@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.analytics import reports
+from orderloom.operators import arrivals
 from orderloom.operators.groups import add_missing
 from orderloom.operators.items import clean_items
 from orderloom.operators.merge import Upsert
@@ -16,9 +17,10 @@ from orderloom.operators.orders import ORDER_POLICY, key_changes
 from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import write_lines
 from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDER_SIGHTINGS, ORDERS
+from orderloom.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 from orderloom.streaming import ingest, merges
-from tests.support import Data, assert_same, frame, keyed, uuid_of
+from tests.support import Data, assert_same, frame, keyed, shuffled_rows, spark_settings, uuid_of
 from tests.test_streaming import Site
 
 STORED = 3_000
@@ -162,3 +164,13 @@ def test_attaching_many_uuids_gathers_the_unsighted_orders_in_no_task(spark, new
     with new_site.warehouse.publication() as draft:
         assert rows_shuffled_by(partial(upsert.write, draft)) < STORED / 2
     assert_same(draft.read(ORDERS), upsert.apply(stored))
+
+
+def test_the_records_of_due_runs_are_picked_where_they_lie(cluster_like):
+    records = materialize(cluster_like.range(50_000).selectExpr("nullif(id % 10, 0) AS run_id", "xxhash64(id) AS seq"))
+    landed = arrivals.arrivals_of(records.filter("run_id > 1"), arrivals.RECORDS, F.col("seq"))
+    new = materialize(landed.withColumn("is_late", F.col("run_id") == 2))
+    with spark_settings(cluster_like, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        due = arrivals.due(records, new, arrivals.RECORDS)
+        assert shuffled_rows(due) == 0
+    assert_same(due, records.filter("run_id > 2"))
