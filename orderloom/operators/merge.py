@@ -1,6 +1,6 @@
 """One upsert for all tables, which gives the result of applying changes one by one without doing so.
 
-A *change* has the table's columns except ``id``, and two more:
+A *change* has its policy's columns, by default all the table's except ``id``, and two more:
 
 - ``position``: a struct that orders it among all changes. Changes with the same position are copies.
 - ``refreshes``: false if it only vouches for the key and the ``fill`` columns, so that it inserts a stub but
@@ -36,10 +36,12 @@ class MergePolicy:
     """Columns that take the new value unless it is null."""
     key_may_repeat: bool = False
     """Whether the table may hold a key many times. All those rows are then updated."""
+    only: tuple[str, ...] = ()
+    """If given, all the columns that a change has. A new row gets nulls in the others."""
 
     @property
     def columns(self) -> list[str]:
-        return [name for name in SCHEMAS[self.table].names if name != "id"]
+        return [name for name in self.only or SCHEMAS[self.table].names if name != "id"]
 
     @property
     def insert_only(self) -> list[str]:

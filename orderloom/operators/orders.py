@@ -25,6 +25,11 @@ ORDER_POLICY = MergePolicy(
     fill=("order_uuid",),
 )
 
+# For order keys that are merged without records. A null column takes as much room in a sort as a number does.
+KEY_POLICY = MergePolicy(
+    table=ORDERS, key=ORDER_POLICY.key, fill=ORDER_POLICY.fill, only=("order_id", "order_uuid", "synced_at")
+)
+
 # A run's records take effect before its pages. Otherwise every new order would begin as a stub, and its
 # insert-only columns would stay null for good.
 _RECORDS_STEP, _KEYS_STEP = 0, 1
@@ -64,9 +69,9 @@ def order_keys(visits: DataFrame) -> DataFrame:
     return keyed.select("run_id", "seq", "order_id", "order_uuid", "seen_at")
 
 
-def key_changes(visits: DataFrame) -> DataFrame:
+def key_changes(visits: DataFrame, policy: MergePolicy = ORDER_POLICY) -> DataFrame:
     """Changes that attach each visit's UUID to its order number, or insert a stub."""
-    return as_changes(order_keys(visits), ORDER_POLICY, _position(_KEYS_STEP), "seen_at", refreshes=False)
+    return as_changes(order_keys(visits), policy, _position(_KEYS_STEP), "seen_at", refreshes=False)
 
 
 def stamp_rows(orders: DataFrame, records: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def upsert_orders(spark: SparkSession, data_dir: str, root: str | None = None) -
 def upsert_order_keys(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Attach sighted UUIDs to order numbers, inserting a stub for each order that is not stored yet."""
     with open_warehouse(spark, root, data_dir, ORDERS).publication() as draft:
-        Upsert.of(orders.key_changes(read_visits(spark, data_dir)), orders.ORDER_POLICY).write(draft)
+        changes = orders.key_changes(read_visits(spark, data_dir), orders.KEY_POLICY)
+        Upsert.of(changes, orders.KEY_POLICY).write(draft)
     return draft.read(ORDERS)
 
 

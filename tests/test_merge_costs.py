@@ -16,6 +16,7 @@ from orderloom.operators.merge import Upsert
 from orderloom.operators.orders import ORDER_POLICY, key_changes
 from orderloom.operators.sieve import sieve
 from orderloom.plans.ingest import write_lines
+from orderloom.plans.merges import upsert_order_keys
 from orderloom.schemas import ITEM_SIGHTINGS, LINES, ORDER_SIGHTINGS, ORDERS
 from orderloom.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
@@ -174,3 +175,21 @@ def test_the_records_of_due_runs_are_picked_where_they_lie(cluster_like):
         due = arrivals.due(records, new, arrivals.RECORDS)
         assert shuffled_rows(due) == 0
     assert_same(due, records.filter("run_id > 2"))
+
+
+def test_order_keys_are_sorted_without_the_columns_that_they_leave_empty(spark, tmp_path, monkeypatch):
+    stored = [order_of(number, 1, id=number) for number in range(4)]
+    sighted = [{**key_of(2 + seq % 4), "order_uuid": f"new {seq}", "run_id": 1, "seq": seq} for seq in range(8)]
+    data = Data.write(tmp_path / "data", order_facts=stored, order_sightings=sighted)
+    as_whole_orders = Upsert.of(key_changes(frame(spark, ORDER_SIGHTINGS, sighted)), ORDER_POLICY)
+    expected = as_whole_orders.apply(frame(spark, ORDERS, stored))
+    sort, sorts = type(expected).sortWithinPartitions, []
+
+    def note_and_sort(rows, *order):
+        sorts.append(set(rows.columns))
+        return sort(rows, *order)
+
+    monkeypatch.setattr(type(expected), "sortWithinPartitions", note_and_sort)
+    assert_same(upsert_order_keys(spark, data), expected)
+    [changes] = [columns for columns in sorts if "position" in columns]
+    assert changes & set(expected.columns) == {"order_id", "order_uuid", "synced_at"}
